@@ -19,12 +19,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+    """Add or replace a column that is computed once per row.
 
     Catalyst copies a projected expression into every filter that it pushes past the projection,
-    which would parse the same JSON several times. Filters stop at a generator.
+    which would parse the same text several times. Filters stop at a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def length_or_zero(array: ColumnOrName) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ticklane.functions.columns import ColumnOrName, column
 
 # A plain cast would also take "NaN", "inf", "1f" and hexadecimal.
-_DECIMAL_TEXT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE+ -]+\z"
 
 
 def decimal_number(text: ColumnOrName, strict: bool = False) -> Column:
     """The finite decimal number in ``text``; anything else is null, or an error if ``strict``."""
     text = column(text)
-    number = F.when(text.rlike(_DECIMAL_TEXT), text).cast("double")
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
     finite = F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
     return _or_fail(finite, text, "a finite decimal number") if strict else finite
 

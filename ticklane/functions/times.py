@@ -81,8 +81,10 @@ def wall_clock(ts: ColumnOrName, zone: str = "UTC") -> Column:
 
 
 def hour_label(ts: ColumnOrName) -> Column:
-    """The UTC hour of a timestamp as ``yyyy-MM-dd-HH``, which suits a folder and sorts by time."""
-    return F.replace(F.substring(wall_clock(ts), 1, 13), F.lit(" "), F.lit("-"))
+    """The UTC hour of a timestamp as the number ``yyyyMMddHH``, which suits a folder name."""
+    date = utc_date(ts)
+    day = (F.year(date) * 100 + F.month(date)) * 100 + F.day(date)
+    return day.cast("bigint") * 100 + F.floor(F.pmod(F.unix_seconds(ts), F.lit(86_400)) / 3_600)
 
 
 def iso_text(ts: ColumnOrName) -> Column:

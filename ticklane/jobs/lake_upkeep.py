@@ -1,6 +1,6 @@
 """Jobs that rewrite lake folders: backfill from archived frames, and compaction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths
@@ -16,6 +16,14 @@ def backfill(archived: DataFrame, lake: Lake) -> None:
     lake.replace_with_envelopes(frames.normalize(archived))
 
 
+def compact_lake(spark: SparkSession, source: Lake, target: Lake) -> DataFrame:
+    """Compact the files of ``source`` into ``target``, which must lie apart from it."""
+    first, second = sorted(f"{Files(spark, x.root).qualified(x.root)}/" for x in (source, target))
+    if second.startswith(first):
+        raise ValueError(f"{target.root} overlaps the lake that is to be compacted")
+    return compact(source.lines(spark), target)
+
+
 def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the lines of another lake into ``target``, in files of up to about ``file_bytes``.
 

@@ -6,7 +6,6 @@ of the correlation matrix from two blocks. Only finished correlations ever becom
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -91,10 +90,14 @@ def _pairs(
         )
         .groupBy("tile_row", "tile_col")
     )
-    return tiles.applyInPandas(partial(_correlate_tile, min_hours, threshold), _PAIR)
 
+    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
+        return _correlate_tile(tile, min_hours, threshold)
 
-def _correlate_tile(min_hours: int, threshold: float | None, tile: pd.DataFrame) -> pd.DataFrame:
+    return tiles.applyInPandas(correlate, _PAIR)
+
+
+def _correlate_tile(tile: pd.DataFrame, min_hours: int, threshold: float | None) -> pd.DataFrame:
     tile = tile.sort_values("symbol")
     symbols, blocks = tile["symbol"].to_numpy(), tile["block"].to_numpy()
     hours = np.unique(np.concatenate(tile["hours"].to_list()))

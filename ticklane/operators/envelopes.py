@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ticklane import schemas, session
 from ticklane.functions import json_text, times
 from ticklane.functions.columns import ColumnOrName, column, length_or_zero, let, with_costly_column
+from ticklane.operators import ticks
 
-# A value that the typed parser would not report faithfully: a bare decimal, which it respells, or
-# a boolean, array or object in a place where it might be taken for text.
-_IRREGULAR_VALUE = r':(?! ?")\s*+(?:-?\d++[.eE]|[\[{tf](?<!"raw": ?\{|"payload": ?\[))'
+# What the typed parser would not report faithfully as text: a bare decimal, which it respells, and
+# a boolean, array or object, which it passes off as a string.
+_IRREGULAR_VALUE = r"\s*:\s*(?:-?\d+[.eE]|[\[{tf])"
+# A key with an escaped letter would not be found by its name.
+_ESCAPED_LETTER = r"\\u00[5-7]"
 _OBJECT = "MAP<STRING, VARIANT>"
 
 
@@ -27,35 +30,47 @@ def record_text() -> Column:
 
 
 def decode(
-    rows: DataFrame, text: ColumnOrName, fields: Sequence[str] = schemas.TICK_FIELDS
+    rows: DataFrame,
+    text: ColumnOrName,
+    verbatim: Sequence[str] = schemas.TICK_FIELDS,
+    numeric: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``readable``, ``t_ms`` and ``payload`` from JSON text. No text makes this fail.
 
     Text is readable if it is one standard JSON object. A field that is missing or of the wrong kind
     is null, a bare number is its own text, and a ``raw`` that is a string becomes ``raw_text``.
-    Ticks have only the leaves in ``fields``; fewer are read faster.
+    Ticks get the leaves in ``verbatim``, and those in ``numeric``, which are only fit to be read as
+    numbers and cost less.
 
     Regular envelopes take one pass of the typed parser. The others are read value by value.
     """
     session.configure(rows.sparkSession)
+    fields = [*verbatim, *numeric]
     if "raw_text" in fields and "raw" not in schemas.tick_layout(fields):
-        fields = [*fields, "raw.e"]
-    text, data_type = column(text), f"STRUCT<t_ms: BIGINT, payload: {schemas.payload_type(fields)}>"
-    regular = F.when(~text.rlike(_IRREGULAR_VALUE), json_text.parse_as(text, data_type))
-    envelope = F.coalesce(regular, _read_by_value(text, schemas.tick_layout(fields)))
-    return with_costly_column(rows, "envelope", envelope).select(
-        *rows.columns, F.isnotnull("envelope").alias("readable"), "envelope.*"
+        fields.append("raw.e")
+    keys = [field.rpartition(".")[2] for field in verbatim]
+    patterns = [_ESCAPED_LETTER, *(f'"{key}"{_IRREGULAR_VALUE}' for key in keys)]
+    is_regular = F.expr(" AND ".join(f"_json NOT RLIKE r'{pattern}'" for pattern in patterns))
+    data_type = f"STRUCT<t_ms: BIGINT, payload: {schemas.payload_type(fields)}>"
+    envelope = F.coalesce(
+        F.when(is_regular, json_text.parse_as(F.col("_json"), data_type)),
+        _read_by_value(F.col("_json"), schemas.tick_layout(fields)),
+    )
+    texts = with_costly_column(rows, "_json", column(text))
+    return with_costly_column(texts, "_envelope", envelope).select(
+        *rows.columns, F.isnotnull("_envelope").alias("readable"), "_envelope.*"
     )
 
 
-def from_records(records: DataFrame, fields: Sequence[str] = schemas.TICK_FIELDS) -> DataFrame:
-    """The envelopes among topic records."""
-    return decode(records, record_text(), fields).where("readable").select("t_ms", "payload")
+def decode_for_ticks(rows: DataFrame, text: ColumnOrName, *columns: str) -> DataFrame:
+    """Decode just enough for ``ticks.unnest`` to give these columns."""
+    return decode(rows, text, ["symbol"], [ticks.SOURCES[name] for name in columns])
 
 
-def from_lines(lines: DataFrame, fields: Sequence[str] = schemas.TICK_FIELDS) -> DataFrame:
-    """The envelopes among lake lines."""
-    return decode(lines, "line_text", fields).where("readable").select("t_ms", "payload")
+def from_records(records: DataFrame, *columns: str) -> DataFrame:
+    """The envelopes among topic records, with what ``ticks.unnest`` needs for these columns."""
+    decoded = decode_for_ticks(records, record_text(), *columns)
+    return decoded.where("readable").select("t_ms", "payload")
 
 
 def _text(value: Column) -> Column:

@@ -24,22 +24,24 @@ _BARE_DECIMAL = r'[:,\[](?!")\s*+-?\d++[.eE]'
 _MARK = "\ufdd0"
 
 
-def _wire_ticks(text: Column) -> Column:
-    """The objects of a frame with all values as text; null unless it is an array of objects."""
+def _spelled_as_sent(text: Column) -> Column:
+    """The objects of a frame that has bare decimals, which plain parsing would respell."""
     marked = json_text.parse_as(json_text.quote_decimals(text, _MARK), _WIRE_TICKS)
-    unmarked = F.transform(
-        marked,
-        lambda tick: F.transform_values(
-            tick, lambda _, value: F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*)"', "$1")
-        ),
-    )
-    plain = json_text.parse_as(text, _WIRE_TICKS)
-    return F.when(text.rlike(_BARE_DECIMAL), unmarked).otherwise(plain)
 
+    def unmarked(_: Column, value: Column) -> Column:
+        return F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*)"', "$1")
+
+    return F.transform(marked, lambda tick: F.transform_values(tick, unmarked))
 
-def _with_ticks(frames: DataFrame) -> DataFrame:
+
+def _with_ticks(frames: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Add ``ticks``: the frame's objects, values as text; null unless it is an array of objects."""
     session.configure(frames.sparkSession)
-    parsed = with_costly_column(frames, "ticks", _wire_ticks(F.col("value")))
+    text = F.col("value")
+    ticks = json_text.parse_as(text, _WIRE_TICKS)
+    if verbatim:
+        ticks = F.when(text.rlike(_BARE_DECIMAL), _spelled_as_sent(text)).otherwise(ticks)
+    parsed = with_costly_column(frames, "ticks", ticks)
     return parsed.withColumn("ticks", F.expr("if(exists(ticks, t -> t IS NULL), NULL, ticks)"))
 
 
@@ -76,7 +78,7 @@ def normalize(frames: DataFrame) -> DataFrame:
         F.transform("ticks", _stored_tick),
         F.when(F.col("value").rlike(_EMPTY_VALUE), F.array()).otherwise(fallback),
     )
-    return _with_ticks(frames).select(
+    return _with_ticks(frames, verbatim=True).select(
         F.unix_millis("received_at").alias("t_ms"), payload.alias("payload")
     )
 

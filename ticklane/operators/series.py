@@ -65,8 +65,10 @@ class Series:
                 rows = scratch.pin(rows.withColumn(_COPY, F.monotonically_increasing_id()))
                 self.order.append(_COPY)
                 cuts = self._draw_cuts(rows, long_series, slice_rows)
-            self._long_series = cuts.by_series.select(*self.keys)
-            self._rows = self._assign(rows, cuts)
+            every_slice = f"explode(sequence(0, size(_cuts))) AS {SLICE}"
+            self._slices = cuts.by_series.selectExpr(*self.keys, every_slice)
+            self._split_rows = self._locate(rows, cuts, "inner").drop("_cuts")
+            self._rows = self._with_context(self._locate(rows, cuts, "left"))
         else:
             self._rows = rows.selectExpr("*", f"0 AS {SLICE}", f"0 AS {_HOME}")
         self.slice_keys = [*self.keys, SLICE] if self.is_split else self.keys
@@ -104,7 +106,7 @@ class Series:
 
     def split_rows(self) -> DataFrame:
         """The rows of those series that have several slices."""
-        return _lookup(self.annotate({}), self._long_series, self.keys, "left_semi")
+        return self._split_rows.withColumnRenamed(_HOME, SLICE)
 
     def with_slice_values(self, annotated: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Join a table that has at most one row for each slice of ``split_rows``."""
@@ -116,7 +118,10 @@ class Series:
             return annotated.withColumn(name, F.lit(None).cast(data_type))
         others = Window.partitionBy(*self.keys).orderBy(direction)
         carried = reduce(F.col(name)).over(others.rowsBetween(Window.unboundedPreceding, -1))
-        totals = self.split_rows().groupBy(*self.slice_keys).agg(reduce(value).alias(name))
+        values = self.split_rows().select(*self.slice_keys, value.alias(name)).where(~F.isnull(name))
+        # A slice without any value still has to pass on what it receives.
+        padded = values.unionByName(self._slices, allowMissingColumns=True)
+        totals = padded.groupBy(*self.slice_keys).agg(reduce(F.col(name)).alias(name))
         return self.with_slice_values(annotated, totals.withColumn(name, carried))
 
     def _find_long(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
@@ -158,19 +163,25 @@ class Series:
         most, heaviest = by_series.agg(F.max(F.size("_cuts")), F.max("weight")).first()
         return _Cuts(by_series.drop("weight"), most or 0, (heaviest or 0) <= 3 * stride)
 
-    def _assign(self, rows: DataFrame, cuts: _Cuts) -> DataFrame:
-        """One row for each slice that a row belongs to or is context for."""
-        place = f"struct({', '.join(self.order)})"
-        located = _lookup(rows, cuts.by_series, self.keys, "left").withColumn(_HOME, F.lit(0))
-        # A binary search for the number of cuts at or before the row.
+    @property
+    def _place(self) -> str:
+        return f"struct({', '.join(self.order)})"
+
+    def _locate(self, rows: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
+        """Add each row's home slice: the number of cuts at or before it, by binary search."""
+        located = _lookup(rows, cuts.by_series, self.keys, how).withColumn(_HOME, F.lit(0))
         for step in (2**bit for bit in reversed(range(cuts.most_per_series.bit_length()))):
-            passed = f"get(_cuts, {_HOME} + {step - 1}).start <= {place}"
+            passed = f"get(_cuts, {_HOME} + {step - 1}).start <= {self._place}"
             located = located.withColumn(_HOME, F.expr(f"{_HOME} + if({passed}, {step}, 0)"))
+        return located
+
+    def _with_context(self, located: DataFrame) -> DataFrame:
+        """One row for each slice that a row is at home in or is context for."""
         context_to = f"get(_cuts, {_HOME} - 1).context_to"
-        for_previous = f"{_HOME} > 0 AND ({context_to} IS NULL OR {place} < {context_to})"
-        for_next = f"get(_cuts, {_HOME}).context_from <= {place}"
+        for_previous = f"{_HOME} > 0 AND ({context_to} IS NULL OR {self._place} < {context_to})"
+        for_next = f"get(_cuts, {_HOME}).context_from <= {self._place}"
         reach = f"sequence({_HOME} - if({for_previous}, 1, 0), {_HOME} + if({for_next}, 1, 0))"
-        reaching = located.select(*rows.columns, _HOME, F.expr(reach).alias(SLICE))
+        reaching = located.withColumn(SLICE, F.expr(reach)).drop("_cuts")
         return reaching.withColumn(SLICE, F.explode_outer(SLICE))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklane.functions import times
+from ticklane.functions.columns import with_costly_column
 from ticklane.functions.numbers import decimal_number, whole_number
 
 # The partition column of the envelope table.
@@ -30,11 +31,6 @@ SOURCES = {
 NUMBERS = ("close_24h", "base_volume_24h", "quote_volume_24h", "open_24h", "high_24h", "low_24h")
 
 
-def leaves(*columns: str) -> list[str]:
-    """The stored leaves that ``unnest`` needs for these columns."""
-    return [SOURCES[name] for name in ("symbol", *columns)]
-
-
 def unnest(
     envelopes: DataFrame, *columns: str, keep: Sequence[str] = ("t_ms",), strict: bool = False
 ) -> DataFrame:
@@ -57,7 +53,8 @@ def event_time() -> Column:
 
 def valid(ticks: DataFrame) -> DataFrame:
     """The ticks that have a symbol and a numeric close."""
-    return ticks.where("symbol IS NOT NULL AND close_24h IS NOT NULL")
+    parsed = with_costly_column(ticks, "close_24h", F.col("close_24h"))
+    return parsed.where("symbol IS NOT NULL AND close_24h IS NOT NULL")
 
 
 def flatten(

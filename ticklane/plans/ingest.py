@@ -50,7 +50,7 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a topic from the envelope table, and list the records that were published."""
     topic = new_workspace(spark).topic
-    topic.publish(envelopes.encode(Capture(spark, data_dir).envelopes()))
+    transport.republish(Capture(spark, data_dir).envelopes(), topic)
     published = topic.read(spark).select(envelopes.record_text().alias("value_json"))
     outline = F.from_json("value_json", f"t_ms BIGINT, payload {schemas.payload_type(['symbol'])}")
     return with_costly_column(published, "envelope", outline).select(

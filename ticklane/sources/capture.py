@@ -24,10 +24,12 @@ class Capture:
 
     def frames(self) -> DataFrame:
         """Raw feed messages with their receive time."""
-        return tables.read(self._spark, self._path("feed_frames"), schemas.FRAME)
+        path = self._path("feed_frames")
+        return tables.spread(tables.read(self._spark, path, schemas.FRAME), path)
 
     def frame_stream(self) -> DataFrame:
-        return tables.stream(self._spark, self._path("feed_frames"), schemas.FRAME)
+        path = self._path("feed_frames")
+        return tables.spread(tables.stream(self._spark, path, schemas.FRAME), path)
 
     def topic(self) -> FolderTopic:
         """Published envelopes as a consumer sees them."""
@@ -40,6 +42,9 @@ class Capture:
         """The lake's archive: one row per line of each file."""
         return tables.read(self._spark, self._path("lake_lines"), schemas.LAKE_LINE)
 
+    def lake_lines_to_parse(self) -> DataFrame:
+        return tables.spread(self.lake_lines(), self._path("lake_lines"))
+
     def envelopes(self) -> DataFrame:
         """The loaded, nested envelope table."""
         return tables.read(self._spark, self._path("tick_envelopes"), schemas.ENVELOPE)

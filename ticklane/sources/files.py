@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,8 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -30,6 +32,13 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file, which is how many tasks can read it."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         if not self.exists(folder):
@@ -50,19 +59,13 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Create or replace a small file."""
-        stream = self._system.create(self._path(path), True)
-        try:
+        with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def leave_note(self, path: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all."""

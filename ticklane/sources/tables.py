@@ -48,6 +48,17 @@ def stream(spark: SparkSession, table: str, schema: StructType | str) -> DataFra
     return reader.schema(schema).parquet(table)
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a lone file over all cores if it has too few row groups to occupy them.
+
+    That pays off before work that is heavy per row, such as parsing. Other tables are left alone.
+    """
+    files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    if files.is_file(path) and 2 * files.row_groups(path) <= cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def replace(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
     """Create or replace a table and return it as stored. No rows leave an empty table."""
     writer = rows.write.format("parquet").mode("overwrite")

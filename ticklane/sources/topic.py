@@ -33,7 +33,7 @@ class FolderTopic:
         return tables.read(spark, self.path, schemas.TOPIC_RECORD)
 
     def stream(self, spark: SparkSession, start: Start = EARLIEST) -> DataFrame:
-        records = tables.stream(spark, self.path, schemas.TOPIC_RECORD)
+        records = tables.spread(tables.stream(spark, self.path, schemas.TOPIC_RECORD), self.path)
         if start == EARLIEST:
             return records
         if isinstance(start, str):

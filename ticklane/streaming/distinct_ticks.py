@@ -14,7 +14,7 @@ from ticklane.streaming.progress import Progress
 
 def typed_ticks(records: DataFrame) -> DataFrame:
     """The valid ticks of topic records that have an event time, with close and both volumes."""
-    decoded = envelopes.from_records(records, ticks.leaves("event_ms", *features.NUMBERS))
+    decoded = envelopes.from_records(records, "event_ms", *features.NUMBERS)
     return ticks.timed(ticks.flatten(decoded, features.NUMBERS))
 
 

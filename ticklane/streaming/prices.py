@@ -64,13 +64,13 @@ def minute_price_table(table: str, progress: Progress) -> MergedTable:
 
 def minute_prices_from_topic(records: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep minute prices current from the topic. As on the dashboard, null is a symbol too."""
-    received = ticks.stamped(envelopes.from_records(records, ticks.leaves(*_MINUTE_NUMBERS)))
+    received = ticks.stamped(envelopes.from_records(records, *_MINUTE_NUMBERS))
     return minute_price_table(table, progress).follow(ticks.unnest(received, *_MINUTE_NUMBERS))
 
 
 def minute_prices_from_lake(lines: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep the minute prices of named symbols current from a stream of lake lines."""
-    received = ticks.stamped(envelopes.from_lines(lines, ticks.leaves(*_MINUTE_NUMBERS)))
+    received = ticks.stamped(envelopes.decode_for_ticks(lines, "line_text", *_MINUTE_NUMBERS))
     named = ticks.unnest(received, *_MINUTE_NUMBERS).where("symbol IS NOT NULL")
     return minute_price_table(table, progress).follow(named)
 
@@ -78,7 +78,7 @@ def minute_prices_from_lake(lines: DataFrame, table: str, progress: Progress) ->
 def latest_quotes(records: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep one row per symbol with its newest price by event time, and its number of ticks."""
     columns = ("event_ms", "close_24h")
-    received = ticks.stamped(envelopes.from_records(records, ticks.leaves(*columns)))
+    received = ticks.stamped(envelopes.from_records(records, *columns))
     quotes = ticks.valid(ticks.unnest(received, *columns)).select(
         "symbol",
         ticks.event_time().alias("ts"),

@@ -29,7 +29,7 @@ def top_movers(
     it, and is forgotten.
     """
     columns = ("event_ms", "close_24h")
-    received = ticks.stamped(envelopes.from_records(records, ticks.leaves(*columns)))
+    received = ticks.stamped(envelopes.from_records(records, *columns))
     keys = ["t_ms", "symbol", "is_tick"]
 
     def to_spans(batch: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ from ticklane import schemas
 from ticklane.functions import times
 from ticklane.operators import features, ticks
 from ticklane.operators.features import LOOK_BACK
+from ticklane.session import cached
 from ticklane.sources import tables
 from ticklane.streaming.progress import Progress
 
 # The period of ticks without an event time. Like them, it sorts first.
-UNTIMED = "0000-untimed"
+UNTIMED = 0
 
-_CELL = "symbol STRING, period STRING, n BIGINT, batch BIGINT"
+_CELL = "symbol STRING, period BIGINT, n BIGINT, batch BIGINT"
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,19 @@ class IncrementalTrainingTable:
         """Add a batch of envelopes: insert its rows, and update or delete those that it affects."""
         spark = envelopes.sparkSession
         arrived = self._store(envelopes, batch_id)
-        cells = tables.replace(self._cells_to_read(spark, batch_id), f"{self.store}/to_read")
-        stale = tables.partition_values(cells.where("is_stale"), "period")
-        batches = tables.partition_values(cells.selectExpr("explode(batches) AS batch"), "batch")
-        stored = tables.read_partitions(spark, self._ticks, arrived.schema, "batch", batches)
-        nearby = stored.where(F.col("period").isin(tables.partition_values(cells, "period")))
-        needed = nearby.join(cells, ["symbol", "period"], "left_semi")
-        rows = self._with_period(features.training_set(needed)).where(F.col("period").isin(stale))
-        tables.replace_partitions(rows, self.path, "period", stale)
+        with cached(self._cells_to_read(spark, batch_id)) as cells:
+            by_batch = cells.withColumn("batch", F.explode("batches"))
+            stale, periods, batches = by_batch.selectExpr(
+                "collect_set(period) FILTER (WHERE is_stale)",
+                "collect_set(period)",
+                "collect_set(string(batch))",
+            ).first()
+            stored = tables.read_partitions(spark, self._ticks, arrived.schema, "batch", batches)
+            nearby = stored.where(F.col("period").isin(periods))
+            needed = nearby.join(cells, ["symbol", "period"], "left_semi")
+            rows = self._with_period(features.training_set(needed))
+            renewed = rows.where(F.col("period").isin(stale))
+            tables.replace_partitions(renewed, self.path, "period", map(str, stale))
 
     @property
     def _ticks(self) -> str:
@@ -81,6 +87,7 @@ class IncrementalTrainingTable:
         """The (symbol, period) cells of all stale periods, and the cells that they depend on."""
         cells = (
             tables.read(spark, self._index, _CELL)
+            .repartition("symbol")
             .groupBy("symbol", "period")
             .agg(F.sum("n").alias("n"), F.collect_list("batch").alias("batches"))
             .withColumn("last_row", F.sum("n").over(Window.partitionBy("symbol").orderBy("period")))

@@ -27,6 +27,11 @@ def publish_frames(feed: DataFrame, topic: Topic, progress: Progress) -> Streami
     return progress.start(topic.publisher(envelopes.encode(frames.normalize(feed))))
 
 
+def republish(stored: DataFrame, topic: Topic) -> None:
+    """Publish every envelope of a table once more, in one batch."""
+    topic.publish(envelopes.encode(stored))
+
+
 def lake_lines(records: DataFrame, layout: Layout) -> DataFrame:
     """Each topic record as (folder, line_text).
 
@@ -87,7 +92,8 @@ def refresh_table(
     While files are only added to the lake, the table equals a full reload. It has a commit log, so
     this stream has to be its only writer.
     """
-    loaded = ticks.with_receive_date(envelopes.from_lines(lake.stream_lines(spark, files_per_batch)))
+    decoded = envelopes.decode(lake.stream_lines(spark, files_per_batch), "line_text")
+    loaded = ticks.with_receive_date(decoded.where("readable").select("t_ms", "payload"))
     writer = tables.clustered(loaded, ticks.RECEIVE_DATE).writeStream.format("parquet")
     return progress.start(writer.partitionBy(ticks.RECEIVE_DATE).option("path", table))
 
@@ -96,9 +102,8 @@ def replay_topic(
     spark: SparkSession, topic: Topic, table: str, progress: Progress, start: Start = EARLIEST
 ) -> StreamingQuery:
     """Decode the topic into rows of ``REPLAYED``, which trace each tick to its record."""
-    decoded = envelopes.decode(
-        topic.stream(spark, start), envelopes.record_text(), ticks.leaves("close_24h")
-    )
+    records = topic.stream(spark, start)
+    decoded = envelopes.decode(records, envelopes.record_text(), ["symbol", "close"])
     rows = envelopes.elements(decoded).select(
         "topic", "msg_partition", "msg_offset", "pos", "readable", "t_ms", "symbol", "close"
     )
