@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ticklane.functions.columns import let
 
 SPACE = r"[ \t\r\n]*+"
+# Unicode reserves this code point for use inside programs.
+NUMBER_MARK = "\ufdd0"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"-?\d{1,19}+(?![\d.eE])"
@@ -74,13 +76,18 @@ def scalar(value: Column, kinds: str, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike(rf"\A({kinds})"), value.cast(data_type))
 
 
-def quote_decimals(text: Column, mark: str = "") -> Column:
-    """Turn bare numbers other than short integers into strings that start with ``mark``.
+def quote_decimals(text: Column) -> Column:
+    """Turn bare numbers other than short integers into strings that start with ``NUMBER_MARK``.
 
     Parsing would respell them: ``0.00050`` would come back as ``5.0E-4``. Valid JSON stays valid
     and invalid JSON stays invalid.
     """
-    return F.regexp_replace(text, _UP_TO_DECIMAL, f'$1"{mark}$2"')
+    return F.regexp_replace(text, _UP_TO_DECIMAL, f'$1"{NUMBER_MARK}$2"')
+
+
+def unquote_decimals(value: Column) -> Column:
+    """Undo ``quote_decimals`` in a parsed value, be it a number or the text of nested JSON."""
+    return F.regexp_replace(value, rf'\A{NUMBER_MARK}|"{NUMBER_MARK}([^"]*)"', "$1")
 
 
 def to_json_line(value: Column) -> Column:

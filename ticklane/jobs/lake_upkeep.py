@@ -1,11 +1,15 @@
 """Jobs that rewrite lake folders: backfill from archived frames, and compaction."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths
 from ticklane.operators import frames
-from ticklane.sources import scratch, tables
+from ticklane.session import small_table
+from ticklane.sources import scratch
+from ticklane.sources.files import Files
 from ticklane.sources.lake import Lake
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -37,17 +41,24 @@ def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES)
         .where("folder IS NOT NULL")
     )
     before = scratch.pin(_folder_sizes(kept))
-    # A folder is dealt out to as many tasks as it needs files.
-    shares = before.select("folder", F.ceil(F.col("n_bytes") / file_bytes).alias("n_parts"))
-    dealt = kept.join(shares, "folder").repartition(
-        "folder", F.pmod(F.xxhash64(*lines.columns), F.col("n_parts"))
-    )
-    folders = tables.partition_values(before, "folder")
-    target.replace_with_lines(dealt.select("folder", "line_text"), folders)
-    after = _folder_sizes(target.lines(spark).withColumn("folder", lake_paths.folder_of("file_path")))
+    n_tasks = dict(before.select("folder", F.ceil(F.col("n_bytes") / file_bytes)).collect())
+    target.replace_with_lines(_dealt(kept, n_tasks).select("folder", "line_text"), list(n_tasks))
+    written = target.lines(spark).withColumn("folder", lake_paths.folder_of("file_path"))
     return before.selectExpr("folder", "n_files AS n_files_in").join(
-        after.withColumnRenamed("n_files", "n_files_out"), "folder"
+        _folder_sizes(written).withColumnRenamed("n_files", "n_files_out"), "folder"
+    )
+
+
+def _dealt(lines: DataFrame, n_tasks: dict[str, int]) -> DataFrame:
+    """Give each folder tasks of its own, one per file to be written, and deal its lines to them."""
+    firsts = list(accumulate(n_tasks.values(), initial=0))
+    shares = small_table(
+        lines.sparkSession,
+        list(zip(n_tasks, n_tasks.values(), firsts)),
+        "folder STRING, n_tasks INT, first_task INT",
     )
+    task = F.col("first_task") + F.pmod(F.hash(*lines.columns), F.col("n_tasks"))
+    return lines.join(shares, "folder").repartitionById(firsts[-1] or 1, task)
 
 
 def _folder_sizes(lines: DataFrame) -> DataFrame:

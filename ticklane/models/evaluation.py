@@ -26,7 +26,7 @@ def roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("count_if(positive) AS hits"), F.expr("count_if(NOT positive) AS misses")
     )
     series = Series(scratch.pin(levels), keys, ["score"])
-    ranked = series.annotate({"misses_so_far": F.sum("misses").over(series.so_far)})
+    ranked = series.annotate({"misses_so_far": series.so_far(F.col("misses"), F.sum)})
     beaten = "coalesce(misses_earlier, 0) + misses_so_far - misses / 2"
     return (
         series.with_earlier(ranked, "misses_earlier", F.col("misses"), F.sum)

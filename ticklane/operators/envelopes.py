@@ -74,7 +74,7 @@ def from_records(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _text(value: Column) -> Column:
-    return json_text.scalar(value, "STRING|BIGINT|DECIMAL", "string")
+    return json_text.unquote_decimals(json_text.scalar(value, "STRING|BIGINT|DECIMAL", "string"))
 
 
 def _read_by_value(text: Column, layout: dict[str, list[str]]) -> Column:
@@ -86,7 +86,8 @@ def _read_by_value(text: Column, layout: dict[str, list[str]]) -> Column:
             members = tick["raw"].try_cast(_OBJECT)
             return let(F.transform_values(members, lambda _, value: _text(value)), raw_struct)
         if name == "raw_text":
-            return F.coalesce(json_text.scalar(tick["raw"], "STRING", "string"), _text(tick[name]))
+            raw = json_text.scalar(tick["raw"], "STRING", "string")
+            return F.when(~raw.startswith(json_text.NUMBER_MARK), raw).otherwise(_text(tick[name]))
         return _text(tick[name])
 
     def read_tick(tick: Column) -> Column:

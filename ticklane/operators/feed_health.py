@@ -113,7 +113,7 @@ def late_ticks(envelopes: DataFrame) -> DataFrame:
     """
     known = _on_both_clocks(envelopes).where("symbol IS NOT NULL AND event_ms IS NOT NULL")
     series = Series(known.drop("latency"), ["symbol"], ["t_ms", "event_ms"])
-    rows = series.annotate({"newest": F.max("event_ms").over(series.so_far)})
+    rows = series.annotate({"newest": series.so_far(F.col("event_ms"), F.max)})
     return (
         series.with_earlier(rows, "newest_earlier", F.col("event_ms"), F.max)
         .selectExpr(

@@ -20,18 +20,14 @@ RATE_WINDOW = timedelta(milliseconds=250)
 _WIRE_TICKS = "ARRAY<MAP<STRING, STRING>>"
 _EMPTY_VALUE = rf'\A{SPACE}(?:\[{SPACE}\]|\{{{SPACE}\}}|""){SPACE}\z'
 _BARE_DECIMAL = r'[:,\[](?!")\s*+-?\d++[.eE]'
-# Unicode reserves this code point for use inside programs. It marks numbers while they are quoted.
-_MARK = "\ufdd0"
 
 
 def _spelled_as_sent(text: Column) -> Column:
     """The objects of a frame that has bare decimals, which plain parsing would respell."""
-    marked = json_text.parse_as(json_text.quote_decimals(text, _MARK), _WIRE_TICKS)
-
-    def unmarked(_: Column, value: Column) -> Column:
-        return F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*)"', "$1")
-
-    return F.transform(marked, lambda tick: F.transform_values(tick, unmarked))
+    return F.transform(
+        json_text.parse_as(json_text.quote_decimals(text), _WIRE_TICKS),
+        lambda tick: F.transform_values(tick, lambda _, value: json_text.unquote_decimals(value)),
+    )
 
 
 def _with_ticks(frames: DataFrame, verbatim: bool = False) -> DataFrame:

@@ -36,7 +36,7 @@ def horizon_returns(
     as_past = f"if(role = {_AS_PAST}, struct(at, close_24h), NULL)"
     as_future = f"if(role = {_AS_FUTURE}, struct(at, close_24h), NULL)"
     nearest = {
-        "past": F.expr(f"last({as_past}) IGNORE NULLS").over(series.so_far),
+        "past": series.so_far(F.expr(as_past), F.max),
         "future": F.expr(f"lead({as_future}) IGNORE NULLS").over(series.window),
     }
     rows = series.annotate(nearest).where(f"role = {_ITSELF}")

@@ -30,6 +30,9 @@ _SAMPLES_PER_SLICE = 256
 SLICE = "_slice"
 _HOME = "_home"
 _COPY = "_copy"
+_AT_HOME = f"{SLICE} = {_HOME}"
+
+Reduce = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -73,33 +76,36 @@ class Series:
             self._rows = rows.selectExpr("*", f"0 AS {SLICE}", f"0 AS {_HOME}")
         self.slice_keys = [*self.keys, SLICE] if self.is_split else self.keys
         self.window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
-        self.so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def annotate(self, columns: dict[str, Column], position: str | None = None) -> DataFrame:
         """Every row once, with ``columns`` evaluated over ``window``.
 
         ``position`` names a further column for the row's place in its whole series, from 1.
         """
-        at_home = F.expr(f"{SLICE} = {_HOME}")
         if position:
-            columns = columns | {position: F.count_if(at_home).over(self.so_far)}
-        rows = self._rows.withColumns(columns).where(at_home).drop(_HOME)
+            columns = columns | {position: self.so_far(F.lit(1), F.count)}
+        rows = self._rows.withColumns(columns).where(_AT_HOME).drop(_HOME)
         if position and self.is_split:
             rows = self.with_earlier(rows, "_n_earlier", F.lit(1), F.sum)
             rows = rows.withColumn(position, F.expr(f"{position} + coalesce(_n_earlier, 0)"))
         return rows.drop("_n_earlier")
 
+    def so_far(self, value: Column, reduce: Reduce) -> Column:
+        """For ``annotate``: an aggregate of ``value`` from the start of the slice up to each row."""
+        frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return reduce(F.when(F.expr(_AT_HOME), value)).over(frame)
+
     def with_earlier(
-        self, annotated: DataFrame, name: str, value: Column, reduce: Callable[[Column], Column]
+        self, annotated: DataFrame, name: str, value: Column, reduce: Reduce
     ) -> DataFrame:
         """Add the sum, minimum or maximum of ``value`` over all earlier slices of the series.
 
-        Together with the same aggregate over ``so_far``, it makes a running total of any length.
+        Together with ``so_far``, it makes a running total of any length.
         """
         return self._with_carry(annotated, name, value, reduce, F.asc(SLICE))
 
     def with_later(
-        self, annotated: DataFrame, name: str, value: Column, reduce: Callable[[Column], Column]
+        self, annotated: DataFrame, name: str, value: Column, reduce: Reduce
     ) -> DataFrame:
         """As ``with_earlier``, over all later slices."""
         return self._with_carry(annotated, name, value, reduce, F.desc(SLICE))
