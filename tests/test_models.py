@@ -133,10 +133,13 @@ def test_walk_forward_counts_and_areas(flat, tmp_path):
 
 def test_folds_train_only_on_labels_known_before_their_test(spark):
     rows = [(i, i + 5, float(i % 2)) for i in range(100)]
-    folds = tuning.time_folds(frame(spark, rows, "at BIGINT, known_at BIGINT, label DOUBLE"), 3)
-    assert [test.count() for _, test in folds] == [25, 25, 26]
-    for training, test in folds:
-        assert training.agg(F.max("known_at")).first()[0] == test.agg(F.min("at")).first()[0] - 1
+    examples = frame(spark, rows, "at BIGINT, known_at BIGINT, label DOUBLE").withColumns(
+        {f"cell_{name}": F.lit(0.0) for name in direction.INPUTS}
+    )
+    folds = tuning.time_folds(tuning.counted_cells(examples, 4))
+    # Stretches begin at 24, 49 and 74, and a label comes five steps after its example.
+    sizes = [[side.agg(F.sum("n")).first()[0] for side in fold] for fold in folds]
+    assert sizes == [[19, 25], [44, 25], [69, 26]]
 
 
 def test_the_search_saves_its_winner_with_importances(flat, tmp_path):

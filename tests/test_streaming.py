@@ -2,6 +2,8 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,10 +85,15 @@ def test_batches_and_restarts_do_not_change_the_result(name, odd_capture, final_
     assert_same_rows(final_tables[name].result().select(expected.column_names), expected)
 
 
-def test_a_late_tick_withdraws_an_alert(spark, tmp_path):
-    live = Deliveries(spark, tmp_path, signals.move_alerts, schemas.FLAT_TICK)
+def test_late_ticks_revise_and_withdraw_alerts(spark, tmp_path):
+    job = partial(signals.move_alerts, changes=str(tmp_path / "changes"))
+    live = Deliveries(spark, tmp_path, job, schemas.FLAT_TICK)
     assert live.deliver([tick("A", 10, 100), tick("A", 20, 105)]).count() == 2
+    assert live.deliver([tick("A", 15, 1), tick("B", 15, 1)]).count() == 2
+    assert live.deliver([tick("A", 7, 90)]).count() == 2
     assert live.deliver([tick("A", 5, 105)]).count() == 0
+    log = spark.read.parquet(str(tmp_path / "changes")).select("batch", "event")
+    assert_same_rows(log, [(0, "raised"), (2, "revised"), (3, "withdrawn")] * 2)
 
 
 def test_a_late_tick_joins_two_sessions_across_midnight(spark, tmp_path):
@@ -99,12 +106,15 @@ def test_a_late_tick_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_same_rows(columns, [("A", 3, 1.0, 3.0), ("B", 2, 7.0, 8.0)])
 
 
-def test_feature_rows_say_whether_the_last_batch_changed_them(spark, tmp_path):
-    live = Deliveries(spark, tmp_path, signals.current_features, schemas.FLAT_TICK)
+def test_only_changed_feature_rows_are_published(spark, tmp_path):
+    job = partial(signals.current_features, changes=str(tmp_path / "changes"))
+    live = Deliveries(spark, tmp_path, job, schemas.FLAT_TICK)
     live.deliver([tick(symbol, second, 10) for symbol in "ABC" for second in range(12)])
     rows = live.deliver([tick("A", 10.5, 40), tick("B", -99, 40), tick("D", 0, 1)])
-    expected = [("A", 20.0, True), ("B", 10.0, False), ("C", 10.0, False), ("D", 1.0, True)]
-    assert_same_rows(rows.select("symbol", "sma_3", "changed"), expected)
+    expected = [("A", 20.0), ("D", 1.0), ("B", 10.0), ("C", 10.0)]
+    assert_same_rows(rows.select("symbol", "sma_3"), expected)
+    published = spark.read.parquet(str(tmp_path / "changes")).where("batch = 1")
+    assert_same_rows(published.select("symbol", "sma_3"), expected[:2])
 
 
 def test_an_envelope_without_ticks_moves_the_ranking_window(spark, tmp_path):
@@ -131,9 +141,7 @@ def totals_table(tmp_path, checkpoint="progress", partition_by="day") -> MergedT
 
 
 @pytest.mark.parametrize("partition_by", ["day", None])
-def test_a_merge_that_stops_while_publishing_loses_and_repeats_nothing(
-    spark, tmp_path, monkeypatch, partition_by
-):
+def test_a_merge_that_stops_halfway_loses_and_repeats_nothing(spark, tmp_path, partition_by):
     table, schema = totals_table(tmp_path, partition_by=partition_by), "day STRING, n BIGINT"
     batches = [frame(spark, rows, schema) for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)])]
     table.merge(batches[0], 0)
@@ -143,9 +151,8 @@ def test_a_merge_that_stops_while_publishing_loses_and_repeats_nothing(
         tables.replace(frame(spark, [], "n BIGINT"), damaged)
         raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(MergedTable, "_announce", spoil_table_and_fail)
-        table.merge(batches[1], 1)
+    with pytest.raises(ConnectionError):
+        replace(table, on_change=spoil_table_and_fail).merge(batches[1], 1)
     for batch_id in (1, 1, 0):
         table.merge(batches[batch_id], batch_id)
     assert_same_rows(tables.read_or_empty(spark, table.path, schema), [("a", 1), ("b", 3), ("c", 2)])

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,26 +135,31 @@ def tune(spark, envelopes, model, table, out=None):
     _deliver(tuning.search(ticks.flatten(tables.read(spark, envelopes)), model, table), out)
 
 
-def _on_ticks(job):
-    return lambda records, *target: job(distinct_ticks.typed_ticks(records), *target)
+def _score_live(records: DataFrame, folder: str, progress: Progress):
+    return LiveScorer(folder).follow(records, progress)
 
 
-_LIVE_JOBS = {
+_JOBS_ON_RECORDS = {
     "minute-prices": prices.minute_prices_from_topic,
     "latest-quotes": prices.latest_quotes,
     "top-movers": signals.top_movers,
     "ticks": distinct_ticks.keep_distinct,
-    "alerts": _on_ticks(signals.move_alerts),
-    "sessions": _on_ticks(signals.symbol_sessions),
-    "features": _on_ticks(signals.current_features),
-    "scores": lambda records, folder, progress: LiveScorer(folder).follow(records, progress),
+    "scores": _score_live,
+}
+_JOBS_ON_TICKS = {
+    "alerts": signals.move_alerts,
+    "sessions": signals.symbol_sessions,
+    "features": signals.current_features,
 }
 
 
-def live(spark, job, topic, table, checkpoint, every=_PROMPTLY, offsets=EARLIEST):
+def live(spark, job, topic, table, checkpoint, every=_PROMPTLY, offsets=EARLIEST, changes=None):
     """Keep a table current straight from the topic."""
-    records = topic.stream(spark, offsets)
-    _LIVE_JOBS[job](records, table, Progress(checkpoint, every)).awaitTermination()
+    start, source = (_JOBS_ON_RECORDS | _JOBS_ON_TICKS)[job], topic.stream(spark, offsets)
+    if job in _JOBS_ON_TICKS:
+        source = distinct_ticks.typed_ticks(source)
+    options = _given(job, start, changes=changes)
+    start(source, table, Progress(checkpoint, every), **options).awaitTermination()
 
 
 def dashboard(spark, lake, envelopes, now=None, out=None):
@@ -176,10 +181,7 @@ def topic_to_training(spark, topic, workspace):
 def query(spark, name, capture, now=None, symbol=None, out=None):
     """Run a named query over a capture."""
     run = plans.named_queries()[name]
-    given = {option: value for option, value in {"now": now, "symbol": symbol}.items() if value}
-    if unknown := given.keys() - inspect.signature(run).parameters.keys():
-        raise SystemExit(f"{name} does not take --{unknown.pop()}")
-    _deliver(run(spark, capture, **given), out)
+    _deliver(run(spark, capture, **_given(name, run, now=now, symbol=symbol)), out)
 
 
 COMMANDS = (
@@ -190,6 +192,14 @@ COMMANDS = (
 )
 
 
+def _given(name: str, function: Callable, **options) -> dict:
+    """The options that were set, all of which ``function`` has to take."""
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{name} does not take --{unknown.pop()}")
+    return given
+
+
 def _or_clock(now: datetime | None) -> datetime:
     return now or datetime.now(UTC)
 
@@ -237,6 +247,7 @@ _OPTIONS = {
     "inference": {"help": "the inference table"},
     "table": {"help": "the table to write"},
     "quarantine": {"help": "table that receives corrupt lines"},
+    "changes": {"help": "table to which altered alerts or feature rows are appended"},
     "model": {"help": "path at which the model is saved"},
     "workspace": {"help": "folder for the topic, lake, tables and checkpoints of all stages"},
     "capture": {"help": "folder with the capture's tables"},
@@ -254,7 +265,7 @@ _OPTIONS = {
     "symbol": {"help": "the trading pair"},
     "strict": {"action": "store_true", "help": "fail on malformed numbers"},
     "detect_schema": {"action": "store_true", "help": "keep every field that the lake has"},
-    "job": {"choices": list(_LIVE_JOBS), "help": "what the table holds"},
+    "job": {"choices": [*_JOBS_ON_RECORDS, *_JOBS_ON_TICKS], "help": "what the table holds"},
     "name": {"choices": list(plans.named_queries()), "metavar": "NAME", "help": "%(choices)s"},
 }
 

@@ -37,6 +37,11 @@ def epoch_millis(instant: datetime) -> int:
     return millis(as_utc(instant) - _EPOCH)
 
 
+def from_epoch_millis(ms: int) -> datetime:
+    """Epoch milliseconds as an instant."""
+    return _EPOCH + timedelta(milliseconds=ms)
+
+
 def instant_literal(instant: datetime) -> Column:
     """An instant as a constant that filters can push down to the scan."""
     return F.timestamp_micros(F.lit(micros(as_utc(instant) - _EPOCH)))

@@ -4,8 +4,9 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticklane.models.direction import INPUTS, with_inputs
 from ticklane.operators import features
@@ -27,17 +28,25 @@ def fit(flat: DataFrame, model_path: str, penalty: float = PENALTY) -> DataFrame
         *INPUTS, f"double(target = '{features.UP}') AS label"
     )
     with cached(examples):
-        n_rows = examples.count()
+        statistics = (F.array(F.avg(name), F.stddev_samp(name)) for name in INPUTS)
+        n_rows, *scales = examples.agg(F.count("*"), *statistics).first()
         if n_rows == 0:
             return small_table(flat.sparkSession, [], _TERM)
-        assembler = VectorAssembler(inputCols=list(INPUTS), outputCol="inputs")
-        assembled = assembler.transform(examples)
-        scaling = StandardScaler(inputCol="inputs", outputCol="features", withMean=True)
-        scaler = scaling.fit(assembled)
+        scaler = SQLTransformer(statement=_standardizing(scales))
+        assembler = VectorAssembler(inputCols=[f"z_{name}" for name in INPUTS], outputCol="features")
         # Spark halves ``regParam`` in its objective.
-        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12)
-        model = regression.fit(scaler.transform(assembled))
-    PipelineModel([assembler, scaler, model]).write().overwrite().save(model_path)
+        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10)
+        model = regression.fit(assembler.transform(scaler.transform(examples)))
+    PipelineModel([scaler, assembler, model]).write().overwrite().save(model_path)
     weights = zip(("intercept", *INPUTS), (model.intercept, *model.coefficients))
     terms = [(term, math.exp(weight), n_rows) for term, weight in weights]
     return small_table(flat.sparkSession, terms, _TERM)
+
+
+def _standardizing(scales: list[list[float | None]]) -> str:
+    """The statement that scales each input by its mean and deviation. A constant becomes 0."""
+    columns = (
+        f"({name} - {mean!r}D) / {deviation!r}D AS z_{name}" if deviation else f"0D AS z_{name}"
+        for name, (mean, deviation) in zip(INPUTS, scales)
+    )
+    return f"SELECT *, {', '.join(columns)} FROM __THIS__"

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklane.functions import times
@@ -20,6 +20,22 @@ def _newest(rows: DataFrame, n: int, names: dict[str, str]) -> DataFrame:
     return shown.orderBy(F.desc("ts"), "symbol", *names.values()).limit(n)
 
 
+def _newest_stretch(envelopes: DataFrame, has_tick: Column, n: int) -> DataFrame:
+    """Just enough of the table's end to hold the ``n`` newest ticks.
+
+    Finding it takes only times and symbols, so the prices of older history are never read.
+    """
+    times_only = ticks.stamped(envelopes).where(has_tick).select("t_ms")
+    newest = times_only.orderBy(F.desc("t_ms")).take(n)
+    if not newest or len(newest) < n:
+        return envelopes
+    return ticks.received_since(envelopes, times.from_epoch_millis(newest[-1].t_ms))
+
+
+def _newest_prices(envelopes: DataFrame, n: int) -> DataFrame:
+    return _newest(ticks.unnest(envelopes, "close_24h"), n, {"close_24h": "close_price"})
+
+
 def _minute_means(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     minute = times.bucket_of_millis("t_ms", MINUTE).alias("time_bucket")
     means = [F.avg(source).alias(name) for source, name in names.items()]
@@ -36,14 +52,14 @@ def _oldest_first(rows: DataFrame) -> DataFrame:
 
 def latest_prices(envelopes: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest ticks over all symbols, however old they are."""
-    return _newest(ticks.unnest(envelopes, "close_24h"), n, {"close_24h": "close_price"})
+    return _newest_prices(_newest_stretch(envelopes, F.array_size("payload.symbol") > 0, n), n)
 
 
 def recent_prices(
     envelopes: DataFrame, now: datetime, span: timedelta = TEN_MINUTES, n: int = 50
 ) -> DataFrame:
     """The ``n`` newest ticks received strictly after ``now - span``."""
-    return latest_prices(ticks.received_after(envelopes, now - span), n)
+    return _newest_prices(ticks.received_after(envelopes, now - span), n)
 
 
 def minute_prices(envelopes: DataFrame) -> DataFrame:
@@ -68,7 +84,8 @@ def symbol_snapshots(envelopes: DataFrame, symbol: str = LEAD_SYMBOL, n: int = 1
         "low_24h": "low_price",
         "base_volume_24h": "volume",
     }
-    return _newest(_of_symbol(envelopes, symbol, *names), n, names)
+    stretch = _newest_stretch(envelopes, F.array_contains("payload.symbol", symbol), n)
+    return _newest(_of_symbol(stretch, symbol, *names), n, names)
 
 
 def symbol_minute_stats(envelopes: DataFrame, symbol: str = LEAD_SYMBOL) -> DataFrame:

@@ -34,12 +34,13 @@ def spans(
     )
 
 
-def merge_spans(parts: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """One span per group from any number of partial ones."""
+def merge_spans(parts: DataFrame, keys: Sequence[ColumnOrName], *others: Column) -> DataFrame:
+    """One span per group from any number of partial ones, with ``others``."""
     return parts.groupBy(*keys).agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.sum("n_events").alias("n_events"),
+        *others,
     )
 
 

@@ -5,7 +5,7 @@ Receive time (``t_ms``) is the collector's clock and drives dashboards and ranki
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def with_receive_date(envelopes: DataFrame) -> DataFrame:
 
 def stamped(envelopes: DataFrame) -> DataFrame:
     """The envelopes whose receive time is an instant."""
-    return envelopes.where(times.calendar_millis("t_ms").isNotNull())
+    return received_between(envelopes, datetime.min, datetime.max)
 
 
 def received_between(envelopes: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -108,7 +108,7 @@ def received_between(envelopes: DataFrame, start: datetime, end: datetime) -> Da
 
 def received_since(envelopes: DataFrame, start: datetime) -> DataFrame:
     """The envelopes received at or after ``start``."""
-    return received_between(envelopes, start, datetime.max.replace(tzinfo=UTC))
+    return received_between(envelopes, start, datetime.max)
 
 
 def received_after(envelopes: DataFrame, start: datetime) -> DataFrame:

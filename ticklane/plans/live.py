@@ -10,16 +10,15 @@ from ticklane.plans.staging import new_workspace, restore_lake
 from ticklane.sources import tables
 from ticklane.sources.capture import Capture
 from ticklane.streaming import distinct_ticks, prices, signals
-from ticklane.streaming.progress import Progress
 
-_LiveJob = Callable[[DataFrame, str, Progress], StreamingQuery]
 
-
-def _caught_up(job: _LiveJob, stream: DataFrame, columns: str) -> DataFrame:
+def _caught_up(
+    job: Callable[..., StreamingQuery], stream: DataFrame, columns: str, log_changes: bool = False
+) -> DataFrame:
     space = new_workspace(stream.sparkSession)
-    table = space.table(job.__name__)
-    job(stream, table, space.progress(job.__name__)).awaitTermination()
-    return tables.read_or_empty(stream.sparkSession, table, columns)
+    options = {"changes": space.table("changes")} if log_changes else {}
+    job(stream, space.table("live"), space.progress("live"), **options).awaitTermination()
+    return tables.read_or_empty(stream.sparkSession, space.table("live"), columns)
 
 
 def stream_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def stream_ticks_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each symbol's current feature row ready for scoring."""
     flat = Capture(spark, data_dir).tick_stream()
-    rows = _caught_up(signals.current_features, flat, schemas.FEATURE_ROW)
+    rows = _caught_up(signals.current_features, flat, schemas.FEATURE_ROW, log_changes=True)
     return rows.selectExpr("symbol", "* EXCEPT (symbol)")
 
 
@@ -76,6 +75,7 @@ def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         Capture(spark, data_dir).tick_stream(),
         "window_start TIMESTAMP, symbol STRING, first_price DOUBLE, last_price DOUBLE, "
         "pct_change DOUBLE, n_events BIGINT",
+        log_changes=True,
     )
 
 

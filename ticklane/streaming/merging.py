@@ -21,13 +21,22 @@ from ticklane.streaming.progress import Progress
 Transform = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Change:
+    """What a batch did: the partitions that it replaced, and the rows that it wrote."""
+
+    batch_id: int
+    partitions: list[str]
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table at ``path`` that is kept equal to ``combine(reduce(all input so far))``.
 
     ``reduce`` turns a batch into partial rows. ``combine`` turns any mix of partial and stored rows
     into stored rows. With ``open_ended``, a row can also affect all partitions after its own.
-    ``on_change`` gets the new content of the rewritten partitions and their names.
+    ``on_change`` follows every merge, and after a stop may get the same change again.
     """
 
     path: str
@@ -36,7 +45,7 @@ class MergedTable:
     combine: Transform
     partition_by: str | None = None
     open_ended: bool = False
-    on_change: Callable[[DataFrame, list[str]], None] | None = None
+    on_change: Callable[[Change], None] | None = None
 
     def follow(self, stream: DataFrame) -> StreamingQuery:
         return self.progress.each_batch(stream, self.merge)
@@ -51,49 +60,49 @@ class MergedTable:
             return str(batch_id)
 
         def apply() -> None:
-            with cached(self.reduce(batch)) as changes:
+            with cached(self.reduce(batch)) as partial:
                 if self.progress.once(spark, "first-batch", claim_table) == str(batch_id):
-                    self._create(changes)
+                    change = self._create(partial, batch_id)
                 else:
-                    self._update(changes, batch_id)
+                    change = self._update(partial, batch_id)
+            if self.on_change:
+                self.on_change(change)
 
         self.progress.once(spark, f"merged-{batch_id}", apply)
 
-    def _create(self, changes: DataFrame) -> None:
-        rows = self.combine(changes)
+    def _create(self, partial: DataFrame, batch_id: int) -> Change:
+        """The first batch has nothing to spoil, so it is written without staging."""
+        rows = self.combine(partial)
         if self.partition_by:
             rows = tables.clustered(rows, self.partition_by)
-        self._announce(tables.replace(rows, self.path, self.partition_by), [])
+        return Change(batch_id, [], tables.replace(rows, self.path, self.partition_by))
 
-    def _update(self, changes: DataFrame, batch_id: int) -> None:
-        spark, schema = changes.sparkSession, self.combine(changes).schema
+    def _update(self, partial: DataFrame, batch_id: int) -> Change:
+        spark, schema = partial.sparkSession, self.combine(partial).schema
+        path, partition_by = self.path, self.partition_by
         staging = f"{self.progress.checkpoint}/staged"
 
         def stage() -> str:
-            if self.partition_by:
-                touched = self._touched(changes)
-                stored = tables.read_partitions(spark, self.path, schema, self.partition_by, touched)
+            if partition_by:
+                touched = self._touched(partial)
+                stored = tables.read_partitions(spark, path, schema, partition_by, touched)
             else:
-                touched, stored = [], tables.read(spark, self.path, schema)
-            both = stored.unionByName(changes, allowMissingColumns=True)
+                touched, stored = [], tables.read(spark, path, schema)
+            both = stored.unionByName(partial, allowMissingColumns=True)
             tables.replace(self.combine(both), staging)
             return json.dumps(touched)
 
         touched = json.loads(self.progress.once(spark, f"staged-{batch_id}", stage))
         staged = tables.read(spark, staging, schema)
-        if self.partition_by:
-            tables.replace_partitions(staged, self.path, self.partition_by, touched)
+        if partition_by:
+            tables.replace_partitions(staged, path, partition_by, touched)
         else:
-            tables.replace(staged, self.path)
-        self._announce(staged, touched)
+            tables.replace(staged, path)
+        return Change(batch_id, touched, staged)
 
-    def _touched(self, changes: DataFrame) -> list[str]:
-        touched = tables.partition_values(changes, self.partition_by)
+    def _touched(self, partial: DataFrame) -> list[str]:
+        touched = tables.partition_values(partial, self.partition_by)
         if not (self.open_ended and touched):
             return touched
-        stored = tables.stored_partitions(changes.sparkSession, self.path, self.partition_by)
+        stored = tables.stored_partitions(partial.sparkSession, self.path, self.partition_by)
         return [value for value in stored if value >= touched[0]]
-
-    def _announce(self, rows: DataFrame, touched: list[str]) -> None:
-        if self.on_change:
-            self.on_change(rows, touched)

@@ -10,12 +10,16 @@ from ticklane.functions import times
 from ticklane.functions.times import FIVE_MINUTES, TEN_MINUTES
 from ticklane.operators import envelopes, features, movers, ticks
 from ticklane.sources import tables
-from ticklane.streaming.merging import MergedTable
+from ticklane.streaming.merging import Change, MergedTable
 from ticklane.streaming.progress import Progress
 
 ALERT_PERCENT = 1.0
 
 
+def _log(rows: DataFrame, table: str, change: Change) -> None:
+    tables.replace(rows, f"{table}/batch={change.batch_id}")
+
+
 def top_movers(
     records: DataFrame,
     table: str,
@@ -47,9 +51,9 @@ def top_movers(
         current = dated.where(f"t_ms >= newest_ms - {times.millis(span)}")
         return movers.merge_spans(current, [*keys, "newest_ms"])
 
-    def publish(window: DataFrame, _: list[str]) -> None:
+    def publish(change: Change) -> None:
         window_ts = F.timestamp_millis("newest_ms").alias("window_ts")
-        per_symbol = movers.merge_spans(window.where("is_tick"), ["symbol", window_ts])
+        per_symbol = movers.merge_spans(change.rows.where("is_tick"), ["symbol", window_ts])
         ranked = movers.rank(movers.with_change(per_symbol), k=k)
         tables.replace(ranked.select(*movers.RANKING_COLUMNS), table)
 
@@ -61,6 +65,7 @@ def move_alerts(
     flat: DataFrame,
     table: str,
     progress: Progress,
+    changes: str | None = None,
     percent: float = ALERT_PERCENT,
     span: timedelta = TEN_MINUTES,
     every: timedelta = FIVE_MINUTES,
@@ -68,6 +73,7 @@ def move_alerts(
     """Keep a table of the symbols that moved by more than ``percent`` within a sliding window.
 
     The state covers quiet windows too, since a late tick can raise, revise or withdraw any alert.
+    Each time that happens is appended to the table ``changes``, if one is given.
     """
     if span % every:
         raise ValueError(f"the span {span} must be a multiple of the slide {every}")
@@ -79,14 +85,23 @@ def move_alerts(
             movers.spans(ticks.priced(batch), keys, movers.EVENT_ORDER)
             .withColumn("window_start", F.explode(starts))
             .withColumn("day", times.utc_date("window_start"))
+            .withColumn("pct_change", F.lit(None).cast("double"))
         )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return movers.merge_spans(rows, ["day", "window_start", "symbol"])
-
-    def publish(windows: DataFrame, days: list[str]) -> None:
-        alerts = movers.with_change(windows).where(F.abs("pct_change") > percent)
-        tables.replace_partitions(alerts.drop("first", "last"), table, "day", days)
+        # Only the stored row of a window has a change yet.
+        before = F.max("pct_change").alias("previous_pct_change")
+        return movers.with_change(movers.merge_spans(rows, ["day", "window_start", "symbol"], before))
+
+    def publish(change: Change) -> None:
+        windows = change.rows.drop("first", "last")
+        is_alert, was_alert = (F.abs(x) > percent for x in ("pct_change", "previous_pct_change"))
+        alerts = windows.where(is_alert).drop("previous_pct_change")
+        tables.replace_partitions(alerts, table, "day", change.partitions)
+        if changes:
+            event = F.when(is_alert & was_alert, "revised").when(is_alert, "raised")
+            moved = windows.where(is_alert | was_alert).where("NOT pct_change <=> previous_pct_change")
+            _log(moved.withColumn("event", event.otherwise("withdrawn")), changes, change)
 
     state = f"{progress.checkpoint}/windows"
     merged = MergedTable(state, progress, to_windows, combine, "day", on_change=publish)
@@ -138,21 +153,22 @@ def symbol_sessions(
     return merged.follow(flat.select("symbol", "ts", "close_24h"))
 
 
-def current_features(flat: DataFrame, table: str, progress: Progress) -> StreamingQuery:
-    """Keep each symbol's newest feature row in ``table``, updating the symbols of each batch.
+def current_features(
+    flat: DataFrame, table: str, progress: Progress, changes: str | None = None
+) -> StreamingQuery:
+    """Keep each symbol's newest feature row in ``table``, and append altered rows to ``changes``.
 
-    A row also holds ``recent``, the symbol's last ten ticks, among which a late tick takes its
-    place, and ``changed``, which says whether the latest batch altered it.
+    A stored row also holds ``recent``, the symbol's last ten ticks, among which a late tick takes
+    its place, and ``changed``, which says whether the latest batch altered it.
     """
     depth = features.LOOK_BACK + 1
 
     def to_tails(batch: DataFrame) -> DataFrame:
         tail = F.collect_list(F.struct(*features.TICK_ORDER)).alias("arrived")
-        return features.last_ticks(ticks.timed(batch), depth).groupBy("symbol").agg(tail)
+        tails = features.last_ticks(ticks.timed(batch), depth).groupBy("symbol").agg(tail)
+        return tails.withColumn("recent", F.slice("arrived", 1, 0))
 
     def describe(rows: DataFrame) -> DataFrame:
-        if "recent" not in rows.columns:
-            rows = rows.withColumn("recent", F.slice("arrived", 1, 0))
         known = rows.groupBy("symbol").agg(
             F.flatten(F.collect_list("recent")).alias("before"),
             F.flatten(F.collect_list("arrived")).alias("arrived"),
@@ -168,5 +184,9 @@ def current_features(flat: DataFrame, table: str, progress: Progress) -> Streami
             .select("symbol", "ts", *features.NUMBERS, *features.FEATURES, "changed", "recent")
         )
 
-    merged = MergedTable(table, progress, to_tails, describe)
+    def publish(change: Change) -> None:
+        if changes:
+            _log(change.rows.where("changed").drop("changed", "recent"), changes, change)
+
+    merged = MergedTable(table, progress, to_tails, describe, on_change=publish)
     return merged.follow(flat.select(*features.TICK_COLUMNS))
