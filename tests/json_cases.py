@@ -7,7 +7,8 @@ import json
 import random
 
 SCALARS = [
-    *('"1.5"', '""', '"é\\n\\"1.5\\\\"', '"\\u0041: 2.50,"', '"[{"', '"true"', "null", "true", "false"),
+    *('"1.5"', '""', '"é\\n\\"1.5\\\\"', '"\\u0041: 2.50,"', '"[{"', '"true"'),
+    *("null", "true", "false"),
     *("7", "-12", "1.50", "0.00001", "-2E+3", "1e999", "9223372036854775808", "1" + "0" * 44),
 ]
 INVALID = object()
@@ -63,4 +64,5 @@ def sometimes_damaged(chance: random.Random, text: str) -> str:
     place = chance.randrange(len(text) + 1)
     junk = chance.choice([*"{}[],:\"'\\0.e-\t\x00", "NaN", ",null]", " {}", "//", "\ufeff"])
     head, tail = text[:place], text[place:]
-    return chance.choice([head, tail, head + junk + tail, head + tail[1:], text + junk, junk + text])
+    damaged = [head, tail, head + junk + tail, head + tail[1:], text + junk, junk + text]
+    return chance.choice(damaged)

@@ -9,7 +9,8 @@ from tests.support import NOW_MS, at, element, envelope_json, record, tick, writ
 
 HOUR, DAY = 3600, 86400
 SYMBOLS = ["BTCUSDT"] * 5 + ["btcusdt", " BTCUSDT", "", "ÑANDÚ", "霧", "😀", "～", "AAA", None]
-NUMBERS = ["0", "-4.5", " 7.25 ", "1.5e2", "+3", ".5", "5.", "1e999", "NaN", "1d", "0x1p3", "", None]
+NUMBERS = ["0", "-4.5", " 7.25 ", "1.5e2", "+3", ".5", "5.", "1e999"]
+NUMBERS += ["NaN", "1d", "0x1p3", "", None]
 EVENT_TIMES = [None, "", "soon", "1.5", "253402300800000", "9223372036854775808"]
 # Ages in milliseconds on and next to the look-back bounds.
 EDGES = [0, -1, 1, 300_000, 599_999, 600_000, 600_001, 1_800_000, 1_800_001, 7_200_000]
@@ -32,7 +33,8 @@ def ticks(chance: random.Random) -> list[tuple]:
         volume = chance.choice([None, 0.0, *(float(chance.randrange(1, 99)) for _ in range(9))])
         symbol = chance.choice(["BTCUSDT"] * 4 + ["BTCUSDT ", "AAA"])
         rows.append(tick(symbol, seconds, close, volume, chance.choice([None, 1.0, 2.0])))
-    rows += [tick("ONCE", -5, 3), tick("UNTIMED", None, 3), tick("ZERO", -9, 0), tick("ZERO", -8, 1)]
+    rows += [tick("ONCE", -5, 3), tick("UNTIMED", None, 3)]
+    rows += [tick("ZERO", -9, 0), tick("ZERO", -8, 1)]
     rows += [tick("EDGE", seconds, 5) for seconds in (-2400, -1800, -1199.999, -599.999)]
     return rows + chance.sample(rows, 40)
 
@@ -70,8 +72,8 @@ def texts(chance: random.Random) -> list[str]:
 
 def frames(chance: random.Random) -> list[tuple]:
     def on_wire(item: dict) -> dict:
-        raw = item["raw"]
-        return {"e": "ticker", "E": raw["e"], "s": item["symbol"], "c": item["close"], "q": raw["low"]}
+        symbol, close, raw = item.values()
+        return {"e": "ticker", "E": raw["e"], "s": symbol, "c": close, "q": raw["low"]}
 
     rows = [
         (json.dumps([on_wire(item) for item in items]), at((t_ms - NOW_MS) / 1000 + 0.0009))

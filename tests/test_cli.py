@@ -1,4 +1,5 @@
 import json
+import shlex
 from datetime import timedelta
 
 import pytest
@@ -13,7 +14,7 @@ def feed(seconds: range) -> list[tuple]:
     def text(second: int) -> str:
         common = {"E": NOW_MS + second * 1000, "q": "9"}
         prices = {"UP": 1000 + second, "DOWN": 1000 - second}
-        return json.dumps([{"s": name, "c": str(price), **common} for name, price in prices.items()])
+        return json.dumps([{"s": s, "c": str(c), **common} for s, c in prices.items()])
 
     return [(text(second), at(second)) for second in seconds]
 
@@ -21,7 +22,7 @@ def feed(seconds: range) -> list[tuple]:
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``@`` stands for the test's folder."""
-    return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+    return lambda line: cli.main(shlex.split(line.replace("@", f"'{tmp_path}'/")), spark)
 
 
 @pytest.fixture
@@ -49,17 +50,41 @@ def test_the_stages_one_by_one(run, read, tmp_path):
     assert (tmp_path / "lake/raw/year=2025/month=01/day=01/hour=05/minute=55").is_dir()
     run("refresh --lake @lake --envelopes @envelopes --checkpoint @3 --every once")
     run(f"rank --envelopes @envelopes --table @rankings --now {NOW_TEXT} --top 1")
-    assert_same_rows(read("rankings").select("direction", "symbol"), [("up", "UP"), ("down", "DOWN")])
+    leaders = read("rankings").select("direction", "symbol")
+    assert_same_rows(leaders, [("up", "UP"), ("down", "DOWN")])
     run(f"features --envelopes @envelopes --training @train --inference @infer --now {NOW_TEXT}")
     assert (read("train").count(), read("infer").count()) == (36, 38)
     run("merge-training --envelopes @envelopes --training @merged --checkpoint @4 --every once")
     assert_same_rows(read("merged").drop("period"), read("train"))
     run("live --job sessions --topic @topic --table @sessions --checkpoint @5 --every once")
     assert_same_rows(read("sessions").select("symbol", "n_ticks"), [("UP", 20), ("DOWN", 20)])
+    run(f"show --panel recent-prices --envelopes @envelopes --now {NOW_TEXT} --out @recent")
+    run("sql --statement 'SELECT * FROM flat_ticks' --envelopes @envelopes --out @flat")
+    assert read("recent").count() == read("flat").count() == 40
+    run("reconcile --topic @topic --envelopes @envelopes --out @matched")
+    assert read("matched").drop("window_start").collect() == [(20, 20, 0, 0)]
     run("audit --lake @lake --zone UTC --out @audit")
     assert read("audit").selectExpr("sum(n_envelopes)", "sum(n_misplaced)").first() == (20, 0)
 
 
+def test_the_batch_commands(run, read, tmp_path):
+    add_file(tmp_path / "frames", feed(range(-10, 10)), schemas.FRAME)
+    run("backfill --frames @frames --lake @lake")
+    run("compact --lake @lake --into @compact --out @report")
+    run(f"scan --lake @compact --start {NOW_TEXT} --end 2025-01-02 --out @prices")
+    means = read("prices").select("symbol", "avg_price")
+    assert_same_rows(means, [("UP", 1004.5), ("DOWN", 995.5)])
+    run("infer-schema --lake @compact --out @fields")
+    assert ("payload[].raw.quantity", "string") in read("fields").collect()
+    run("reload --lake @compact --envelopes @envelopes")
+    run("republish --envelopes @envelopes --topic @topic")
+    run("replay --topic @topic --table @replayed --checkpoint @1")
+    assert read("replayed").count() == 40
+    run("score --envelopes @envelopes --model @model.json --table @scores --now 2025-01-03T06:00")
+    predicted = read("scores").select("symbol", "predicted")
+    assert_same_rows(predicted, [("UP", "SUBE"), ("DOWN", "BAJA")] * 9)
+
+
 def test_a_chain_takes_in_only_what_is_new(run, read, tmp_path):
     def n_events_after_a_run() -> set[int]:
         run(f"feed-to-rankings --frames @frames --workspace @work --now {NOW_TEXT}")

@@ -48,12 +48,9 @@ def test_the_ends_of_the_dead_zone_get_no_label(spark):
 def test_horizon_bounds_are_included(spark):
     closes = [(-600, 1), (-300, 2), (-300, 3), (0, 4), (600, 5), (600, 6), (1200.001, 7)]
     flat = frame(spark, [tick("A", *pair) for pair in closes], schemas.FLAT_TICK)
-    assert_same_rows(
-        horizons.horizon_returns(flat).selectExpr(
-            "int(close_24h)", "int(past_close)", "int(future_close)"
-        ),
-        [(1, None, 2), (2, 1, 4), (3, 1, 4), (4, 3, 5), (5, 4, None), (6, 4, None), (7, None, None)],
-    )
+    rows = horizons.horizon_returns(flat).orderBy("close_24h").collect()
+    assert [row.past_close for row in rows] == [None, 1, 1, 3, 4, 4, None]
+    assert [row.future_close for row in rows] == [2, 4, 4, 5, None, None, None]
 
 
 def test_the_strict_view_fails_on_malformed_numbers(spark):

@@ -20,12 +20,12 @@ def payloads(spark, texts) -> list[list[dict]]:
 
 
 def test_a_frame_becomes_one_stamped_envelope(spark):
-    text = '[{"e":"ticker","E":17,"s":"BTCUSDT","c":"100.00","o":"1","h":"2","l":"3","v":"4","q":"5"}]'
+    text = '[{"e":"ticker","E":17,"s":"BTC","c":"100.00","o":"1","h":"2","l":"3","v":"4","q":"5"}]'
     (envelope,) = frames.normalize(frame(spark, [(text, at(0.2509))], schemas.FRAME)).collect()
     raw = {"open": "1", "high": "2", "low": "3", "volume": "4", "quantity": "5"}
     assert envelope.asDict(recursive=True) == {
         "t_ms": NOW_MS + 250,
-        "payload": [stored("BTCUSDT", "100.00", event_time="ticker", e="17", **raw)],
+        "payload": [stored("BTC", "100.00", event_time="ticker", e="17", **raw)],
     }
 
 
@@ -52,6 +52,21 @@ def test_an_unreadable_frame_is_kept_whole(spark):
     assert payloads(spark, texts) == fallbacks
 
 
+def test_whole_ticks_are_salvaged_from_failed_frames(spark):
+    # Deliberately broken frames, made up for the test.
+    texts = [
+        '[{"s":"A","c":"1","m":"}{"},{"s":"B","c":2.50},{"s":"cut","c":"3',
+        '[{"s":"C"},7,{"no":"symbol"},{"s":broken}]',
+        '{"s":"D"}',
+        '[{"s":"readable"}]',
+        "<style>p {margin: 0}</style>",
+        None,
+    ]
+    recovered = frames.salvage(frame(spark, [(text, NOW) for text in texts], schemas.FRAME))
+    found = recovered.selectExpr("inline(payload)").select("symbol", "close")
+    assert rows_of(found) == [("A", "1"), ("B", "2.50"), ("C", None), ("D", None)]
+
+
 @pytest.fixture(scope="module")
 def random_frames():
     def item(chance):
@@ -85,9 +100,9 @@ def compact(value) -> str:
 
 def test_outcomes_agree_with_a_strict_parser(spark, random_frames):
     feed = frame(spark, [(text, NOW) for text in random_frames], schemas.FRAME)
-    judged = rows_of(frames.with_outcome(feed).select("value", "outcome"))
-    assert len({outcome for _, outcome in judged}) == 6
-    assert judged == [(text, outcome_by_hand(text)) for text in random_frames]
+    classified = rows_of(frames.with_outcome(feed).select("value", "outcome"))
+    assert len({outcome for _, outcome in classified}) == 6
+    assert classified == [(text, outcome_by_hand(text)) for text in random_frames]
 
 
 def test_values_keep_their_spelling_and_the_later_key_wins(spark, random_frames):

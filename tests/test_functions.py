@@ -39,10 +39,17 @@ def test_strict_reading_fails_on_malformed_text_but_not_on_null(spark, read):
 
 
 def test_undefined_arithmetic_is_null(spark):
-    pairs = frame(spark, [(2, 4), (0, 4), (2, 0), (2, -4), (-2, -4), (None, 1)], "a DOUBLE, b DOUBLE")
+    expected = {
+        (2, 4): (math.log(2), 100),
+        (-2, -4): (math.log(2), 100),
+        (2, 0): (None, -100),
+        (2, -4): (None, -300),
+        (0, 4): (None, None),
+        (None, 1): (None, None),
+    }
+    pairs = frame(spark, expected, "a DOUBLE, b DOUBLE")
     results = pairs.select(numbers.log_return("a", "b"), numbers.percent_change("a", "b"))
-    doubled = (math.log(2), 100)
-    assert rows_of(results) == [doubled, (None, None), (None, -100), (None, -300), doubled, (None, None)]
+    assert rows_of(results) == list(expected.values())
 
 
 def test_buckets_round_down_and_end_with_the_calendar(spark):

@@ -57,7 +57,7 @@ def lines_on_disk(root: Path, pattern: str = "raw/**/*.json") -> list[tuple[str,
 
 
 def test_envelopes_land_as_they_are_and_other_records_are_quarantined(spark, tmp_path, root, lake):
-    unusual = f'{{"payload": [{{"raw": "<html>", "n": 1.50}}],\r\n"t_ms": {NOW_MS - 1}, "new": "é"}}'
+    unusual = f'{{"payload": [{{"raw": "<p>", "n": 1.50}}],\r\n"t_ms": {NOW_MS - 1}, "new": "é"}}'
     values = [unusual, '{"t_ms": "soon"}', f'{{"t_ms": {2**63 - 1}}}', b"\xff{", None, "[1]"]
     add_file(tmp_path / "topic", map(record, range(6), values), schemas.TOPIC_RECORD)
     records = FolderTopic(str(tmp_path / "topic")).stream(spark)
@@ -91,7 +91,7 @@ def test_landing_resumes_after_a_stop_between_two_files(spark, tmp_path, root, l
     assert sorted(line for _, line in lines_on_disk(root)) == sorted(texts * 2)
 
 
-def test_a_reload_replaces_the_table_and_quarantines_corrupt_lines(spark, tmp_path, root, lake, caplog):
+def test_reloads_replace_the_table_and_keep_corrupt_lines(spark, tmp_path, root, lake, caplog):
     write_lines(root, f"{PLAIN_NOW}/a b+%.json", envelope_json(1), '{"t_ms": 2,', " ", "{}")
     write_lines(root, f"{KEYED_NOW}/b.json", envelope_json(3, {"raw": "oops"}))
     write_lines(root, f"{KEYED_NOW}/c.json.tmp", envelope_json(4))
@@ -124,8 +124,8 @@ def test_field_types_follow_from_all_values(spark):
         '{"int": 1, "mixed": [1, 1], "huge": 1, "odd": {"gone": {"too": 1}}, "nothing": null}',
         '{"int": 1, "mixed": [1, 1.0], "huge": 1, "odd": {"gone": {"too": 1}}, "nothing": null}',
         '{"int": null, "Int": "1", "huge": 9223372036854775808, "odd": true, "yes": false}',
-        '{"payload": [{"raw": "text"}, {"raw": {"e": 1e3}}], "deep": [[], [{"": 1}]], "none": []}',
-        '{"payload": [{"raw": "text"}, {"raw": {"once": {}}}], "deep": [[], [{"": 1}]], "none": []}',
+        '{"payload": [{"raw": "x"}, {"raw": {"e": 1e3}}], "deep": [[], [{"": 1}]], "none": []}',
+        '{"payload": [{"raw": "x"}, {"raw": {"once": {}}}], "deep": [[], [{"": 1}]], "none": []}',
         '{"unfinished": 1',
         '[{"inside": 1}]',
     ]
@@ -160,7 +160,7 @@ def test_a_range_scan_opens_no_file_outside_its_range(spark, root, lake):
         write_lines(root, f"{folder}/a.json", "{}")
     lines = lake.lines_between(spark, at(-299), at(300))
     assert len(lines.inputFiles()) == 2
-    assert {row.file_path for row in lines.collect()} == {f"{x}/a.json" for x in (KEYED_NOW, PLAIN_NOW)}
+    assert {os.path.dirname(row.file_path) for row in lines.collect()} == {KEYED_NOW, PLAIN_NOW}
     assert lake.lines_between(spark, at(301), at(9000)).count() == 0
 
 

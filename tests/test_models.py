@@ -50,9 +50,10 @@ def ordered_ticks(condition: str) -> pd.DataFrame:
 
 def test_auc_is_exact_with_ties_across_slices(slicing_spark):
     chance = random.Random(6)
-    rows = [("mixed", float(s), chance.random() < s / 150) for s in chance.choices(range(150), k=900)]
-    scored = frame(slicing_spark, [*rows, ("pure", 1.0, True)], "g STRING, score DOUBLE, positive BOOLEAN")
-    _, scores, positive = zip(*rows)
+    scores = chance.choices(range(150), k=900)
+    positive = [chance.random() < score / 150 for score in scores]
+    rows = [("pure", 1, True), *zip(["mixed"] * 900, scores, positive)]
+    scored = frame(slicing_spark, rows, "g STRING, score DOUBLE, positive BOOLEAN")
     expected = [("mixed", 900, auc_by_hand(scores, positive)), ("pure", 1, None)]
     assert_same_rows(evaluation.roc_auc(scored, ["g"]), expected)
 
@@ -62,15 +63,16 @@ def test_the_logistic_fit_is_the_optimum_of_its_objective(flat, tmp_path):
     gaps = [rows[name] / rows["close_24h"] - 1 for name in ("sma_3", "sma_10")]
     inputs = np.column_stack([rows["ret_5m_back"], *gaps, rows["vol_chg"]])
     x = np.column_stack([np.ones(len(rows)), (inputs - inputs.mean(0)) / inputs.std(0, ddof=1)])
-    y, penalty, weights = rows["target"] == "SUBE", np.diag([0, 0.01, 0.01, 0.01, 0.01]), np.zeros(5)
+    y, weights = rows["target"] == "SUBE", np.zeros(5)
+    penalty = np.diag([0, 0.01, 0.01, 0.01, 0.01])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         hessian = (x.T * p * (1 - p)) @ x / len(x) + penalty
         weights -= np.linalg.solve(hessian, x.T @ (p - y) / len(x) + penalty @ weights)
 
-    terms = rows_of(logit.fit(flat, str(tmp_path / "model")))
-    assert [(term, n) for term, _, n in terms] == [(t, len(x)) for t in ("intercept", *direction.INPUTS)]
-    assert [odds for _, odds, _ in terms] == pytest.approx(np.exp(weights), rel=1e-6)
+    terms, odds, counts = zip(*rows_of(logit.fit(flat, str(tmp_path / "model"))))
+    assert (terms, set(counts)) == (("intercept", *direction.INPUTS), {len(x)})
+    assert odds == pytest.approx(np.exp(weights), rel=1e-6)
 
     example = frame(flat.sparkSession, [inputs[0]], " DOUBLE, ".join(direction.INPUTS) + " DOUBLE")
     saved = PipelineModel.load(str(tmp_path / "model"))
@@ -87,7 +89,8 @@ def test_a_constant_input_has_no_effect_in_the_logistic_fit(spark, tmp_path):
 def test_refitting_in_parts_equals_one_fit(flat):
     examples = direction.with_damped_inputs(features.training_set(flat))
     whole = DirectionModel.fit(examples)
-    parts = DirectionModel.fit(examples.where("symbol < 'K'")).refit(examples.where("symbol >= 'K'"))
+    first = DirectionModel.fit(examples.where("symbol < 'K'"))
+    parts = first.refit(examples.where("symbol >= 'K'"))
     assert (parts.intercept, *parts.weights) == pytest.approx((whole.intercept, *whole.weights))
 
 
@@ -151,4 +154,5 @@ def test_the_search_saves_its_winner_with_importances(flat, tmp_path):
     assert first.min_auc > 0.58 > second.max_auc
     assert pd.read_parquet(importances)["importance"].sum() == pytest.approx(1)
     rows = direction.with_damped_inputs(features.inference_set(flat, NOW))
-    assert PipelineModel.load(model_path).transform(rows).select("prediction").distinct().count() == 2
+    predictions = PipelineModel.load(model_path).transform(rows).select("prediction")
+    assert predictions.distinct().count() == 2

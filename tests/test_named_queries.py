@@ -35,7 +35,8 @@ def results(request, spark, captures):
             own.conf.set(setting, value)
         return QUERIES[name](own, captures[capture]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["capture"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

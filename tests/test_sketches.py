@@ -23,7 +23,8 @@ LATENCIES = """
     ) WHERE event_ms BETWEEN -62135596800000 AND 253402300799999 GROUP BY ROLLUP (hour_start)
 """
 COVERAGE = """
-    SELECT grain, period_start, count(*), count(DISTINCT symbol), count(DISTINCT (symbol, ts)) FROM (
+    SELECT grain, period_start, count(*), count(DISTINCT symbol), count(DISTINCT (symbol, ts))
+    FROM (
         SELECT *, unnest(['hour', 'day', 'all']) AS grain,
             unnest([date_trunc('hour', ts), date_trunc('day', ts), NULL]) AS period_start
         FROM market_ticks WHERE ts IS NOT NULL
@@ -38,7 +39,7 @@ def folder():
 
 def assert_within_ranks(estimated, exact, quantiles, rank_error):
     values_of, rows = dict(rows_of(exact)), rows_of(estimated)
-    assert {key: n for key, n, *_ in rows} == {key: len(values) for key, values in values_of.items()}
+    assert {key: n for key, n, *_ in rows} == {key: len(values_of[key]) for key in values_of}
     for key, n, *estimates in rows:
         assert estimates == sorted(estimates)
         for quantile, estimate in zip(quantiles, estimates, strict=True):

@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import NOW, add_file, assert_same_rows, frame, record, rows_of
 from ticklane import schemas
-from ticklane.sources import scratch, topic
+from ticklane.sources import feed, scratch, topic
 from ticklane.sources.topic import FolderTopic, KafkaTopic
 from ticklane.streaming import transport
 from ticklane.streaming.progress import Progress
@@ -33,6 +33,7 @@ def test_kafka_rows_become_topic_records_and_back(spark):
     assert records.dtypes == frame(spark, [], schemas.TOPIC_RECORD).dtypes
     assert rows_of(records) == [(None, b"{}", "ticks", 1, 7, NOW, 0)]
     assert topic.to_kafka(records).dtypes == [("value", "binary")]
+    assert rows_of(feed.from_records(records)) == [("{}", NOW)]
 
 
 def test_a_replay_can_start_at_offsets(spark, tmp_path):

@@ -128,8 +128,10 @@ def test_a_repeated_batch_appends_its_ticks_once(spark, tmp_path):
     table = str(tmp_path / "ticks")
     batches = [[tick("A", 0, 1, None)], [tick("A", 0, 1, None), tick("A", 0, 1, 0.0)]]
     for batch_id in (0, 0, 1, 1):
-        distinct_ticks.append_new(frame(spark, batches[batch_id], schemas.CORE_TICK), batch_id, table)
-    assert_same_rows(spark.read.parquet(table).select("quote_volume_24h", "batch"), [(None, 0), (0.0, 1)])
+        batch = frame(spark, batches[batch_id], schemas.CORE_TICK)
+        distinct_ticks.append_new(batch, batch_id, table)
+    stored = spark.read.parquet(table).select("quote_volume_24h", "batch")
+    assert_same_rows(stored, [(None, 0), (0.0, 1)])
 
 
 def totals_table(tmp_path, checkpoint="progress", partition_by="day") -> MergedTable:
@@ -155,7 +157,8 @@ def test_a_merge_that_stops_halfway_loses_and_repeats_nothing(spark, tmp_path, p
         replace(table, on_change=spoil_table_and_fail).merge(batches[1], 1)
     for batch_id in (1, 1, 0):
         table.merge(batches[batch_id], batch_id)
-    assert_same_rows(tables.read_or_empty(spark, table.path, schema), [("a", 1), ("b", 3), ("c", 2)])
+    stored = tables.read_or_empty(spark, table.path, schema)
+    assert_same_rows(stored, [("a", 1), ("b", 3), ("c", 2)])
 
 
 def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):

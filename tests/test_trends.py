@@ -16,7 +16,8 @@ def averages_by_hand(history: list[tuple]) -> list[tuple]:
     for _, rows in groupby(prices, key=lambda row: row[0]):
         for seq, (symbol, ts, close) in enumerate(rows, start=1):
             short, long = result[-1][-2:] if seq > 1 else (close, close)
-            result.append((symbol, seq, ts, close, (close + short) / 2, (2 * close + 9 * long) / 11))
+            short, long = (close + short) / 2, (2 * close + 9 * long) / 11
+            result.append((symbol, seq, ts, close, short, long))
     return result
 
 

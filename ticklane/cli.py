@@ -16,8 +16,9 @@ from ticklane.functions.times import FIVE_MINUTES, TEN_MINUTES
 from ticklane.jobs import chains, derived_tables, lake_upkeep, loading
 from ticklane.jobs.chains import Workspace
 from ticklane.models import scoring, tuning
-from ticklane.operators import lake_checks, lake_schema, movers, ticks
-from ticklane.sources import tables
+from ticklane.operators import dashboard, lake_checks, lake_schema, movers, reconciliation, ticks
+from ticklane.operators.envelopes import sample
+from ticklane.sources import feed, tables
 from ticklane.sources.lake import Lake
 from ticklane.sources.topic import EARLIEST, Start, open_topic
 from ticklane.streaming import distinct_ticks, prices, signals, transport
@@ -30,14 +31,14 @@ _PROMPTLY = timedelta(seconds=5)
 
 def ingest(spark, frames, topic, checkpoint, every=_PROMPTLY):
     """Publish every raw frame to the topic as an envelope."""
-    feed = tables.stream(spark, frames, schemas.FRAME)
-    transport.publish_frames(feed, topic, Progress(checkpoint, every)).awaitTermination()
+    source = feed.stream(spark, frames)
+    transport.publish_frames(source, topic, Progress(checkpoint, every)).awaitTermination()
 
 
 def meter(spark, frames, table, checkpoint, every=_PROMPTLY):
     """Keep a table of the frames received per second."""
-    feed = tables.stream(spark, frames, schemas.FRAME)
-    prices.meter_frames(feed, table, Progress(checkpoint, every)).awaitTermination()
+    source = feed.stream(spark, frames)
+    prices.meter_frames(source, table, Progress(checkpoint, every)).awaitTermination()
 
 
 def land(
@@ -79,7 +80,7 @@ def refresh(spark, lake, envelopes, checkpoint, every=FIVE_MINUTES):
 def backfill(spark, frames, lake, folder_width=Layout.width, zone=Layout.zone):
     """Replace the lake folders that archived frames fall in."""
     target = Lake(lake, Layout(folder_width, zone))
-    lake_upkeep.backfill(tables.read(spark, frames, schemas.FRAME), target)
+    lake_upkeep.backfill(feed.read(spark, frames), target)
 
 
 def compact(spark, lake, into, zone=Layout.zone, out=None):
@@ -105,6 +106,40 @@ def scan(spark, lake, start, end, zone=Layout.zone, out=None):
     _deliver(lake_checks.folder_prices(source.lines_between(spark, start, end), source.layout), out)
 
 
+def reconcile(spark, topic, envelopes, out=None):
+    """Find published envelopes that the envelope table lacks, and stored ones never published."""
+    stored = tables.read(spark, envelopes, schemas.ENVELOPE)
+    _deliver(reconciliation.topic_against_table(topic.read(spark), stored), out)
+
+
+_PANELS = {
+    "sample": sample,
+    "recent-prices": dashboard.recent_prices,
+    "latest-prices": dashboard.latest_prices,
+    "recent-minute-prices": dashboard.recent_minute_prices,
+    "filled-minute-prices": dashboard.filled_minute_prices,
+    "minute-prices": dashboard.minute_prices,
+    "symbol-snapshots": dashboard.symbol_snapshots,
+    "symbol-minute-stats": dashboard.symbol_minute_stats,
+}
+
+
+def show(spark, panel, envelopes, now=None, symbol=None, out=None):
+    """Answer one dashboard panel from the envelope table."""
+    answer = _PANELS[panel]
+    if "now" in inspect.signature(answer).parameters:
+        now = _or_clock(now)
+    options = _given(panel, answer, now=now, symbol=symbol)
+    _deliver(answer(tables.read(spark, envelopes), **options), out)
+
+
+def sql(spark, statement, envelopes, out=None):
+    """Run a Spark SQL statement over the views 'envelopes' and 'flat_ticks'."""
+    nested = tables.replace_view(tables.read(spark, envelopes), "envelopes")
+    derived_tables.replace_flat_view(nested)
+    _deliver(spark.sql(statement), out)
+
+
 def rank(spark, envelopes, table, now=None, span=TEN_MINUTES, top=movers.LIST_LENGTH):
     """Replace the rankings table with the biggest risers and fallers."""
     source = tables.read(spark, envelopes)
@@ -162,15 +197,15 @@ def live(spark, job, topic, table, checkpoint, every=_PROMPTLY, offsets=EARLIEST
     start(source, table, Progress(checkpoint, every), **options).awaitTermination()
 
 
-def dashboard(spark, lake, envelopes, now=None, out=None):
+def cycle(spark, lake, envelopes, now=None, out=None):
     """Reload the envelope table from the lake and answer the live panels from it."""
     _deliver(chains.lake_to_dashboard(spark, Lake(lake), envelopes, _or_clock(now)), out)
 
 
 def feed_to_rankings(spark, frames, workspace, topic=None, now=None):
     """Run every stage from raw frames to the rankings table."""
-    feed = tables.stream(spark, frames, schemas.FRAME)
-    _deliver(chains.feed_to_rankings(feed, Workspace(workspace), _or_clock(now), topic), None)
+    source = feed.stream(spark, frames)
+    _deliver(chains.feed_to_rankings(source, Workspace(workspace), _or_clock(now), topic), None)
 
 
 def topic_to_training(spark, topic, workspace):
@@ -186,9 +221,9 @@ def query(spark, name, capture, now=None, symbol=None, out=None):
 
 COMMANDS = (
     *(ingest, meter, land, replay, republish),
-    *(reload, refresh, backfill, compact, audit, infer_schema, scan),
-    *(rank, features, merge_training, score, tune, live),
-    *(dashboard, feed_to_rankings, topic_to_training, query),
+    *(reload, refresh, backfill, compact, audit, infer_schema, scan, reconcile),
+    *(show, sql, rank, features, merge_training, score, tune, live),
+    *(cycle, feed_to_rankings, topic_to_training, query),
 )
 
 
@@ -265,6 +300,8 @@ _OPTIONS = {
     "symbol": {"help": "the trading pair"},
     "strict": {"action": "store_true", "help": "fail on malformed numbers"},
     "detect_schema": {"action": "store_true", "help": "keep every field that the lake has"},
+    "statement": {"help": "the statement's text"},
+    "panel": {"choices": list(_PANELS), "metavar": "PANEL", "help": "%(choices)s"},
     "job": {"choices": [*_JOBS_ON_RECORDS, *_JOBS_ON_TICKS], "help": "what the table holds"},
     "name": {"choices": list(plans.named_queries()), "metavar": "NAME", "help": "%(choices)s"},
 }

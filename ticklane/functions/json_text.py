@@ -13,11 +13,11 @@ SPACE = r"[ \t\r\n]*+"
 # Unicode reserves this code point for use inside programs.
 NUMBER_MARK = "\ufdd0"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"-?\d{1,19}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each match resumes where the last one ended, so digits inside strings are never taken for numbers.
-_UP_TO_DECIMAL = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?={SPACE}[,\]}}])'
+_UP_TO_DECIMAL = rf'\G((?:{STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?={SPACE}[,\]}}])'
 
 _STANDARD_SYNTAX = {
     "allowSingleQuotes": "false",

@@ -15,18 +15,18 @@ def report_frames(
     feed: DataFrame, report: str, quarantine: str, width: timedelta = times.FIVE_MINUTES
 ) -> DataFrame:
     """Count frames and bytes per window and outcome, and keep the failed frames for inspection."""
-    judged = frames.with_outcome(feed).selectExpr(
+    classified = frames.with_outcome(feed).selectExpr(
         "received_at",
         "outcome",
         "coalesce(octet_length(value), 0) AS n_bytes",
         "outcome NOT IN ('ok', 'empty') AS failed",
         "if(failed, value, NULL) AS value",
     )
-    with cached(judged):
-        failures = judged.where("failed").select("received_at", "outcome", "value")
+    with cached(classified):
+        failures = classified.where("failed").select("received_at", "outcome", "value")
         tables.replace(tables.clustered(failures), quarantine)
         window_start = times.bucket("received_at", width).alias("window_start")
-        counts = judged.groupBy(window_start, "outcome").agg(
+        counts = classified.groupBy(window_start, "outcome").agg(
             F.count("*").alias("n_frames"), F.sum("n_bytes").alias("n_bytes")
         )
         return tables.replace(counts, report)

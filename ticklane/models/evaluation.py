@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from ticklane.models import direction
 from ticklane.models.direction import DirectionModel
 from ticklane.operators import features, ticks
 from ticklane.operators.series import Series
+from ticklane.session import small_table
 from ticklane.sources import scratch, tables
 
 _DAILY_MODEL = "test_day DATE, n_train BIGINT, intercept DOUBLE, weights ARRAY<DOUBLE>"
@@ -59,7 +58,7 @@ def walk_forward(flat: DataFrame, scores_table: str) -> DataFrame:
         )
         .where("target IS NOT NULL AND reversal IS NOT NULL")
     )
-    models = scratch.pin(_daily_models(examples))
+    models = _daily_models(examples)
     p_up = direction.chance_of_rise(F.col("intercept"), F.col("weights")).alias("p_up")
     scores = tables.replace(
         examples.join(models, "test_day").select(
@@ -85,18 +84,15 @@ def walk_forward(flat: DataFrame, scores_table: str) -> DataFrame:
 
 def _daily_models(examples: DataFrame) -> DataFrame:
     """A model for each test day that has earlier examples, from one row of moments per day."""
-    matured = examples.groupBy(F.col("known_on").alias("day")).agg(
-        direction.moments().alias("moments")
-    )
-    calendar = examples.selectExpr("test_day AS day").distinct().join(matured, "day", "full")
-    return calendar.groupBy().applyInPandas(_fit_day_by_day, _DAILY_MODEL)
-
-
-def _fit_day_by_day(days: pd.DataFrame) -> pd.DataFrame:
+    per_day = examples.groupBy("known_on").agg(direction.moments(), F.collect_set("test_day"))
+    matured, test_days = {}, set()
+    for day, moments, tested in per_day.collect():
+        matured[day] = moments
+        test_days.update(tested)
     model, fitted = DirectionModel.untrained(), []
-    for day, moments in days.sort_values("day").itertuples(index=False):
-        if model.n_examples:
+    for day in sorted(test_days | matured.keys()):
+        if day in test_days and model.n_examples:
             fitted.append((day, model.n_examples, model.intercept, model.weights))
-        if moments is not None:
-            model = DirectionModel.from_moments(np.add(model.moments, moments))
-    return pd.DataFrame(fitted, columns=["test_day", "n_train", "intercept", "weights"])
+        if day in matured:
+            model = model.with_moments(matured[day])
+    return small_table(examples.sparkSession, fitted, _DAILY_MODEL)

@@ -15,6 +15,7 @@ from ticklane.session import cached, small_table
 # The loss gains this times the sum of squared weights.
 PENALTY = 0.005
 
+_STANDARDIZED = [f"z_{name}" for name in INPUTS]
 _TERM = "term STRING, odds_ratio DOUBLE, n_rows BIGINT"
 
 
@@ -33,7 +34,7 @@ def fit(flat: DataFrame, model_path: str, penalty: float = PENALTY) -> DataFrame
         if n_rows == 0:
             return small_table(flat.sparkSession, [], _TERM)
         scaler = SQLTransformer(statement=_standardizing(scales))
-        assembler = VectorAssembler(inputCols=[f"z_{name}" for name in INPUTS], outputCol="features")
+        assembler = VectorAssembler(inputCols=_STANDARDIZED, outputCol="features")
         # Spark halves ``regParam`` in its objective.
         regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10)
         model = regression.fit(assembler.transform(scaler.transform(examples)))
@@ -46,7 +47,7 @@ def fit(flat: DataFrame, model_path: str, penalty: float = PENALTY) -> DataFrame
 def _standardizing(scales: list[list[float | None]]) -> str:
     """The statement that scales each input by its mean and deviation. A constant becomes 0."""
     columns = (
-        f"({name} - {mean!r}D) / {deviation!r}D AS z_{name}" if deviation else f"0D AS z_{name}"
-        for name, (mean, deviation) in zip(INPUTS, scales)
+        f"({name} - {mean!r}D) / {deviation!r}D AS {alias}" if deviation else f"0D AS {alias}"
+        for name, alias, (mean, deviation) in zip(INPUTS, _STANDARDIZED, scales)
     )
     return f"SELECT *, {', '.join(columns)} FROM __THIS__"

@@ -1,4 +1,4 @@
-"""Which symbols move together, judged by their hourly log returns.
+"""Which symbols move together, going by their hourly log returns.
 
 Joining returns to each other would make a row for every pair of symbols in every hour. Instead a
 symbol's returns become one vector, vectors are dealt into blocks, and each task works out one tile
@@ -81,7 +81,8 @@ def _pairs(
     tiles = (
         eligible.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
         .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS partner")
-        .selectExpr("*", "least(block, partner) AS tile_row", "greatest(block, partner) AS tile_col")
+        .withColumn("tile_row", F.least("block", "partner"))
+        .withColumn("tile_col", F.greatest("block", "partner"))
         # Tiles are small to move but slow to compute, so they are not left to be merged by size.
         .repartition(
             min(n_tiles, 4 * vectors.sparkSession.sparkContext.defaultParallelism),

@@ -101,6 +101,11 @@ def _read_by_value(text: Column, layout: dict[str, list[str]]) -> Column:
     return let(json_text.parse_object(json_text.quote_decimals(text)), read_envelope)
 
 
+def fingerprint() -> Column:
+    """The SHA-256 of the payload, by which envelopes are compared without shuffling them."""
+    return F.sha2(F.to_json("payload"), 256)
+
+
 def elements(envelopes: DataFrame) -> DataFrame:
     """One row per payload element, with ``pos`` from 0. An envelope without any keeps one row."""
     others = [name for name in envelopes.columns if name != "payload"]

@@ -85,7 +85,7 @@ def with_features(flat: DataFrame, position: str | None = None) -> DataFrame:
 
 
 def training_set(flat: DataFrame, dead_zone: float = DEAD_ZONE) -> DataFrame:
-    """Labelled feature rows over all history. Rows are dropped only after they served as context."""
+    """Labelled feature rows over all history. Dropped rows still serve as context."""
     return labelled(with_features(flat), dead_zone).select(*TICK_COLUMNS, *FEATURES, "target")
 
 
@@ -139,8 +139,8 @@ def label_funnel(flat: DataFrame, dead_zone: float = DEAD_ZONE) -> DataFrame:
     )
     fates = ("no_back_return", "no_vol_chg", "no_future_return", UP, DOWN, "dead_zone")
     counts = [F.expr(f"count_if(fate = '{name}') AS n_{name.lower()}") for name in fates]
-    judged = with_features(flat).withColumn("fate", fate)
-    return judged.groupBy("symbol").agg(F.count("*").alias("n_ticks"), *counts)
+    classified = with_features(flat).withColumn("fate", fate)
+    return classified.groupBy("symbol").agg(F.count("*").alias("n_ticks"), *counts)
 
 
 def dead_zone_sweep(flat: DataFrame, basis_points: Sequence[int] = SWEEP_BASIS_POINTS) -> DataFrame:

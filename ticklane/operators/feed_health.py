@@ -10,6 +10,7 @@ from ticklane.functions.columns import length_or_zero
 from ticklane.functions.numbers import decimal_number, whole_number
 from ticklane.functions.times import DAY, FIVE_MINUTES, HOUR, MINUTE
 from ticklane.operators import ticks
+from ticklane.operators.envelopes import fingerprint
 from ticklane.operators.series import Series
 
 # The collector never waits longer than this before it reconnects.
@@ -127,13 +128,13 @@ def late_ticks(envelopes: DataFrame) -> DataFrame:
 
 
 def repeated_envelopes(envelopes: DataFrame) -> DataFrame:
-    """The groups of identical envelopes. Payloads are compared by SHA-256 and never shuffled."""
+    """The groups of identical envelopes, and how many ticks too many each of them adds."""
     return (
         envelopes.groupBy(
             "t_ms",
             length_or_zero("payload").alias("n_ticks"),
             F.expr("get(payload, 0).symbol AS first_symbol"),
-            F.sha2(F.to_json("payload"), 256).alias("content"),
+            fingerprint().alias("content"),
         )
         .agg(F.count("*").alias("n_copies"))
         .where("n_copies > 1")
@@ -168,6 +169,21 @@ def unusable_numbers(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def symbol_spellings(flat: DataFrame) -> DataFrame:
+    """Symbols that differ from a more common one only in case or outer spaces.
+
+    Every other job compares symbols exactly, so these have rankings and features of their own.
+    """
+    alike = Window.partitionBy(F.lower(F.trim("symbol"))).orderBy(F.desc("n_ticks"), "symbol")
+    return (
+        flat.groupBy("symbol")
+        .agg(F.expr("count(*) n_ticks"), F.expr("min(ts) first_seen"), F.expr("max(ts) last_seen"))
+        .withColumn("usual_symbol", F.first("symbol").over(alike))
+        .where("symbol != usual_symbol")
+        .select("symbol", "usual_symbol", "n_ticks", "first_seen", "last_seen")
+    )
+
+
 def load_summary(envelopes: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFrame:
     """What the envelope table holds per window of receive time; null is a window too."""
     fallback = F.expr("transform(payload.raw_text, text -> text IS NOT NULL) AS is_fallback")
@@ -200,7 +216,7 @@ def coverage(flat: DataFrame) -> DataFrame:
             *(F.expr(f"hll_sketch_agg({v}, {_SKETCH_BITS}) AS {k}") for k, v in distinct.items()),
         )
     )
-    # A sketch merged with itself is judged by its registers alone, not by the order of its input.
+    # A sketch merged with itself is read from its registers alone, whatever its input order.
     totals = [F.expr("coalesce(sum(n_ticks), 0) AS n_ticks")] + [
         F.expr(f"hll_sketch_estimate(hll_union(hll_union_agg({name}), hll_union_agg({name})))")
         .alias(f"approx_{name}")

@@ -19,6 +19,7 @@ RATE_WINDOW = timedelta(milliseconds=250)
 # Keys that differ only in case are different keys, which a struct could not hold.
 _WIRE_TICKS = "ARRAY<MAP<STRING, STRING>>"
 _EMPTY_VALUE = rf'\A{SPACE}(?:\[{SPACE}\]|\{{{SPACE}\}}|""){SPACE}\z'
+_FLAT_OBJECT = rf'\{{(?:{json_text.STRING}|[^"{{}}]++)*+\}}'
 _BARE_DECIMAL = r'[:,\[](?!")\s*+-?\d++[.eE]'
 
 
@@ -93,6 +94,18 @@ def with_outcome(frames: DataFrame) -> DataFrame:
     return _with_ticks(frames).select(*frames.columns, outcome.alias("outcome"))
 
 
+def salvage(frames: DataFrame) -> DataFrame:
+    """Envelopes for the whole ticks inside frames that ``normalize`` could only keep as text.
+
+    A frame that was cut off, or has one bad element, still holds good objects. Each object that has
+    no other inside it is tried as a frame of its own, and kept if it names a symbol.
+    """
+    objects = F.regexp_extract_all("value", F.lit(_FLAT_OBJECT), 0)
+    pieces = _with_ticks(frames).where("ticks IS NULL").withColumn("piece", F.explode(objects))
+    retried = normalize(pieces.selectExpr("'[' || piece || ']' AS value", "received_at"))
+    return retried.where("payload[0].symbol IS NOT NULL")
+
+
 def wire_keys(frames: DataFrame) -> DataFrame:
     """Each key that the feed has used: what it becomes, whether the table keeps it, and when."""
     key = F.col("wire_key")

@@ -91,7 +91,7 @@ class Series:
         return rows.drop("_n_earlier")
 
     def so_far(self, value: Column, reduce: Reduce) -> Column:
-        """For ``annotate``: an aggregate of ``value`` from the start of the slice up to each row."""
+        """For ``annotate``: an aggregate of ``value`` over the slice, up to each row."""
         frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return reduce(F.when(F.expr(_AT_HOME), value)).over(frame)
 
@@ -124,9 +124,9 @@ class Series:
             return annotated.withColumn(name, F.lit(None).cast(data_type))
         others = Window.partitionBy(*self.keys).orderBy(direction)
         carried = reduce(F.col(name)).over(others.rowsBetween(Window.unboundedPreceding, -1))
-        values = self.split_rows().select(*self.slice_keys, value.alias(name)).where(~F.isnull(name))
+        values = self.split_rows().select(*self.slice_keys, value.alias(name))
         # A slice without any value still has to pass on what it receives.
-        padded = values.unionByName(self._slices, allowMissingColumns=True)
+        padded = values.where(F.isnotnull(name)).unionByName(self._slices, allowMissingColumns=True)
         totals = padded.groupBy(*self.slice_keys).agg(reduce(F.col(name)).alias(name))
         return self.with_slice_values(annotated, totals.withColumn(name, carried))
 

@@ -20,7 +20,8 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     transport.publish_frames(feed, space.topic, space.progress("publish")).awaitTermination()
     envelope = F.from_json(envelopes.record_text(), schemas.OPEN_ENVELOPE)
     published = with_costly_column(space.topic.read(spark), "envelope", envelope)
-    pairs = "transform(sort_array(map_entries(raw)), e -> e.key || '=' || coalesce(e.value, 'null'))"
+    pair = "entry -> entry.key || '=' || coalesce(entry.value, 'null')"
+    pairs = f"transform(sort_array(map_entries(raw)), {pair})"
     return envelopes.elements(published.select("envelope.*")).selectExpr(
         "t_ms", "pos", "symbol", "close", f"array_join({pairs}, '|') AS raw_pairs", "raw_text"
     )

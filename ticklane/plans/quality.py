@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklane.jobs import validation
-from ticklane.operators import feed_health, frames
+from ticklane.jobs import chains, validation
+from ticklane.operators import feed_health, frames, reconciliation
 from ticklane.plans.staging import new_workspace
+from ticklane.sources import tables
 from ticklane.sources.capture import Capture
 
 
@@ -15,6 +16,14 @@ def frame_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.report_frames(Capture(spark, data_dir).frames(), *targets)
 
 
+def frame_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ticks that can still be recovered from cut-off and malformed frames."""
+    recovered = frames.salvage(Capture(spark, data_dir).frames())
+    return recovered.selectExpr("t_ms", "inline(payload)").selectExpr(
+        "t_ms", "symbol", "close", "raw['e'] AS raw_e"
+    )
+
+
 def wire_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the feed sends, since when, and which of them the envelope table would lose."""
     return frames.wire_keys(Capture(spark, data_dir).frames())
@@ -25,6 +34,13 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.offset_gaps(Capture(spark, data_dir).topic().read(spark))
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load the topic, then match the envelope table with it, envelope by envelope."""
+    topic = Capture(spark, data_dir).topic()
+    table = chains.topic_to_table(topic.stream(spark), new_workspace(spark))
+    return reconciliation.topic_against_table(tables.spread(topic.read(spark), topic.path), table)
+
+
 def numeric_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored price, volume or event time that is present but unusable."""
     return feed_health.unusable_numbers(Capture(spark, data_dir).envelopes())
@@ -55,6 +71,11 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.late_ticks(Capture(spark, data_dir).envelopes())
 
 
+def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that are only another spelling of a more common one, and so split its history."""
+    return feed_health.symbol_spellings(Capture(spark, data_dir).ticks())
+
+
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many symbols and distinct quotes each hour, each day and all history hold."""
     return feed_health.coverage(Capture(spark, data_dir).ticks())

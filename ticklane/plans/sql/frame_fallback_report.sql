@@ -3,5 +3,5 @@ SELECT
     outcome,
     count(*) AS n_frames,
     CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS n_bytes
-FROM <<judged_frames>>
+FROM <<classified_frames>>
 GROUP BY ALL

@@ -9,5 +9,5 @@ SELECT
     count(*) FILTER (outcome NOT IN ('ok', 'empty')) AS n_fallbacks,
     min(t_ms) AS first_t_ms,
     max(t_ms) AS last_t_ms
-FROM <<judged_frames>>
+FROM <<classified_frames>>
 GROUP BY ALL

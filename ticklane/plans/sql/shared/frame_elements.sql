@@ -7,5 +7,5 @@ FROM (
         CASE WHEN outcome != 'ok' THEN value END AS raw_text,
         unnest(ticks) AS tick,
         CAST(generate_subscripts(ticks, 1) - 1 AS INT) AS pos
-    FROM <<judged_frames>>
+    FROM <<classified_frames>>
 )

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklane import schemas, session
-from ticklane.sources import tables
+from ticklane.sources import feed, tables
 from ticklane.sources.topic import FolderTopic
 
 # A capture has no clock of its own. Look-backs end at this instant unless they are given another.
@@ -24,12 +24,10 @@ class Capture:
 
     def frames(self) -> DataFrame:
         """Raw feed messages with their receive time."""
-        path = self._path("feed_frames")
-        return tables.spread(tables.read(self._spark, path, schemas.FRAME), path)
+        return feed.read(self._spark, self._path("feed_frames"))
 
     def frame_stream(self) -> DataFrame:
-        path = self._path("feed_frames")
-        return tables.spread(tables.stream(self._spark, path, schemas.FRAME), path)
+        return feed.stream(self._spark, self._path("feed_frames"))
 
     def topic(self) -> FolderTopic:
         """Published envelopes as a consumer sees them."""

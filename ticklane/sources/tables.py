@@ -54,7 +54,7 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     That pays off before work that is heavy per row, such as parsing. Other tables are left alone.
     """
     files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    if files.is_file(path) and 2 * files.row_groups(path) <= cores:
+    if _is_path(path) and files.is_file(path) and 2 * files.row_groups(path) <= cores:
         return rows.repartition(cores)
     return rows
 
@@ -112,7 +112,8 @@ def replace_partitions(
     """Replace the partitions that rows fall in, empty the other ``stale`` ones, keep the rest."""
     files = Files(rows.sparkSession, path)
     files.make_folder(path)
-    before = {folder: files.names(folder) for folder in (f"{path}/{partition_by}={v}" for v in stale)}
+    stale_folders = [f"{path}/{partition_by}={value}" for value in stale]
+    before = {folder: files.names(folder) for folder in stale_folders}
     writer = clustered(rows, partition_by).write.partitionBy(partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for folder, names in before.items():

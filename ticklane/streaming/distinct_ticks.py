@@ -21,8 +21,8 @@ def typed_ticks(records: DataFrame) -> DataFrame:
 def append_new(batch: DataFrame, batch_id: int, table: str) -> None:
     """Append the ticks that no earlier batch had, however late they are.
 
-    Copies share their event hour, so only the batch's own hours are searched. Each batch has its own
-    folder within an hour, and a batch that is repeated replaces just that.
+    Copies share their event hour, so only the batch's own hours are searched. Each batch has its
+    own folder within an hour, and a batch that is repeated replaces just that.
     """
     spark = batch.sparkSession
     Files(spark, table).make_folder(table)

@@ -27,7 +27,7 @@ def top_movers(
     span: timedelta = TEN_MINUTES,
     k: int = movers.LIST_LENGTH,
 ) -> StreamingQuery:
-    """After each batch, replace ``table`` with the ranking of the ``span`` up to the newest envelope.
+    """Keep ``table`` equal to the ranking of the ``span`` that ends with the newest envelope.
 
     The state is one span per symbol and receive time. What has left the window can never return to
     it, and is forgotten.
@@ -91,7 +91,8 @@ def move_alerts(
     def combine(rows: DataFrame) -> DataFrame:
         # Only the stored row of a window has a change yet.
         before = F.max("pct_change").alias("previous_pct_change")
-        return movers.with_change(movers.merge_spans(rows, ["day", "window_start", "symbol"], before))
+        windows = movers.merge_spans(rows, ["day", "window_start", "symbol"], before)
+        return movers.with_change(windows)
 
     def publish(change: Change) -> None:
         windows = change.rows.drop("first", "last")
@@ -100,8 +101,9 @@ def move_alerts(
         tables.replace_partitions(alerts, table, "day", change.partitions)
         if changes:
             event = F.when(is_alert & was_alert, "revised").when(is_alert, "raised")
-            moved = windows.where(is_alert | was_alert).where("NOT pct_change <=> previous_pct_change")
-            _log(moved.withColumn("event", event.otherwise("withdrawn")), changes, change)
+            moved = windows.where("NOT pct_change <=> previous_pct_change")
+            events = moved.withColumn("event", event.when(was_alert, "withdrawn"))
+            _log(events.where("event IS NOT NULL"), changes, change)
 
     state = f"{progress.checkpoint}/windows"
     merged = MergedTable(state, progress, to_windows, combine, "day", on_change=publish)

@@ -105,7 +105,8 @@ class IncrementalTrainingTable:
 
 def _near(marked: Column, before: int, after: int) -> Column:
     """Whether a cell is marked, or has one of the rows just before or after a marked cell."""
-    of_symbol = Window.partitionBy("symbol")
-    last_marked = F.max(F.when(marked, F.col("last_row"))).over(of_symbol.orderBy("period"))
-    next_marked = F.min(F.when(marked, F.col("first_row"))).over(of_symbol.orderBy(F.desc("period")))
+    forwards = Window.partitionBy("symbol").orderBy("period")
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("period"))
+    last_marked = F.max(F.when(marked, F.col("last_row"))).over(forwards)
+    next_marked = F.min(F.when(marked, F.col("first_row"))).over(backwards)
     return (F.col("first_row") <= last_marked + after) | (F.col("last_row") >= next_marked - before)

@@ -40,9 +40,8 @@ def lake_lines(records: DataFrame, layout: Layout) -> DataFrame:
     """
     session.configure(records.sparkSession)
     text = F.col("text")
-    parsed = with_costly_column(
-        records.withColumn("text", envelopes.record_text()), "envelope", json_text.parse_object(text)
-    )
+    texts = records.withColumn("text", envelopes.record_text())
+    parsed = with_costly_column(texts, "envelope", json_text.parse_object(text))
     t_ms = json_text.scalar(json_text.member(F.col("envelope"), "t_ms"), "BIGINT", "bigint")
     filed_at = F.coalesce(times.calendar_millis("t_ms"), F.unix_millis("msg_timestamp"))
     sent_on = times.utc_date("msg_timestamp").cast("string")
