@@ -77,6 +77,13 @@ def test_the_number_of_slices_is_bounded(slicing_spark, monkeypatch):
     assert_same_rows(with_series(series), by_hand(rows))
 
 
+def test_by_default_no_window_holds_a_third_of_a_large_table(spark):
+    rows = spark.range(300_000).selectExpr("greatest(id % 300, 99) AS key", "id AS time")
+    if spark.sparkContext.defaultParallelism <= 3:
+        pytest.skip("a third is no more than one core's share here")
+    assert largest_window(Series(rows, ["key"], ["time"])) < 30_000
+
+
 def test_short_series_use_a_plain_window(spark):
     rows = background(random.Random(3), 200)
     series = Series(frame(spark, rows, SCHEMA), ["key"], ["time", "value"], 9, 2)

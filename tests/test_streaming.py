@@ -25,6 +25,7 @@ from tests.support import (
 )
 from ticklane import plans, schemas
 from ticklane.sources import tables
+from ticklane.sources.files import Files
 from ticklane.streaming import distinct_ticks, prices, signals
 from ticklane.streaming.merging import MergedTable
 from ticklane.streaming.progress import Progress
@@ -161,6 +162,15 @@ def test_a_merge_that_stops_halfway_loses_and_repeats_nothing(spark, tmp_path, p
     assert_same_rows(stored, [("a", 1), ("b", 3), ("c", 2)])
 
 
+def test_a_torn_note_does_not_make_a_batch_count_twice(spark, tmp_path):
+    table, batch = totals_table(tmp_path), frame(spark, [("a", 1)], "day STRING, n BIGINT")
+    for batch_id in (0, 0, 1, 1):
+        table.merge(batch, batch_id)
+        note = f"{table.progress.checkpoint}/merged.json"
+        Files(spark, note).write_text(note, '{"batch_')
+    assert_same_rows(spark.read.parquet(table.path).select("n"), [(2,)])
+
+
 def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
     table, schema = totals_table(tmp_path), "day STRING, n BIGINT"
     table.merge(frame(spark, [("a", 1), ("b", 1)], schema), 0)

@@ -15,7 +15,8 @@ def column(value: ColumnOrName) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+    # A fold over nothing hands its start value straight to its finishing step.
+    return F.aggregate(F.array(), value, lambda start, _: start, body)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

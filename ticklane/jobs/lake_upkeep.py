@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths
+from ticklane.functions.columns import with_costly_column
 from ticklane.operators import frames
 from ticklane.session import small_table
 from ticklane.sources import scratch
@@ -35,11 +36,9 @@ def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES)
     their folder. The report counts files in, and files, lines and bytes as read back.
     """
     spark, layout = lines.sparkSession, target.layout
-    kept = (
-        lines.where(lake_paths.is_data_file("file_path") & ~lake_paths.is_blank("line_text"))
-        .withColumn("folder", layout.folder_at(layout.folder_start("file_path")))
-        .where("folder IS NOT NULL")
-    )
+    filled = lines.where(lake_paths.is_data_file("file_path") & ~lake_paths.is_blank("line_text"))
+    folder = layout.folder_at(layout.folder_start("file_path"))
+    kept = with_costly_column(filled, "folder", folder).where("folder IS NOT NULL")
     before = scratch.pin(_folder_sizes(kept))
     n_tasks = dict(before.select("folder", F.ceil(F.col("n_bytes") / file_bytes)).collect())
     target.replace_with_lines(_dealt(kept, n_tasks).select("folder", "line_text"), list(n_tasks))

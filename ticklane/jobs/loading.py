@@ -49,12 +49,14 @@ def reload_table(
     return loaded
 
 
+def arranged_by_time(loaded: DataFrame) -> DataFrame:
+    """Add the partition column and bring near times together, so look-backs skip most files."""
+    period = times.bucket_of_millis("t_ms", times.FIVE_MINUTES)
+    dated = ticks.with_receive_date(loaded).withColumn("_period", period)
+    return tables.clustered(dated, "_period").drop("_period")
+
+
 def _store(decoded: DataFrame, table: str) -> DataFrame:
-    """Partition by date and keep times together in files, so look-backs skip nearly everything."""
     rows = decoded.where("readable").drop("file_path", "line_text", "readable")
-    dated = ticks.with_receive_date(rows).withColumn(
-        "_period", times.bucket_of_millis("t_ms", times.FIVE_MINUTES)
-    )
-    arranged = tables.clustered(dated, "_period").drop("_period")
-    in_order = arranged.sortWithinPartitions(ticks.RECEIVE_DATE, "t_ms")
+    in_order = arranged_by_time(rows).sortWithinPartitions(ticks.RECEIVE_DATE, "t_ms")
     return tables.replace(in_order, table, ticks.RECEIVE_DATE)

@@ -22,7 +22,10 @@ from ticklane.session import small_table
 from ticklane.sources import scratch
 
 SLICE_ROWS_SETTING = "spark.ticklane.sliceRows"
-DEFAULT_SLICE_ROWS = 1_000_000
+# Unless that is set, a series is long if it exceeds one core's share of all rows, within these
+# bounds: cutting a shorter one costs more than it gains, and a longer one would spill.
+_LONG_SERIES_ROWS = (50_000, 2_000_000)
+_SLICES_PER_SHARE = 4
 # With more data slices grow instead of multiplying. This bounds all that is collected or broadcast.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 256
@@ -131,18 +134,24 @@ class Series:
         return self.with_slice_values(annotated, totals.withColumn(name, carried))
 
     def _find_long(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The keys of the series that exceed one slice, and the size of a slice.
+        """The keys of the series to cut, if there are any, and the size of a slice.
 
         A series outside the ``MAX_SLICES`` longest is no longer than their mean, so it fits one.
         """
         spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         sizes = rows.groupBy(*self.keys).count()
-        longest = sizes.where(f"count > {slice_rows}").orderBy(F.desc("count")).take(MAX_SLICES)
-        if not longest:
+        longest = sizes.orderBy(F.desc("count")).take(MAX_SLICES)
+        if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
+            limit = slice_rows = int(fixed)
+        else:
+            share = sum(row["count"] for row in longest) // spark.sparkContext.defaultParallelism
+            limit = min(max(share, _LONG_SERIES_ROWS[0]), _LONG_SERIES_ROWS[1])
+            slice_rows = limit // _SLICES_PER_SHARE
+        too_long = [row for row in longest if row["count"] > limit]
+        if not too_long:
             return None, slice_rows
-        slice_rows = max(slice_rows, sum(row["count"] for row in longest) // MAX_SLICES)
-        return small_table(spark, longest, sizes.schema).drop("count"), slice_rows
+        slice_rows = max(slice_rows, sum(row["count"] for row in too_long) // MAX_SLICES)
+        return small_table(spark, too_long, sizes.schema).drop("count"), slice_rows
 
     def _draw_cuts(self, rows: DataFrame, long_series: DataFrame, slice_rows: int) -> _Cuts:
         stride = max(min(_SAMPLES_PER_SLICE, slice_rows), self._before + self._after + 1)

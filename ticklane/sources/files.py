@@ -67,11 +67,6 @@ class Files:
         with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def leave_note(self, path: str, text: str = "") -> None:
-        """Create a small file that appears whole or not at all."""
-        self.write_text(f"{path}.draft", text)
-        self.move(f"{path}.draft", path)
-
     def move(self, source: str, target: str) -> None:
         self.make_folder(target.rpartition("/")[0])
         if not self._system.rename(self._path(source), self._path(target)):

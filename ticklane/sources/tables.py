@@ -99,10 +99,10 @@ def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition_by: str, values: Iterable[str]
 ) -> DataFrame:
     """Read those of the given partitions that exist, without listing the files of any other."""
-    present = sorted(set(values).intersection(stored_partitions(spark, path, partition_by)))
-    if not present:
+    wanted = (f"{path}/{partition_by}={value}" for value in values)
+    folders = list(filter(Files(spark, path).exists, wanted))
+    if not folders:
         return small_table(spark, [], schema)
-    folders = [f"{path}/{partition_by}={value}" for value in present]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 

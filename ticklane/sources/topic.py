@@ -15,6 +15,8 @@ from ticklane import schemas
 from ticklane.sources import tables
 
 EARLIEST = "earliest"
+# A consumer that starts far behind catches up in batches of this size.
+RECORDS_PER_BATCH = 100_000_000
 
 # Where a new consumer starts: "earliest", "latest", or the first offset of each partition.
 Start = str | dict[int, int]
@@ -71,7 +73,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, start: Start = EARLIEST) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.read_options(start))
-        return from_kafka(reader.load())
+        return from_kafka(reader.option("maxOffsetsPerTrigger", RECORDS_PER_BATCH).load())
 
     def publish(self, values: DataFrame) -> None:
         to_kafka(values).write.format("kafka").options(**self.write_options()).save()

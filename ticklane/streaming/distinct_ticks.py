@@ -25,15 +25,16 @@ def append_new(batch: DataFrame, batch_id: int, table: str) -> None:
     own folder within an hour, and a batch that is repeated replaces just that.
     """
     spark = batch.sparkSession
-    Files(spark, table).make_folder(table)
+    files = Files(spark, table)
     with cached(batch.distinct().withColumn("hour", times.hour_label("ts"))) as arrived:
         fresh = arrived.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        if tables.stored_partitions(spark, table, "hour"):
+        if files.exists(table):
             hours = tables.partition_values(arrived, "hour")
             seen = tables.read_partitions(spark, table, fresh.schema, "hour", hours)
-            seen = seen.where(F.col("batch") < batch_id)
+            seen = seen.where(F.col("batch") != batch_id)
             same = [fresh[name].eqNullSafe(seen[name]) for name in batch.columns]
             fresh = fresh.join(seen, same, "left_anti")
+        files.make_folder(table)
         writer = tables.clustered(fresh, "hour").write.partitionBy("hour", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 

@@ -6,7 +6,6 @@ and those are replaced. The combined rows are staged first. A batch that is repe
 publishes what was staged, rather than adding itself a second time.
 """
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -54,21 +53,21 @@ class MergedTable:
         """Merge one batch. Giving a batch again changes nothing."""
         spark = batch.sparkSession
 
-        def claim_table() -> str:
+        def claim_table() -> int:
             if Files(spark, self.path).names(self.path):
                 raise FileExistsError(f"{self.path} was not written from this checkpoint")
-            return str(batch_id)
+            return batch_id
 
         def apply() -> None:
             with cached(self.reduce(batch)) as partial:
-                if self.progress.once(spark, "first-batch", claim_table) == str(batch_id):
+                if self.progress.once(spark, "first-batch", claim_table) == batch_id:
                     change = self._create(partial, batch_id)
                 else:
                     change = self._update(partial, batch_id)
             if self.on_change:
                 self.on_change(change)
 
-        self.progress.once(spark, f"merged-{batch_id}", apply)
+        self.progress.once(spark, "merged", apply, batch_id)
 
     def _create(self, partial: DataFrame, batch_id: int) -> Change:
         """The first batch has nothing to spoil, so it is written without staging."""
@@ -82,7 +81,7 @@ class MergedTable:
         path, partition_by = self.path, self.partition_by
         staging = f"{self.progress.checkpoint}/staged"
 
-        def stage() -> str:
+        def stage() -> list[str]:
             if partition_by:
                 touched = self._touched(partial)
                 stored = tables.read_partitions(spark, path, schema, partition_by, touched)
@@ -90,9 +89,9 @@ class MergedTable:
                 touched, stored = [], tables.read(spark, path, schema)
             both = stored.unionByName(partial, allowMissingColumns=True)
             tables.replace(self.combine(both), staging)
-            return json.dumps(touched)
+            return touched
 
-        touched = json.loads(self.progress.once(spark, f"staged-{batch_id}", stage))
+        touched = self.progress.once(spark, "staged", stage, batch_id)
         staged = tables.read(spark, staging, schema)
         if partition_by:
             tables.replace_partitions(staged, path, partition_by, touched)

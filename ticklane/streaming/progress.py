@@ -1,8 +1,11 @@
 """Starting streams, and remembering which steps of a batch are done."""
 
+import json
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ticklane.functions import times
 from ticklane.sources.files import Files
 
+Outcome = TypeVar("Outcome")
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -31,12 +36,20 @@ class Progress:
         """Run ``step`` on every batch. After a stop it may get its last batch once more."""
         return self.start(rows.writeStream.foreachBatch(step))
 
-    def once(self, spark: SparkSession, name: str, action: Callable[[], str | None]) -> str:
-        """Run ``action`` unless it has finished before, and return the text that it gave then."""
-        note = f"{self.checkpoint}/steps/{name}"
-        files = Files(spark, note)
-        if files.exists(note):
-            return files.read_text(note)
-        outcome = action() or ""
-        files.leave_note(note, outcome)
+    def once(
+        self, spark: SparkSession, step: str, action: Callable[[], Outcome], batch_id: int = 0
+    ) -> Outcome:
+        """Run ``action`` unless ``step`` is done for this batch or a later one; return its outcome.
+
+        Each step has one small note. If a stop tears that note, the step has only just finished
+        and nothing builds on it yet, so it is safe to run again.
+        """
+        path = f"{self.checkpoint}/{step}.json"
+        files = Files(spark, path)
+        with suppress(json.JSONDecodeError):
+            note = json.loads(files.read_text(path)) if files.exists(path) else None
+            if note and note["batch_id"] >= batch_id:
+                return note["outcome"]
+        outcome = action()
+        files.write_text(path, json.dumps({"batch_id": batch_id, "outcome": outcome}))
         return outcome

@@ -10,8 +10,8 @@ from ticklane import session
 from ticklane.functions import json_text, times
 from ticklane.functions.columns import with_costly_column
 from ticklane.functions.lake_paths import DATA_FOLDER, Layout
+from ticklane.jobs.loading import arranged_by_time
 from ticklane.operators import envelopes, frames, ticks
-from ticklane.sources import tables
 from ticklane.sources.lake import FILES_PER_BATCH, QUARANTINE_FOLDER, Lake
 from ticklane.sources.topic import EARLIEST, Start, Topic
 from ticklane.streaming.progress import Progress
@@ -67,9 +67,8 @@ def land_batch(records: DataFrame, batch_id: int, lake: Lake, progress: Progress
     spark = records.sparkSession
     writer = progress.once(spark, "writer", lambda: uuid.uuid4().hex)
     staging = f"{lake.root}/_staging/{writer}"
-    progress.once(
-        spark, f"staged-{batch_id}", lambda: lake.stage(lake_lines(records, lake.layout), staging)
-    )
+    lines = lake_lines(records, lake.layout)
+    progress.once(spark, "staged", lambda: lake.stage(lines, staging), batch_id)
     lake.publish_staged(spark, staging)
 
 
@@ -92,8 +91,8 @@ def refresh_table(
     this stream has to be its only writer.
     """
     decoded = envelopes.decode(lake.stream_lines(spark, files_per_batch), "line_text")
-    loaded = ticks.with_receive_date(decoded.where("readable").select("t_ms", "payload"))
-    writer = tables.clustered(loaded, ticks.RECEIVE_DATE).writeStream.format("parquet")
+    loaded = arranged_by_time(decoded.where("readable").select("t_ms", "payload"))
+    writer = loaded.writeStream.format("parquet")
     return progress.start(writer.partitionBy(ticks.RECEIVE_DATE).option("path", table))
 
 
