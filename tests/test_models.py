@@ -72,11 +72,11 @@ def test_the_logistic_fit_is_the_optimum_of_its_objective(flat, tmp_path):
 
     terms, odds, counts = zip(*rows_of(logit.fit(flat, str(tmp_path / "model"))))
     assert (terms, set(counts)) == (("intercept", *direction.INPUTS), {len(x)})
-    assert odds == pytest.approx(np.exp(weights), rel=1e-6)
+    assert odds == pytest.approx(np.exp(weights), rel=1e-10)
 
     example = frame(flat.sparkSession, [inputs[0]], " DOUBLE, ".join(direction.INPUTS) + " DOUBLE")
-    saved = PipelineModel.load(str(tmp_path / "model"))
-    assert saved.transform(example).first().probability[1] == pytest.approx(p[0], rel=1e-6)
+    saved = logit.LogitModel.load(flat.sparkSession, str(tmp_path / "model"))
+    assert example.select(saved.p_up()).first()[0] == pytest.approx(p[0], rel=1e-10)
 
 
 def test_a_constant_input_has_no_effect_in_the_logistic_fit(spark, tmp_path):

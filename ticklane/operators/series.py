@@ -26,6 +26,7 @@ SLICE_ROWS_SETTING = "spark.ticklane.sliceRows"
 # bounds: cutting a shorter one costs more than it gains, and a longer one would spill.
 _LONG_SERIES_ROWS = (50_000, 2_000_000)
 _SLICES_PER_SHARE = 4
+_NEGLIGIBLE_ROWS = 100
 # With more data slices grow instead of multiplying. This bounds all that is collected or broadcast.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 256
@@ -139,10 +140,11 @@ class Series:
         A series outside the ``MAX_SLICES`` longest is no longer than their mean, so it fits one.
         """
         spark = rows.sparkSession
-        sizes = rows.groupBy(*self.keys).count()
+        fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
+        sizes = rows.groupBy(*self.keys).count().where(f"count > {fixed or _NEGLIGIBLE_ROWS}")
         longest = sizes.orderBy(F.desc("count")).take(MAX_SLICES)
-        if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
-            limit = slice_rows = int(fixed)
+        if fixed:
+            limit = slice_rows = fixed
         else:
             share = sum(row["count"] for row in longest) // spark.sparkContext.defaultParallelism
             limit = min(max(share, _LONG_SERIES_ROWS[0]), _LONG_SERIES_ROWS[1])
