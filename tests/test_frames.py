@@ -44,6 +44,13 @@ def test_keys_and_values_of_every_kind(spark):
     assert payloads(spark, expected) == list(expected.values())
 
 
+def test_a_very_long_frame_is_read_to_its_end(spark):
+    memo = json.dumps('"1.5"\n' * 50_000)
+    text = "[" + '{"s":"A","c":1.50},' * 20_000 + f'{{"memo":{memo},"c":2.50}}]'
+    (payload,) = payloads(spark, [text])
+    assert payload == [stored("A", "1.50")] * 20_000 + [stored(close="2.50", memo=json.loads(memo))]
+
+
 def test_an_unreadable_frame_is_kept_whole(spark):
     # Deliberately broken frames, made up for the test.
     texts = [None, "", " ", "7", "null", '"x"', '{"s":"A"}', "[null]", '[{"s":"A"},2]', '[{"s":']

@@ -37,7 +37,7 @@ def epoch_millis(instant: datetime) -> int:
     return millis(as_utc(instant) - _EPOCH)
 
 
-def from_epoch_millis(ms: int) -> datetime:
+def instant_at(ms: int) -> datetime:
     """Epoch milliseconds as an instant."""
     return _EPOCH + timedelta(milliseconds=ms)
 
@@ -53,6 +53,11 @@ def calendar_millis(ms: ColumnOrName) -> Column:
     return F.when(ms.between(epoch_millis(datetime.min), epoch_millis(datetime.max)), ms)
 
 
+def from_millis(ms: ColumnOrName) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_millis(calendar_millis(ms))
+
+
 def floor_millis(ms: ColumnOrName, width: timedelta) -> Column:
     """The start of the bucket that holds ``ms``, in epoch milliseconds."""
     return column(ms) - F.pmod(ms, F.lit(millis(width)))

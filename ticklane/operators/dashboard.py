@@ -15,7 +15,7 @@ LEAD_SYMBOL = "BTCUSDT"
 
 def _newest(rows: DataFrame, n: int, names: dict[str, str]) -> DataFrame:
     """The ``n`` newest ticks. All ticks of an envelope share a time, so values break ties."""
-    ts = F.timestamp_millis(times.calendar_millis("t_ms")).alias("ts")
+    ts = times.from_millis("t_ms").alias("ts")
     shown = rows.select(ts, "symbol", *names).withColumnsRenamed(names)
     return shown.orderBy(F.desc("ts"), "symbol", *names.values()).limit(n)
 
@@ -29,7 +29,7 @@ def _newest_stretch(envelopes: DataFrame, has_tick: Column, n: int) -> DataFrame
     newest = times_only.orderBy(F.desc("t_ms")).take(n)
     if not newest or len(newest) < n:
         return envelopes
-    return ticks.received_since(envelopes, times.from_epoch_millis(newest[-1].t_ms))
+    return ticks.received_since(envelopes, times.instant_at(newest[-1].t_ms))
 
 
 def _newest_prices(envelopes: DataFrame, n: int) -> DataFrame:
@@ -42,10 +42,6 @@ def _minute_means(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     return rows.groupBy(minute, "symbol").agg(*means)
 
 
-def _of_symbol(envelopes: DataFrame, symbol: str, *columns: str) -> DataFrame:
-    return ticks.unnest(envelopes, *columns).where(F.col("symbol") == symbol)
-
-
 def _oldest_first(rows: DataFrame) -> DataFrame:
     return rows.orderBy("time_bucket", "symbol")
 
@@ -85,13 +81,14 @@ def symbol_snapshots(envelopes: DataFrame, symbol: str = LEAD_SYMBOL, n: int = 1
         "base_volume_24h": "volume",
     }
     stretch = _newest_stretch(envelopes, F.array_contains("payload.symbol", symbol), n)
-    return _newest(_of_symbol(stretch, symbol, *names), n, names)
+    return _newest(ticks.of_symbol(ticks.unnest(stretch, *names), symbol), n, names)
 
 
 def symbol_minute_stats(envelopes: DataFrame, symbol: str = LEAD_SYMBOL) -> DataFrame:
     """One symbol's mean price and mean 24-hour volume per minute, oldest first."""
     names = {"close_24h": "avg_close_price", "base_volume_24h": "avg_volume"}
-    return _oldest_first(_minute_means(_of_symbol(envelopes, symbol, *names), names))
+    quotes = ticks.of_symbol(ticks.unnest(envelopes, *names), symbol)
+    return _oldest_first(_minute_means(quotes, names))
 
 
 def filled_minute_prices(

@@ -130,7 +130,7 @@ def preview(envelopes: DataFrame, n: int = 3) -> DataFrame:
         lambda symbol, close: F.array_join(F.array(symbol, close), ":", "None"),
     )
     return envelopes.select(
-        times.iso_text(F.timestamp_millis(times.calendar_millis("t_ms"))).alias("received_iso"),
+        times.iso_text(times.from_millis("t_ms")).alias("received_iso"),
         length_or_zero("payload.symbol").alias("n_ticks"),
         F.concat_ws(", ", shown).alias("preview"),
     )

@@ -12,6 +12,7 @@ from ticklane.functions.times import DAY, FIVE_MINUTES, HOUR, MINUTE
 from ticklane.operators import ticks
 from ticklane.operators.envelopes import fingerprint
 from ticklane.operators.series import Series
+from ticklane.session import small_table
 
 # The collector never waits longer than this before it reconnects.
 LONGEST_RECONNECT = timedelta(seconds=30)
@@ -68,8 +69,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def _on_both_clocks(envelopes: DataFrame) -> DataFrame:
-    rows = ticks.unnest(ticks.stamped(envelopes), "event_ms")
+def _on_both_clocks(envelopes: DataFrame, symbol: bool = False) -> DataFrame:
+    rows = ticks.unnest(ticks.stamped(envelopes), "event_ms", symbol=symbol)
     rows = rows.withColumn("event_ms", times.calendar_millis("event_ms"))
     return rows.selectExpr("*", "t_ms - event_ms AS latency")
 
@@ -112,8 +113,8 @@ def late_ticks(envelopes: DataFrame) -> DataFrame:
 
     Ticks of one receive time are taken in event order, so they cannot make each other late.
     """
-    known = _on_both_clocks(envelopes).where("symbol IS NOT NULL AND event_ms IS NOT NULL")
-    series = Series(known.drop("latency"), ["symbol"], ["t_ms", "event_ms"])
+    timed = _on_both_clocks(envelopes, symbol=True).where("event_ms IS NOT NULL").drop("latency")
+    series = Series(timed.where("symbol IS NOT NULL"), ["symbol"], ["t_ms", "event_ms"])
     rows = series.annotate({"newest": series.so_far(F.col("event_ms"), F.max)})
     return (
         series.with_earlier(rows, "newest_earlier", F.col("event_ms"), F.max)
@@ -216,17 +217,19 @@ def coverage(flat: DataFrame) -> DataFrame:
             *(F.expr(f"hll_sketch_agg({v}, {_SKETCH_BITS}) AS {k}") for k, v in distinct.items()),
         )
     )
-    # A sketch merged with itself is read from its registers alone, whatever its input order.
-    totals = [F.expr("coalesce(sum(n_ticks), 0) AS n_ticks")] + [
-        F.expr(f"hll_sketch_estimate(hll_union(hll_union_agg({name}), hll_union_agg({name})))")
-        .alias(f"approx_{name}")
-        for name in distinct
-    ]
-    periods = (
+    grains = "stack(3, 'hour', hour, 'day', day, 'all', NULL) AS (grain, period_start)"
+    # A row without ticks gives the total its row even when there is no history.
+    nothing = small_table(flat.sparkSession, [("all", 0)], "grain STRING, n_ticks BIGINT")
+
+    def estimate(name: str) -> Column:
+        # A sketch merged with itself is read from its registers alone, whatever its input order.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"approx_{name}")
+
+    return (
         hours.withColumn("day", times.bucket("hour", DAY))
-        .selectExpr("*", "stack(2, 'hour', hour, 'day', day) AS (grain, period_start)")
+        .selectExpr("*", grains)
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("grain", "period_start")
-        .agg(*totals)
+        .agg(F.sum("n_ticks").alias("n_ticks"), *map(estimate, distinct))
     )
-    overall = hours.agg(F.lit("all").alias("grain"), *totals)
-    return periods.unionByName(overall, allowMissingColumns=True)

@@ -32,23 +32,28 @@ NUMBERS = ("close_24h", "base_volume_24h", "quote_volume_24h", "open_24h", "high
 
 
 def unnest(
-    envelopes: DataFrame, *columns: str, keep: Sequence[str] = ("t_ms",), strict: bool = False
+    envelopes: DataFrame,
+    *columns: str,
+    keep: Sequence[str] = ("t_ms",),
+    symbol: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
-    """One row per payload element: ``keep``, the symbol, and the named columns as numbers.
+    """One row per payload element: ``keep``, the ``symbol``, and the named columns as numbers.
 
     Exploding the payload itself would read all of its leaves. Zipping those wanted reads no other.
     """
-    wanted = [F.expr(f"payload.{SOURCES[name]} AS {name}") for name in ("symbol", *columns)]
+    texts = ["symbol"] if symbol else []
+    wanted = [F.expr(f"payload.{SOURCES[name]} AS {name}") for name in (*texts, *columns)]
     typed = [
         (whole_number if name == "event_ms" else decimal_number)(name, strict).alias(name)
         for name in columns
     ]
-    return envelopes.select(*keep, F.inline(F.arrays_zip(*wanted))).select(*keep, "symbol", *typed)
+    return envelopes.select(*keep, F.inline(F.arrays_zip(*wanted))).select(*keep, *texts, *typed)
 
 
 def event_time() -> Column:
     """``event_ms`` as a timestamp; null outside the years 1 to 9999."""
-    return F.timestamp_millis(times.calendar_millis("event_ms"))
+    return times.from_millis("event_ms")
 
 
 def valid(ticks: DataFrame) -> DataFrame:
@@ -57,6 +62,11 @@ def valid(ticks: DataFrame) -> DataFrame:
     return parsed.where("symbol IS NOT NULL AND close_24h IS NOT NULL")
 
 
+def of_symbol(ticks: DataFrame, symbol: str) -> DataFrame:
+    """The ticks of exactly this symbol; case and spaces matter."""
+    return ticks.where(F.col("symbol") == symbol)
+
+
 def flatten(
     envelopes: DataFrame, numbers: Sequence[str] = NUMBERS, strict: bool = False
 ) -> DataFrame:
@@ -85,8 +95,7 @@ def happened_since(ticks: DataFrame, start: datetime) -> DataFrame:
 
 def with_receive_date(envelopes: DataFrame) -> DataFrame:
     """Add the column by which the envelope table is partitioned."""
-    received = F.timestamp_millis(times.calendar_millis("t_ms"))
-    return envelopes.withColumn(RECEIVE_DATE, times.utc_date(received))
+    return envelopes.withColumn(RECEIVE_DATE, times.utc_date(times.from_millis("t_ms")))
 
 
 def stamped(envelopes: DataFrame) -> DataFrame:

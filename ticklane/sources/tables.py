@@ -17,13 +17,14 @@ from ticklane.sources.files import Files
 BATCH_BYTES = 256 * 2**30
 
 
-def _is_path(table: str) -> bool:
+def is_path(table: str) -> bool:
+    """Whether a table is named by its path rather than in the catalog."""
     return "/" in table
 
 
 def read(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Giving its schema saves a pass over file footers."""
-    if not _is_path(table):
+    if not is_path(table):
         return spark.table(table)
     return (spark.read.schema(schema) if schema else spark.read).parquet(table)
 
@@ -33,13 +34,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema)
     if not Files(spark, path).exists(path):
         return small_table(spark, [], columns)
-    return read(spark, path, columns).select(*columns.names)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
 def stream(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """Read a table as a stream: first the files that it has, then those that are added."""
     reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
-    if not _is_path(table):
+    if not is_path(table):
         return reader.table(table)
     if Files(spark, table).is_file(table):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
@@ -54,7 +55,7 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     That pays off before work that is heavy per row, such as parsing. Other tables are left alone.
     """
     files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    if _is_path(path) and files.is_file(path) and 2 * files.row_groups(path) <= cores:
+    if is_path(path) and files.is_file(path) and 2 * files.row_groups(path) <= cores:
         return rows.repartition(cores)
     return rows
 
@@ -64,7 +65,7 @@ def replace(rows: DataFrame, table: str, partition_by: str | None = None) -> Dat
     writer = rows.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
-    if _is_path(table):
+    if is_path(table):
         writer.save(table)
     else:
         writer.saveAsTable(table)

@@ -46,6 +46,10 @@ class MergedTable:
     open_ended: bool = False
     on_change: Callable[[Change], None] | None = None
 
+    def __post_init__(self):
+        if not tables.is_path(self.path):
+            raise ValueError(f"a merged table needs a path, such as ./{self.path}")
+
     def follow(self, stream: DataFrame) -> StreamingQuery:
         return self.progress.each_batch(stream, self.merge)
 
