@@ -46,6 +46,18 @@ def test_a_replay_can_start_at_offsets(spark, tmp_path):
     assert_same_rows(replayed, [(0, 2), (1, 0), (1, 1), (1, 2)])
 
 
+def test_a_streamed_folder_takes_no_other_publisher(spark, tmp_path):
+    add_file(tmp_path / "frames", [("[]", NOW)], schemas.FRAME)
+    frames, target = feed.stream(spark, str(tmp_path / "frames")), FolderTopic(str(tmp_path / "t"))
+    transport.publish_frames(frames, target, Progress(str(tmp_path / "one"))).awaitTermination()
+    with pytest.raises(FileExistsError):
+        transport.publish_frames(frames, target, Progress(str(tmp_path / "other")))
+    with pytest.raises(FileExistsError):
+        transport.republish(frame(spark, [(1, [])], schemas.ENVELOPE), target)
+    published = target.read(spark).select("msg_key", "msg_value")
+    assert rows_of(published) == [(None, b'{"t_ms":1735711200000,"payload":[]}')]
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     pinned = scratch.pin(spark.range(3))
     assert pinned.count() == 3

@@ -17,7 +17,10 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def backfill(archived: DataFrame, lake: Lake) -> None:
-    """Normalize frames as the live ingest does, and replace the lake folders that they fall in."""
+    """Normalize frames as the live ingest does, and replace the lake folders that they fall in.
+
+    Folders in the older, plain layout are never touched; compact such a lake first.
+    """
     lake.replace_with_envelopes(frames.normalize(archived))
 
 

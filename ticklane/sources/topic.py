@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticklane import schemas
 from ticklane.sources import tables
+from ticklane.sources.files import Files
 
 EARLIEST = "earliest"
 # A consumer that starts far behind catches up in batches of this size.
@@ -46,6 +47,8 @@ class FolderTopic:
         return records
 
     def publish(self, values: DataFrame) -> None:
+        if Files(values.sparkSession, self.path).exists(f"{self.path}/_spark_metadata"):
+            raise FileExistsError(f"readers of {self.path} see only what its stream has published")
         self._records(values).write.mode("append").parquet(self.path)
 
     def publisher(self, values: DataFrame) -> DataStreamWriter:

@@ -41,4 +41,5 @@ def append_new(batch: DataFrame, batch_id: int, table: str) -> None:
 
 def keep_distinct(records: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep the table at ``table`` equal to the distinct ticks of the topic."""
+    progress.claim(records.sparkSession, table)
     return progress.each_batch(typed_ticks(records), lambda batch, n: append_new(batch, n, table))

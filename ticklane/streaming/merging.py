@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklane.session import cached
 from ticklane.sources import tables
-from ticklane.sources.files import Files
 from ticklane.streaming.progress import Progress
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -56,18 +55,13 @@ class MergedTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch. Giving a batch again changes nothing."""
         spark = batch.sparkSession
-
-        def claim_table() -> int:
-            if Files(spark, self.path).names(self.path):
-                raise FileExistsError(f"{self.path} was not written from this checkpoint")
-            return batch_id
+        self.progress.claim(spark, self.path)
+        first_batch = self.progress.once(spark, "first-batch", lambda: batch_id)
+        write = self._create if batch_id == first_batch else self._update
 
         def apply() -> None:
             with cached(self.reduce(batch)) as partial:
-                if self.progress.once(spark, "first-batch", claim_table) == batch_id:
-                    change = self._create(partial, batch_id)
-                else:
-                    change = self._update(partial, batch_id)
+                change = write(partial, batch_id)
             if self.on_change:
                 self.on_change(change)
 

@@ -36,6 +36,18 @@ class Progress:
         """Run ``step`` on every batch. After a stop it may get its last batch once more."""
         return self.start(rows.writeStream.foreachBatch(step))
 
+    def claim(self, spark: SparkSession, path: str) -> None:
+        """Refuse a target that already has content when this checkpoint first meets it.
+
+        A new checkpoint numbers its batches from zero again, and so would skip or repeat rows.
+        """
+
+        def require_empty() -> None:
+            if Files(spark, path).names(path):
+                raise FileExistsError(f"{path} was not written from {self.checkpoint}")
+
+        self.once(spark, "claimed", require_empty)
+
     def once(
         self, spark: SparkSession, step: str, action: Callable[[], Outcome], batch_id: int = 0
     ) -> Outcome:

@@ -41,6 +41,7 @@ class LiveScorer:
     folder: str
 
     def follow(self, records: DataFrame, progress: Progress) -> StreamingQuery:
+        progress.claim(records.sparkSession, self._log)
         return progress.each_batch(typed_ticks(records), self.score_batch)
 
     def score_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -39,6 +39,7 @@ class IncrementalTrainingTable:
     period: timedelta = times.HOUR
 
     def follow(self, envelopes: DataFrame, progress: Progress) -> StreamingQuery:
+        progress.claim(envelopes.sparkSession, self.path)
         return progress.each_batch(envelopes, self.merge)
 
     def read(self, spark: SparkSession) -> DataFrame:

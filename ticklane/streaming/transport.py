@@ -13,7 +13,7 @@ from ticklane.functions.lake_paths import DATA_FOLDER, Layout
 from ticklane.jobs.loading import arranged_by_time
 from ticklane.operators import envelopes, frames, ticks
 from ticklane.sources.lake import FILES_PER_BATCH, QUARANTINE_FOLDER, Lake
-from ticklane.sources.topic import EARLIEST, Start, Topic
+from ticklane.sources.topic import EARLIEST, FolderTopic, Start, Topic
 from ticklane.streaming.progress import Progress
 
 REPLAYED = (
@@ -24,6 +24,8 @@ REPLAYED = (
 
 def publish_frames(feed: DataFrame, topic: Topic, progress: Progress) -> StreamingQuery:
     """Publish every frame as one envelope, unreadable frames included. Nothing is shuffled."""
+    if isinstance(topic, FolderTopic):
+        progress.claim(feed.sparkSession, topic.path)
     return progress.start(topic.publisher(envelopes.encode(frames.normalize(feed))))
 
 
@@ -90,6 +92,7 @@ def refresh_table(
     While files are only added to the lake, the table equals a full reload. It has a commit log, so
     this stream has to be its only writer.
     """
+    progress.claim(spark, table)
     decoded = envelopes.decode(lake.stream_lines(spark, files_per_batch), "line_text")
     loaded = arranged_by_time(decoded.where("readable").select("t_ms", "payload"))
     writer = loaded.writeStream.format("parquet")
@@ -100,6 +103,7 @@ def replay_topic(
     spark: SparkSession, topic: Topic, table: str, progress: Progress, start: Start = EARLIEST
 ) -> StreamingQuery:
     """Decode the topic into rows of ``REPLAYED``, which trace each tick to its record."""
+    progress.claim(spark, table)
     records = topic.stream(spark, start)
     decoded = envelopes.decode(records, envelopes.record_text(), ["symbol", "close"])
     rows = envelopes.elements(decoded).select(
