@@ -74,7 +74,7 @@ class Series:
                 cuts = self._draw_cuts(rows, long_series, slice_rows)
             every_slice = f"explode(sequence(0, size(_cuts))) AS {SLICE}"
             self._slices = cuts.by_series.selectExpr(*self.keys, every_slice)
-            self._split_rows = self._locate(rows, cuts, "inner").drop("_cuts")
+            self._split_rows = self._locate(rows, cuts, "inner").drop("_cuts", "_place")
             self._rows = self._with_context(self._locate(rows, cuts, "left"))
         else:
             self._rows = rows.selectExpr("*", f"0 AS {SLICE}", f"0 AS {_HOME}")
@@ -167,38 +167,40 @@ class Series:
             F.lead("start", self._after).over(in_order).alias("context_to"),
         )
         slices = (
-            sample.groupBy(*self.keys, F.struct(*self.order).alias("start"))
+            sample.repartition(*self.keys)
+            .groupBy(*self.keys, F.struct(*self.order).alias("start"))
             .count()
             .withColumns({"cut": cut, SLICE: F.floor((F.row_number().over(in_order) - 1) / stride)})
             .groupBy(*self.keys, SLICE)
             .agg(F.min("cut").alias("cut"), F.sum("count").alias("weight"))
         )
         cuts = F.sort_array(F.collect_list(F.when(F.col(SLICE) > 0, F.col("cut"))))
-        by_series = scratch.pin(
-            slices.groupBy(*self.keys).agg(cuts.alias("_cuts"), F.max("weight").alias("weight"))
+        by_series = slices.groupBy(*self.keys).agg(
+            cuts.alias("_cuts"), F.max(SLICE).alias("n_cuts"), F.max("weight").alias("weight")
         )
-        most, heaviest = by_series.agg(F.max(F.size("_cuts")), F.max("weight")).first()
-        return _Cuts(by_series.drop("weight"), most or 0, (heaviest or 0) <= 3 * stride)
-
-    @property
-    def _place(self) -> str:
-        return f"struct({', '.join(self.order)})"
+        # Collecting the cuts fixes them, so every later pass and every retry uses the same ones.
+        found = by_series.toArrow()
+        most, heaviest = (max(found[name].to_pylist(), default=0) for name in ("n_cuts", "weight"))
+        fixed = rows.sparkSession.createDataFrame(found, by_series.schema).drop("n_cuts", "weight")
+        return _Cuts(fixed, most, balanced=heaviest <= 3 * stride)
 
     def _locate(self, rows: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
         """Add each row's home slice: the number of cuts at or before it, by binary search."""
-        located = _lookup(rows, cuts.by_series, self.keys, how).withColumn(_HOME, F.lit(0))
+        located = _lookup(rows, cuts.by_series, self.keys, how).withColumns(
+            {"_place": F.struct(*self.order), _HOME: F.lit(0)}
+        )
         for step in (2**bit for bit in reversed(range(cuts.most_per_series.bit_length()))):
-            passed = f"get(_cuts, {_HOME} + {step - 1}).start <= {self._place}"
+            passed = f"get(_cuts, {_HOME} + {step - 1}).start <= _place"
             located = located.withColumn(_HOME, F.expr(f"{_HOME} + if({passed}, {step}, 0)"))
         return located
 
     def _with_context(self, located: DataFrame) -> DataFrame:
         """One row for each slice that a row is at home in or is context for."""
         context_to = f"get(_cuts, {_HOME} - 1).context_to"
-        for_previous = f"{_HOME} > 0 AND ({context_to} IS NULL OR {self._place} < {context_to})"
-        for_next = f"get(_cuts, {_HOME}).context_from <= {self._place}"
+        for_previous = f"{_HOME} > 0 AND ({context_to} IS NULL OR _place < {context_to})"
+        for_next = f"get(_cuts, {_HOME}).context_from <= _place"
         reach = f"sequence({_HOME} - if({for_previous}, 1, 0), {_HOME} + if({for_next}, 1, 0))"
-        reaching = located.withColumn(SLICE, F.expr(reach)).drop("_cuts")
+        reaching = located.withColumn(SLICE, F.expr(reach)).drop("_cuts", "_place")
         return reaching.withColumn(SLICE, F.explode_outer(SLICE))
 
 
