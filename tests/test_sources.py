@@ -1,4 +1,5 @@
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -65,6 +66,16 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert all(root in path for path in pinned.inputFiles())
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_root(local) == scratch.shared_root(local) == folders[1]
+    assert os.path.isdir(folders[1])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

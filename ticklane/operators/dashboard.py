@@ -87,7 +87,8 @@ def symbol_snapshots(envelopes: DataFrame, symbol: str = LEAD_SYMBOL, n: int = 1
 def symbol_minute_stats(envelopes: DataFrame, symbol: str = LEAD_SYMBOL) -> DataFrame:
     """One symbol's mean price and mean 24-hour volume per minute, oldest first."""
     names = {"close_24h": "avg_close_price", "base_volume_24h": "avg_volume"}
-    quotes = ticks.of_symbol(ticks.unnest(envelopes, *names), symbol)
+    quoting = envelopes.where(F.array_contains("payload.symbol", symbol))
+    quotes = ticks.of_symbol(ticks.unnest(quoting, *names), symbol)
     return _oldest_first(_minute_means(quotes, names))
 
 

@@ -13,12 +13,16 @@ _RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a small batch that is cached keeps as many tasks as the largest job needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # No lake folder has the 33 subfolders that make Spark list in parallel; a day has 24.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "23",
     # Recording the Python call site of every column expression dominates short queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
