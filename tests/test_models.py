@@ -119,6 +119,14 @@ def test_odd_ticks_get_valid_scores(spark, tmp_path):
     assert scores.where("p_up BETWEEN 0 AND 1").count() == features.inference_set(odd, NOW).count()
 
 
+def test_an_extreme_print_stays_finite_on_the_damped_scale(spark):
+    columns = "close_24h DOUBLE, ret_5m_back DOUBLE, sma_3 DOUBLE, sma_10 DOUBLE, vol_chg DOUBLE"
+    extreme = frame(spark, [(1, None, 1 - 1e9, 1 + 1e9, math.inf)], columns)
+    rows = direction.with_damped_inputs(extreme)
+    size = math.asinh(1e9 / features.DEAD_ZONE)
+    assert_same_rows(rows.select(*direction.DAMPED_INPUTS), [(0.0, -size, size, 0.0)])
+
+
 def test_walk_forward_counts_and_areas(flat, tmp_path):
     days = rows_of(evaluation.walk_forward(flat, str(tmp_path / "scores")))
     stored = pd.read_parquet(tmp_path / "scores")
