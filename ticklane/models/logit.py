@@ -75,6 +75,8 @@ def fit(flat: DataFrame, model_path: str, penalty: float = PENALTY) -> DataFrame
         ).first()
         if share in (None, 0, 1):
             return small_table(spark, [], _TERM)
+        if not np.isfinite([*means, *deviations]).all():
+            raise OverflowError("the inputs are too large to be standardized")
         unfitted = LogitModel(means, deviations, weights=[])
         weights = _minimize(examples.select("rose", *unfitted.scaled_terms()), penalty)
     replace(unfitted, weights=weights).save(spark, model_path)

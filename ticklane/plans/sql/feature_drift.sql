@@ -26,6 +26,7 @@ SELECT
     CAST(sum(older) AS BIGINT) AS n_older,
     CAST(sum(recent) AS BIGINT) AS n_recent,
     CASE WHEN n_older > 0 AND n_recent > 0
-        THEN sum((recent_share - older_share) * ln(recent_share / older_share)) END AS stability_index
+        THEN sum((recent_share - older_share) * ln(recent_share / older_share)) END
+            AS stability_index
 FROM bins
 GROUP BY symbol, feature

@@ -1,5 +1,9 @@
 WITH ticks AS (SELECT symbol, ts, close_24h FROM market_ticks WHERE ts IS NOT NULL),
-quotes AS (SELECT symbol, ts, min(close_24h) AS lowest, max(close_24h) AS highest FROM ticks GROUP BY ALL)
+quotes AS (
+    SELECT symbol, ts, min(close_24h) AS lowest, max(close_24h) AS highest
+    FROM ticks
+    GROUP BY ALL
+)
 SELECT
     ticks.*,
     CASE WHEN past.ts >= ticks.ts - INTERVAL 10 MINUTE THEN past.highest END AS past_close,

@@ -1,5 +1,10 @@
 WITH bars AS (
-    SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS bar_start, symbol, close_24h, base_volume_24h, quote_volume_24h
+    SELECT
+        time_bucket(INTERVAL 5 MINUTE, ts) AS bar_start,
+        symbol,
+        close_24h,
+        base_volume_24h,
+        quote_volume_24h
     FROM market_ticks
     WHERE ts IS NOT NULL
     QUALIFY 1 = row_number() OVER (

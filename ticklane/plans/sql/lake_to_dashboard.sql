@@ -13,7 +13,8 @@ WITH ticks AS (
 UNION ALL
 SELECT 'recent_minute_prices', minute_start, symbol, avg(close_24h)
 FROM ticks
-WHERE received_at BETWEEN TIMESTAMPTZ '2025-01-01 05:30:00+00' AND TIMESTAMPTZ '2025-01-01 06:00:00+00'
+WHERE received_at BETWEEN TIMESTAMPTZ '2025-01-01 05:30:00+00'
+    AND TIMESTAMPTZ '2025-01-01 06:00:00+00'
 GROUP BY ALL
 UNION ALL
 SELECT 'symbol_minute_stats', minute_start, symbol, avg(close_24h)

@@ -6,6 +6,7 @@ FROM market_ticks
 WHERE ts IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY symbol
-    ORDER BY ts DESC, close_24h DESC, quote_volume_24h DESC NULLS LAST, base_volume_24h DESC NULLS LAST,
+    ORDER BY ts DESC, close_24h DESC, quote_volume_24h DESC NULLS LAST,
+        base_volume_24h DESC NULLS LAST,
         open_24h DESC NULLS LAST, high_24h DESC NULLS LAST, low_24h DESC NULLS LAST
 )

@@ -15,8 +15,9 @@ FROM (
         unnest(['close', 'raw.open', 'raw.high', 'raw.low', 'raw.volume', 'raw.quantity', 'raw.e'])
             AS field_name,
         unnest([close, raw_open, raw_high, raw_low, raw_volume, raw_quantity, raw_e]) AS bad_text,
-        unnest([close_24h, open_24h, high_24h, low_24h, base_volume_24h, quote_volume_24h, epoch(ts)])
-            AS usable
+        unnest(
+            [close_24h, open_24h, high_24h, low_24h, base_volume_24h, quote_volume_24h, epoch(ts)]
+        ) AS usable
     FROM <<table_ticks>>
 )
 WHERE bad_text IS NOT NULL AND usable IS NULL

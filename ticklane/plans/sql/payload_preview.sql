@@ -3,7 +3,8 @@ SELECT
     CAST(coalesce(len(payload), 0) AS INT) AS n_ticks,
     coalesce(
         array_to_string(
-            [coalesce(tick.symbol, 'None') || ':' || coalesce(tick.close, 'None') FOR tick IN payload[:3]],
+            [coalesce(tick.symbol, 'None') || ':' || coalesce(tick.close, 'None')
+                FOR tick IN payload[:3]],
             ', '
         ),
         ''

@@ -6,7 +6,10 @@ SELECT
     avg(close_24h) AS avg_close_price,
     avg(base_volume_24h) AS avg_volume
 FROM (
-    SELECT *, unnest(['minute', 'five_minutes', 'hour', 'day']) AS grain, unnest([1, 5, 60, 1440]) AS width
+    SELECT
+        *,
+        unnest(['minute', 'five_minutes', 'hour', 'day']) AS grain,
+        unnest([1, 5, 60, 1440]) AS width
     FROM market_ticks
 )
 WHERE ts IS NOT NULL

@@ -10,8 +10,15 @@ WITH prices AS (
     GROUP BY ALL
 ),
 chart AS (
-    SELECT symbol, TIMESTAMPTZ '2025-01-01 05:30:00+00' + to_minutes(unnest(range(31))) AS time_bucket
+    SELECT
+        symbol,
+        TIMESTAMPTZ '2025-01-01 05:30:00+00' + to_minutes(unnest(range(31))) AS time_bucket
     FROM (SELECT DISTINCT symbol FROM prices)
 )
-SELECT time_bucket, chart.symbol, avg_price, source_bucket, if(source_bucket = time_bucket, n, 0) AS n_ticks
+SELECT
+    time_bucket,
+    chart.symbol,
+    avg_price,
+    source_bucket,
+    if(source_bucket = time_bucket, n, 0) AS n_ticks
 FROM chart ASOF JOIN prices ON chart.symbol = prices.symbol AND time_bucket >= source_bucket

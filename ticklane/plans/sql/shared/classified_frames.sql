@@ -10,5 +10,6 @@ SELECT
         WHEN list_distinct(json_type(value, '$[*]')) != ['OBJECT'] THEN 'bad_element'
         ELSE 'ok'
     END AS outcome,
-    CASE outcome WHEN 'ok' THEN json_extract(value, '$[*]') WHEN 'empty' THEN [] ELSE [NULL] END AS ticks
+    CASE outcome WHEN 'ok' THEN json_extract(value, '$[*]') WHEN 'empty' THEN [] ELSE [NULL] END
+        AS ticks
 FROM feed_frames

@@ -1,6 +1,9 @@
 -- The correlation of hourly returns for each pair of symbols with twelve shared hours.
 WITH closes AS (
-    SELECT symbol, epoch_ms(ts) // 3600000 AS hour_no, last(close_24h ORDER BY ts, close_24h) AS price
+    SELECT
+        symbol,
+        epoch_ms(ts) // 3600000 AS hour_no,
+        last(close_24h ORDER BY ts, close_24h) AS price
     FROM market_ticks
     WHERE ts IS NOT NULL AND close_24h > 0
     GROUP BY ALL

@@ -14,7 +14,8 @@ SELECT
 FROM (
     SELECT
         *,
-        CAST(unnest(CASE WHEN len(payload) > 0 THEN range(len(payload)) ELSE [NULL] END) AS INT) AS pos,
+        CAST(unnest(CASE WHEN len(payload) > 0 THEN range(len(payload)) ELSE [NULL] END) AS INT)
+            AS pos,
         unnest(payload) AS tick
     FROM <<json_envelopes>>
 )

@@ -1,8 +1,10 @@
 -- Every row of `ticks` with its place, its neighbours, its features and its label.
 SELECT
     *,
-    CASE WHEN close_24h / nullif(prev_close, 0) > 0 THEN ln(close_24h / prev_close) END AS ret_5m_back,
-    CASE WHEN next_close / nullif(close_24h, 0) > 0 THEN ln(next_close / close_24h) END AS ret_5m_future,
+    CASE WHEN close_24h / nullif(prev_close, 0) > 0 THEN ln(close_24h / prev_close) END
+        AS ret_5m_back,
+    CASE WHEN next_close / nullif(close_24h, 0) > 0 THEN ln(next_close / close_24h) END
+        AS ret_5m_future,
     (quote_volume_24h - prev_quote_volume) / nullif(prev_quote_volume, 0) AS vol_chg,
     ret_5m_back IS NOT NULL AND vol_chg IS NOT NULL AS complete,
     CASE WHEN abs(ret_5m_future) > 0.0002 THEN if(ret_5m_future > 0, 'SUBE', 'BAJA') END AS target

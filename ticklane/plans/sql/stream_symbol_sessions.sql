@@ -4,7 +4,8 @@ WITH marked AS (
     WHERE ts IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY ts) AS session_no FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY ts) AS session_no
+    FROM marked
 )
 SELECT
     symbol,

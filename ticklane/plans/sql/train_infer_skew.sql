@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ts >= TIMESTAMPTZ '2024-12-30 06:00:00+00', false) AS recent FROM market_ticks
+    SELECT *, coalesce(ts >= TIMESTAMPTZ '2024-12-30 06:00:00+00', false) AS recent
+    FROM market_ticks
 ),
 older AS (SELECT symbol, count(*) AS n FROM marked WHERE NOT recent GROUP BY symbol),
 train AS (WITH ticks AS (FROM marked) FROM <<tick_features>>),
