@@ -12,7 +12,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
-    return session.get_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    return session.get_session("local[*,2]", settings)
 
 
 @pytest.fixture
