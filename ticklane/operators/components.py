@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from ticklane.sources import scratch
 
 
-def least_connected(links: DataFrame) -> DataFrame:
+def least_connected(links: DataFrame, pin: scratch.Pin = scratch.pin) -> DataFrame:
     """For links given as two columns, rows of (node, least node of its component).
 
-    The least node itself has no row.
+    The least node itself has no row. ``pin`` stores the edges between passes.
     """
     edges = links.select(
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     ).where("high != low")
     while not _only_stars(edges):
-        edges = scratch.pin(_small_star(_large_star(edges)))
+        edges = pin(_small_star(_large_star(edges)))
     return edges.toDF("node", "least")
 
 

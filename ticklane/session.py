@@ -48,6 +48,17 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return configure(builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of a block. Lost partitions are simply recomputed."""

@@ -1,8 +1,8 @@
 """File operations through Spark's own file system client, so any path Spark can read works."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +57,16 @@ class Files:
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
 
+    @contextmanager
+    def passing_folder(self, path: str) -> Iterator[None]:
+        """Make a new folder that lasts until the block ends."""
+        self.make_temporary_folder(path)
+        try:
+            yield
+        finally:
+            self._system.delete(self._path(path), True)
+            self._system.cancelDeleteOnExit(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path(path))) as stream:

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklane.session import setting
 from ticklane.sources.files import Files
 
+Pin = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -23,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder, which is removed when the application ends."""
-    folder = f"{shared_root(spark)}/ticklane-{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_name(spark, purpose)
     Files(spark, folder).make_temporary_folder(folder)
     return folder
 
@@ -34,7 +41,30 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts their lineage and fixes their content, even if executors are lost. The planner also
     learns their true size, and broadcasts them only if that is small.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'pinned')}/rows"
+    return _stored(rows, f"{new_folder(rows.sparkSession, 'pinned')}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Pin]:
+    """A ``pin`` for the steps of one job or batch. Its tables are removed when the block ends.
+
+    Once a step is stored, its shuffle files are released too. So the job needs room for its
+    largest shuffle rather than for all of them.
+    """
+    folder = _unused_name(spark, "work")
+
+    def pin_step(rows: DataFrame) -> DataFrame:
+        with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+            return _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+    with Files(spark, folder).passing_folder(folder):
+        yield pin_step
+
+
+def _unused_name(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_root(spark)}/ticklane-{purpose}-{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
