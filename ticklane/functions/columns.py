@@ -31,3 +31,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def length_or_zero(array: ColumnOrName) -> Column:
     """The number of elements, a null array having none."""
     return F.coalesce(F.array_size(array), F.lit(0))
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add a column for each field of ``struct``, replacing any column of the same name."""
+    holder = "_" * (1 + max(map(len, rows.columns), default=0))
+    held = rows.withColumn(holder, struct)
+    names = held.schema[holder].dataType.names
+    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
