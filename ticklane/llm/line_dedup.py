@@ -31,7 +31,11 @@ _EARLIER_PLACE = ["earlier_doc_id", "earlier_line_no"]
 
 
 def remove_repeated_lines(
-    documents: DataFrame, threshold: float = THRESHOLD, counters: int = COUNTERS, crowd: int = CROWD
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    drop_emptied: bool = False,
+    counters: int = COUNTERS,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Remove from ``text`` every line that matches an earlier line anywhere in the corpus.
 
@@ -43,7 +47,8 @@ def remove_repeated_lines(
     Every row is returned with its other columns; ``n_lines`` and ``n_removed`` are added or
     replaced. Blank lines stay, a null text stays null and has no lines, and a text that loses every
     line becomes empty. Lines may have any length. Rows without a ``doc_id`` take no part, and rows
-    with the same ``doc_id`` are taken for one document, each getting the same result.
+    with the same ``doc_id`` are taken for one document, each getting the same result. With
+    ``drop_emptied``, documents that are left without any word are not returned.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -71,7 +76,7 @@ def remove_repeated_lines(
             .groupBy("doc_id")
             .agg(F.collect_list("line_no").alias("kept"))
         )
-    return _keep_lines(documents, broadcast_if_small(kept))
+    return _keep_lines(documents, broadcast_if_small(kept), drop_emptied)
 
 
 @dataclass(frozen=True)
@@ -235,7 +240,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, pin: scratc
     )
 
 
-def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
+def _keep_lines(documents: DataFrame, kept: DataFrame, drop_emptied: bool) -> DataFrame:
     """Put each text together from its blank lines and those listed in ``kept``."""
     text, listed = documents["text"], F.coalesce(kept["kept"], F.array())
     takes_no_part = documents["doc_id"].isNull()
@@ -253,5 +258,7 @@ def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
         )
 
     joined = documents.join(kept, documents["doc_id"] == kept["doc_id"], "left")
+    if drop_emptied:
+        joined = joined.where(takes_no_part | kept["doc_id"].isNotNull())
     result = let(F.coalesce(F.split(text, "\n"), F.array()), rebuilt)
     return with_fields(joined, result).drop(kept["doc_id"], kept["kept"])

@@ -1,10 +1,37 @@
-"""Named queries over a corpus: a folder with ``documents``, ``pages``, ``labels`` and
-``embeddings``, each as ``NAME.parquet``. Every query runs one operator over a whole table."""
+"""Named queries over a corpus. Each runs one operator over a whole table.
+
+A corpus is a folder with ``documents``, ``pages``, ``labels`` and ``embeddings``, each as
+``NAME.parquet``. The ``sql`` folder states some results once more, in DuckDB's SQL.
+"""
+
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.llm import corpus, html_text, language_id, line_dedup
+from ticklane.llm import (
+    class_lm,
+    corpus,
+    html_text,
+    language_id,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    pivot_search,
+    url_reputation,
+)
+from ticklane.llm.joins import lookup
+from ticklane.llm.url_reputation import Rule
+from ticklane.sources import scratch
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,12 +40,62 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where links need a similarity of 0.85 on three-word shingles."""
+    documents = corpus.read(spark, folder, "documents")
+    return near_duplicates.components(documents, shingle_words=3, threshold=0.85)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document goes in a mixture that damps large sources by a square root."""
+    documents = corpus.read(spark, folder, "documents")
+    return mixing.interleave(documents, mixing.Mixture.tempered(mixing.supply(documents)))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that match an earlier one, and how many those were."""
     documents = corpus.read(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents)
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document, by a model from which a tenth of them is held out."""
+    documents, held_out = corpus.read(spark, folder, "documents"), _fold(10) == 0
+    model = class_lm.fit(documents.where(~held_out))
+    return class_lm.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five best of all others, in steps of 1/256."""
+    steps = "transform(embedding, x -> if(abs(x) < 1e16, floor(256 * double(x)), NULL))"
+    vectors = corpus.read(spark, folder, "embeddings").withColumn("embedding", F.expr(steps))
+    return pivot_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by its host's reputation.
+
+    A page shows the document whose id ends its path. It counts as bad if that document is labelled
+    toxic or of low quality.
+    """
+    pages = corpus.read(spark, folder, "pages").select("page_id", "url")
+    labels = corpus.read(spark, folder, "labels").groupBy("doc_id")
+    labels = scratch.pin(labels.agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS bad")))
+    shown = F.regexp_extract(url_reputation.path_of(F.col("url")), r"/(\d+)(/|\.\w+)?$", 1)
+    outcomes = lookup(pages.withColumn("doc_id", shown.try_cast("long")), labels, "doc_id")
+    reputations = url_reputation.host_reputations(outcomes)
+    return url_reputation.with_verdict(pages, reputations, URL_RULES).drop("url")
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model from which a quarter of them is held out."""
     documents = corpus.read(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
@@ -27,5 +104,14 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences."""
+    return packing.manifest(corpus.read(spark, folder, "documents"))
+
+
+def sql_statement(name: str) -> str:
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
