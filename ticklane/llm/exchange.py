@@ -50,13 +50,14 @@ class Clustering:
         without[each, :, own] -= before
         without[each, own, own] -= doubled[:, 0]
 
-        base, inner, sizes = _x_log_x(without), without.diagonal(0, 1, 2), without.sum(axis=2)
+        base, inner = _x_log_x(without), without.diagonal(0, 1, 2)
         joining = (_x_log_x(without + after[:, None, :]) - base).sum(axis=2)
         joining += (_x_log_x(without + before[:, :, None]) - base).sum(axis=1)
         # The class's own cell takes both of those additions at once, and the doubled bigrams.
         joining += _x_log_x(inner + after + before + doubled) + _x_log_x(inner)
         joining -= _x_log_x(inner + after) + _x_log_x(inner + before)
         n = after.sum(axis=1, keepdims=True) + doubled
+        sizes = transitions.sum(axis=1) - n * (np.arange(len(transitions)) == own[:, None])
         joining -= 2 * (_x_log_x(sizes + n) - _x_log_x(sizes))
         return joining - joining[each, own, None]
 

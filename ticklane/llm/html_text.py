@@ -93,7 +93,7 @@ def _element_around(stretch: list[Line], lines: list[Line], elements: list[Eleme
         return element.parent, element.tag, element.css_class
 
     sisters = [other for other in elements if other is not best and kind(other) == kind(best)]
-    if best.tag == "td" or (sisters and (best.css_class or best.tag == "section")):
+    if sisters and (best.css_class or best.tag == "section"):
         best = best.parent.container
     headed = {block.container for text, block in lines if text and block.tag == "h1"}
     wider = best
