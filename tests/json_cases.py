@@ -12,6 +12,8 @@ SCALARS = [
     *("7", "-12", "1.50", "0.00001", "-2E+3", "1e999", "9223372036854775808", "1" + "0" * 44),
 ]
 INVALID = object()
+# Endings that try to close, or to close and reopen, a document that a parser puts around the text.
+CLOSING_TAILS = [',null],"sealed":true} junk', ',null],"x":[1', '],"items":[{}', "]", "]}", "],[1"]
 
 
 class Number(str):

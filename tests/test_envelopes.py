@@ -104,3 +104,10 @@ def test_the_sample_shows_five_whole_envelopes(spark, stored):
         payload = text and json.loads(text)
         assert {"t_ms": t_ms, "payload": payload} in originals
         assert n_ticks == len(payload or [])
+
+
+def test_no_ending_makes_an_invalid_line_readable_and_minus_zero_stays(spark):
+    line = '{"t_ms": 1, "payload": [{"close": -0}]}'
+    lines = frame(spark, [(line + x,) for x in ["", *json_cases.CLOSING_TAILS]], "line STRING")
+    decoded = envelopes.decode(lines, "line").where("readable")
+    assert rows_of(decoded.select("line", "payload.close")) == [(line, ["-0"])]

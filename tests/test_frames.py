@@ -37,6 +37,7 @@ def test_keys_and_values_of_every_kind(spark):
         '[{"S":"a","C":"b","Q":"c","AÑO":null}]': [stored(s="a", c="b", q="c", año=None)],
         '[{"c":0.00050,"a":1e3,"b":false}]': [stored(close="0.00050", a="1e3", b="false")],
         '[\n {"m": {"a": [1.50, "x"]}}\n]': [stored(m='{"a":[1.50,"x"]}')],
+        '[{"c":-0,"s":"\ufdd0A"}]': [stored("\ufdd0A", "-0")],
         " [ ] ": [],
         "{}": [],
         '""': [],
@@ -55,6 +56,7 @@ def test_an_unreadable_frame_is_kept_whole(spark):
     # Deliberately broken frames, made up for the test.
     texts = [None, "", " ", "7", "null", '"x"', '{"s":"A"}', "[null]", '[{"s":"A"},2]', '[{"s":']
     texts += ["[{'s':'A'}]", '[{"c":NaN}]', '[{"s":"A"}] trailing', '[{1.5:2}]', "<html>\n</html>"]
+    texts += [f'[{{"s":"A"}}]{tail}' for tail in json_cases.CLOSING_TAILS]
     fallbacks = [[{"symbol": None, "close": None, "raw": None, "raw_text": t}] for t in texts]
     assert payloads(spark, texts) == fallbacks
 
@@ -74,6 +76,21 @@ def test_whole_ticks_are_salvaged_from_failed_frames(spark):
     assert rows_of(found) == [("A", "1"), ("B", "2.50"), ("C", None), ("D", None)]
 
 
+def test_salvaged_ticks_keep_what_they_hold_and_no_inner_object_is_one(spark):
+    # Deliberately broken frames, made up for the test.
+    texts = [
+        '[{"s":"A","x":{"y":1}},{"s":"B","x":{"s":"inner"}},{"legs":[{"s":"inner"}],"s":"cut',
+        '1","legs":[{"s":"inner"}]},{"s":"C","memo":"halt }, then {"}]',
+        '[{"e":"lost quote,"s":"bad","x":{"s":"inner"}},{"s":"D","path":"a\\\\"}]',
+        '{"data":[{"s":"E"},{"s":"F","echo":"{\\"s\\":\\"inner\\"}"}]}',
+        '{"c":"1","legs":[{"s":"inner"}]}',
+    ]
+    recovered = frames.salvage(frame(spark, [(text, NOW) for text in texts], schemas.FRAME))
+    found = recovered.selectExpr("inline(payload)").collect()
+    assert [row.symbol for row in found] == list("ABCDEF")
+    assert found[1].raw == {"x": '{"s":"inner"}'}
+
+
 @pytest.fixture(scope="module")
 def random_frames():
     def item(chance):

@@ -1,20 +1,26 @@
 """Reading standard JSON with Spark's built-in parsers, without their leniency.
 
-Those parsers stop after the first value and ignore whatever follows it. So the text is parsed
-inside a larger document, and it counts only if that document is read to its end.
+Those parsers stop after the first value and ignore whatever follows it. So the text is parsed as
+the first item of an array, and it counts only if the second item is the seal that was put there.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticklane.functions.columns import let
 
+# Drawn anew by each process and never stored, so no input can imitate a seal or a mark.
+_SECRET = str(10**17 + secrets.randbelow(8 * 10**18))
+
 SPACE = r"[ \t\r\n]*+"
-# Unicode reserves this code point for use inside programs.
-NUMBER_MARK = "\ufdd0"
+NUMBER_MARK = f"#{_SECRET}#"
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SHORT_INTEGER = r"-?\d{1,19}+(?![\d.eE])"
+_SHORT_INTEGER = r"(?!-0)-?\d{1,19}+(?![\d.eE])"
+# How the bare numbers begin that a parser would respell.
+RESPELLED = r"(?:-0|-?\d++[.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each match resumes where the last one ended, so digits inside strings are never taken for numbers.
 _UP_TO_DECIMAL = rf'\G((?:{STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?={SPACE}[,\]}}])'
@@ -26,34 +32,30 @@ _STANDARD_SYNTAX = {
 }
 
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit(',null],"sealed":true}'))
-
+def parse_as(text: Column, data_type: str, specimen: str) -> Column:
+    """The value in ``text``; null unless it is standard JSON and all of it fits ``data_type``.
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """The value in ``text``; null unless it is standard JSON and all of it fits ``data_type``."""
-    schema = f"items ARRAY<{data_type}>, sealed BOOLEAN, misfit STRING"
+    ``specimen`` is some value of that type in compact JSON, with ``%s`` in place of a number.
+    """
+    key, seal = f"items{_SECRET}", specimen % _SECRET
 
     def only_item(document: Column) -> Column:
-        items = document["items"]
-        whole = document["sealed"] & document["misfit"].isNull() & (F.size(items) == 2)
-        return F.when(whole, F.get(items, 0))
+        is_sealed = F.to_json(F.get(document[key], 1), {"ignoreNullFields": "true"}) == seal
+        return F.when(document["misfit"].isNull() & is_sealed, F.get(document[key], 0))
 
-    return let(F.from_json(_sealed(text), schema, _STANDARD_SYNTAX), only_item)
+    sealed = F.concat(F.lit(f'{{"{key}":['), text, F.lit(f",{seal}]}}"))
+    schema = f"{key} ARRAY<{data_type}>, misfit STRING"
+    return let(F.from_json(sealed, schema, _STANDARD_SYNTAX), only_item)
 
 
 def parse_any(text: Column) -> Column:
     """The value in ``text`` as a variant; null unless it is standard JSON."""
 
-    def only_item(document: Column) -> Column:
-        whole = (
-            F.try_variant_get(document, "$.sealed", "boolean")
-            & F.is_variant_null(member(document, "items[1]"))
-            & member(document, "items[2]").isNull()
-        )
-        return F.when(whole, member(document, "items[0]"))
+    def only_item(items: Column) -> Column:
+        is_sealed = F.try_variant_get(items, "$[1]", "string") == _SECRET
+        return F.when(is_sealed, F.try_variant_get(items, "$[0]", "variant"))
 
-    return let(F.try_parse_json(_sealed(text)), only_item)
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SECRET}"]'))), only_item)
 
 
 def member(value: Column, path: str) -> Column:
@@ -79,8 +81,8 @@ def scalar(value: Column, kinds: str, data_type: str) -> Column:
 def quote_decimals(text: Column) -> Column:
     """Turn bare numbers other than short integers into strings that start with ``NUMBER_MARK``.
 
-    Parsing would respell them: ``0.00050`` would come back as ``5.0E-4``. Valid JSON stays valid
-    and invalid JSON stays invalid.
+    Parsing would respell them: ``0.00050`` would come back as ``5.0E-4``, and ``-0`` as ``0``. Valid
+    JSON stays valid and invalid JSON stays invalid.
     """
     return F.regexp_replace(text, _UP_TO_DECIMAL, f'$1"{NUMBER_MARK}$2"')
 

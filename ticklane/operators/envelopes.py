@@ -12,7 +12,7 @@ from ticklane.operators import ticks
 
 # What the typed parser would not report faithfully as text: a bare decimal, which it respells, and
 # a boolean, array or object, which it passes off as a string.
-_IRREGULAR_VALUE = r"\s*:\s*(?:-?\d+[.eE]|[\[{tf])"
+_IRREGULAR_VALUE = rf"\s*:\s*(?:{json_text.RESPELLED}|[\[{{tf])"
 # A key with an escaped letter would not be found by its name.
 _ESCAPED_LETTER = r"\\u00[5-7]"
 _OBJECT = "MAP<STRING, VARIANT>"
@@ -53,7 +53,7 @@ def decode(
     is_regular = F.expr(" AND ".join(f"_json NOT RLIKE r'{pattern}'" for pattern in patterns))
     data_type = f"STRUCT<t_ms: BIGINT, payload: {schemas.payload_type(fields)}>"
     envelope = F.coalesce(
-        F.when(is_regular, json_text.parse_as(F.col("_json"), data_type)),
+        F.when(is_regular, json_text.parse_as(F.col("_json"), data_type, '{"t_ms":%s}')),
         _read_by_value(F.col("_json"), schemas.tick_layout(fields)),
     )
     texts = with_costly_column(rows, "_json", column(text))

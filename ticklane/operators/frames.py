@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklane import schemas, session
 from ticklane.functions import json_text, times
-from ticklane.functions.columns import with_costly_column
+from ticklane.functions.columns import let, with_costly_column
 from ticklane.functions.json_text import SPACE
 
 # The feed's one-letter keys and their stored names: two top-level fields, six members of ``raw``.
@@ -19,14 +19,20 @@ RATE_WINDOW = timedelta(milliseconds=250)
 # Keys that differ only in case are different keys, which a struct could not hold.
 _WIRE_TICKS = "ARRAY<MAP<STRING, STRING>>"
 _EMPTY_VALUE = rf'\A{SPACE}(?:\[{SPACE}\]|\{{{SPACE}\}}|""){SPACE}\z'
-_FLAT_OBJECT = rf'\{{(?:{json_text.STRING}|[^"{{}}]++)*+\}}'
-_BARE_DECIMAL = r'[:,\[](?!")\s*+-?\d++[.eE]'
+_BARE_DECIMAL = rf'[:,\[](?!")\s*+{json_text.RESPELLED}'
+# In a damaged frame a quote may be lost, so only what stands where a string can counts as one.
+_PLACED_STRING = rf"(?<=[{{\[,:\s]){json_text.STRING}(?={SPACE}(?:[,:\]}}]|\z))"
+_BRACE_OR_FILLING = rf"[{{}}]|(?:{_PLACED_STRING}|[^{{}}])++"
+
+
+def _wire_ticks(text: Column) -> Column:
+    return json_text.parse_as(text, _WIRE_TICKS, '[{"n":"%s"}]')
 
 
 def _spelled_as_sent(text: Column) -> Column:
     """The objects of a frame that has bare decimals, which plain parsing would respell."""
     return F.transform(
-        json_text.parse_as(json_text.quote_decimals(text), _WIRE_TICKS),
+        _wire_ticks(json_text.quote_decimals(text)),
         lambda tick: F.transform_values(tick, lambda _, value: json_text.unquote_decimals(value)),
     )
 
@@ -35,7 +41,7 @@ def _with_ticks(frames: DataFrame, verbatim: bool = False) -> DataFrame:
     """Add ``ticks``: the frame's objects, values as text; null unless it is an array of objects."""
     session.configure(frames.sparkSession)
     text = F.col("value")
-    ticks = json_text.parse_as(text, _WIRE_TICKS)
+    ticks = _wire_ticks(text)
     if verbatim:
         ticks = F.when(text.rlike(_BARE_DECIMAL), _spelled_as_sent(text)).otherwise(ticks)
     parsed = with_costly_column(frames, "ticks", ticks)
@@ -97,15 +103,47 @@ def with_outcome(frames: DataFrame) -> DataFrame:
 def salvage(frames: DataFrame) -> DataFrame:
     """Envelopes for the whole ticks inside frames that ``normalize`` could only keep as text.
 
-    A frame that was cut off, or has one bad element, still holds good objects. Each object that has
-    no other inside it is tried as a frame of its own, and kept if it names a symbol.
+    A frame that was cut off, or has one bad element, still holds good objects. Each object that
+    lies inside no other is tried as a frame of its own, with all that it holds, and kept if it names
+    a symbol. A frame that is one object with none of the feed's one-letter keys is only a wrapping.
     """
-    objects = F.regexp_extract_all("value", F.lit(_FLAT_OBJECT), 0)
+    text = F.col("value")
+    is_object = json_text.opens_with(text, "{") & json_text.parse_any(text).isNotNull()
+    is_wrapping = is_object & F.forall(F.json_object_keys(text), lambda key: F.length(key) > 1)
+    inside = F.regexp_extract(text, r"(?s)\{(.*)\}", 1)
+    objects = let(F.when(is_wrapping, inside).otherwise(text), _outermost_objects)
     pieces = _with_ticks(frames).where("ticks IS NULL").withColumn("piece", F.explode(objects))
     retried = normalize(pieces.selectExpr("'[' || piece || ']' AS value", "received_at"))
     return retried.where("payload[0].symbol IS NOT NULL")
 
 
+def _outermost_objects(text: Column) -> Column:
+    """The stretches between matching braces that no other braces enclose.
+
+    A closing brace without a partner ends an object whose start was cut off, and so disqualifies
+    all that came before it.
+    """
+
+    def state(depth: Column, open_text: Column, found: Column) -> Column:
+        return F.struct(depth.alias("depth"), open_text.alias("open_text"), found.alias("found"))
+
+    def advance(before: Column, token: Column) -> Column:
+        depth, found = before["depth"], before["found"]
+        grown = F.concat(before["open_text"], token)
+        completed = state(F.lit(0), F.lit(""), F.array_append(found, grown))
+        return (
+            F.when(token == "{", state(depth + 1, grown, found))
+            .when((token == "}") & (depth == 0), start)
+            .when((token == "}") & (depth == 1), completed)
+            .when(depth > 0, state(depth - (token == "}").cast("int"), grown, found))
+            .otherwise(before)
+        )
+
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    tokens = F.regexp_extract_all(text, F.lit(_BRACE_OR_FILLING), 0)
+    return F.aggregate(tokens, start, advance, lambda end: end["found"])
+
+
 def wire_keys(frames: DataFrame) -> DataFrame:
     """Each key that the feed has used: what it becomes, whether the table keeps it, and when."""
     key = F.col("wire_key")
