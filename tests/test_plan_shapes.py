@@ -63,3 +63,17 @@ def test_json_is_parsed_once_and_without_python(spark, capture):
     assert decoding.count("from_json") == 1
     for plan in (decoding, physical_plan(frames.normalize(capture.frames()))):
         assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_sliced_horizon_returns_read_their_input_three_times(slicing_spark):
+    flat = Capture(slicing_spark, recorded("sf0.001")).ticks()
+    n_read = slicing_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    horizons.horizon_returns(flat.mapInArrow(counted, flat.schema)).collect()
+    # One pass for the sample, one for both carries, and the main one.
+    assert n_read.value == 3 * flat.count()

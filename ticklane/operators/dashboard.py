@@ -23,13 +23,18 @@ def _newest(rows: DataFrame, n: int, names: dict[str, str]) -> DataFrame:
 def _newest_stretch(envelopes: DataFrame, has_tick: Column, n: int) -> DataFrame:
     """Just enough of the table's end to hold the ``n`` newest ticks.
 
-    Finding it takes only times and symbols, so the prices of older history are never read.
+    Finding it takes only times and symbols, so the prices of older history are never read. In a
+    table with dates, the last two days are tried first.
     """
-    times_only = ticks.stamped(envelopes).where(has_tick).select("t_ms")
-    newest = times_only.orderBy(F.desc("t_ms")).take(n)
-    if not newest or len(newest) < n:
-        return envelopes
-    return ticks.received_since(envelopes, times.instant_at(newest[-1].t_ms))
+    stretches = [ticks.stamped(envelopes)]
+    if ticks.RECEIVE_DATE in envelopes.columns:
+        (last_day,) = envelopes.agg(F.unix_date(F.max(ticks.RECEIVE_DATE))).first()
+        stretches.insert(0, stretches[0].where(F.unix_date(ticks.RECEIVE_DATE) + 1 >= last_day))
+    for stretch in stretches:
+        newest = stretch.where(has_tick).select("t_ms").orderBy(F.desc("t_ms")).take(n)
+        if newest and len(newest) == n:
+            return ticks.received_since(envelopes, times.instant_at(newest[-1].t_ms))
+    return envelopes
 
 
 def _newest_prices(envelopes: DataFrame, n: int) -> DataFrame:

@@ -39,9 +39,11 @@ def horizon_returns(
         "past": series.so_far(F.expr(as_past), F.max),
         "future": F.expr(f"lead({as_future}) IGNORE NULLS").over(series.window),
     }
-    rows = series.annotate(nearest).where(f"role = {_ITSELF}")
-    rows = series.with_earlier(rows, "far_past", F.expr(as_past), F.max)
-    rows = series.with_later(rows, "far_future", F.expr(as_future), F.min)
+    rows = series.with_carries(
+        series.annotate(nearest).where(f"role = {_ITSELF}"),
+        earlier={"far_past": (F.expr(as_past), F.max)},
+        later={"far_future": (F.expr(as_future), F.min)},
+    )
     matched = rows.withColumns(
         {"past": F.coalesce("past", "far_past"), "future": F.coalesce("future", "far_future")}
     ).selectExpr(

@@ -3,9 +3,10 @@
 ``Window.partitionBy("symbol")`` sends a symbol's whole history to one task, and one symbol can be
 a third of the market. A ``Series`` cuts long series into slices of about equal size instead:
 
-1. Count the rows of each series. If all are short, a plain window is used and nothing else happens.
-2. Draw a sample of the long ones, and cut at every n-th sampled row. Cuts follow the data, so
-   bursts, null times and equal times are all divided.
+1. Draw a sample, in the only pass before the main one. If it shows that all series are short, a
+   plain window is used and nothing else happens.
+2. Cut the long ones at every n-th sampled row. Cuts follow the data, so bursts, null times and equal
+   times are all divided.
 3. Also send each slice the rows near its ends. Sampled rows are real rows, so the stretch back to
    the ninth sampled row before a cut holds at least nine rows of context.
 
@@ -15,10 +16,10 @@ The sample only places the cuts. Every row is processed, and results equal the p
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklane.session import small_table
+from ticklane.session import cached, small_table
 from ticklane.sources import scratch
 
 SLICE_ROWS_SETTING = "spark.ticklane.sliceRows"
@@ -26,10 +27,11 @@ SLICE_ROWS_SETTING = "spark.ticklane.sliceRows"
 # bounds: cutting a shorter one costs more than it gains, and a longer one would spill.
 _LONG_SERIES_ROWS = (50_000, 2_000_000)
 _SLICES_PER_SHARE = 4
-_NEGLIGIBLE_ROWS = 100
 # With more data slices grow instead of multiplying. This bounds all that is collected or broadcast.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 256
+# The size of a sample is chosen from the planner's estimate of the bytes, at this many a row.
+_ROW_BYTES = 16
 
 SLICE = "_slice"
 _HOME = "_home"
@@ -37,13 +39,14 @@ _COPY = "_copy"
 _AT_HOME = f"{SLICE} = {_HOME}"
 
 Reduce = Callable[[Column], Column]
+Carries = dict[str, tuple[Column, Reduce]]
 
 
 @dataclass(frozen=True)
 class _Cuts:
     by_series: DataFrame
     most_per_series: int
-    balanced: bool
+    unbalanced: DataFrame | None
 
 
 class Series:
@@ -63,15 +66,16 @@ class Series:
     ):
         self.keys, self.order = list(keys), list(order)
         self._before, self._after = before, after
-        long_series, slice_rows = self._find_long(rows)
-        self.is_split = long_series is not None
+        cuts = self._draw_cuts(rows)
+        if cuts and cuts.unbalanced is not None:
+            # No value divides a mass of identical rows, so each gets a stored number that does.
+            massed, others = (_lookup(rows, cuts.unbalanced, self.keys, x) for x in ("semi", "anti"))
+            numbered = scratch.pin(massed.withColumn(_COPY, F.monotonically_increasing_id()))
+            rows = numbered.unionByName(others, allowMissingColumns=True)
+            self.order.append(_COPY)
+            cuts = self._draw_cuts(rows)
+        self.is_split = cuts is not None
         if self.is_split:
-            cuts = self._draw_cuts(rows, long_series, slice_rows)
-            if not cuts.balanced:
-                # No value divides a mass of identical rows, so each gets a stored number that does.
-                rows = scratch.pin(rows.withColumn(_COPY, F.monotonically_increasing_id()))
-                self.order.append(_COPY)
-                cuts = self._draw_cuts(rows, long_series, slice_rows)
             every_slice = f"explode(sequence(0, size(_cuts))) AS {SLICE}"
             self._slices = cuts.by_series.selectExpr(*self.keys, every_slice)
             self._split_rows = self._locate(rows, cuts, "inner").drop("_cuts", "_place")
@@ -106,13 +110,28 @@ class Series:
 
         Together with ``so_far``, it makes a running total of any length.
         """
-        return self._with_carry(annotated, name, value, reduce, F.asc(SLICE))
+        return self.with_carries(annotated, earlier={name: (value, reduce)}, later={})
 
-    def with_later(
-        self, annotated: DataFrame, name: str, value: Column, reduce: Reduce
-    ) -> DataFrame:
-        """As ``with_earlier``, over all later slices."""
-        return self._with_carry(annotated, name, value, reduce, F.desc(SLICE))
+    def with_carries(self, annotated: DataFrame, earlier: Carries, later: Carries) -> DataFrame:
+        """Several of ``with_earlier``, and of its like over later slices, in one pass."""
+        wanted = earlier | later
+        totals = [reduce(F.col(name)).alias(name) for name, (_, reduce) in wanted.items()]
+        values = [value.alias(name) for name, (value, _) in wanted.items()]
+        if not self.is_split:
+            fields = self._rows.select(*values).agg(*totals).schema
+            return annotated.withColumns({x.name: F.lit(None).cast(x.dataType) for x in fields})
+        others = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
+        carried = {
+            name: reduce(F.col(name)).over(others.orderBy(direction(SLICE)))
+            for carries, direction in ((earlier, F.asc), (later, F.desc))
+            for name, (_, reduce) in carries.items()
+        }
+        present = self.split_rows().select(*self.slice_keys, *values)
+        present = present.where(" OR ".join(f"{name} IS NOT NULL" for name in wanted))
+        # A slice without any value still has to pass on what it receives.
+        padded = present.unionByName(self._slices, allowMissingColumns=True)
+        per_slice = padded.groupBy(*self.slice_keys).agg(*totals).withColumns(carried)
+        return self.with_slice_values(annotated, per_slice)
 
     def split_rows(self) -> DataFrame:
         """The rows of those series that have several slices."""
@@ -122,43 +141,31 @@ class Series:
         """Join a table that has at most one row for each slice of ``split_rows``."""
         return _lookup(annotated, per_slice, self.slice_keys, "left")
 
-    def _with_carry(self, annotated, name, value, reduce, direction: Column) -> DataFrame:
-        if not self.is_split:
-            data_type = self._rows.agg(reduce(value)).schema[0].dataType
-            return annotated.withColumn(name, F.lit(None).cast(data_type))
-        others = Window.partitionBy(*self.keys).orderBy(direction)
-        carried = reduce(F.col(name)).over(others.rowsBetween(Window.unboundedPreceding, -1))
-        values = self.split_rows().select(*self.slice_keys, value.alias(name))
-        # A slice without any value still has to pass on what it receives.
-        padded = values.where(F.isnotnull(name)).unionByName(self._slices, allowMissingColumns=True)
-        totals = padded.groupBy(*self.slice_keys).agg(reduce(F.col(name)).alias(name))
-        return self.with_slice_values(annotated, totals.withColumn(name, carried))
-
-    def _find_long(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The keys of the series to cut, if there are any, and the size of a slice.
+    def _draw_cuts(self, rows: DataFrame) -> _Cuts | None:
+        """The cuts of the long series, if there are any.
 
         A series outside the ``MAX_SLICES`` longest is no longer than their mean, so it fits one.
         """
-        spark = rows.sparkSession
-        fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
-        sizes = rows.groupBy(*self.keys).count().where(f"count > {fixed or _NEGLIGIBLE_ROWS}")
-        longest = sizes.orderBy(F.desc("count")).take(MAX_SLICES)
-        if fixed:
-            limit = slice_rows = fixed
-        else:
-            share = sum(row["count"] for row in longest) // spark.sparkContext.defaultParallelism
-            limit = min(max(share, _LONG_SERIES_ROWS[0]), _LONG_SERIES_ROWS[1])
-            slice_rows = limit // _SLICES_PER_SHARE
-        too_long = [row for row in longest if row["count"] > limit]
-        if not too_long:
-            return None, slice_rows
-        slice_rows = max(slice_rows, sum(row["count"] for row in too_long) // MAX_SLICES)
-        return small_table(spark, too_long, sizes.schema).drop("count"), slice_rows
-
-    def _draw_cuts(self, rows: DataFrame, long_series: DataFrame, slice_rows: int) -> _Cuts:
-        stride = max(min(_SAMPLES_PER_SLICE, slice_rows), self._before + self._after + 1)
-        drawn = rows.sample(min(1.0, stride / slice_rows), seed=0)
-        sample = _lookup(drawn, long_series, self.keys, "left_semi")
+        spark, context = rows.sparkSession, self._before + self._after + 1
+        n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        _, likely_rows = _limit_and_slice_rows(spark, n_bytes // _ROW_BYTES)
+        fraction = min(1.0, max(_SAMPLES_PER_SLICE, context) / likely_rows)
+
+        with cached(rows.select(*self.keys, *self.order).sample(fraction, seed=0)) as drawn:
+            sizes = drawn.groupBy(*self.keys).count()
+            longest = sizes.orderBy(F.desc("count")).take(MAX_SLICES)
+            n_rows = round(sum(row["count"] for row in longest) / fraction)
+            limit, slice_rows = _limit_and_slice_rows(spark, n_rows)
+            too_long = [row for row in longest if row["count"] > limit * fraction]
+            if not too_long:
+                return None
+            per_slice = max(slice_rows * fraction, sum(x["count"] for x in too_long) // MAX_SLICES)
+            stride = max(min(_SAMPLES_PER_SLICE, round(per_slice)), context)
+            thinned = drawn.sample(min(1.0, stride / per_slice), seed=1)
+            long_series = small_table(spark, too_long, sizes.schema).drop("count")
+            return self._cut(_lookup(thinned, long_series, self.keys, "semi"), stride)
+
+    def _cut(self, sample: DataFrame, stride: int) -> _Cuts:
         in_order = Window.partitionBy(*self.keys).orderBy("start")
         # Between ``context_from`` and ``context_to`` the slices on both sides of a cut overlap.
         cut = F.struct(
@@ -181,8 +188,9 @@ class Series:
         # Collecting the cuts fixes them, so every later pass and every retry uses the same ones.
         found = by_series.toArrow()
         most, heaviest = (max(found[name].to_pylist(), default=0) for name in ("n_cuts", "weight"))
-        fixed = rows.sparkSession.createDataFrame(found, by_series.schema).drop("n_cuts", "weight")
-        return _Cuts(fixed, most, balanced=heaviest <= 3 * stride)
+        fixed = sample.sparkSession.createDataFrame(found, by_series.schema)
+        massed = fixed.where(F.col("weight") > 3 * stride).select(*self.keys)
+        return _Cuts(fixed.drop("n_cuts", "weight"), most, massed if heaviest > 3 * stride else None)
 
     def _locate(self, rows: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
         """Add each row's home slice: the number of cuts at or before it, by binary search."""
@@ -204,6 +212,15 @@ class Series:
         return reaching.withColumn(SLICE, F.explode_outer(SLICE))
 
 
+def _limit_and_slice_rows(spark: SparkSession, n_rows: int) -> tuple[int, int]:
+    """Among so many rows, the length above which a series is cut, and that of its slices."""
+    if fixed := int(spark.conf.get(SLICE_ROWS_SETTING, "0")):
+        return fixed, fixed
+    share = n_rows // spark.sparkContext.defaultParallelism
+    limit = min(max(share, _LONG_SERIES_ROWS[0]), _LONG_SERIES_ROWS[1])
+    return limit, limit // _SLICES_PER_SHARE
+
+
 def _lookup(rows: DataFrame, bounded: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join a table whose size is bounded by ``MAX_SLICES``. Null is a key like any other."""
     theirs = {key: f"_their_{key}" for key in keys}
