@@ -12,7 +12,7 @@ from tests import odd_market
 from tests.support import NOW, assert_same_rows, frame, recorded, rows_of, run_sql, tick
 from ticklane import plans, schemas
 from ticklane.functions import times
-from ticklane.models import direction, evaluation, logit, scoring, tuning
+from ticklane.models import direction, drift, evaluation, logit, scoring, tuning
 from ticklane.models.direction import DirectionModel
 from ticklane.models.tuning import Candidate
 from ticklane.operators import features
@@ -144,15 +144,31 @@ def test_walk_forward_counts_and_areas(flat, tmp_path):
 
 def test_folds_train_only_on_labels_known_before_their_test(spark):
     rows = [(i, i + 5, float(i % 2)) for i in range(100)]
-    examples = frame(spark, rows, "at BIGINT, known_at BIGINT, label DOUBLE").withColumns(
-        {f"cell_{name}": F.lit(0.0) for name in direction.INPUTS}
-    )
-    folds = tuning.time_folds(tuning.counted_cells(examples, 4))
+    examples = frame(spark, rows, "at BIGINT, known_at BIGINT, label DOUBLE")
     # Stretches begin at 24, 49 and 74, and a label comes five steps after its example.
-    sizes = [[side.agg(F.sum("n")).first()[0] for side in fold] for fold in folds]
+    sizes = [[side.count() for side in fold] for fold in tuning.time_folds(examples, 3)]
     assert sizes == [[19, 25], [44, 25], [69, 26]]
 
 
+def test_only_a_training_set_beyond_its_bound_is_sampled(spark):
+    assert tuning.bounded_sample(spark.range(1000), 1000).count() == 1000
+    assert tuning.bounded_sample(spark.range(50_000), 1000).count() == pytest.approx(1000, rel=0.1)
+
+
+def test_drift_is_flagged_for_a_real_shift_but_not_for_few_rows(spark):
+    random, rows = np.random.default_rng(1), []
+    shapes = {f"STEADY{n}-{i}": (n, 1) for n in (5, 40, 150, 1000) for i in range(15)}
+    for symbol, (n, factor) in (shapes | {"SHIFTED": (1000, 5)}).items():
+        scales = np.repeat([1, factor], n)
+        closes, volumes = np.exp(np.cumsum(random.normal(0, 0.001, (2, 2 * n)) * scales, axis=1))
+        rows += map(tick, [symbol] * 2 * n, range(-172_800 - n, -172_800 + n), closes, volumes)
+    flat = frame(spark, [*rows, tick("UNTIMED", None, 1)], schemas.FLAT_TICK)
+    found = drift.population_stability(flat, NOW).toPandas().set_index("symbol")
+    assert found.loc[list(shapes), "drifted"].mean() < 0.05
+    assert found.loc["SHIFTED", "drifted"].all()
+    assert list(found.loc["UNTIMED", "drifted"]) == [False] * 4
+
+
 def test_the_search_saves_its_winner_with_importances(flat, tmp_path):
     useless = Candidate("logistic", {"regParam": 100.0, "elasticNetParam": 1.0})
     forest = Candidate("random_forest", {"numTrees": 8, "maxDepth": 3, "seed": 0})

@@ -9,6 +9,16 @@ from ticklane.functions import times
 from ticklane.models.direction import DAMPED_INPUTS, INPUTS, with_damped_inputs
 from ticklane.operators import features, ticks
 
+# The index above which a shift is commonly taken to matter.
+LARGE_SHIFT = 0.25
+
+_N_BINS = 5
+# The 99th percentile of chi-square with one degree of freedom fewer than there are bins.
+_CHANCE_LIMIT = 13.28
+# Neighbouring moving averages overlap, so it takes this many rows to make one independent one.
+_ROWS_PER_SAMPLE = {"ret_5m_back": 1, "sma_3_gap": 2, "sma_10_gap": 5, "vol_chg": 1}
+# Inputs are first counted in this many steps per unit of the damped scale.
+_STEPS = 64
 # Added to every count, so that a bin that is empty on one side has a finite effect.
 _SMOOTHING = 0.5
 
@@ -18,29 +28,47 @@ def population_stability(
 ) -> DataFrame:
     """Per symbol and model input, the population stability index of recent against older rows.
 
-    Zero means no change; above about 0.25 a refit is due. It is null if a side has no rows.
-    Bins are whole steps of the damped scale, so a single pass is enough.
+    Bins are the quintiles of the symbol's older rows. Few rows give a high index by chance alone, up
+    to ``noise_level``. An input has ``drifted``, and a refit is due, if its index exceeds both that
+    and ``LARGE_SHIFT``. Every symbol is listed; where a side has no rows, both figures are null.
     """
     rows = with_damped_inputs(features.complete(features.with_features(ticks.timed(flat))))
-    bins = [F.rint(damped).alias(name) for damped, name in zip(DAMPED_INPUTS, INPUTS)]
+    steps = [F.floor(F.col(x) * _STEPS + 0.5).alias(name) for x, name in zip(DAMPED_INPUTS, INPUTS)]
     is_recent = (F.col("ts") >= times.instant_literal(now - span)).alias("is_recent")
-    counts = (
-        rows.select("symbol", is_recent, *bins)
-        .unpivot(["symbol", "is_recent"], list(INPUTS), "feature", "bin")
-        .groupBy("symbol", "feature", "bin")
+    histogram = (
+        rows.select("symbol", is_recent, *steps)
+        .unpivot(["symbol", "is_recent"], list(INPUTS), "feature", "step")
+        .groupBy("symbol", "feature", "step")
         .agg(F.expr("count_if(NOT is_recent) AS older"), F.expr("count_if(is_recent) AS recent"))
     )
-    all_bins = Window.partitionBy("symbol", "feature")
+
+    own = Window.partitionBy("symbol", "feature")
+    middle_rank = F.sum("older").over(own.orderBy("step")) - F.col("older") / 2
+    quintile = F.floor(F.try_divide(_N_BINS * middle_rank, F.sum("older").over(own)))
     older, recent = (
-        count / F.sum(count).over(all_bins)
+        count / F.sum(count).over(own)
         for count in (F.col("older") + _SMOOTHING, F.col("recent") + _SMOOTHING)
     )
+    indexes = (
+        histogram.withColumn("bin", F.least(quintile, F.lit(_N_BINS - 1)))
+        .groupBy("symbol", "feature", "bin")
+        .agg(F.sum("older").alias("older"), F.sum("recent").alias("recent"))
+        .withColumn("shift", (recent - older) * F.ln(recent / older))
+    )
+
+    symbols = flat.select("symbol").distinct()
+    every_input = symbols.withColumn("feature", F.explode(F.lit(list(INPUTS))))
+    overlap = F.coalesce(*(F.when(F.col("feature") == x, n) for x, n in _ROWS_PER_SAMPLE.items()))
+    sparseness = F.expr("try_divide(1, n_older) + try_divide(1, n_recent)")
+    is_beyond = F.col("stability_index") > F.greatest("noise_level", F.lit(LARGE_SHIFT))
     return (
-        counts.withColumn("shift", (recent - older) * F.ln(recent / older))
+        indexes.unionByName(every_input, allowMissingColumns=True)
         .groupBy("symbol", "feature")
         .agg(
-            F.expr("sum(older) AS n_older"),
-            F.expr("sum(recent) AS n_recent"),
+            F.expr("coalesce(sum(older), 0) AS n_older"),
+            F.expr("coalesce(sum(recent), 0) AS n_recent"),
             F.expr("if(sum(older) > 0 AND sum(recent) > 0, sum(shift), NULL) AS stability_index"),
         )
+        .withColumn("noise_level", _CHANCE_LIMIT * overlap * sparseness)
+        .withColumn("drifted", F.coalesce(is_beyond, F.lit(False)))
     )
