@@ -25,7 +25,7 @@ def test_predictions_are_settled_by_the_next_tick(spark, tmp_path):
             (11, 0, 0, "settled", "SUBE", True),
             (12, 0, 0, "settled", "BAJA", True),
             (5, 0, 0, "pending", None, True),
-            (99, 1, 1, "late", None, False),
+            (99, 1, 1, "pending", None, True),
             (9, 1, 1, "settled", None, True),
             (9, 2, 2, "pending", None, True),
         ],
@@ -33,12 +33,27 @@ def test_predictions_are_settled_by_the_next_tick(spark, tmp_path):
     assert scorer.model(spark, 2).n_examples == 2
 
 
+def test_a_tick_a_day_ahead_silences_no_other(spark, tmp_path):
+    ordinary = [tick("A", second, 100 + second % 2) for second in range(45)]
+    batches = [[*ordinary[:15], tick("A", 86_400, 7)], ordinary[15:30], ordinary[29:]]
+    scorer = LiveScorer(str(tmp_path))
+    for batch_id, batch in enumerate(batches):
+        scorer.score_batch(frame(spark, batch, schemas.CORE_TICK), batch_id)
+    rows = scorer.predictions(spark).orderBy("ts", "scored_in").collect()
+    assert [row.status for row in rows] == ["settled"] * 45 + ["pending", "late"]
+    assert all(row.p_up is not None and row.warm_up == (row.scored_in == 0) for row in rows)
+    # Only the warm-up, the tick that its own copy follows, and the unsettled two go ungraded.
+    assert [n for n, row in enumerate(rows) if row.correct is None] == [*range(15), 29, 45, 46]
+    assert scorer.model(spark, 2).n_examples == 43
+
+
 def test_live_scores_cover_every_tick_and_beat_chance(spark):
     folder = recorded("sf0.1")
     predictions = models.stream_direction_scoring(spark, folder)
     columns = ("symbol", "ts", "close_24h")
     every_tick = typed_ticks(Capture(spark, folder).topic().read(spark))
     assert_same_rows(predictions.select(*columns), every_tick.select(*columns))
+    assert predictions.where("warm_up").count() < 0.05 * predictions.count()
     tested = predictions.where("n_train > 0 AND outcome IS NOT NULL").selectExpr(
         "scored_in", "p_up AS score", "outcome = 'SUBE' AS positive"
     )

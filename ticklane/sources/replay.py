@@ -17,11 +17,10 @@ def split_at(rows: DataFrame, ms: Column, cuts: Sequence[int]) -> list[DataFrame
     return [rows.where(ms.isNull() | (ms < cuts[0])), *inner, rows.where(ms >= cuts[-1])]
 
 
-def in_waves(records: DataFrame, topic: FolderTopic, n_waves: int) -> Iterator[int]:
-    """Copy records to ``topic`` in waves of about equal size, pausing after each."""
+def in_waves(records: DataFrame, topic: FolderTopic, pauses: Sequence[float]) -> Iterator[int]:
+    """Copy records to ``topic``, pausing once each of the given shares of them is through."""
     sent = F.unix_millis("msg_timestamp")
-    shares = [i / n_waves for i in range(n_waves)]
-    starts = records.agg(F.percentile_approx(sent, shares)).first()[0] or []
+    starts = records.agg(F.percentile_approx(sent, [0.0, *pauses])).first()[0] or []
     for number, wave in enumerate(split_at(records, sent, sorted(set(starts))[1:])):
         wave.write.mode("append").parquet(topic.path)
         yield number

@@ -3,11 +3,15 @@
 Each batch is scored by the model of the batches before it. A prediction is settled when its
 symbol's next tick arrives, and settled predictions then refit the model. So every score is made
 without knowing its outcome, and the record of scores is an honest test.
+
+Every tick is scored, whatever its time. Its neighbours are found by event time among its batch and
+the ten ticks of its symbol that arrived last. So a tick with a wild time is soon forgotten, and
+holds up no other.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,12 +25,12 @@ from ticklane.sources import tables
 from ticklane.streaming.distinct_ticks import typed_ticks
 from ticklane.streaming.progress import Progress
 
-# A tick is late if it is no newer than one that an earlier batch scored. It gets no prediction.
+# A prediction is late, and never settled, if its next tick came before it or not within ten more.
 PENDING, SETTLED, LATE = "pending", "settled", "late"
 
 PREDICTION = (
     "symbol STRING, ts TIMESTAMP, close_24h DOUBLE, scored_in BIGINT, n_train BIGINT, p_up DOUBLE, "
-    "predicted STRING, status STRING, outcome STRING, correct BOOLEAN"
+    "predicted STRING, warm_up BOOLEAN, status STRING, outcome STRING, correct BOOLEAN"
 )
 
 
@@ -53,21 +57,20 @@ class LiveScorer:
             f"{batch_id}L AS scored_in",
             f"{model.n_examples}L AS n_train",
             "double(NULL) AS p_up",
+            "true AS is_open",
         )
         recent = self._recent(fresh, batch_id - 1)
-        newest = recent.groupBy("symbol").agg(F.max("ts").alias("newest"))
-        is_late = F.expr("coalesce(ts <= newest, false) AS is_late")
-        with cached(fresh.join(newest, "symbol", "left").select(*fresh.columns, is_late)) as fresh:
-            timely = recent.unionByName(fresh.where("NOT is_late").drop("is_late"))
-            with cached(_predict(timely, model)) as scored:
-                late = fresh.where("is_late").withColumn("status", F.lit(LATE))
-                news = scored.where(f"settled_in IS NULL OR settled_in = {batch_id}")
-                log = news.unionByName(late, allowMissingColumns=True)
-                tables.replace(_as_predictions(log), f"{self._log}/batch={batch_id}")
-                tail = features.last_ticks(scored, LOOK_BACK + 1).select(*recent.columns)
-                tables.replace(tail, self._recent_path(batch_id))
-                matured = features.complete(news).where("target IS NOT NULL")
-                model.refit(matured).save(spark, self._model_path(batch_id))
+        with cached(_predict(recent.unionByName(fresh), model)) as scored:
+            settled = scored.where("is_open AND is_settled").withColumn("status", F.lit(SETTLED))
+            rest = _by_arrival(scored.withColumn("is_open", F.expr("is_open AND NOT is_settled")))
+            status = F.when(F.col("is_recent"), PENDING).otherwise(LATE)
+            unsettled = rest.where("is_open").withColumn("status", status).drop("is_recent")
+            log = _as_predictions(settled.unionByName(unsettled))
+            tables.replace(log, f"{self._log}/batch={batch_id}")
+            tail = rest.where("is_recent").select(*recent.columns)
+            tables.replace(tail, self._recent_path(batch_id))
+            matured = features.complete(settled).where("target IS NOT NULL")
+            model.refit(matured).save(spark, self._model_path(batch_id))
 
     def model(self, spark: SparkSession, batch_id: int) -> DirectionModel:
         """The model as it stood after a batch."""
@@ -76,7 +79,10 @@ class LiveScorer:
         return DirectionModel.load(spark, self._model_path(batch_id))
 
     def predictions(self, spark: SparkSession) -> DataFrame:
-        """Every tick once, as a row of ``PREDICTION``. A move in the dead zone has no outcome."""
+        """Every tick once, as a row of ``PREDICTION``. A move in the dead zone has no outcome.
+
+        Scores made before the model had learnt anything are ``warm_up``, and are not graded.
+        """
         latest = max(map(int, tables.stored_partitions(spark, self._log, "batch")), default=0)
         log = tables.read_or_empty(spark, self._log, f"{PREDICTION}, batch BIGINT")
         # What is still pending is logged again by each batch, until it is settled.
@@ -100,18 +106,24 @@ class LiveScorer:
 
 def _predict(rows: DataFrame, model: DirectionModel) -> DataFrame:
     """Score the rows that have no score yet, and match every row with its next tick."""
-    series = Series(rows, ["symbol"], TICK_ORDER, LOOK_BACK, after=1)
+    series = Series(rows, ["symbol"], [*TICK_ORDER, "scored_in"], LOOK_BACK, after=1)
+    is_settled = F.lead("scored_in", 1, -1).over(series.window) >= F.col("scored_in")
     ahead = {
-        "target": features.label(features.forward_return(series.window)),
-        "settled_in": F.lead("scored_in").over(series.window),
+        "target": F.when(is_settled, features.label(features.forward_return(series.window))),
+        "is_settled": is_settled,
     }
     featured = series.annotate(features.backward_features(series.window) | ahead)
-    return direction.with_damped_inputs(featured).withColumns(
-        {
-            "p_up": F.coalesce("p_up", model.p_up()),
-            "status": F.when(F.isnull("settled_in"), PENDING).otherwise(SETTLED),
-        }
-    )
+    scorable = direction.with_damped_inputs(featured)
+    return scorable.withColumn("p_up", F.coalesce("p_up", model.p_up()))
+
+
+def _by_arrival(rows: DataFrame) -> DataFrame:
+    """The few rows of each symbol that are still open, or ``is_recent``: among its last ten."""
+    latest_first = [F.desc_nulls_last(name) for name in ("scored_in", *TICK_ORDER, "is_open")]
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(*latest_first))
+    closed = rows.where("NOT is_open").withColumn("age", age).where(f"age <= {LOOK_BACK + 1}")
+    few = closed.drop("age").unionByName(rows.where("is_open"))
+    return few.withColumn("is_recent", age <= LOOK_BACK + 1)
 
 
 def _as_predictions(rows: DataFrame) -> DataFrame:
@@ -123,7 +135,8 @@ def _as_predictions(rows: DataFrame) -> DataFrame:
         "n_train",
         "p_up",
         "predicted",
+        "n_train = 0 AS warm_up",
         "status",
         "target AS outcome",
-        "predicted = target AS correct",
+        "if(n_train > 0, predicted = target, NULL) AS correct",
     )
