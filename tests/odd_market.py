@@ -97,6 +97,9 @@ def lake_lines(chance: random.Random) -> list[tuple]:
         "raw/2025/01/01/00/40/deeper/a.json",
         "raw/note.txt",
         "raw/loose.json",
+        "raw/2025/01/01/00/40/_b.json",
+        "raw/2025/01/01/00/40/.c.json",
+        "raw/_old/12:30.json",
     ]
     lines = texts(chance)
     chance.shuffle(lines)
@@ -113,6 +116,11 @@ def records(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _with_faults(lines: list[tuple]) -> list[tuple]:
+    """The lake with some lines lost and others landed again."""
+    return lines[9:] + [(path, line_no + 100, text) for path, line_no, text in lines[::5]]
+
+
 def write(folder: Path) -> str:
     chance = random.Random(7)
     return write_capture(
@@ -122,4 +130,7 @@ def write(folder: Path) -> str:
         feed_frames=frames(chance),
         lake_lines=lake_lines(chance),
         topic_records=records(chance),
+        run_topic_records=records(random.Random(8))[3:],
+        run_lake_lines=_with_faults(lake_lines(random.Random(8))),
+        run_envelopes=envelopes(random.Random(8))[::2] * 2,
     )

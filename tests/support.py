@@ -26,6 +26,10 @@ TABLES = {
     "lake_lines": schemas.LAKE_LINE,
     "tick_envelopes": schemas.ENVELOPE,
     "market_ticks": schemas.FLAT_TICK,
+    "damaged_frames": schemas.FRAME,
+    "run_topic_records": schemas.TOPIC_RECORD,
+    "run_lake_lines": schemas.LAKE_LINE,
+    "run_envelopes": schemas.ENVELOPE,
 }
 
 

@@ -55,7 +55,7 @@ def test_the_stages_one_by_one(run, read, tmp_path):
     run(f"features --envelopes @envelopes --training @train --inference @infer --now {NOW_TEXT}")
     assert (read("train").count(), read("infer").count()) == (36, 38)
     run("merge-training --envelopes @envelopes --training @merged --checkpoint @4 --every once")
-    assert_same_rows(read("merged").drop("period"), read("train"))
+    assert_same_rows(read("merged").drop("part"), read("train"))
     run("live --job sessions --topic @topic --table @sessions --checkpoint @5 --every once")
     assert_same_rows(read("sessions").select("symbol", "n_ticks"), [("UP", 20), ("DOWN", 20)])
     run(f"show --panel recent-prices --envelopes @envelopes --now {NOW_TEXT} --out @recent")
@@ -96,6 +96,17 @@ def test_a_chain_takes_in_only_what_is_new(run, read, tmp_path):
     assert n_events_after_a_run() == {20}
 
 
+def test_a_published_view_serves_other_sessions_across_reloads(spark, run, read, tmp_path):
+    for number, seconds in enumerate([range(-10, 0), range(0, 5)]):
+        add_file(tmp_path / "frames", feed(seconds), schemas.FRAME)
+        run("backfill --frames @frames --lake @lake --plain --envelopes served")
+        if number == 0:
+            run("publish-view --envelopes served --view served_ticks")
+        run(f"inference --view served_ticks --table @infer --now {NOW_TEXT}")
+        n_ticks = spark.newSession().table("served_ticks").count()
+        assert (n_ticks, read("infer").count()) == [(20, 18), (30, 28)][number]
+
+
 def test_a_named_query_is_stored(run, read):
     run(f"query --name latest_prices --capture {recorded('sf0.001')} --out @prices")
     assert read("prices").count() == 50

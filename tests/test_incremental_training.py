@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests import odd_market
-from tests.support import NOW_MS, assert_same_rows, element, frame
+from tests.support import NOW_MS, assert_same_rows, element, frame, rows_of
 from ticklane import schemas
 from ticklane.operators import features, ticks
 from ticklane.streaming.training import IncrementalTrainingTable
@@ -11,7 +11,8 @@ from ticklane.streaming.training import IncrementalTrainingTable
 
 @pytest.fixture
 def table(tmp_path):
-    return IncrementalTrainingTable(str(tmp_path / "training"), str(tmp_path / "store"))
+    folders = str(tmp_path / "training"), str(tmp_path / "store")
+    return IncrementalTrainingTable(*folders, n_buckets=64, segments_per_merge=2)
 
 
 def quote(symbol: str, hour: float, close: float) -> tuple:
@@ -42,7 +43,10 @@ def test_a_late_tick_corrects_its_neighbours_and_nothing_else(spark, table, tmp_
     rebuilt = features.training_set(ticks.flatten(frame(spark, sum(batches, []), schemas.ENVELOPE)))
     assert_same_rows(table.read(spark), rebuilt)
     # The tick's own hour, the one before it and the nine after it.
-    assert len(before - set((tmp_path / "training").glob("*/*.parquet"))) == 11
+    after = set((tmp_path / "training").glob("*/*.parquet"))
+    assert len(before - after) == 11
+    rewritten = spark.read.parquet(*map(str, after - before))
+    assert rows_of(rewritten.groupBy("symbol").count()) == [("A", 12)]
 
 
 def test_a_late_tick_can_empty_a_period(spark, table):

@@ -23,13 +23,17 @@ from tests.support import (
     write_lines,
 )
 from ticklane import schemas
-from ticklane.jobs import lake_upkeep, loading
-from ticklane.operators import lake_schema
+from ticklane.functions.lake_paths import Layout
+from ticklane.jobs import chains, lake_upkeep, loading, repair
+from ticklane.operators import lake_checks, lake_schema
+from ticklane.sources import lake as lake_module
 from ticklane.sources import lake_archive
 from ticklane.sources.files import Files
 from ticklane.sources.lake import Lake
 from ticklane.sources.topic import FolderTopic
 from ticklane.streaming import transport
+from ticklane.streaming.arrivals import Arrivals
+from ticklane.streaming.evolving import EvolvingTable
 from ticklane.streaming.progress import Progress
 
 KEYED_NOW = "raw/year=2025/month=01/day=01/hour=01/minute=00"
@@ -159,7 +163,7 @@ def test_a_range_scan_opens_no_file_outside_its_range(spark, root, lake):
     for folder in (KEYED_EARLIER, KEYED_NOW, PLAIN_NOW, "raw/2025/01/01/01/05"):
         write_lines(root, f"{folder}/a.json", "{}")
     lines = lake.lines_between(spark, at(-299), at(300))
-    assert len(lines.inputFiles()) == 2
+    assert lake.files_between(spark, at(-299), at(300)).count() == 2
     assert {os.path.dirname(row.file_path) for row in lines.collect()} == {KEYED_NOW, PLAIN_NOW}
     assert lake.lines_between(spark, at(301), at(9000)).count() == 0
 
@@ -200,16 +204,132 @@ def test_compaction_refuses_to_write_into_its_source(spark, lake, target):
         lake_upkeep.compact_lake(spark, lake, Lake(lake.root + target))
 
 
-def test_an_archive_is_restored_in_line_order_and_long_files_are_divided(spark, root, lake):
+def test_an_archive_is_restored_in_line_order_and_long_files_keep_their_name(spark, root, lake):
     lines = [("raw/x/a.json", n, f"é{n}") for n in (5, 3, 1, 4, 2)] + [("raw/b.txt", 1, "")]
-    assert lake_archive.restore(frame(spark, lines, schemas.LAKE_LINE), lake, lines_per_file=3) == 2
+    long_file = spark.range(1_000_001).selectExpr("'raw/long.json'", "id + 1", "'x'")
+    assert lake_archive.restore(frame(spark, lines, schemas.LAKE_LINE).union(long_file), lake) == 3
     assert {path.name: path.read_text() for path in root.rglob("*.*")} == {
-        "a.json": "é1\né2\né3\n",
-        "piece1-a.json": "é4\né5\n",
+        "a.json": "é1\né2\né3\né4\né5\n",
         "b.txt": "\n",
+        "long.json": "x\n" * 1_000_001,
     }
 
 
 def test_an_archive_cannot_write_outside_the_lake(spark, lake):
     with pytest.raises(PySparkException, match="leads out of the lake"):
         lake_archive.restore(frame(spark, [("../a.json", 1, "{}")], schemas.LAKE_LINE), lake)
+
+
+def test_audit_and_reload_agree_on_files_of_any_name(spark, tmp_path, root, lake):
+    for t_ms, path in enumerate(["raw/_b.json", "raw/.c.json", "_old/d.json", "raw/1/2:3.json"]):
+        write_lines(root, path, envelope_json(t_ms))
+    write_lines(root, "marked.json", "\ufeff{}")
+    quarantine = str(tmp_path / "quarantine")
+    loaded = loading.reload_table(spark, lake, "any_name", quarantine)
+    assert_same_rows(loaded.select("t_ms"), zip(range(4)))
+    assert rows_of(spark.read.parquet(quarantine)) == [("marked.json", "\ufeff{}")]
+    audit = lake_checks.file_audit(lake.lines(spark, stray_files=True))
+    assert audit.selectExpr("sum(n_envelopes)", "sum(n_corrupt)").first() == (4, 1)
+
+
+def test_a_file_that_is_read_in_blocks_gives_each_line_once(spark, root, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "BLOCK_BYTES", 4)
+    write_lines(root, "raw/empty.json")
+    (root / "raw/a.json").write_bytes("abc\n\né\na much longer line\n\nunended".encode())
+    expected = [(0, "abc"), (4, ""), (5, "é"), (8, "a much longer line"), (27, ""), (28, "unended")]
+    assert_same_rows(lake.lines(spark).drop("file_path"), expected)
+
+
+def test_a_refresh_resumes_and_keeps_corrupt_lines(spark, tmp_path, root, lake, monkeypatch):
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+
+    def refresh():
+        progress = Progress(str(tmp_path / "progress"))
+        transport.refresh_table(spark, lake, table, progress, 9, quarantine).awaitTermination()
+
+    def move_one_and_fail(files, moves):
+        files.move(*moves[0])
+        raise ConnectionError
+
+    write_lines(root, "raw/a.json", envelope_json(1), "broken", envelope_json(NOW_MS))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(Files, "move_all", move_one_and_fail)
+        refresh()
+    write_lines(root, "raw/b.json", envelope_json(2))
+    refresh()
+    assert_same_rows(spark.read.parquet(table).select("t_ms"), [(1,), (2,), (NOW_MS,)])
+    assert rows_of(spark.read.parquet(quarantine)) == [("raw/a.json", "broken", 0)]
+
+
+def test_a_table_gains_fields_and_widens_them_without_losing_a_value(spark, tmp_path, root, lake):
+    folders = [str(tmp_path / name) for name in ("table", "progress", "corrupt", "changes")]
+    table = EvolvingTable(folders[0], Progress(folders[1]), *folders[2:])
+    deliveries = [
+        ['{"t_ms": 1, "n": 1, "o": {"a": 1}, "payload": [{"raw": {"E": 1}}, {"raw": "x"}]}', "cut"],
+        ['{"t_ms": 2, "new": [true, null, false], "none": {}}'],
+        ['{"t_ms": 3, "n": 1.5, "o": "text", "payload": [{"raw": {"e": "7"}}]}'],
+    ]
+    for number, lines in enumerate(deliveries):
+        first_files = set((tmp_path / "table").glob("*=0/*.parquet"))
+        write_lines(root, f"raw/{number}.json", *lines)
+        table.follow(Arrivals(spark, lake)).awaitTermination()
+        assert all(path.exists() for path in first_files) == (number < 2)
+    assert_same_rows(
+        table.profile(spark),
+        [
+            ("t_ms", "bigint", 3, 3),
+            ("n", "double", 2, 2),
+            ("o", "string", 2, 2),
+            ("new[]", "boolean", 2, 1),
+            ("payload[].raw.E", "bigint", 1, 1),
+            ("payload[].raw.e", "string", 1, 1),
+            ("payload[].raw_text", "string", 1, 1),
+        ],
+    )
+    assert table.read(spark).where("t_ms = 1").select("n", "o").first() == (1.0, '{"a":1}')
+    widened = spark.read.parquet(table.changes).where("old_type IS NOT NULL")
+    assert_same_rows(widened, [("n", "bigint", "double", 2), ("o", "struct", "string", 2)])
+    assert rows_of(spark.read.parquet(table.quarantine)) == [("raw/0.json", "cut", 0)]
+
+
+@pytest.mark.parametrize("plain", [True, False])
+def test_a_backfill_counts_no_period_twice_and_deletes_nothing(spark, tmp_path, root, plain):
+    for path in (f"{PLAIN_NOW}/a.json", f"{KEYED_NOW}/b.json", f"{PLAIN_NOW}/c.json.tmp"):
+        write_lines(root, path, envelope_json(NOW_MS))
+    archived, lake = frame(spark, [("[]", NOW)], schemas.FRAME), Lake(str(root), Layout(plain=plain))
+    loaded = chains.backfill_and_reload(archived, lake, str(tmp_path / "table"))
+    assert rows_of(loaded.select("folder")) == [(PLAIN_NOW if plain else KEYED_NOW,)]
+    assert len(lines_on_disk(root, "superseded/**/*.jsonl")) == 2
+    assert (root / PLAIN_NOW / "c.json.tmp").exists()
+
+
+def test_a_stopped_repair_changes_only_what_is_wrong(spark, tmp_path, root, lake, monkeypatch):
+    right, doubled, expired = (envelope_json(NOW_MS, {"symbol": name}) for name in "ABC")
+    lost = json.dumps({"t_ms": NOW_MS, "payload": [{"close": 1.5}], "unknown": 1})
+    respelled = json.dumps({"payload": [{"raw": {"x": 1}, "symbol": "B"}], "t_ms": NOW_MS})
+    write_lines(root, f"{PLAIN_NOW}/a.json", right, doubled, expired, expired)
+    write_lines(root, f"{PLAIN_NOW}/b.json", "broken", respelled, " ")
+    write_lines(root, f"{PLAIN_NOW}/c.json", doubled)
+    records = frame(spark, map(record, range(4), [right, doubled, lost, lost]), schemas.TOPIC_RECORD)
+    changes, write = str(tmp_path / "changes"), Lake.write
+
+    def write_and_fail(*arguments):
+        write(*arguments)
+        raise ConnectionError
+
+    def versions() -> dict:
+        return {path.name: path.stat().st_mtime_ns for path in root.rglob("*.json")}
+
+    original = versions()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Lake, "write", write_and_fail)
+        repair.repair_lake(records, lake, changes)
+    repair.repair_lake(records, lake, changes)
+    repaired = versions()
+    repair.repair_lake(records, lake, changes)
+
+    assert versions() == repaired and repaired["a.json"] == original["a.json"]
+    staying = [(PLAIN_NOW, line) for line in (right, doubled, expired, expired, "broken", " ")]
+    assert lines_on_disk(root) == sorted(staying + [(KEYED_NOW, lost)] * 2)
+    logged = spark.read.parquet(changes).select("change", "line_text")
+    assert_same_rows(logged, [("added", lost)] * 2 + [("removed", respelled), ("removed", doubled)])

@@ -3,6 +3,7 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import NOW, add_file, assert_same_rows, frame, record, rows_of
 from ticklane import schemas
@@ -47,6 +48,21 @@ def test_a_replay_can_start_at_offsets(spark, tmp_path):
     assert_same_rows(replayed, [(0, 2), (1, 0), (1, 1), (1, 2)])
 
 
+def test_offsets_are_refused_where_records_have_none(spark, tmp_path):
+    source, progress = FolderTopic(str(tmp_path / "topic")), Progress(str(tmp_path / "progress"))
+    transport.republish(frame(spark, [(1, [])], schemas.ENVELOPE), source)
+    replay = transport.replay_topic(spark, source, str(tmp_path / "out"), progress, {0: 10**9})
+    with pytest.raises(PySparkException, match="without offsets"):
+        replay.awaitTermination()
+
+
+def test_a_workspace_removes_its_tables_when_it_ends(spark):
+    with scratch.workspace(spark) as pin:
+        path = pin(spark.range(3).repartition(1)).inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+    assert not os.path.exists(path)
+
+
 def test_a_streamed_folder_takes_no_other_publisher(spark, tmp_path):
     add_file(tmp_path / "frames", [("[]", NOW)], schemas.FRAME)
     frames, target = feed.stream(spark, str(tmp_path / "frames")), FolderTopic(str(tmp_path / "t"))

@@ -4,6 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,9 +31,16 @@ from ticklane.streaming import distinct_ticks, prices, signals
 from ticklane.streaming.merging import MergedTable
 from ticklane.streaming.progress import Progress
 
+
+def minute_prices_from_lines(lines, table, progress):
+    """Batches of a stream of lines stand in for those of a lake's files."""
+    arrivals = SimpleNamespace(each_batch=lambda progress, step: progress.each_batch(lines, step))
+    return prices.minute_prices_from_lake(arrivals, table, progress)
+
+
 JOBS = {
     "ingest_rate": (prices.meter_frames, "feed_frames"),
-    "minute_prices_upsert": (prices.minute_prices_from_lake, "lake_lines"),
+    "minute_prices_upsert": (minute_prices_from_lines, "lake_lines"),
     "stream_minute_prices": (prices.minute_prices_from_topic, "topic_records"),
     "stream_latest_quotes": (prices.latest_quotes, "topic_records"),
     "stream_top_movers": (signals.top_movers, "topic_records"),
@@ -135,6 +143,35 @@ def test_a_repeated_batch_appends_its_ticks_once(spark, tmp_path):
     assert_same_rows(stored, [(None, 0), (0.0, 1)])
 
 
+def test_a_small_batch_is_compared_only_with_the_ticks_of_its_times(spark, tmp_path):
+    table, history = str(tmp_path / "ticks"), [tick("A", -second, 1) for second in range(1, 7200)]
+    hours = distinct_ticks.append_new(frame(spark, history, schemas.CORE_TICK), 0, table)
+    batch = frame(spark, [tick("A", second, 2) for second in (-7000, -5, -1)], schemas.CORE_TICK)
+    assert distinct_ticks.stored_nearby(batch, hours, table).count() == 6
+
+
+def test_an_hour_that_is_over_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distinct_ticks, "FOLDERS_PER_HOUR", 1)
+    live = Deliveries(spark, tmp_path, distinct_ticks.keep_distinct, schemas.TOPIC_RECORD)
+    for ms in (-2, -1, 0, -2):
+        stored = live.deliver([record(0, envelope_json(NOW_MS, element("A", 1, NOW_MS + ms)))])
+    expected = [(2025010105, 2), (2025010105, 2), (2025010106, 2)]
+    assert_same_rows(stored.select("hour", "batch"), expected)
+
+
+def test_the_live_ranking_stores_only_its_window_and_rewrites_only_minutes(spark, tmp_path):
+    def quotes(seconds: range) -> list[tuple]:
+        return [record(0, envelope_json(NOW_MS + s * 1000, element("A", 5000 + s))) for s in seconds]
+
+    live = Deliveries(spark, tmp_path, signals.top_movers, schemas.TOPIC_RECORD)
+    live.deliver(quotes(range(-3600, 0)))
+    ranking = live.deliver(quotes(range(0, 30)))
+    assert_same_rows(ranking.select("n_events", "pct_change"), [(601, 60_000 / 4429)] * 2)
+    state = tmp_path / "progress/window"
+    sizes = [pq.read_table(state / name).num_rows for name in ("ticks/slot=0", "ticks/slot=1")]
+    assert (sizes, pq.read_table(state / "spans/1").num_rows) == ([601, 30], 10)
+
+
 def totals_table(tmp_path, checkpoint="progress", partition_by="day") -> MergedTable:
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))

@@ -18,10 +18,13 @@ from ticklane.jobs.chains import Workspace
 from ticklane.models import scoring, tuning
 from ticklane.operators import dashboard, lake_checks, lake_schema, movers, reconciliation, ticks
 from ticklane.operators.envelopes import sample
+from ticklane.operators.lake_schema import MAX_FIELDS
 from ticklane.sources import feed, tables
 from ticklane.sources.lake import Lake
 from ticklane.sources.topic import EARLIEST, Start, open_topic
 from ticklane.streaming import distinct_ticks, prices, signals, transport
+from ticklane.streaming.arrivals import Arrivals
+from ticklane.streaming.evolving import EvolvingTable
 from ticklane.streaming.progress import Progress
 from ticklane.streaming.scoring import LiveScorer
 from ticklane.streaming.training import IncrementalTrainingTable
@@ -66,21 +69,48 @@ def republish(spark, envelopes, topic):
     transport.republish(tables.read(spark, envelopes), topic)
 
 
-def reload(spark, lake, envelopes, quarantine=None, detect_schema=False):
+def reload(spark, lake, envelopes, quarantine=None, detect_schema=False, max_fields=MAX_FIELDS):
     """Replace the envelope table with the whole lake."""
-    loading.reload_table(spark, Lake(lake), envelopes, quarantine, detect_schema)
+    source = Lake(lake)
+    loading.reload_table(spark, source, envelopes, quarantine, detect_schema, max_fields=max_fields)
 
 
-def refresh(spark, lake, envelopes, checkpoint, every=FIVE_MINUTES):
-    """Append new lake files to the envelope table."""
-    progress = Progress(checkpoint, every)
-    transport.refresh_table(spark, Lake(lake), envelopes, progress).awaitTermination()
+def refresh(
+    spark,
+    lake,
+    envelopes,
+    checkpoint,
+    every=FIVE_MINUTES,
+    quarantine=None,
+    detect_schema=False,
+    changes=None,
+    max_fields=MAX_FIELDS,
+):
+    """Append new lake files to the envelope table, which can follow the lake's schema."""
+    source, progress = Lake(lake), Progress(checkpoint, every)
+    if detect_schema:
+        table = EvolvingTable(envelopes, progress, quarantine, changes, max_fields)
+        stream = table.follow(Arrivals(spark, source))
+    else:
+        stream = transport.refresh_table(spark, source, envelopes, progress, quarantine=quarantine)
+    stream.awaitTermination()
+
+
+def backfill(
+    spark, frames, lake, envelopes=None, folder_width=Layout.width, zone=Layout.zone, plain=False
+):
+    """Replace the lake's periods that archived frames fall in, and reload a table if one is named."""
+    archived, target = feed.read(spark, frames), Lake(lake, Layout(folder_width, zone, plain))
+    if envelopes:
+        chains.backfill_and_reload(archived, target, envelopes)
+    else:
+        lake_upkeep.backfill(archived, target)
 
 
-def backfill(spark, frames, lake, folder_width=Layout.width, zone=Layout.zone):
-    """Replace the lake folders that archived frames fall in."""
+def repair(spark, topic, lake, envelopes, changes, folder_width=Layout.width, zone=Layout.zone):
+    """Give the lake as many copies of each envelope as the topic has, and reload the table."""
     target = Lake(lake, Layout(folder_width, zone))
-    lake_upkeep.backfill(feed.read(spark, frames), target)
+    chains.repair_and_reload(topic.read(spark), target, envelopes, changes)
 
 
 def compact(spark, lake, into, zone=Layout.zone, out=None):
@@ -152,9 +182,30 @@ def features(spark, envelopes, training, inference, now=None, strict=False):
     derived_tables.rebuild_feature_tables(source, training, inference, _or_clock(now), strict)
 
 
-def merge_training(spark, envelopes, training, checkpoint, every=FIVE_MINUTES):
+def publish_view(spark, envelopes, view=derived_tables.FLAT_VIEW):
+    """Store the flat view of a catalog table in the catalog, for other sessions to read."""
+    derived_tables.publish_flat_view(spark, envelopes, view)
+
+
+def inference(spark, table, view=derived_tables.FLAT_VIEW, envelopes=None, now=None):
+    """Rebuild only the inference table, from the published view or from an envelope table."""
+    if envelopes:
+        flat = ticks.flatten(tables.read(spark, envelopes))
+    else:
+        flat = derived_tables.read_flat_view(spark, view)
+    derived_tables.replace_inference_table(flat, table, _or_clock(now))
+
+
+def merge_training(
+    spark,
+    envelopes,
+    training,
+    checkpoint,
+    every=FIVE_MINUTES,
+    buckets=IncrementalTrainingTable.n_buckets,
+):
     """Keep the training table current from the envelopes that a refresh appends."""
-    table = IncrementalTrainingTable(training, f"{checkpoint}/store")
+    table = IncrementalTrainingTable(training, f"{checkpoint}/store", n_buckets=buckets)
     arrivals = tables.stream(spark, envelopes, schemas.ENVELOPE)
     table.follow(arrivals, Progress(checkpoint, every)).awaitTermination()
 
@@ -221,8 +272,8 @@ def query(spark, name, capture, now=None, symbol=None, out=None):
 
 COMMANDS = (
     *(ingest, meter, land, replay, republish),
-    *(reload, refresh, backfill, compact, audit, infer_schema, scan, reconcile),
-    *(show, sql, rank, features, merge_training, score, tune, live),
+    *(reload, refresh, backfill, repair, compact, audit, infer_schema, scan, reconcile),
+    *(show, sql, rank, features, publish_view, inference, merge_training, score, tune, live),
     *(cycle, feed_to_rankings, topic_to_training, query),
 )
 
@@ -282,7 +333,11 @@ _OPTIONS = {
     "inference": {"help": "the inference table"},
     "table": {"help": "the table to write"},
     "quarantine": {"help": "table that receives corrupt lines"},
-    "changes": {"help": "table to which altered alerts or feature rows are appended"},
+    "changes": {"help": "table in which the job logs what it changes"},
+    "view": {"help": "catalog name of the flat view"},
+    "plain": {"action": "store_true", "help": "name folders like 2024/12/31/23/05"},
+    "buckets": {"type": int, "help": "groups of symbols into which each hour is divided"},
+    "max_fields": {"type": int, "help": "fail rather than detect more fields than this"},
     "model": {"help": "path at which the model is saved"},
     "workspace": {"help": "folder for the topic, lake, tables and checkpoints of all stages"},
     "capture": {"help": "folder with the capture's tables"},

@@ -1,9 +1,10 @@
 """How lake paths name time.
 
-A file lies in ``raw/year=2024/month=12/day=31/hour=23/minute=05`` or, in the older layout that
-is still read, in ``raw/2024/12/31/23/05``. The folder gives a start in local time.
+A file lies in ``raw/year=2024/month=12/day=31/hour=23/minute=05`` or, in the plain layout, in
+``raw/2024/12/31/23/05``. The folder gives a start in local time.
 """
 
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -24,10 +25,11 @@ _TIMED_PATH = rf"\A{DATA_FOLDER}/({_PLAIN_FOLDER}|{_KEYED_FOLDER})/[^/]*\z"
 
 @dataclass(frozen=True)
 class Layout:
-    """The time that one folder spans, and the zone in which it is named."""
+    """The time that a folder spans, and the zone and layout in which new folders are named."""
 
     width: timedelta = times.FIVE_MINUTES
     zone: str = "America/Bogota"
+    plain: bool = False
 
     def __post_init__(self):
         if self.width < times.MINUTE or self.width % times.MINUTE:
@@ -38,7 +40,7 @@ class Layout:
         return F.regexp_replace(
             times.wall_clock(start, self.zone),
             r"\A\+?(\d+)-(\d+)-(\d+) (\d+):(\d+).*",
-            "year=$1/month=$2/day=$3/hour=$4/minute=$5",
+            "$1/$2/$3/$4/$5" if self.plain else "year=$1/month=$2/day=$3/hour=$4/minute=$5",
         )
 
     def folder_for(self, ms: ColumnOrName) -> Column:
@@ -52,10 +54,15 @@ class Layout:
         return F.try_make_timestamp_ltz(*parts, F.lit(0), F.lit(self.zone))
 
 
-def folder_columns(folder: ColumnOrName) -> list[Column]:
-    """A folder's name as the five partition columns that make a writer choose it."""
-    keyed = F.str_to_map(folder, F.lit("/"), F.lit("="))
-    return [keyed[key].alias(key) for key in FOLDER_KEYS]
+def spellings(folder: str) -> tuple[str, str]:
+    """A time folder's name in the plain and in the keyed layout."""
+    numbers = re.findall(r"\d+", folder)
+    return "/".join(numbers), "/".join(map("=".join, zip(FOLDER_KEYS, numbers)))
+
+
+def parent_of(path: ColumnOrName) -> Column:
+    """A path up to its last slash."""
+    return F.regexp_replace(path, r"(\A|/)[^/]*\z", "")
 
 
 def folder_of(path: ColumnOrName) -> Column:

@@ -26,6 +26,17 @@ def whole_number(text: ColumnOrName, strict: bool = False) -> Column:
     return _or_fail(number, text, "a 64-bit integer") if strict else number
 
 
+def decimal_number_sql(text: str) -> str:
+    """The lenient ``decimal_number`` of an SQL expression, as SQL."""
+    number = f"if({text} RLIKE r'{_DECIMAL_CHARACTERS}', try_cast({text} AS DOUBLE), NULL)"
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+
+
+def whole_number_sql(text: str) -> str:
+    """The lenient ``whole_number`` of an SQL expression, as SQL."""
+    return f"try_cast({text} AS BIGINT)"
+
+
 def _or_fail(number: Column, text: Column, expected: str) -> Column:
     failure = F.raise_error(F.format_string(f"'%s' is not {expected}", text))
     return F.coalesce(number, F.when(text.isNotNull(), failure))

@@ -9,9 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklane.jobs import derived_tables
+from ticklane.jobs import derived_tables, lake_upkeep, repair
 from ticklane.jobs.loading import reload_table
-from ticklane.operators import dashboard
+from ticklane.operators import dashboard, ticks
 from ticklane.sources.lake import Lake
 from ticklane.sources.topic import FolderTopic, Topic
 from ticklane.streaming import transport
@@ -66,4 +66,19 @@ def topic_to_training_set(records: DataFrame, space: Workspace) -> DataFrame:
 
 def lake_to_dashboard(spark: SparkSession, lake: Lake, table: str, now: datetime) -> DataFrame:
     """One serving cycle: reload the envelope table, then answer the live panels from that load."""
-    return dashboard.live_panels(reload_table(spark, lake, table), now)
+    loaded = reload_table(spark, lake, table)
+    undated = loaded.where(f"{ticks.RECEIVE_DATE} IS NULL AND t_ms IS NOT NULL")
+    ticks.report_impossible_times(undated.count())
+    return dashboard.live_panels(loaded, now)
+
+
+def backfill_and_reload(archived: DataFrame, lake: Lake, table: str) -> DataFrame:
+    """Backfill the lake, then reload the envelope table, noting each envelope's ``folder``."""
+    lake_upkeep.backfill(archived, lake)
+    return reload_table(archived.sparkSession, lake, table, with_folder=True)
+
+
+def repair_and_reload(records: DataFrame, lake: Lake, table: str, changes: str) -> DataFrame:
+    """Mend the lake from the topic's records, then reload the envelope table."""
+    repair.repair_lake(records, lake, changes)
+    return reload_table(records.sparkSession, lake, table)

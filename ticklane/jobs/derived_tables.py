@@ -2,8 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ticklane import session
 from ticklane.functions.times import TEN_MINUTES
 from ticklane.operators import features, movers, ticks
 from ticklane.sources import scratch, tables
@@ -18,6 +19,18 @@ def replace_flat_view(
     return tables.replace_view(ticks.flatten(envelopes, strict=strict), view)
 
 
+def publish_flat_view(spark: SparkSession, envelope_table: str, view: str) -> None:
+    """Create or replace the flat view in the catalog, where it outlives sessions and reloads."""
+    if tables.is_path(envelope_table):
+        raise ValueError(f"a catalog view needs a catalog table, not the path {envelope_table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {ticks.flat_statement(envelope_table)}")
+
+
+def read_flat_view(spark: SparkSession, view: str) -> DataFrame:
+    """A published view as it is now, even if another session has since reloaded its table."""
+    return session.fresh(spark).table(view)
+
+
 def replace_training_table(
     flat: DataFrame, table: str, dead_zone: float = features.DEAD_ZONE
 ) -> DataFrame:

@@ -1,27 +1,32 @@
 """Jobs that rewrite lake folders: backfill from archived frames, and compaction."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.functions import lake_paths
+from ticklane.functions import json_text, lake_paths
 from ticklane.functions.columns import with_costly_column
 from ticklane.operators import frames
-from ticklane.session import small_table
 from ticklane.sources import scratch
 from ticklane.sources.files import Files
-from ticklane.sources.lake import Lake
-
-TARGET_FILE_BYTES = 128 * 2**20
+from ticklane.sources.lake import TARGET_FILE_BYTES, Lake
 
 
-def backfill(archived: DataFrame, lake: Lake) -> None:
-    """Normalize frames as the live ingest does, and replace the lake folders that they fall in.
+def backfill(archived: DataFrame, lake: Lake, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Normalize frames as the live ingest does, and replace the periods that they fall in.
 
-    Folders in the older, plain layout are never touched; compact such a lake first.
+    The envelopes go to folders of the lake's layout, and supersede the data files of both layouts.
+    So a later load counts no period twice.
     """
-    lake.replace_with_envelopes(frames.normalize(archived))
+    folder_for = lake.layout.folder_for
+    # An envelope is about twice as long as its frame.
+    n_bytes = 2 * F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + 20)
+    by_folder = archived.groupBy(folder_for(F.unix_millis("received_at")))
+    n_files = dict(by_folder.agg(F.ceil(n_bytes / file_bytes)).collect())
+    lines = frames.normalize(archived).select(
+        folder_for("t_ms").alias("folder"),
+        json_text.to_json_line(F.struct("t_ms", "payload")).alias("line_text"),
+    )
+    lake.replace_folders(lines, n_files)
 
 
 def compact_lake(spark: SparkSession, source: Lake, target: Lake) -> DataFrame:
@@ -29,7 +34,7 @@ def compact_lake(spark: SparkSession, source: Lake, target: Lake) -> DataFrame:
     first, second = sorted(f"{Files(spark, x.root).qualified(x.root)}/" for x in (source, target))
     if second.startswith(first):
         raise ValueError(f"{target.root} overlaps the lake that is to be compacted")
-    return compact(source.lines(spark), target)
+    return compact(source.read(scratch.pin(source.files(spark))), target)
 
 
 def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -43,26 +48,14 @@ def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES)
     folder = layout.folder_at(layout.folder_start("file_path"))
     kept = with_costly_column(filled, "folder", folder).where("folder IS NOT NULL")
     before = scratch.pin(_folder_sizes(kept))
-    n_tasks = dict(before.select("folder", F.ceil(F.col("n_bytes") / file_bytes)).collect())
-    target.replace_with_lines(_dealt(kept, n_tasks).select("folder", "line_text"), list(n_tasks))
+    n_files = dict(before.select("folder", F.ceil(F.col("n_bytes") / file_bytes)).collect())
+    target.replace_folders(kept, n_files)
     written = target.lines(spark).withColumn("folder", lake_paths.folder_of("file_path"))
     return before.selectExpr("folder", "n_files AS n_files_in").join(
         _folder_sizes(written).withColumnRenamed("n_files", "n_files_out"), "folder"
     )
 
 
-def _dealt(lines: DataFrame, n_tasks: dict[str, int]) -> DataFrame:
-    """Give each folder tasks of its own, one per file to be written, and deal its lines to them."""
-    firsts = list(accumulate(n_tasks.values(), initial=0))
-    shares = small_table(
-        lines.sparkSession,
-        list(zip(n_tasks, n_tasks.values(), firsts)),
-        "folder STRING, n_tasks INT, first_task INT",
-    )
-    task = F.col("first_task") + F.pmod(F.hash(*lines.columns), F.col("n_tasks"))
-    return lines.join(shares, "folder").repartitionById(firsts[-1] or 1, task)
-
-
 def _folder_sizes(lines: DataFrame) -> DataFrame:
     return lines.groupBy("folder").agg(
         F.count_distinct("file_path").alias("n_files"),

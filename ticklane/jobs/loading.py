@@ -1,4 +1,4 @@
-"""Replacing the envelope table with the content of the whole lake."""
+"""Loading the lake's lines into the envelope table."""
 
 import logging
 import time
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths, times
 from ticklane.operators import envelopes, lake_schema, ticks
-from ticklane.session import cached
-from ticklane.sources import tables
+from ticklane.operators.ticks import RECEIVE_DATE
+from ticklane.sources import scratch, tables
 from ticklane.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# No envelope has a date before the year 1. Corrupt lines pass through this partition on their way
+# to the quarantine, so that one pass over the lake serves both tables.
+CORRUPT_DATE = "0000-01-01"
+
 
 def reload_table(
     spark: SparkSession,
@@ -21,42 +25,76 @@ def reload_table(
     table: str,
     quarantine: str | None = None,
     detect_schema: bool = False,
+    with_folder: bool = False,
+    max_fields: int = lake_schema.MAX_FIELDS,
 ) -> DataFrame:
-    """Load every envelope of the lake into ``table``, and return the table.
+    """Replace ``table`` with every envelope of the lake, and return the table.
 
     Corrupt lines never stop a load; with ``quarantine`` they are kept in that table with their
-    file. ``detect_schema`` keeps all fields that the lake has, rather than the declared ones.
+    file. ``detect_schema`` keeps all fields that the lake has, rather than the declared ones, and
+    fails if they are more than ``max_fields``. ``with_folder`` adds each envelope's lake ``folder``.
     """
     log.info("load started: %s into %s", lake.root, table)
     started = time.monotonic()
     lines = lake.lines(spark).select("file_path", "line_text")
-    lines = lines.where(~lake_paths.is_blank("line_text"))
+    if with_folder:
+        lines = lines.withColumn("folder", lake_paths.parent_of("file_path"))
     if detect_schema:
-        decoded = lake_schema.decode_detected(lines)
-    else:
-        decoded = envelopes.decode(lines, "line_text")
-    if quarantine:
-        # The lake is read and parsed once for both tables. Only corrupt lines keep their text.
-        evidence = {name: F.when(~F.col("readable"), F.col(name)) for name in lines.columns}
-        with cached(decoded.withColumns(evidence)) as decoded:
-            tables.replace(
-                tables.clustered(decoded.where("NOT readable").select(*lines.columns)), quarantine
-            )
-            loaded = _store(decoded, table)
+        loaded = _load_detected(lines, table, quarantine, max_fields)
     else:
-        loaded = _store(decoded, table)
+        loaded = _load_declared(lines, table, quarantine)
     log.info("load finished: %s in %.1f s", table, time.monotonic() - started)
     return loaded
 
 
-def arranged_by_time(loaded: DataFrame) -> DataFrame:
-    """Add the partition column and bring near times together, so look-backs skip most files."""
-    period = times.bucket_of_millis("t_ms", times.FIVE_MINUTES)
-    dated = ticks.with_receive_date(loaded).withColumn("_period", period)
-    return tables.clustered(dated, "_period").drop("_period")
+def table_rows(lines: DataFrame, with_corrupt: bool) -> DataFrame:
+    """Rows of (file_path, line_text) as rows of the envelope table, arranged for writing.
+
+    A corrupt line, if wanted, is a row of ``CORRUPT_DATE`` with two fallbacks: its file and text.
+    """
+    decoded = envelopes.decode(lines.where(~lake_paths.is_blank("line_text")), "line_text")
+    evidence = (
+        "transform(array(file_path, line_text), "
+        "text -> struct(NULL AS symbol, NULL AS close, NULL AS raw, text AS raw_text))"
+    )
+    rows = ticks.with_receive_date(decoded if with_corrupt else decoded.where("readable"))
+    disguised = {
+        "payload": F.expr(f"if(readable, payload, {evidence})"),
+        RECEIVE_DATE: F.expr(f"if(readable, {RECEIVE_DATE}, DATE '{CORRUPT_DATE}')"),
+    }
+    return _arranged_by_time(rows.withColumns(disguised))
+
 
+def corrupt_lines(stored: DataFrame) -> DataFrame:
+    """``file_path`` and ``line_text`` of the corrupt lines among stored ``table_rows``."""
+    return stored.where(f"{RECEIVE_DATE} = DATE '{CORRUPT_DATE}'").selectExpr(
+        "payload[0].raw_text AS file_path", "payload[1].raw_text AS line_text"
+    )
 
-def _store(decoded: DataFrame, table: str) -> DataFrame:
-    rows = decoded.where("readable").drop("file_path", "line_text", "readable")
-    in_order = arranged_by_time(rows).sortWithinPartitions(ticks.RECEIVE_DATE, "t_ms")
-    return tables.replace(in_order, table, ticks.RECEIVE_DATE)
+
+def _load_declared(lines: DataFrame, table: str, quarantine: str | None) -> DataFrame:
+    loaded = tables.replace(table_rows(lines, bool(quarantine)), table, RECEIVE_DATE)
+    if not quarantine:
+        return loaded
+    tables.replace(corrupt_lines(loaded), quarantine)
+    return tables.empty_partition(loaded, table, RECEIVE_DATE, CORRUPT_DATE)
+
+
+def _load_detected(lines: DataFrame, table: str, quarantine: str | None, limit: int) -> DataFrame:
+    """Detection takes a pass of its own, so the many small files are first stored as few."""
+    with scratch.workspace(lines.sparkSession) as pin:
+        filled = pin(lines.where(~lake_paths.is_blank("line_text")))
+        decoded = lake_schema.decode_detected(filled, limit)
+        if quarantine:
+            corrupt = decoded.where("NOT readable").select("file_path", "line_text")
+            tables.replace(tables.clustered(corrupt), quarantine)
+        rows = ticks.with_receive_date(decoded.where("readable"))
+        return tables.replace(_arranged_by_time(rows), table, RECEIVE_DATE)
+
+
+def _arranged_by_time(decoded: DataFrame) -> DataFrame:
+    """Bring near times together, so that look-backs skip most files."""
+    period = times.bucket_of_millis("t_ms", times.FIVE_MINUTES)
+    rows = decoded.drop("file_path", "line_text", "readable").withColumn("_period", period)
+    together = tables.clustered(rows, "_period").drop("_period")
+    return together.sortWithinPartitions(RECEIVE_DATE, "t_ms")

@@ -95,6 +95,18 @@ def inference_set(flat: DataFrame, now: datetime, span: timedelta = INFERENCE_SP
     return complete(with_features(recent)).select(*TICK_COLUMNS, *FEATURES)
 
 
+def inference_summary(flat: DataFrame, inference: DataFrame) -> DataFrame:
+    """Per symbol, its number of ticks and a few figures of its inference rows."""
+    both = flat.select("symbol").unionByName(inference, allowMissingColumns=True)
+    return both.groupBy("symbol").agg(
+        F.expr("count_if(sma_10 IS NULL) AS n_ticks"),
+        F.expr("count(sma_10) AS n_features"),
+        F.expr("max(ts) AS last_feature_ts"),
+        F.expr("max(abs(ret_5m_back)) AS max_abs_return"),
+        F.expr("avg(sma_10) AS avg_sma_10"),
+    )
+
+
 def tick_returns(flat: DataFrame) -> DataFrame:
     """Every tick with its place, its neighbours' values and both log returns, unfiltered."""
     series = Series(flat.select(*TICK_COLUMNS), ["symbol"], TICK_ORDER, before=1, after=1)

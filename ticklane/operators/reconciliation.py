@@ -2,13 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklane import schemas
 from ticklane.functions import times
 from ticklane.operators import envelopes
 
 
+def content() -> Column:
+    """A hash that copies of an envelope share. A null tick or ``raw`` equals one of only nulls."""
+    leaves = ", ".join(f"tick.{leaf}" for leaf in schemas.TICK_FIELDS)
+    payload = F.expr(f"transform(payload, tick -> array({leaves})) AS payload")
+    return F.sha2(F.to_json(F.struct("t_ms", payload)), 256)
+
+
 def topic_against_table(
     records: DataFrame, table: DataFrame, width: timedelta = times.FIVE_MINUTES
 ) -> DataFrame:
@@ -19,7 +27,7 @@ def topic_against_table(
     """
     published = envelopes.decode(records, envelopes.record_text()).where("readable")
     topic_side, table_side = (
-        side.select("t_ms", envelopes.fingerprint().alias("content"), F.lit(stored).alias("stored"))
+        side.select("t_ms", content().alias("content"), F.lit(stored).alias("stored"))
         for side, stored in ((published, False), (table, True))
     )
     return (

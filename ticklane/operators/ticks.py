@@ -4,6 +4,7 @@ Receive time (``t_ms``) is the collector's clock and drives dashboards and ranki
 (``ts``) is the exchange's clock and drives features.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 
 from ticklane.functions import times
 from ticklane.functions.columns import with_costly_column
-from ticklane.functions.numbers import decimal_number, whole_number
+from ticklane.functions.numbers import (
+    decimal_number,
+    decimal_number_sql,
+    whole_number,
+    whole_number_sql,
+)
+
+log = logging.getLogger(__name__)
 
 # The partition column of the envelope table.
 RECEIVE_DATE = "receive_date"
@@ -78,6 +86,21 @@ def flatten(
     return valid(ticks).select(event_time().alias("ts"), "symbol", *numbers)
 
 
+def flat_statement(table: str) -> str:
+    """``flatten`` over a catalog table as Spark SQL, which is how a catalog stores a view."""
+    event_ms = whole_number_sql(f"tick.{SOURCES['event_ms']}")
+    numbers = (f"{decimal_number_sql(f'tick.{SOURCES[name]}')} AS {name}" for name in NUMBERS)
+    calendar = " AND ".join(str(times.epoch_millis(end)) for end in (datetime.min, datetime.max))
+    return f"""
+        SELECT timestamp_millis(if(event_ms BETWEEN {calendar}, event_ms, NULL)) AS ts,
+            symbol, {", ".join(NUMBERS)}
+        FROM (
+            SELECT {event_ms} AS event_ms, tick.symbol, {", ".join(numbers)}
+            FROM {table} LATERAL VIEW explode(payload) AS tick
+        )
+        WHERE symbol IS NOT NULL AND close_24h IS NOT NULL"""
+
+
 def timed(ticks: DataFrame) -> DataFrame:
     """The ticks that have an event time."""
     return ticks.where("ts IS NOT NULL")
@@ -103,6 +126,20 @@ def stamped(envelopes: DataFrame) -> DataFrame:
     return received_between(envelopes, datetime.min, datetime.max)
 
 
+def report_impossible_times(n: int | None, what: str = "envelopes") -> None:
+    """Say how much a job on receive time cannot place, because its ``t_ms`` is no instant."""
+    if n:
+        log.warning("%d %s were set aside: their t_ms lies outside the years 1 to 9999", n, what)
+
+
+def newest_receive_time(envelopes: DataFrame) -> int | None:
+    """The greatest ``t_ms`` that is an instant. Envelopes with any other number are reported."""
+    instant = times.calendar_millis("t_ms")
+    newest, n_others = envelopes.agg(F.max(instant), F.count("t_ms") - F.count(instant)).first()
+    report_impossible_times(n_others)
+    return newest
+
+
 def received_between(envelopes: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The envelopes received from ``start`` to ``end``, both included, to the millisecond.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ticklane.functions import times
 from ticklane.jobs import chains, derived_tables
-from ticklane.operators import bars, features, horizons
-from ticklane.plans.staging import new_workspace
+from ticklane.operators import bars, features, horizons, ticks
+from ticklane.plans.staging import new_database, new_workspace
 from ticklane.sources import replay, tables
 from ticklane.sources.capture import DEFAULT_NOW, Capture
 from ticklane.streaming.training import IncrementalTrainingTable
@@ -46,6 +46,26 @@ def feature_tables_rebuild(
     )
 
 
+def catalog_inference_cycle(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Reload a catalog table twice beneath one view, rebuilding inference from another session."""
+    envelopes, before = Capture(spark, data_dir).envelopes(), now - times.FIVE_MINUTES
+    loads = {before: envelopes.where(F.col("t_ms") < times.epoch_millis(before)), now: envelopes}
+    summaries = new_workspace(spark).table("cycles")
+    with new_database(spark) as database:
+        table, view = f"{database}.envelopes", f"{database}.{derived_tables.FLAT_VIEW}"
+        for cycle, (clock, loaded) in enumerate(loads.items(), start=1):
+            tables.replace(ticks.with_receive_date(loaded), table, ticks.RECEIVE_DATE)
+            if cycle == 1:
+                derived_tables.publish_flat_view(spark, table, view)
+            flat = derived_tables.read_flat_view(spark, view)
+            inference = derived_tables.replace_inference_table(flat, f"{database}.inference", clock)
+            summary = features.inference_summary(flat, inference)
+            summary.select(F.lit(cycle).alias("cycle"), "*").write.mode("append").parquet(summaries)
+    return tables.read(spark, summaries)
+
+
 def topic_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take topic records through lake, envelope table and flat view to the training table."""
     records = Capture(spark, data_dir).record_stream()

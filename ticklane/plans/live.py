@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklane import schemas
-from ticklane.plans.staging import new_workspace, restore_lake
+from ticklane.plans.staging import files_per_delivery, new_workspace, restore_lake
 from ticklane.sources import tables
 from ticklane.sources.capture import Capture
 from ticklane.streaming import distinct_ticks, prices, signals
+from ticklane.streaming.arrivals import Arrivals
 
 
 def _caught_up(
@@ -33,10 +34,13 @@ def stream_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each batch of lake files into stored minute prices, correcting old minutes."""
     space = new_workspace(spark)
-    files_per_batch = restore_lake(spark, data_dir, space)
-    return _caught_up(
-        prices.minute_prices_from_lake,
-        space.lake.stream_lines(spark, files_per_batch),
+    restore_lake(spark, data_dir, space)
+    arrivals = Arrivals(spark, space.lake, files_per_delivery(spark, data_dir))
+    table = space.table("live")
+    prices.minute_prices_from_lake(arrivals, table, space.progress("live")).awaitTermination()
+    return tables.read_or_empty(
+        spark,
+        table,
         "time_bucket TIMESTAMP, symbol STRING, n_ticks BIGINT, n_prices BIGINT, avg_price DOUBLE",
     )
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklane.operators import bars, correlation, returns, trends
+from ticklane.operators import backtest, bars, correlation, returns, trends
 from ticklane.sources.capture import DEFAULT_NOW, Capture
 
 
@@ -28,6 +28,11 @@ def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.crossovers(Capture(spark, data_dir).ticks())
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, what trading on the two moving averages would have earned, against holding."""
+    return backtest.crossover_backtest(Capture(spark, data_dir).ticks())
+
+
 def ema_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exponential moving averages for every tick."""
     return trends.exponential_averages(Capture(spark, data_dir).ticks())

@@ -1,11 +1,13 @@
 """Named queries that check the feed, the topic and the envelope table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticklane.functions.columns import length_or_zero
 from ticklane.jobs import chains, validation
 from ticklane.operators import feed_health, frames, reconciliation
 from ticklane.plans.staging import new_workspace
-from ticklane.sources import tables
+from ticklane.sources import lake_archive
 from ticklane.sources.capture import Capture
 
 
@@ -18,7 +20,8 @@ def frame_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ticks that can still be recovered from cut-off and malformed frames."""
-    recovered = frames.salvage(Capture(spark, data_dir).frames())
+    capture = Capture(spark, data_dir)
+    recovered = frames.salvage(capture.frames().union(capture.damaged_frames()))
     return recovered.selectExpr("t_ms", "inline(payload)").selectExpr(
         "t_ms", "symbol", "close", "raw['e'] AS raw_e"
     )
@@ -35,10 +38,22 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and load the topic, then match the envelope table with it, envelope by envelope."""
-    topic = Capture(spark, data_dir).topic()
-    table = chains.topic_to_table(topic.stream(spark), new_workspace(spark))
-    return reconciliation.topic_against_table(tables.spread(topic.read(spark), topic.path), table)
+    """Match a run's envelope table with its topic, envelope by envelope."""
+    run = Capture(spark, data_dir).of_one_run()
+    return reconciliation.topic_against_table(run.records(), run.envelopes())
+
+
+def delivery_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a run's lake from its topic, reload the envelope table, and describe each envelope."""
+    run, space = Capture(spark, data_dir).of_one_run(), new_workspace(spark)
+    lake_archive.restore(run.lake_lines(), space.lake)
+    targets = space.table("envelopes"), space.table("repairs")
+    return chains.repair_and_reload(run.records(), space.lake, *targets).select(
+        "t_ms",
+        length_or_zero("payload.symbol").alias("n_ticks"),
+        F.concat_ws(",", "payload.symbol").alias("symbols"),
+        F.concat_ws(",", "payload.close").alias("closes"),
+    )
 
 
 def numeric_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """The working folders of named queries."""
 
-import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from ticklane.functions import lake_paths
 from ticklane.jobs.chains import Workspace
 from ticklane.sources import lake_archive, scratch
 from ticklane.sources.capture import Capture
-from ticklane.sources.lake import FILES_PER_BATCH
+from ticklane.sources.files import Files
+from ticklane.streaming.arrivals import FILES_PER_BATCH
 
 # A restored lake reaches an incremental job in at least this many batches.
 _DELIVERIES = 3
@@ -18,8 +22,25 @@ def new_workspace(spark: SparkSession) -> Workspace:
     return Workspace(scratch.new_folder(spark, "run"))
 
 
-def restore_lake(spark: SparkSession, data_dir: str, space: Workspace) -> int:
-    """Restore a capture's lake in a workspace, and return how many files to stream per batch."""
-    n_files = lake_archive.restore(Capture(spark, data_dir).lake_lines(), space.lake)
-    share = min(math.ceil(n_files / _DELIVERIES), (n_files - 1) // (_DELIVERIES - 1))
+@contextmanager
+def new_database(spark: SparkSession) -> Iterator[str]:
+    """The name of an empty catalog database in the scratch folder, which lasts for a block."""
+    name, folder = f"ticklane_{uuid.uuid4().hex}", scratch.new_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{Files(spark, folder).qualified(folder)}/tables'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def restore_lake(spark: SparkSession, data_dir: str, space: Workspace) -> None:
+    """Restore a capture's lake in a workspace."""
+    lake_archive.restore(Capture(spark, data_dir).lake_lines(), space.lake)
+
+
+def files_per_delivery(spark: SparkSession, data_dir: str) -> int:
+    """How many of a capture's lake files to stream per batch."""
+    paths = Capture(spark, data_dir).lake_lines().select("file_path")
+    n_files = paths.where(lake_paths.is_data_file("file_path")).distinct().count()
+    share = min(-(-n_files // _DELIVERIES), (n_files - 1) // (_DELIVERIES - 1))
     return max(1, min(share, FILES_PER_BATCH))

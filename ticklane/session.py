@@ -48,6 +48,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return configure(builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
+def fresh(spark: SparkSession) -> SparkSession:
+    """Another session with the same catalog and settings, but no views or remembered listings."""
+    other = spark.newSession()
+    defaults = other.conf.getAll
+    for name, value in spark.conf.getAll.items() - defaults.items():
+        other.conf.set(name, value)
+    other.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return configure(other)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of Spark's SQL settings for the length of a block."""

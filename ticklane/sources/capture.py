@@ -9,39 +9,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklane import schemas, session
 from ticklane.sources import feed, tables
+from ticklane.sources.files import Files
 from ticklane.sources.topic import FolderTopic
 
 # A capture has no clock of its own. Look-backs end at this instant unless they are given another.
 DEFAULT_NOW = datetime(2025, 1, 1, 6, tzinfo=UTC)
 
+_ONE_RUN = {
+    "topic_records": "run_topic_records",
+    "lake_lines": "run_lake_lines",
+    "tick_envelopes": "run_envelopes",
+}
+
 
 class Capture:
-    """The tables in ``folder``."""
+    """The tables in ``folder``. ``names`` gives those that are stored under another name."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, names: dict[str, str] | None = None):
         self._spark = session.configure(spark)
-        self._folder = folder
+        self._folder, self._names = folder, names or {}
+
+    def of_one_run(self) -> "Capture":
+        """A topic, the lake that was landed from it, and the table that was loaded from that."""
+        return Capture(self._spark, self._folder, _ONE_RUN)
 
     def frames(self) -> DataFrame:
         """Raw feed messages with their receive time."""
-        return feed.read(self._spark, self._path("feed_frames"))
+        return self._spread(feed.read(self._spark, self._path("feed_frames")), "feed_frames")
+
+    def damaged_frames(self) -> DataFrame:
+        """The frames of a collector with a bad connection."""
+        return self._spread(feed.read(self._spark, self._path("damaged_frames")), "damaged_frames")
 
     def frame_stream(self) -> DataFrame:
-        return feed.stream(self._spark, self._path("feed_frames"))
+        return self._spread(feed.stream(self._spark, self._path("feed_frames")), "feed_frames")
 
     def topic(self) -> FolderTopic:
         """Published envelopes as a consumer sees them."""
         return FolderTopic(self._path("topic_records"))
 
+    def records(self) -> DataFrame:
+        return self._spread(self.topic().read(self._spark), "topic_records")
+
     def record_stream(self) -> DataFrame:
-        return self.topic().stream(self._spark)
+        return self._spread(self.topic().stream(self._spark), "topic_records")
 
     def lake_lines(self) -> DataFrame:
         """The lake's archive: one row per line of each file."""
         return tables.read(self._spark, self._path("lake_lines"), schemas.LAKE_LINE)
 
     def lake_lines_to_parse(self) -> DataFrame:
-        return tables.spread(self.lake_lines(), self._path("lake_lines"))
+        return self._spread(self.lake_lines(), "lake_lines")
 
     def envelopes(self) -> DataFrame:
         """The loaded, nested envelope table."""
@@ -55,4 +73,15 @@ class Capture:
         return tables.stream(self._spark, self._path("market_ticks"), schemas.FLAT_TICK)
 
     def _path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+        return f"{self._folder}/{self._names.get(table, table)}.parquet"
+
+    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
+        """Deal a lone file over all cores if it has too few row groups to occupy them.
+
+        Captures are often handed around as single files, and parsing them is heavy per row.
+        """
+        path, cores = self._path(table), self._spark.sparkContext.defaultParallelism
+        files = Files(self._spark, path)
+        if files.is_file(path) and 2 * files.row_groups(path) <= cores:
+            return rows.repartition(cores)
+        return rows

@@ -11,14 +11,14 @@ def read(spark: SparkSession, address: str) -> DataFrame:
     """All frames at an address, as rows of ``schemas.FRAME``."""
     if isinstance(topic := open_topic(address), KafkaTopic):
         return from_records(topic.read(spark))
-    return tables.spread(tables.read(spark, address, schemas.FRAME), address)
+    return tables.read(spark, address, schemas.FRAME)
 
 
 def stream(spark: SparkSession, address: str) -> DataFrame:
     """The frames at an address, from the first, and those that follow."""
     if isinstance(topic := open_topic(address), KafkaTopic):
         return from_records(topic.stream(spark))
-    return tables.spread(tables.stream(spark, address, schemas.FRAME), address)
+    return tables.stream(spark, address, schemas.FRAME)
 
 
 def from_records(records: DataFrame) -> DataFrame:

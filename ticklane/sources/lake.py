@@ -1,12 +1,17 @@
 """The lake: envelopes as JSON lines in time folders.
 
 It is read as lines of text, so that one corrupt line spoils nothing else. Lines have the columns
-``file_path`` (relative to the root), ``block_start`` (which split of the file) and ``line_text``.
-As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+``file_path`` (relative to the root), ``line_start`` (in bytes) and ``line_text``. Every file whose
+name ends in ``.json`` is data, whatever else it is called. Executors list, read and write the
+files; the driver knows only the folders of the calendar.
 """
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote
 from zoneinfo import ZoneInfo
 
@@ -14,18 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths, times
-from ticklane.functions.lake_paths import DATA_FOLDER, DATA_SUFFIX, FOLDER_KEYS, Layout
-from ticklane.sources import tables
+from ticklane.functions.lake_paths import DATA_FOLDER, DATA_SUFFIX, Layout
+from ticklane.session import small_table
+from ticklane.sources import scratch, tables, task_files
 from ticklane.sources.files import Files
 
 QUARANTINE_FOLDER = "quarantine"
-# Quarantined records are JSON lines too, under a suffix that no load takes.
+SUPERSEDED_FOLDER = "superseded"
+STAGING_FOLDER = "_staging"
+# What is set aside is JSON lines too, under a suffix that no load takes.
 QUARANTINE_SUFFIX = ".jsonl"
-FILES_PER_BATCH = 500_000
+TARGET_FILE_BYTES = 128 * 2**20
+# A large file is read by several tasks, in blocks of this size.
+BLOCK_BYTES = 32 * 2**20
 
-_AS_LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_DATA_FILES = _AS_LINES | {"pathGlobFilter": f"*{DATA_SUFFIX}"}
-_FOLDER_FORMATS = ("%Y/%m/%d/%H/%M", "year=%Y/month=%m/day=%d/hour=%H/minute=%M")
+_ABOVE_MINUTES = re.compile(rf"{DATA_FOLDER}(/([a-z]+=)?\d+){{0,4}}")
+_FOLDERS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -35,44 +44,70 @@ class Lake:
     root: str
     layout: Layout = Layout()
 
+    def files(self, spark: SparkSession, stray_files: bool = False) -> DataFrame:
+        """``file_path`` and ``size`` of all data files and, if asked, of all other files too."""
+        listed = self._files_in(spark, self._subtrees(spark))
+        if stray_files:
+            return listed.where(~F.col("file_path").rlike(r"(\A|/)\.[^/]*\.crc\z"))
+        return listed.where(lake_paths.is_data_file("file_path"))
+
+    def files_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
+        """The data files of the folders that start in [start, end). No other is even listed."""
+        return self._data_files_in(spark, self._folders_between(spark, start, end))
+
     def lines(self, spark: SparkSession, stray_files: bool = False) -> DataFrame:
-        """The lines of all data files at any depth and, if asked, of all other files too."""
-        options = _AS_LINES if stray_files else _DATA_FILES
-        return self._with_paths(spark.read.options(**options).text(self.root))
+        return self.read(self.files(spark, stray_files))
 
     def lines_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
-        """The lines of the folders that start in [start, end). No other folder is even listed."""
-        folders = self._folders_between(spark, start, end)
-        return self._with_paths(spark.read.options(**_DATA_FILES).text(folders))
-
-    def stream_lines(
-        self, spark: SparkSession, files_per_batch: int = FILES_PER_BATCH
-    ) -> DataFrame:
-        """The lines of every data file once, however old its folder or its modification time."""
-        reader = spark.readStream.options(
-            **_DATA_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        return self.read(self.files_between(spark, start, end))
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """The lines of the listed files, byte for byte."""
+        blocks = files.where("size > 0").selectExpr(
+            "file_path", "size", f"explode(sequence(0L, size - 1, {BLOCK_BYTES})) AS start"
         )
-        return self._with_paths(reader.text(self.root))
+        ranges = blocks.selectExpr("file_path", "start", f"least(start + {BLOCK_BYTES}, size) end")
+        dealt = ranges.repartition(_n_tasks(files), "file_path", "start")
+        lines = self._in_tasks(dealt, task_files.read_lines, task_files.LINE)
+        return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
     def create(self, spark: SparkSession) -> None:
         """Make the root, so that a lake without envelopes reads as empty."""
-        Files(spark, self.root).make_folder(self._data)
-
-    def replace_with_envelopes(self, envelopes: DataFrame) -> None:
-        """Replace the folders in which the envelopes belong; leave all others as they are."""
-        filed = envelopes.withColumn("folder", self.layout.folder_for("t_ms"))
-        writer = self._folder_writer(tables.clustered(filed, "folder"))
-        writer.json(self._data, ignoreNullFields=False)
-
-    def replace_with_lines(self, lines: DataFrame, folders: list[str]) -> None:
-        """Replace ``folders`` with rows of (folder, line_text), one file per task and folder."""
-        self._folder_writer(lines).text(self._data)
-        files = Files(lines.sparkSession, self.root)
-        files.move_all(
-            (f"{path}/{name}", f"{path}/{_with_suffix(name, DATA_SUFFIX)}")
-            for path in (f"{self._data}/{folder}" for folder in folders)
-            for name in files.names(path)
+        Files(spark, self.root).make_folder(f"{self.root}/{DATA_FOLDER}")
+
+    def write(self, lines: DataFrame, order: str, in_use: bool = True) -> int:
+        """Create or replace the files of rows with ``file_path`` and ``line_text``, and count them.
+
+        Each file streams through one task, in the given order. A null text adds no line. Unless the
+        lake is ``in_use``, files are not drafted first.
+        """
+        return self._write_dealt(lines.repartition(_n_tasks(lines), "file_path"), [order], in_use)
+
+    def replace_folders(self, lines: DataFrame, n_files: dict[str, int]) -> None:
+        """Make rows of (folder, line_text) the only data of their periods, in ``n_files`` each.
+
+        The periods' other data files, in either layout, are then set aside below ``superseded``. A
+        run that stopped at any point is completed by running it again.
+        """
+        spark = lines.sparkSession
+        self.create(spark)
+        spellings = (f"{DATA_FOLDER}/{x}" for name in n_files for x in lake_paths.spellings(name))
+        exists = Files(spark, self.root).exists
+        occupied = [folder for folder in spellings if exists(f"{self.root}/{folder}")]
+
+        firsts = list(accumulate(n_files.values(), initial=0))
+        plan = small_table(
+            spark, list(zip(n_files, n_files.values(), firsts)), "folder STRING, n INT, first INT"
         )
+        path = F.format_string(f"{DATA_FOLDER}/%s/part-%05d{DATA_SUFFIX}", "folder", "part")
+        parts = lines.join(plan, "folder").withColumn("part", F.pmod(F.hash(*lines.columns), "n"))
+        dealt = parts.repartitionById(firsts[-1] or 1, F.col("first") + F.col("part"))
+        self._write_dealt(dealt.withColumn("file_path", path), [], in_use=True)
+
+        if occupied:
+            written = plan.selectExpr("folder", "explode(sequence(0, n - 1)) AS part")
+            written = written.select(path.alias("file_path"))
+            self._set_aside(self._data_files_in(spark, occupied).join(written, "file_path", "anti"))
 
     def stage(self, lines: DataFrame, staging: str) -> None:
         """Write rows of (folder, line_text) to ``staging``; ``folder`` is relative to the root."""
@@ -87,30 +122,54 @@ class Lake:
             source, folder = f"{staging}/folder={staged}", unquote(staged)
             suffix = DATA_SUFFIX if folder.startswith(f"{DATA_FOLDER}/") else QUARANTINE_SUFFIX
             moves += [
-                (f"{source}/{name}", f"{self.root}/{folder}/{_with_suffix(name, suffix)}")
+                (f"{source}/{name}", f"{self.root}/{folder}/{name.removesuffix('.txt')}{suffix}")
                 for name in files.names(source)
             ]
         files.move_all(moves)
 
-    @property
-    def _data(self) -> str:
-        return f"{self.root}/{DATA_FOLDER}"
-
-    def _folder_writer(self, rows: DataFrame):
-        self.create(rows.sparkSession)
-        keyed = rows.select("*", *lake_paths.folder_columns("folder")).drop("folder")
-        writer = keyed.write.partitionBy(*FOLDER_KEYS)
-        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-    def _with_paths(self, text: DataFrame) -> DataFrame:
-        depth = Files(text.sparkSession, self.root).depth(self.root)
-        root_uri = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-        escaped = F.regexp_replace("_metadata.file_path", root_uri, "")
-        return text.select(
-            F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line_text"),
-        )
+    def _qualified_root(self, spark: SparkSession) -> str:
+        return Files(spark, self.root).qualified(self.root)
+
+    def _in_tasks(self, rows: DataFrame, function, schema: str, *arguments) -> DataFrame:
+        root = self._qualified_root(rows.sparkSession)
+        return rows.mapInArrow(partial(function, root, *arguments), schema)
+
+    def _write_dealt(self, lines: DataFrame, order: list[str], in_use: bool) -> int:
+        content = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
+        ordered = lines.sortWithinPartitions("file_path", *order)
+        rows = ordered.select("file_path", content.alias("content"))
+        counts = self._in_tasks(rows, task_files.write_lines, "n_files BIGINT", in_use)
+        return sum(count.n_files for count in counts.collect())
+
+    def _set_aside(self, files: DataFrame) -> None:
+        target = F.format_string(f"{SUPERSEDED_FOLDER}/%s{QUARANTINE_SUFFIX}", "file_path")
+        with scratch.workspace(files.sparkSession) as pin:
+            moves = pin(files.select("file_path", target.alias("target")))
+            dealt = moves.repartition(_n_tasks(moves), "file_path")
+            self._in_tasks(dealt, task_files.move_files, "n_files BIGINT").collect()
+
+    def _subtrees(self, spark: SparkSession) -> list[tuple[str, bool]]:
+        """(folder, recursive) pairs that cover the lake, enough of them to occupy all cores."""
+        system, base = task_files.file_system(self._qualified_root(spark))
+        if not Files(spark, self.root).exists(self.root):
+            raise FileNotFoundError(f"there is no lake at {self.root}")
+        enough = _FOLDERS_PER_CORE * spark.sparkContext.defaultParallelism
+        opened, whole, level = [], [], [""]
+        while 0 < len(level) < enough:
+            found = (x for folder in level for x in task_files.entries(system, base, folder))
+            below = [entry.path[len(base) + 1 :] for entry in found if not entry.is_file]
+            opened += level
+            level = list(filter(_ABOVE_MINUTES.fullmatch, below))
+            whole += sorted(set(below) - {STAGING_FOLDER, *level})
+        return [(folder, False) for folder in opened] + [(folder, True) for folder in whole + level]
+
+    def _files_in(self, spark: SparkSession, subtrees: list[tuple[str, bool]]) -> DataFrame:
+        folders = small_table(spark, subtrees, "folder STRING, recursive BOOLEAN")
+        return self._in_tasks(folders, task_files.list_files, task_files.FILE)
+
+    def _data_files_in(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+        listed = self._files_in(spark, [(folder, False) for folder in folders])
+        return listed.where(lake_paths.is_data_file("file_path"))
 
     def _folders_between(self, spark: SparkSession, start: datetime, end: datetime) -> list[str]:
         start, end, zone = times.as_utc(start), times.as_utc(end), ZoneInfo(self.layout.zone)
@@ -119,18 +178,19 @@ class Lake:
             minute += times.MINUTE
         wanted: dict[str, set[str]] = {}
         while minute < end:
-            for pattern in _FOLDER_FORMATS:
-                hour, _, name = minute.astimezone(zone).strftime(pattern).rpartition("/")
-                wanted.setdefault(f"{self._data}/{hour}", set()).add(name)
+            for folder in lake_paths.spellings(minute.astimezone(zone).strftime("%Y/%m/%d/%H/%M")):
+                hour, _, name = folder.rpartition("/")
+                wanted.setdefault(f"{DATA_FOLDER}/{hour}", set()).add(name)
             minute += times.MINUTE
         files = Files(spark, self.root)
         return [
             f"{hour}/{name}"
             for hour, names in wanted.items()
-            for name in files.names(hour)
+            for name in files.names(f"{self.root}/{hour}")
             if name in names
         ]
 
 
-def _with_suffix(name: str, suffix: str) -> str:
-    return name.removesuffix(".txt") + suffix
+def _n_tasks(rows: DataFrame) -> int:
+    """Left to itself, Spark would size tasks by the bytes of the file names."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

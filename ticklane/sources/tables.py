@@ -49,17 +49,6 @@ def stream(spark: SparkSession, table: str, schema: StructType | str) -> DataFra
     return reader.schema(schema).parquet(table)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a lone file over all cores if it has too few row groups to occupy them.
-
-    That pays off before work that is heavy per row, such as parsing. Other tables are left alone.
-    """
-    files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    if is_path(path) and files.is_file(path) and 2 * files.row_groups(path) <= cores:
-        return rows.repartition(cores)
-    return rows
-
-
 def replace(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
     """Create or replace a table and return it as stored. No rows leave an empty table."""
     writer = rows.write.format("parquet").mode("overwrite")
@@ -72,6 +61,24 @@ def replace(rows: DataFrame, table: str, partition_by: str | None = None) -> Dat
     return read(rows.sparkSession, table, rows.schema)
 
 
+def empty_partition(stored: DataFrame, table: str, partition_by: str, value: str) -> DataFrame:
+    """Empty one partition of a table that ``replace`` has just stored, and return the table."""
+    spark, folder = stored.sparkSession, f"{table}/{partition_by}={value}"
+    if not is_path(table):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_by} = '{value}')")
+    elif Files(spark, folder).exists(folder):
+        replace(small_table(spark, [], stored.drop(partition_by).schema), folder)
+    return read(spark, table, stored.schema)
+
+
+def append_staged(spark: SparkSession, staging: str, path: str, folders: Iterable[str]) -> None:
+    """Move what is left in some folders of ``staging`` into a table. Each file appears once."""
+    files = Files(spark, path)
+    files.make_folder(path)
+    names = (f"{part}/{name}" for part in folders for name in files.names(f"{staging}/{part}"))
+    files.move_all([(f"{staging}/{name}", f"{path}/{name}") for name in names])
+
+
 def replace_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view of this session and return the rows as read through it."""
     rows.createOrReplaceTempView(name)

@@ -27,7 +27,8 @@ Start = str | dict[int, int]
 class FolderTopic:
     """Records in Parquet files. A stream publishes each of them exactly once.
 
-    Records copied from a broker keep their partition and offset; those published here have none.
+    Records copied from a broker keep their partition and offset; those published here have none,
+    so a stream that is to start at offsets fails on them.
     """
 
     path: str
@@ -36,15 +37,18 @@ class FolderTopic:
         return tables.read(spark, self.path, schemas.TOPIC_RECORD)
 
     def stream(self, spark: SparkSession, start: Start = EARLIEST) -> DataFrame:
-        records = tables.spread(tables.stream(spark, self.path, schemas.TOPIC_RECORD), self.path)
+        records = tables.stream(spark, self.path, schemas.TOPIC_RECORD)
         if start == EARLIEST:
             return records
         if isinstance(start, str):
             raise ValueError(f"a folder starts at {EARLIEST!r} or at offsets, not at {start!r}")
+        wanted = F.when(
+            F.isnull("msg_partition") | F.isnull("msg_offset"),
+            F.raise_error(F.lit(f"{self.path} has records without offsets; start at {EARLIEST!r}")),
+        )
         for partition, offset in start.items():
-            elsewhere = ~F.col("msg_partition").eqNullSafe(partition)
-            records = records.where(elsewhere | (F.col("msg_offset") >= offset))
-        return records
+            wanted = wanted.when(F.col("msg_partition") == partition, F.col("msg_offset") >= offset)
+        return records.where(wanted.otherwise(True))
 
     def publish(self, values: DataFrame) -> None:
         if Files(values.sparkSession, self.path).exists(f"{self.path}/_spark_metadata"):

@@ -1,9 +1,13 @@
 """From an at-least-once topic to a tick table in which every tick appears once."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from ticklane import schemas
 from ticklane.functions import times
 from ticklane.operators import envelopes, features, ticks
 from ticklane.session import cached
@@ -11,6 +15,11 @@ from ticklane.sources import tables
 from ticklane.sources.files import Files
 from ticklane.streaming.progress import Progress
 
+# An hour that is over is rewritten as one folder once it has more than this many.
+FOLDERS_PER_HOUR = 8
+_MOST_RANGES = 32
+_STORED = f"{schemas.CORE_TICK}, hour BIGINT, batch BIGINT"
+
 
 def typed_ticks(records: DataFrame) -> DataFrame:
     """The valid ticks of topic records that have an event time, with close and both volumes."""
@@ -18,28 +27,87 @@ def typed_ticks(records: DataFrame) -> DataFrame:
     return ticks.timed(ticks.flatten(decoded, features.NUMBERS))
 
 
-def append_new(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Append the ticks that no earlier batch had, however late they are.
+def append_new(batch: DataFrame, batch_id: int, table: str) -> list[int]:
+    """Append the ticks that no earlier batch had, however late, and return the batch's hours.
 
-    Copies share their event hour, so only the batch's own hours are searched. Each batch has its
-    own folder within an hour, and a batch that is repeated replaces just that.
+    Each batch has its own folder within an hour, and a batch that is repeated replaces just that.
     """
-    spark = batch.sparkSession
-    files = Files(spark, table)
+    files = Files(batch.sparkSession, table)
     with cached(batch.distinct().withColumn("hour", times.hour_label("ts"))) as arrived:
+        hours = [int(hour) for hour in tables.partition_values(arrived, "hour")]
         fresh = arrived.withColumn("batch", F.lit(batch_id).cast("bigint"))
         if files.exists(table):
-            hours = tables.partition_values(arrived, "hour")
-            seen = tables.read_partitions(spark, table, fresh.schema, "hour", hours)
-            seen = seen.where(F.col("batch") != batch_id)
+            seen = stored_nearby(arrived, hours, table).where(F.col("batch") != batch_id)
             same = [fresh[name].eqNullSafe(seen[name]) for name in batch.columns]
             fresh = fresh.join(seen, same, "left_anti")
         files.make_folder(table)
-        writer = tables.clustered(fresh, "hour").write.partitionBy("hour", "batch")
+        writer = _in_time_order(fresh).write.partitionBy("hour", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    return hours
+
+
+def stored_nearby(arrived: DataFrame, hours: list[int], table: str) -> DataFrame:
+    """The stored ticks within the few stretches of time that the arrived ones cover.
+
+    Copies share their time, so no other tick can be one. The stretches prune files and row groups.
+    """
+    at = F.unix_micros("ts")
+    by_minute = arrived.groupBy(times.bucket("ts", times.MINUTE).alias("minute"))
+    spans = sorted(by_minute.agg(F.min(at), F.max(at)).drop("minute").collect())
+    return _read_hours(arrived.sparkSession, table, hours).where(_within(spans))
+
+
+def compact_past_hours(
+    spark: SparkSession, table: str, touched: list[int], progress: Progress, batch_id: int
+) -> None:
+    """After a batch, merge the folders of its older hours and of the one before its newest."""
+    staging = f"{progress.checkpoint}/compacted"
+
+    def stage() -> list[int]:
+        stored = map(int, tables.stored_partitions(spark, table, "hour"))
+        past = sorted(hour for hour in stored if hour < max(touched, default=0))
+        crowded = [
+            hour
+            for hour in {*past[-1:], *set(touched).intersection(past)}
+            if len(Files(spark, table).names(f"{table}/hour={hour}")) > FOLDERS_PER_HOUR
+        ]
+        if crowded:
+            tables.replace(_read_hours(spark, table, crowded), staging, "hour")
+        return crowded
+
+    def publish() -> None:
+        for hour in progress.once(spark, "compacting", stage, batch_id):
+            rows = _read_hours(spark, staging, [hour]).withColumn("batch", F.lit(batch_id))
+            tables.replace(_in_time_order(rows).drop("hour"), f"{table}/hour={hour}", "batch")
+
+    progress.once(spark, "compacted", publish, batch_id)
 
 
 def keep_distinct(records: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep the table at ``table`` equal to the distinct ticks of the topic."""
+
+    def step(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        hours = progress.once(spark, "appended", lambda: append_new(batch, number, table), number)
+        compact_past_hours(spark, table, hours, progress, number)
+
     progress.claim(records.sparkSession, table)
-    return progress.each_batch(typed_ticks(records), lambda batch, n: append_new(batch, n, table))
+    return progress.each_batch(typed_ticks(records), step)
+
+
+def _read_hours(spark: SparkSession, table: str, hours: list[int]) -> DataFrame:
+    return tables.read_partitions(spark, table, StructType.fromDDL(_STORED), "hour", hours)
+
+
+def _in_time_order(rows: DataFrame) -> DataFrame:
+    return tables.clustered(rows, "hour").sortWithinPartitions("hour", "batch", "ts")
+
+
+def _within(spans: list[tuple[int, int]]) -> Column:
+    """Whether ``ts`` lies in one of the sorted spans, which are joined across the smaller gaps."""
+    if not spans:
+        return F.lit(False)
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+    edges = [f"timestamp_micros({at})" for at in (spans[0][0], *sum(widest, ()), spans[-1][1])]
+    return F.expr(" OR ".join(map("ts >= {} AND ts <= {}".format, edges[::2], edges[1::2])))

@@ -35,6 +35,7 @@ class MergedTable:
     ``reduce`` turns a batch into partial rows. ``combine`` turns any mix of partial and stored rows
     into stored rows. With ``open_ended``, a row can also affect all partitions after its own.
     ``on_change`` follows every merge, and after a stop may get the same change again.
+    ``screen`` sees each batch's partial rows once they are computed, and returns those to merge.
     """
 
     path: str
@@ -44,6 +45,7 @@ class MergedTable:
     partition_by: str | None = None
     open_ended: bool = False
     on_change: Callable[[Change], None] | None = None
+    screen: Transform | None = None
 
     def __post_init__(self):
         if not tables.is_path(self.path):
@@ -61,7 +63,7 @@ class MergedTable:
 
         def apply() -> None:
             with cached(self.reduce(batch)) as partial:
-                change = write(partial, batch_id)
+                change = write(self.screen(partial) if self.screen else partial, batch_id)
             if self.on_change:
                 self.on_change(change)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklane.functions import times
 from ticklane.operators import envelopes, frames, ticks
+from ticklane.streaming.arrivals import Arrivals
 from ticklane.streaming.merging import MergedTable
 from ticklane.streaming.progress import Progress
 
@@ -39,10 +40,15 @@ def meter_frames(
     return MergedTable(table, progress, count, add_up, "hour").follow(feed)
 
 
-def minute_price_table(table: str, progress: Progress) -> MergedTable:
-    """Mean price and volume per minute of receipt and symbol, with the sums behind them."""
+def minute_price_table(table: str, progress: Progress, named_only: bool = False) -> MergedTable:
+    """Mean price and volume per minute of receipt and symbol, with the sums behind them.
 
-    def sum_minutes(batch: DataFrame) -> DataFrame:
+    Batches are envelopes. Ticks whose ``t_ms`` is no instant have no minute; their number is logged.
+    """
+
+    def sum_minutes(received: DataFrame) -> DataFrame:
+        batch = ticks.unnest(received.where("t_ms IS NOT NULL"), *_MINUTE_NUMBERS)
+        batch = batch.where("symbol IS NOT NULL") if named_only else batch
         minute = times.bucket_of_millis("t_ms", times.MINUTE).alias("time_bucket")
         sums = batch.groupBy(minute, "symbol").agg(
             *(F.expr(total).alias(name) for name, total in _MINUTE_SUMS.items())
@@ -59,26 +65,34 @@ def minute_price_table(table: str, progress: Progress) -> MergedTable:
             "try_divide(volume_sum, n_volumes) AS avg_volume",
         )
 
-    return MergedTable(table, progress, sum_minutes, add_up, "day")
+    def timed(sums: DataFrame) -> DataFrame:
+        (n_ticks,) = sums.where("time_bucket IS NULL").agg(F.sum("n_ticks")).first()
+        ticks.report_impossible_times(n_ticks, "ticks")
+        return sums.where("time_bucket IS NOT NULL")
+
+    return MergedTable(table, progress, sum_minutes, add_up, "day", screen=timed)
 
 
 def minute_prices_from_topic(records: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep minute prices current from the topic. As on the dashboard, null is a symbol too."""
-    received = ticks.stamped(envelopes.from_records(records, *_MINUTE_NUMBERS))
-    return minute_price_table(table, progress).follow(ticks.unnest(received, *_MINUTE_NUMBERS))
+    received = envelopes.from_records(records, *_MINUTE_NUMBERS)
+    return minute_price_table(table, progress).follow(received)
+
+
+def minute_prices_from_lake(arrivals: Arrivals, table: str, progress: Progress) -> StreamingQuery:
+    """Keep the minute prices of named symbols current from the lake's new files."""
+    merged = minute_price_table(table, progress, named_only=True)
 
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        merged.merge(envelopes.decode_for_ticks(lines, "line_text", *_MINUTE_NUMBERS), batch_id)
 
-def minute_prices_from_lake(lines: DataFrame, table: str, progress: Progress) -> StreamingQuery:
-    """Keep the minute prices of named symbols current from a stream of lake lines."""
-    received = ticks.stamped(envelopes.decode_for_ticks(lines, "line_text", *_MINUTE_NUMBERS))
-    named = ticks.unnest(received, *_MINUTE_NUMBERS).where("symbol IS NOT NULL")
-    return minute_price_table(table, progress).follow(named)
+    return arrivals.each_batch(progress, merge)
 
 
 def latest_quotes(records: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Keep one row per symbol with its newest price by event time, and its number of ticks."""
     columns = ("event_ms", "close_24h")
-    received = ticks.stamped(envelopes.from_records(records, *columns))
+    received = envelopes.from_records(records, *columns).where("t_ms IS NOT NULL")
     quotes = ticks.valid(ticks.unnest(received, *columns)).select(
         "symbol",
         ticks.event_time().alias("ts"),

@@ -56,12 +56,21 @@ class Progress:
         Each step has one small note. If a stop tears that note, the step has only just finished
         and nothing builds on it yet, so it is safe to run again.
         """
+        if note := self._note(spark, step, batch_id):
+            return note["outcome"]
+        outcome, path = action(), f"{self.checkpoint}/{step}.json"
+        Files(spark, path).write_text(path, json.dumps({"batch_id": batch_id, "outcome": outcome}))
+        return outcome
+
+    def is_done(self, spark: SparkSession, step: str, batch_id: int) -> bool:
+        """Whether ``once`` has finished a step for this batch or a later one."""
+        return self._note(spark, step, batch_id) is not None
+
+    def _note(self, spark: SparkSession, step: str, batch_id: int) -> dict | None:
         path = f"{self.checkpoint}/{step}.json"
         files = Files(spark, path)
         with suppress(json.JSONDecodeError):
             note = json.loads(files.read_text(path)) if files.exists(path) else None
             if note and note["batch_id"] >= batch_id:
-                return note["outcome"]
-        outcome = action()
-        files.write_text(path, json.dumps({"batch_id": batch_id, "outcome": outcome}))
-        return outcome
+                return note
+        return None

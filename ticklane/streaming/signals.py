@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklane.functions import times
 from ticklane.functions.times import FIVE_MINUTES, TEN_MINUTES
-from ticklane.operators import envelopes, features, movers, ticks
+from ticklane.operators import features, movers, ticks
 from ticklane.sources import tables
 from ticklane.streaming.merging import Change, MergedTable
 from ticklane.streaming.progress import Progress
+from ticklane.streaming.ranking import LiveRanking
 
 ALERT_PERCENT = 1.0
 
@@ -27,38 +28,9 @@ def top_movers(
     span: timedelta = TEN_MINUTES,
     k: int = movers.LIST_LENGTH,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the ranking of the ``span`` that ends with the newest envelope.
-
-    The state is one span per symbol and receive time. What has left the window can never return to
-    it, and is forgotten.
-    """
-    columns = ("event_ms", "close_24h")
-    received = ticks.stamped(envelopes.from_records(records, *columns))
-    keys = ["t_ms", "symbol", "is_tick"]
-
-    def to_spans(batch: DataFrame) -> DataFrame:
-        # An envelope without ticks still moves the window, so it leaves a placeholder.
-        padded = batch.selectExpr(
-            "t_ms",
-            "coalesce(array_size(payload) > 0, false) AS is_tick",
-            "if(is_tick, payload, array(NULL)) AS payload",
-        )
-        rows = ticks.unnest(padded, *columns, keep=["t_ms", "is_tick"])
-        return movers.spans(rows, keys, movers.RECEIVE_ORDER)
-
-    def slide(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("newest_ms", rows.agg(F.max("t_ms")).scalar())
-        current = dated.where(f"t_ms >= newest_ms - {times.millis(span)}")
-        return movers.merge_spans(current, [*keys, "newest_ms"])
-
-    def publish(change: Change) -> None:
-        window_ts = F.timestamp_millis("newest_ms").alias("window_ts")
-        per_symbol = movers.merge_spans(change.rows.where("is_tick"), ["symbol", window_ts])
-        ranked = movers.rank(movers.with_change(per_symbol), k=k)
-        tables.replace(ranked.select(*movers.RANKING_COLUMNS), table)
-
-    state = f"{progress.checkpoint}/window"
-    return MergedTable(state, progress, to_spans, slide, on_change=publish).follow(received)
+    """Keep ``table`` equal to the ranking of the ``span`` that ends with the newest envelope."""
+    ranking = LiveRanking(table, f"{progress.checkpoint}/window", span, k)
+    return progress.each_batch(records, ranking.update)
 
 
 def move_alerts(

@@ -1,8 +1,12 @@
 """Keeping the training table current without rebuilding it.
 
 A tick changes the label of the row before it and the features of the nine rows after it, which for
-a rarely quoted symbol may lie days away. A small index of ticks per symbol and period tells which
-periods hold such rows, and which others supply their context. Only those are read and replaced.
+a rarely quoted symbol may lie days away. The table is cut into *parts*, by period and by a bucket of
+symbols. A small index of ticks per symbol and part tells which parts hold such rows, and which others
+supply their context. Only those are read and replaced.
+
+Ticks and index are kept in *segments*, which merge as the digits of a counter carry. So their number
+grows only with the logarithm of the number of batches.
 """
 
 from dataclasses import dataclass
@@ -22,21 +26,27 @@ from ticklane.streaming.progress import Progress
 
 # The period of ticks without an event time. Like them, it sorts first.
 UNTIMED = 0
-
-_CELL = "symbol STRING, period BIGINT, n BIGINT, batch BIGINT"
+MAX_BUCKETS = 1000
 
 
 @dataclass(frozen=True)
 class IncrementalTrainingTable:
-    """The training table at ``path``, partitioned by ``period`` of event time.
+    """The training table at ``path``, partitioned by ``part``, which reads ``yyyyMMddHHbbb``.
 
-    ``store`` keeps every tick that was merged, and the index. Training rows are always derived from
-    it afresh, so giving a batch again, or stopping halfway and starting over, changes nothing.
+    That is the start of a ``period`` of event time, and one of ``n_buckets`` groups of symbols; a
+    busier market wants more. ``store`` keeps every tick that was merged, and the index. Training
+    rows are always derived from it afresh, so stopping halfway and starting over changes nothing.
     """
 
     path: str
     store: str
     period: timedelta = times.HOUR
+    n_buckets: int = 4
+    segments_per_merge: int = 16
+
+    def __post_init__(self):
+        if not 1 <= self.n_buckets <= MAX_BUCKETS:
+            raise ValueError(f"there must be from 1 to {MAX_BUCKETS} buckets of symbols")
 
     def follow(self, envelopes: DataFrame, progress: Progress) -> StreamingQuery:
         progress.claim(envelopes.sparkSession, self.path)
@@ -46,68 +56,93 @@ class IncrementalTrainingTable:
         return tables.read_or_empty(spark, self.path, schemas.TRAINING_ROW)
 
     def merge(self, envelopes: DataFrame, batch_id: int) -> None:
-        """Add a batch of envelopes: insert its rows, and update or delete those that it affects."""
-        spark = envelopes.sparkSession
-        arrived = self._store(envelopes, batch_id)
-        with cached(self._cells_to_read(spark, batch_id)) as cells:
-            by_batch = cells.withColumn("batch", F.explode("batches"))
-            stale, periods, batches = by_batch.selectExpr(
-                "collect_set(period) FILTER (WHERE is_stale)",
-                "collect_set(period)",
-                "collect_set(string(batch))",
+        """Add a batch of envelopes: insert its rows, and update or delete those that it affects.
+
+        Batches count from 0, and giving one again changes nothing.
+        """
+        spark, notes = envelopes.sparkSession, Progress(self.store)
+        notes.once(spark, "merged", lambda: self._merge(envelopes, batch_id), batch_id)
+
+    def _merge(self, envelopes: DataFrame, batch_id: int) -> None:
+        flat = self._with_part(ticks.flatten(envelopes, features.NUMBERS))
+        arrived = flat.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stored, index = self._store(arrived, batch_id)
+        with cached(_cells_to_read(index, batch_id)) as cells:
+            by_segment = cells.withColumn("segment", F.explode("segments"))
+            stale, parts, segments = by_segment.selectExpr(
+                "collect_set(part) FILTER (WHERE is_stale)",
+                "collect_set(part)",
+                "collect_set(segment)",
             ).first()
-            stored = tables.read_partitions(spark, self._ticks, arrived.schema, "batch", batches)
-            nearby = stored.where(F.col("period").isin(periods))
-            needed = nearby.join(cells, ["symbol", "period"], "left_semi")
-            rows = self._with_period(features.training_set(needed))
-            renewed = rows.where(F.col("period").isin(stale))
-            tables.replace_partitions(renewed, self.path, "period", map(str, stale))
-
-    @property
-    def _ticks(self) -> str:
-        return f"{self.store}/ticks"
-
-    @property
-    def _index(self) -> str:
-        return f"{self.store}/index"
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        start = times.hour_label(times.bucket("ts", self.period))
-        return rows.withColumn("period", F.coalesce(start, F.lit(UNTIMED)))
-
-    def _store(self, envelopes: DataFrame, batch_id: int) -> DataFrame:
-        flat = self._with_period(ticks.flatten(envelopes, features.NUMBERS))
-        stored = tables.replace(
-            flat.sortWithinPartitions("period"), f"{self._ticks}/batch={batch_id}"
-        )
-        counts = stored.groupBy("symbol", "period").agg(F.count("*").alias("n"))
-        tables.replace(counts, f"{self._index}/batch={batch_id}")
-        return stored
-
-    def _cells_to_read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The (symbol, period) cells of all stale periods, and the cells that they depend on."""
-        cells = (
-            tables.read(spark, self._index, _CELL)
-            .repartition("symbol")
-            .groupBy("symbol", "period")
-            .agg(F.sum("n").alias("n"), F.collect_list("batch").alias("batches"))
-            .withColumn("last_row", F.sum("n").over(Window.partitionBy("symbol").orderBy("period")))
-            .selectExpr("*", "last_row - n + 1 AS first_row")
+            nearby = stored.where(_is_among("segment", segments) & _is_among("part", parts))
+            needed = nearby.join(cells, ["symbol", "part"], "left_semi")
+            renewed = self._with_part(features.training_set(needed)).where(_is_among("part", stale))
+            tables.replace_partitions(renewed, self.path, "part", map(str, stale))
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        start = F.coalesce(times.hour_label(times.bucket("ts", self.period)), F.lit(UNTIMED))
+        bucket = F.pmod(F.hash("symbol"), self.n_buckets)
+        return rows.withColumn("part", start * MAX_BUCKETS + bucket)
+
+    def _segments(self, n_batches: int) -> set[int]:
+        """The segments that hold so many batches: for each digit of that number, as many."""
+        found, first = set(), 0
+        while n_batches:
+            n_batches, digit = divmod(n_batches, self.segments_per_merge)
+            found.update(range(first, first + digit))
+            first += self.segments_per_merge
+        return found
+
+    def _store(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Write the batch and the segments that it absorbs over a free one; return all that live."""
+        spark = arrived.sparkSession
+        before, after = self._segments(batch_id), self._segments(batch_id + 1)
+        (own,) = after - before
+
+        def read(name: str, like: DataFrame, segments: set[int]) -> DataFrame:
+            schema = like.withColumn("segment", F.lit(own)).schema
+            return tables.read_partitions(spark, f"{self.store}/{name}", schema, "segment", segments)
+
+        merged = arrived.union(read("ticks", arrived, before - after).drop("segment"))
+        in_order = merged.sortWithinPartitions("part")
+        written = tables.replace(in_order, f"{self.store}/ticks/segment={own}")
+        counts = written.groupBy("symbol", "part").agg(
+            F.count("*").alias("n"), F.max("batch").alias("batch")
         )
-        affected = _near(F.array_contains("batches", batch_id), before=1, after=LOOK_BACK)
-        return (
-            cells.withColumn("affected", affected)
-            .withColumn("is_stale", F.bool_or("affected").over(Window.partitionBy("period")))
-            .withColumn("needed", _near(F.col("is_stale"), before=LOOK_BACK, after=1))
-            .where("needed")
-            .select("symbol", "period", "batches", "is_stale")
+        tables.replace(counts, f"{self.store}/index/segment={own}")
+        return read("ticks", arrived, after), read("index", counts, after)
+
+
+def _is_among(name: str, numbers: list[int]) -> Column:
+    return F.expr(f"{name} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+
+
+def _cells_to_read(index: DataFrame, batch_id: int) -> DataFrame:
+    """The (symbol, part) cells of all stale parts, and the cells that they depend on."""
+    cells = (
+        index.repartition("symbol")
+        .groupBy("symbol", "part")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("batch").alias("batch"),
+            F.collect_list("segment").alias("segments"),
         )
+        .withColumn("last_row", F.sum("n").over(Window.partitionBy("symbol").orderBy("part")))
+        .selectExpr("*", "last_row - n + 1 AS first_row")
+    )
+    return (
+        cells.withColumn("affected", _near(F.col("batch") == batch_id, before=1, after=LOOK_BACK))
+        .withColumn("is_stale", F.bool_or("affected").over(Window.partitionBy("part")))
+        .withColumn("needed", _near(F.col("is_stale"), before=LOOK_BACK, after=1))
+        .where("needed")
+        .select("symbol", "part", "segments", "is_stale")
+    )
 
 
 def _near(marked: Column, before: int, after: int) -> Column:
     """Whether a cell is marked, or has one of the rows just before or after a marked cell."""
-    forwards = Window.partitionBy("symbol").orderBy("period")
-    backwards = Window.partitionBy("symbol").orderBy(F.desc("period"))
+    forwards = Window.partitionBy("symbol").orderBy("part")
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("part"))
     last_marked = F.max(F.when(marked, F.col("last_row"))).over(forwards)
     next_marked = F.min(F.when(marked, F.col("first_row"))).over(backwards)
     return (F.col("first_row") <= last_marked + after) | (F.col("last_row") >= next_marked - before)

@@ -1,6 +1,8 @@
 """The streams that carry envelopes: feed to topic, topic to lake, lake to table."""
 
+import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from ticklane import session
 from ticklane.functions import json_text, times
 from ticklane.functions.columns import with_costly_column
 from ticklane.functions.lake_paths import DATA_FOLDER, Layout
-from ticklane.jobs.loading import arranged_by_time
+from ticklane.jobs import loading
 from ticklane.operators import envelopes, frames, ticks
-from ticklane.sources.lake import FILES_PER_BATCH, QUARANTINE_FOLDER, Lake
+from ticklane.sources import tables
+from ticklane.sources.lake import QUARANTINE_FOLDER, STAGING_FOLDER, Lake
 from ticklane.sources.topic import EARLIEST, FolderTopic, Start, Topic
+from ticklane.streaming.arrivals import FILES_PER_BATCH, Arrivals
 from ticklane.streaming.progress import Progress
 
+log = logging.getLogger(__name__)
+
 REPLAYED = (
     "topic STRING, msg_partition BIGINT, msg_offset BIGINT, pos INT, readable BOOLEAN, "
     "t_ms BIGINT, symbol STRING, close STRING"
@@ -34,8 +40,8 @@ def republish(stored: DataFrame, topic: Topic) -> None:
     topic.publish(envelopes.encode(stored))
 
 
-def lake_lines(records: DataFrame, layout: Layout) -> DataFrame:
-    """Each topic record as (folder, line_text).
+def lake_lines(records: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """Each topic record as the columns to ``keep``, ``folder`` and ``line_text``.
 
     An envelope keeps its own text, and so every field. It is filed by ``t_ms`` or, failing that, by
     its send time. Any other record goes to quarantine whole, with its bytes in Base64.
@@ -51,6 +57,7 @@ def lake_lines(records: DataFrame, layout: Layout) -> DataFrame:
     one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     readable = F.isnotnull("envelope")
     return parsed.withColumn("t_ms", t_ms).select(
+        *keep,
         F.when(readable, F.concat(F.lit(f"{DATA_FOLDER}/"), layout.folder_for(filed_at)))
         .otherwise(F.concat(F.lit(f"{QUARANTINE_FOLDER}/sent_on="), sent_on))
         .alias("folder"),
@@ -68,7 +75,7 @@ def land_batch(records: DataFrame, batch_id: int, lake: Lake, progress: Progress
     """
     spark = records.sparkSession
     writer = progress.once(spark, "writer", lambda: uuid.uuid4().hex)
-    staging = f"{lake.root}/_staging/{writer}"
+    staging = f"{lake.root}/{STAGING_FOLDER}/{writer}"
     lines = lake_lines(records, lake.layout)
     progress.once(spark, "staged", lambda: lake.stage(lines, staging), batch_id)
     lake.publish_staged(spark, staging)
@@ -86,17 +93,32 @@ def refresh_table(
     table: str,
     progress: Progress,
     files_per_batch: int = FILES_PER_BATCH,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """Append the envelopes of each new lake file to the table at ``table``, exactly once.
 
-    While files are only added to the lake, the table equals a full reload. It has a commit log, so
-    this stream has to be its only writer.
+    While files are only added to the lake, the table equals a full reload. Corrupt lines are counted
+    in the log, and kept with their file in the table at ``quarantine``. Fields beyond the declared
+    ones are dropped; ``evolving.EvolvingTable`` keeps them.
     """
     progress.claim(spark, table)
-    decoded = envelopes.decode(lake.stream_lines(spark, files_per_batch), "line_text")
-    loaded = arranged_by_time(decoded.where("readable").select("t_ms", "payload"))
-    writer = loaded.writeStream.format("parquet")
-    return progress.start(writer.partitionBy(ticks.RECEIVE_DATE).option("path", table))
+    staging = f"{table}/{STAGING_FOLDER}/rows"
+
+    def stage(lines: DataFrame, batch_id: int) -> None:
+        rows = loading.table_rows(lines.select("file_path", "line_text"), with_corrupt=True)
+        corrupt = loading.corrupt_lines(tables.replace(rows, staging, ticks.RECEIVE_DATE))
+        if n_corrupt := corrupt.count():
+            log.warning("refresh %d of %s set %d corrupt lines aside", batch_id, table, n_corrupt)
+            if quarantine:
+                tables.replace(corrupt, f"{quarantine}/batch={batch_id}")
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        progress.once(spark, "staged", lambda: stage(lines, batch_id), batch_id)
+        dates = set(tables.stored_partitions(spark, staging, ticks.RECEIVE_DATE))
+        folders = [f"{ticks.RECEIVE_DATE}={date}" for date in dates - {loading.CORRUPT_DATE}]
+        tables.append_staged(spark, staging, table, folders)
+
+    return Arrivals(spark, lake, files_per_batch).each_batch(progress, append)
 
 
 def replay_topic(
