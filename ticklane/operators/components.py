@@ -28,8 +28,14 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours over to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    """Hand each node's higher neighbours over to its lowest one.
+
+    Most edges of a large component soon share their low end, so the join is salted.
+    """
+    n_salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("high"), n_salts))
+    lowest = salted.select("low", "salt").distinct().join(_lowest_neighbours(edges, "low"), "low")
+    joined = salted.join(lowest, ["low", "salt"], "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
