@@ -46,7 +46,9 @@ def odd_documents() -> list[tuple]:
 def test_the_join_finds_what_all_pairs_would(shuffling_spark, percent, crowd):
     rows = odd_documents()
     documents = frame(shuffling_spark, rows, TEXTS).selectExpr("*", "7 AS kept", "'x' AS n_lines")
-    cleaned = line_dedup.remove_repeated_lines(documents, percent / 100, counters=512, crowd=crowd)
+    cleaned = line_dedup.remove_repeated_lines(
+        documents, percent / 100, counter_bits=9, crowd=crowd
+    )
     expected = [(*row, 7) for row in by_brute_force(rows, percent)]
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed", "kept"), expected)
 

@@ -14,27 +14,30 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklane.functions.columns import let, with_fields
+from ticklane.functions.columns import ColumnOrName, let, with_fields
 from ticklane.llm.joins import broadcast_if_small, lookup
+from ticklane.session import setting
 from ticklane.sources import scratch
 
 THRESHOLD = 0.8
-# Words are counted in this many hashed counters, which bounds the table that every task holds.
-COUNTERS = 2**20
-# A word in the prefix of this many different lines may belong to a crowd of near copies.
+# Words are counted in hashed counters. Their number bounds the table that every task holds.
+COUNTER_BITS = 20
+# This many different lines with one prefix word and a like parity are a crowd of near copies.
 CROWD = 128
 
 _WITNESSES = 4
 _BLANKS = " \t\r"
 _PLACE = ["doc_id", "line_no"]
-_EARLIER_PLACE = ["earlier_doc_id", "earlier_line_no"]
+_OTHER_PLACE = ["other_doc_id", "other_line_no"]
+_ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
+_FAST_AGGREGATE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def remove_repeated_lines(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     drop_emptied: bool = False,
-    counters: int = COUNTERS,
+    counter_bits: int = COUNTER_BITS,
     crowd: int = CROWD,
 ) -> DataFrame:
     """Remove from ``text`` every line that matches an earlier line anywhere in the corpus.
@@ -42,7 +45,7 @@ def remove_repeated_lines(
     A line ends at a line feed. Its words are parted by spaces, tabs and carriage returns, and
     compare without regard to case. Lines match if the Jaccard similarity of their sets of words is
     at least ``threshold``. Earlier means a smaller ``doc_id`` or higher up in the same document,
-    whether or not that line stays itself. ``counters`` and ``crowd`` affect only the cost.
+    whether or not that line stays itself. ``counter_bits`` and ``crowd`` affect only the cost.
 
     Every row is returned with its other columns; ``n_lines`` and ``n_removed`` are added or
     replaced. Blank lines stay, a null text stays null and has no lines, and a text that loses every
@@ -53,20 +56,23 @@ def remove_repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    texts = documents.select("doc_id", "text").dropna()
+    spark, texts = documents.sparkSession, documents.select("doc_id", "text").dropna()
 
-    with scratch.workspace(documents.sparkSession) as pin:
-        lines = pin(_first_of_equal_lines(_line_summaries(texts, jaccard, counters)))
+    # Java's own case mapping is three times as fast as ICU's.
+    with scratch.workspace(spark) as pin, setting(spark, _ICU_CASE_MAPPING, "false"):
+        with setting(spark, _FAST_AGGREGATE_BITS, str(max(10, counter_bits))):
+            lines = pin(_first_of_equal_lines(_line_summaries(texts, jaccard, counter_bits)))
 
         # A line needs only one earlier match. Trying a few likely ones first settles nearly all
         # of a crowd of near copies, which then is never compared with itself.
         tried = _with_witnesses(_prefix_words(lines), jaccard, crowd, pin)
         settled = broadcast_if_small(pin(_verified(pin(tried), texts, jaccard, pin)))
 
-        undecided = _prefix_words(lines.join(settled, _PLACE, "anti"))
-        decided = broadcast_if_small(pin(_prefix_words(lines.join(settled, _PLACE, "semi"))))
-        shared = _shared_words(undecided, undecided, jaccard).unionByName(
-            _shared_words(undecided, decided, jaccard)
+        undecided = lines.join(settled, _PLACE, "anti")
+        decided = pin(_as_other(_prefix_words(lines.join(settled, _PLACE, "semi"))))
+        with_decided = _prefix_words(undecided).join(broadcast_if_small(decided), "word")
+        shared = _shared_words(undecided, jaccard).unionByName(
+            with_decided.where(_may_match(jaccard) & _other_is_earlier())
         )
         matched = _verified(pin(_candidates(shared, jaccard)), texts, jaccard, pin)
 
@@ -98,33 +104,42 @@ class _Jaccard:
     def prefix_length(self, size: Column) -> Column:
         return size - self.least_overlap(size) + 1 + self.spare(size)
 
+    def index_length(self, size: Column) -> Column:
+        """The shorter prefix that is enough to meet lines of at least the same size."""
+        total = self.p + self.q
+        overlap = F.call_function("div", size * (2 * self.p) + total - 1, F.lit(total))
+        return size - overlap + 1 + self.spare(size)
+
     def is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * (self.p + self.q) >= both_sizes * self.p
 
 
-def _split_words(text: Column, separators: str = _BLANKS) -> Column:
+def _split_words(text: Column) -> Column:
     """Lower-cased words, with an empty string wherever two separators meet."""
     # Splitting at one fixed character needs no regular expression, which is much faster.
-    for separator in separators.replace(" ", ""):
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(F.lower(text), " ")
+    spaced, has_others = text, F.lit(False)
+    for separator in _BLANKS.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+        has_others |= text.contains(separator)
+    return F.split(F.lower(F.when(has_others, spaced).otherwise(text)), " ")
 
 
 def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS)) == ""
 
 
-def _commonness(texts: DataFrame, counters: int) -> Column:
+def _commonness(texts: DataFrame, counter_bits: int) -> Column:
     """An array that gives, for each counter, the logarithm of its count in the highest byte."""
-    words = texts.select(F.explode(_split_words(F.col("text"), _BLANKS + "\n")).alias("word"))
-    used = words.select(F.pmod(F.xxhash64("word"), counters).alias("id"))
-    counts = used.union(texts.sparkSession.range(counters)).groupBy("id").count()
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(_split_words(F.col("line"))).alias("word"))
+    used = words.select(F.xxhash64("word").bitwiseAND(2**counter_bits - 1).alias("id"))
+    counts = used.union(texts.sparkSession.range(2**counter_bits)).groupBy("id").count()
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     levels = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
     return counts.select(F.transform(levels, lambda entry: F.shiftleft(entry, 56))).scalar()
 
 
-def _line_summaries(texts: DataFrame, jaccard: _Jaccard, counters: int) -> DataFrame:
+def _line_summaries(texts: DataFrame, jaccard: _Jaccard, counter_bits: int) -> DataFrame:
     """For each line: its place, its number of words, their digest and parity, and its prefix.
 
     Each word flips one bit of ``parity``, so two lines differ in at least as many words as their
@@ -132,7 +147,7 @@ def _line_summaries(texts: DataFrame, jaccard: _Jaccard, counters: int) -> DataF
     """
 
     def by_rarity(hashed: Column) -> Column:
-        level = F.coalesce(F.col("commonness")[F.pmod(hashed, counters)], F.lit(0))
+        level = F.coalesce(F.col("commonness")[hashed.bitwiseAND(2**counter_bits - 1)], F.lit(0))
         return level.bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def flip(parity: Column, word: Column) -> Column:
@@ -145,7 +160,7 @@ def _line_summaries(texts: DataFrame, jaccard: _Jaccard, counters: int) -> DataF
     return (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(~_is_blank(F.col("line")))
-        .withColumn("commonness", _commonness(texts, counters))
+        .withColumn("commonness", _commonness(texts, counter_bits))
         .select(*_PLACE, F.sort_array(F.transform(distinct, by_rarity)).alias("words"))
         .select(
             *_PLACE,
@@ -164,67 +179,80 @@ def _first_of_equal_lines(summaries: DataFrame) -> DataFrame:
     return numbered.where("copy = 1").drop("copy", "digest")
 
 
-def _prefix_words(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        *_PLACE, "size", "parity", F.posexplode("prefix").alias("position", "word")
-    )
+def _prefix_words(lines: DataFrame, prefix: ColumnOrName = "prefix") -> DataFrame:
+    return lines.select(*_PLACE, "size", "parity", F.posexplode(prefix).alias("position", "word"))
+
+
+def _as_other(rows: DataFrame, key: str = "word") -> DataFrame:
+    return rows.toDF(*(name if name == key else f"other_{name}" for name in rows.columns))
 
 
-def _as_earlier(entries: DataFrame) -> DataFrame:
-    return entries.toDF(*(name if name == "word" else f"earlier_{name}" for name in entries.columns))
+def _other_is_earlier() -> Column:
+    return F.expr("other_doc_id < doc_id OR other_doc_id = doc_id AND other_line_no < line_no")
 
 
 def _may_match(jaccard: _Jaccard) -> Column:
-    """The filters on two lines whose prefixes have a word in common."""
-    size, other_size = F.col("size"), F.col("earlier_size")
+    """The parity, length and positional filters on two lines that share a word of their prefixes."""
+    size, other_size = F.col("size"), F.col("other_size")
     shorter, both = F.least(size, other_size), size + other_size
-    unseen = F.least(size - F.col("position"), other_size - F.col("earlier_position"))
-    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("earlier_parity")))
+    unseen = F.least(size - F.col("position"), other_size - F.col("other_position"))
+    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity")))
     return (
         jaccard.is_enough(both - differing, 2 * both)
         & jaccard.is_enough(shorter, both)
         & jaccard.is_enough(unseen + jaccard.spare(shorter), both)
-        & F.expr("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no")
     )
 
 
-def _shared_words(entries: DataFrame, earlier: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    return entries.join(_as_earlier(earlier), "word").where(_may_match(jaccard))
+def _shared_words(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Each line's prefix probes the short prefixes of the lines that are no longer than itself."""
+    short_prefix = F.slice("prefix", 1, jaccard.index_length(F.col("size")).cast("int"))
+    index = _as_other(_prefix_words(lines, short_prefix))
+    comes_first = F.expr("other_size < size") | F.expr("other_size = size") & _other_is_earlier()
+    return _prefix_words(lines).join(index, "word").where(_may_match(jaccard) & comes_first)
 
 
 def _candidates(shared: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The pairs of lines whose prefixes have enough words in common."""
-    spare = F.min(jaccard.spare(F.least("size", "earlier_size")))
-    pairs = shared.groupBy(*_PLACE, *_EARLIER_PLACE).agg((F.count("*") > spare).alias("enough"))
-    return pairs.where("enough").drop("enough")
+    """The pairs of a line and an earlier one whose prefixes have enough words in common."""
+    spare = F.min(jaccard.spare(F.least("size", "other_size")))
+    pairs = shared.groupBy(*_PLACE, *_OTHER_PLACE).agg((F.count("*") > spare).alias("enough"))
+    in_order = (
+        F.when(_other_is_earlier(), F.col(name)).otherwise(F.col(swapped)).alias(name)
+        for name, swapped in zip(_PLACE + _OTHER_PLACE, _OTHER_PLACE + _PLACE)
+    )
+    return pairs.where("enough").select(*in_order)
+
 
+def _with_witnesses(words: DataFrame, jaccard: _Jaccard, crowd: int, pin: scratch.Pin) -> DataFrame:
+    """Pair each line of a crowd with its first few. Near copies mostly agree in a parity's byte."""
+    is_common = F.shiftright("word", 56) >= F.floor(3 * F.log2(F.lit(crowd)))
+    keyed = words.where(is_common).withColumn("crowd", F.expr("word ^ (parity & 255)"))
+    sizes = keyed.groupBy("crowd").count().where(F.col("count") >= crowd)
+    largest = F.max_by("crowd", "count").alias("usual")
+    crowds = pin(sizes.groupBy(F.expr("crowd | 255 AS key")).agg(largest))
+    members = pin(lookup(keyed.withColumn("key", F.expr("word | 255")), crowds, "key", "inner"))
 
-def _with_witnesses(entries: DataFrame, jaccard: _Jaccard, crowd: int, pin: scratch.Pin) -> DataFrame:
-    """Pair each line under a crowded word with the first few lines under that word."""
-    may_be_crowded = F.shiftright("word", 56) >= F.floor(3 * F.log2(F.lit(crowd)))
-    entries = entries.where(may_be_crowded)
-    crowded = pin(entries.groupBy("word").count().where(F.col("count") >= crowd).select("word"))
-    turn = F.row_number().over(Window.partitionBy("word").orderBy(*_PLACE))
-    numbered = lookup(entries, crowded, "word", "inner").withColumn("turn", turn)
-    witnesses = pin(_as_earlier(numbered.where(F.col("turn") <= _WITNESSES).drop("turn")))
-    pairs = lookup(entries, witnesses, "word", "inner").where(_may_match(jaccard))
-    return pairs.select(*_PLACE, *_EARLIER_PLACE).distinct()
+    turn = F.row_number().over(Window.partitionBy("usual").orderBy(*_PLACE))
+    typical = members.where("crowd = usual").withColumn("turn", turn)
+    witnesses = pin(_as_other(typical.where(F.col("turn") <= _WITNESSES), "usual"))
+    pairs = lookup(members, witnesses, "usual", "inner")
+    likely = pairs.where(_may_match(jaccard) & _other_is_earlier())
+    return likely.select(*_PLACE, *_OTHER_PLACE).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, pin: scratch.Pin) -> DataFrame:
     """The places of the lines that really match the earlier line of one of their pairs."""
-    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER_PLACE))
+    places = pairs.select(*_PLACE).union(pairs.select(*_OTHER_PLACE))
     wanted = pin(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(lines, n)))
 
-    lines = texts.join(broadcast_if_small(wanted), "doc_id").select(
-        "doc_id", F.inline(let(F.split("text", "\n"), picked)).alias("line_no", "line")
-    )
+    each_line = F.inline(let(F.split("text", "\n"), picked)).alias("line_no", "line")
+    lines = pin(texts.join(broadcast_if_small(wanted), "doc_id").select("doc_id", each_line))
     ours, theirs = (
         F.array_except(_split_words(F.col(line)), F.array(F.lit("")))
-        for line in ("line", "earlier_line")
+        for line in ("line", "other_line")
     )
 
     def is_similar(both: Column) -> Column:
@@ -232,7 +260,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, pin: scratc
         return jaccard.is_enough(overlap, F.size(both[0]).cast("long") + F.size(both[1]))
 
     return (
-        pairs.join(_as_earlier(lines), _EARLIER_PLACE)
+        pairs.join(_as_other(lines), _OTHER_PLACE)
         .join(lines, _PLACE)
         .where(let(F.array(ours, theirs), is_similar))
         .select(*_PLACE)
