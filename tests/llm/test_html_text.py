@@ -14,7 +14,7 @@ from ticklane.llm.html_lines import strip_markup
 from ticklane.llm.html_text import main_text
 
 FIRST = "The river rose through the night, and by morning the lower town was under a foot of water."
-SECOND = "Nobody was hurt, though the bakery on the corner will stay shut until its ovens have dried."
+SECOND = "Nobody was hurt, though the bakery on the corner will stay shut until its ovens are dry."
 OTHER = "Here stands a sentence that belongs to no article, and is long enough to look like prose."
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>Then rain.</p><p>{SECOND}</p>"
 ARTICLE = f"Flood\n{FIRST}\nThen rain.\n{SECOND}"
@@ -26,6 +26,9 @@ LAYOUTS = {
     "named by class": f"<div id=cookieNotice>{OTHER}</div><div class='post has-sidebar'>{BODY}"
     f"<div class='ad-slot'>{OTHER}</div><div id='comments'><p>{OTHER * 9}</p></div></div>",
     "unnamed": f"<div>{OTHER}</div><div>{LINKS}</div><div>{BODY}</div><div><p>{OTHER}</p></div>",
+    "unnamed comments": f"<main><div><h1>Flood</h1></div><div>{BODY[14:]}<div class=k>"
+    + f"<div class=z><b>Reader</b><p>{OTHER}</p></div>" * 9,
+    "wrapped paragraphs": "<div>" + re.sub("(<p>.*?</p>)", r"<div class=w>\1</div>", BODY),
     "flat": f"<p>Hello!</p>{LINKS}{BODY}{LINKS}<p>Made by us</p>",
     "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td>{OTHER}</td></tr></table>",
     "sections": f"<div><h1>Flood</h1><section><p>{FIRST}<p>Then rain.</section>"

@@ -79,6 +79,7 @@ class Element:
         is_container = not parent or self.tag in _CONTAINERS or self.is_article
         self.container = self if is_container else parent.container
         self.block = self if is_container or self.tag in _PARAGRAPHS else parent.block
+        self.kind = parent, self.tag, self.css_class
         self.in_link = self.tag == "a" or bool(parent and parent.in_link)
         self.in_article = self.is_article or bool(parent and parent.in_article)
 
@@ -89,6 +90,10 @@ class Line(NamedTuple):
     text: str
     block: Element
 
+    @property
+    def is_headline(self) -> bool:
+        return bool(self.text) and self.block.tag == "h1"
+
 
 def strip_markup(page: str) -> tuple[list[Line], list[Element]]:
     """The page's lines, and the elements that are left of it, parents before their children."""

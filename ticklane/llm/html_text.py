@@ -17,6 +17,10 @@ from ticklane.llm.html_lines import Element, Line, strip_markup
 WINDOW_LINES = 5
 SURGE_CHARS = 80
 
+_HEADLINE_WEIGHT = 4
+# A byline and a summary may stand between the headline and the body.
+_LINES_BELOW_A_HEADLINE = 2
+
 
 def with_main_text(
     pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS
@@ -39,14 +43,13 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     """The article of one page.
 
     Unnamed sidebars and comments surge too. So the highest stretch first shows which element holds
-    the article, and the first surge and last dive are then taken within that element.
+    the article, unless the page declares it. The first surge and last dive are taken within that.
     """
     lines, elements = strip_markup(page)
-    declared = _declared_article(elements)
-    if not declared and (found := stretches(lines, window, surge)):
-        highest = max((lines[stretch] for stretch in found), key=_chars)
-        declared = _element_around(highest, lines, elements)
-    lines = _inside(declared or elements[0], lines, elements)
+    declared = _declared_article(elements) or elements[0]
+    lines = _inside(declared, lines, elements)
+    if declared.tag != "article" and (found := stretches(lines, window, surge)):
+        lines = _around_the_highest(found, lines, _holders(lines, elements))
     found = stretches(lines, window, surge)
     kept = lines[found[0].start : found[-1].stop] if found else []
     return "\n".join(line.text for line in kept if line.text)
@@ -58,7 +61,7 @@ def stretches(lines: list[Line], window: int, surge: int) -> list[slice]:
     A run starts where the windowed sum leaves zero on its way up to ``surge``, and ends where it is
     zero again. A page that never gets that high surges at its peak, and a headline always surges.
     """
-    lengths = [max(len(text), surge) if text and at.tag == "h1" else len(text) for text, at in lines]
+    lengths = [max(len(line.text), surge * line.is_headline) for line in lines]
     totals = [0] * window + list(accumulate(lengths))
     sums = [totals[i + window] - totals[i] for i in range(len(lines))]
     level = max(1, min(surge, max(sums, default=0)))
@@ -66,10 +69,6 @@ def stretches(lines: list[Line], window: int, surge: int) -> list[slice]:
     return [slice(run[0], run[-1] + 1) for run in runs if any(sums[i] >= level for i in run)]
 
 
-def _chars(lines: list[Line]) -> int:
-    return sum(len(line.text) for line in lines)
-
-
 def _declared_article(elements: list[Element]) -> Element | None:
     """The element that the page clearly declares as its article, if there is one."""
     declared = [element for element in elements if element.is_article]
@@ -80,26 +79,48 @@ def _declared_article(elements: list[Element]) -> Element | None:
     return next((only[0] for only in (articles, declared) if len(only) == 1), None)
 
 
-def _element_around(stretch: list[Line], lines: list[Line], elements: list[Element]) -> Element:
-    """The container of most of a stretch, widened to take in its sister sections and headline."""
+def _around_the_highest(
+    found: list[slice], lines: list[Line], holders: dict[Element, Element]
+) -> list[Line]:
+    """The lines of the container that has the most text in one stretch, from its headline on.
+
+    Text counts for more in a container with a headline. Sister sections are taken in too.
+    """
+    headed = {holders[line.block] for line in lines if line.is_headline}
+    heights = Counter()
+    for number, stretch in enumerate(found):
+        for text, block in filter(lambda line: line.text, lines[stretch]):
+            weight = _HEADLINE_WEIGHT if holders[block] in headed else 1
+            heights[number, holders[block]] += weight * len(text)
+    _, best = max(heights, key=heights.get)
+    n_lines = Counter(holders[block] for text, block in lines if text)
+
+    def belongs(holder: Element) -> bool:
+        if holder.tag == "section":
+            return holder.parent is best or holder.kind == best.kind
+        is_sister = holder.kind == best.kind and best.css_class != "" and n_lines[holder] > 1
+        return holder is best or is_sister
+
+    own = [at for at, (text, block) in enumerate(lines) if text and belongs(holders[block])]
+    before = [at for at in range(own[0]) if lines[at].text][-_LINES_BELOW_A_HEADLINE - 1 :]
+    headlines = [at for at in before if lines[at].is_headline and best not in headed]
+    return lines[max(headlines, default=own[0]) : own[-1] + 1]
+
+
+def _holders(lines: list[Line], elements: list[Element]) -> dict[Element, Element]:
+    """For each block with text, its container. One with a single line is but a paragraph itself."""
     n_lines = Counter(block.container for text, block in lines if text)
-    chars = Counter()
-    for text, block in stretch:
-        acts_as_paragraph = block is block.container and n_lines[block] == 1 and block.parent
-        chars[block.parent.container if acts_as_paragraph else block.container] += len(text)
-    best = max(chars, key=chars.get)
-
-    def kind(element: Element) -> tuple:
-        return element.parent, element.tag, element.css_class
-
-    sisters = [other for other in elements if other is not best and kind(other) == kind(best)]
-    if sisters and (best.css_class or best.tag == "section"):
-        best = best.parent.container
-    headed = {block.container for text, block in lines if text and block.tag == "h1"}
-    wider = best
-    while wider.parent and wider not in headed and not wider.is_article:
-        wider = wider.parent.container
-    return wider if wider.parent else best
+    for element in reversed(elements[1:]):
+        n_lines[element.parent] += n_lines[element]
+    n_alike = Counter(container.kind for container, n in n_lines.items() if n == 1)
+    holders = {}
+    for block in {block for text, block in lines if text}:
+        holder = block.container
+        is_wrapping = block is holder or n_alike[holder.kind] > 1
+        if is_wrapping and n_lines[holder] == 1 and holder.parent:
+            holder = holder.parent.container
+        holders[block] = holder.parent.container if holder.tag == "table" else holder
+    return holders
 
 
 def _inside(article: Element, lines: list[Line], elements: list[Element]) -> list[Line]:
