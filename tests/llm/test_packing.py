@@ -23,7 +23,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for subset in range(1, 2 ** len(lengths)):
         ways = ((*best[subset ^ 1 << i], x) for i, x in enumerate(lengths) if subset >> i & 1)
-        best.append(min((n, load + x) if load + x <= capacity else (n + 1, x) for n, load, x in ways))
+        ends = ((n, load + x) if load + x <= capacity else (n + 1, x) for n, load, x in ways)
+        best.append(min(ends))
     return best[-1][0]
 
 

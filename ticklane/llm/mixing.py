@@ -32,7 +32,7 @@ Source = str | None
 
 
 class Turn(NamedTuple):
-    """The ``turn``-th block of a source within a period, and the slots that it may and does take."""
+    """The ``turn``-th block of a source within a period, and the slots it may and does take."""
 
     source: Source
     turn: int
@@ -112,10 +112,10 @@ def interleave(
 ) -> DataFrame:
     """One row for each span of a document within a block, with that block's place in the mixture.
 
-    The columns are ``doc_id``, ``source``, ``epoch``, the span's ``start`` and ``length``, its
-    ``offset`` in the ``block`` of its source, and the block's ``release``, ``deadline`` and
-    ``slot``. Reading by slot and offset gives the mixed stream. Sizes are in characters of ``text``
-    unless ``size`` gives another measure, such as tokens.
+    The columns are ``doc_id``, ``source`` and its target ``share``, ``epoch``, the span's ``start``
+    and ``length``, its ``offset`` in the ``block`` of its source, and the block's ``release``,
+    ``deadline`` and ``slot``. Reading by slot and offset gives the mixed stream. Sizes are in
+    characters of ``text`` unless ``size`` gives another measure, such as tokens.
 
     Every document has a row. The last three columns are null for what the mixture leaves unused,
     which includes sources without a weight. A source that runs out starts over in a new order, up
@@ -146,6 +146,7 @@ def interleave(
     return placed.where("epoch = 0 OR origin IS NOT NULL").selectExpr(
         "doc_id",
         "source",
+        f"coalesce(weight / {max(1, period)}, 0) AS share",
         "epoch",
         "begin - ahead AS start",
         "end - begin AS length",

@@ -1,4 +1,4 @@
-"""Turning texts into token ids inside tasks, with a tokenizer file of the ``tokenizers`` library."""
+"""Turning texts into token ids inside tasks, with a file of the ``tokenizers`` library."""
 
 from types import SimpleNamespace
 

@@ -104,9 +104,9 @@ def with_verdict(
     has an empty host and path. Every row is returned, and other columns pass through.
     """
     host, path = F.col("host"), path_of(F.col("page.url"))
-    by_precedence = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == "allow"))
+    in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == "allow"))
     fitting = F.coalesce(
-        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in by_precedence),
+        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in in_order),
         F.lit(None).cast("array<string>"),
     )
     by_reputation = F.when(F.col("least_bad_rate") > max_bad_rate, "block").otherwise("allow")
@@ -121,8 +121,8 @@ def with_verdict(
     boxed = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
     judged = lookup(boxed, reputations, "host").select("page", judgement.alias("judgement"))
     added = judged.schema["judgement"].dataType.names
-    others = (F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added)
-    return judged.select(*others, "judgement.*")
+    others = [name for name in pages.columns if name.lower() not in added]
+    return judged.select(*(F.col("page")[name].alias(name) for name in others), "judgement.*")
 
 
 def _with_relatives(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
