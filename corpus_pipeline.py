@@ -15,7 +15,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or in none of the languages that the corpus is labelled with."""
+    """Learn the corpus's labelled languages, and drop documents that are not clearly in one."""
     corpus.configure(spark)
     judged = language_id.with_language(_boxed(docs), language_id.fit(docs))
     return judged.where(F.col("score") > LEAST_LANGUAGE_SCORE).select("document.*")
