@@ -36,7 +36,8 @@ def test_the_other_envelopes_are_still_served(spark, tmp_path, name):
 
 def test_a_quote_needs_no_instant_and_a_minute_reports_what_it_lacks(spark, tmp_path, caplog):
     text = envelope_json(2**63 - 1, element("A", 1, NOW_MS))
-    folder, queries = write_capture(tmp_path, topic_records=[record(0, text)]), plans.named_queries()
+    folder = write_capture(tmp_path, topic_records=[record(0, text)])
+    queries = plans.named_queries()
     quotes = queries["stream_latest_quotes"](spark, folder)
     assert_same_rows(quotes.select("symbol", "t_ms"), [("A", 2**63 - 1)])
     assert queries["stream_minute_prices"](spark, folder).isEmpty()

@@ -296,7 +296,8 @@ def test_a_table_gains_fields_and_widens_them_without_losing_a_value(spark, tmp_
 def test_a_backfill_counts_no_period_twice_and_deletes_nothing(spark, tmp_path, root, plain):
     for path in (f"{PLAIN_NOW}/a.json", f"{KEYED_NOW}/b.json", f"{PLAIN_NOW}/c.json.tmp"):
         write_lines(root, path, envelope_json(NOW_MS))
-    archived, lake = frame(spark, [("[]", NOW)], schemas.FRAME), Lake(str(root), Layout(plain=plain))
+    archived = frame(spark, [("[]", NOW)], schemas.FRAME)
+    lake = Lake(str(root), Layout(plain=plain))
     loaded = chains.backfill_and_reload(archived, lake, str(tmp_path / "table"))
     assert rows_of(loaded.select("folder")) == [(PLAIN_NOW if plain else KEYED_NOW,)]
     assert len(lines_on_disk(root, "superseded/**/*.jsonl")) == 2
@@ -310,7 +311,8 @@ def test_a_stopped_repair_changes_only_what_is_wrong(spark, tmp_path, root, lake
     write_lines(root, f"{PLAIN_NOW}/a.json", right, doubled, expired, expired)
     write_lines(root, f"{PLAIN_NOW}/b.json", "broken", respelled, " ")
     write_lines(root, f"{PLAIN_NOW}/c.json", doubled)
-    records = frame(spark, map(record, range(4), [right, doubled, lost, lost]), schemas.TOPIC_RECORD)
+    sent = [right, doubled, lost, lost]
+    records = frame(spark, map(record, range(4), sent), schemas.TOPIC_RECORD)
     changes, write = str(tmp_path / "changes"), Lake.write
 
     def write_and_fail(*arguments):

@@ -161,7 +161,8 @@ def test_an_hour_that_is_over_is_compacted(spark, tmp_path, monkeypatch):
 
 def test_the_live_ranking_stores_only_its_window_and_rewrites_only_minutes(spark, tmp_path):
     def quotes(seconds: range) -> list[tuple]:
-        return [record(0, envelope_json(NOW_MS + s * 1000, element("A", 5000 + s))) for s in seconds]
+        texts = (envelope_json(NOW_MS + s * 1000, element("A", 5000 + s)) for s in seconds)
+        return [record(0, text) for text in texts]
 
     live = Deliveries(spark, tmp_path, signals.top_movers, schemas.TOPIC_RECORD)
     live.deliver(quotes(range(-3600, 0)))

@@ -99,7 +99,7 @@ def refresh(
 def backfill(
     spark, frames, lake, envelopes=None, folder_width=Layout.width, zone=Layout.zone, plain=False
 ):
-    """Replace the lake's periods that archived frames fall in, and reload a table if one is named."""
+    """Replace the lake's periods that archived frames fall in, and reload any table given."""
     archived, target = feed.read(spark, frames), Lake(lake, Layout(folder_width, zone, plain))
     if envelopes:
         chains.backfill_and_reload(archived, target, envelopes)

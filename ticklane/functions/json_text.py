@@ -81,8 +81,8 @@ def scalar(value: Column, kinds: str, data_type: str) -> Column:
 def quote_decimals(text: Column) -> Column:
     """Turn bare numbers other than short integers into strings that start with ``NUMBER_MARK``.
 
-    Parsing would respell them: ``0.00050`` would come back as ``5.0E-4``, and ``-0`` as ``0``. Valid
-    JSON stays valid and invalid JSON stays invalid.
+    Parsing would respell them: ``0.00050`` would come back as ``5.0E-4``, and ``-0`` as ``0``.
+    Valid JSON stays valid and invalid JSON stays invalid.
     """
     return F.regexp_replace(text, _UP_TO_DECIMAL, f'$1"{NUMBER_MARK}$2"')
 

@@ -32,7 +32,8 @@ def reload_table(
 
     Corrupt lines never stop a load; with ``quarantine`` they are kept in that table with their
     file. ``detect_schema`` keeps all fields that the lake has, rather than the declared ones, and
-    fails if they are more than ``max_fields``. ``with_folder`` adds each envelope's lake ``folder``.
+    fails if they are more than ``max_fields``. ``with_folder`` adds each envelope's lake
+    ``folder``.
     """
     log.info("load started: %s into %s", lake.root, table)
     started = time.monotonic()

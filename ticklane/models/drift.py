@@ -28,9 +28,10 @@ def population_stability(
 ) -> DataFrame:
     """Per symbol and model input, the population stability index of recent against older rows.
 
-    Bins are the quintiles of the symbol's older rows. Few rows give a high index by chance alone, up
-    to ``noise_level``. An input has ``drifted``, and a refit is due, if its index exceeds both that
-    and ``LARGE_SHIFT``. Every symbol is listed; where a side has no rows, both figures are null.
+    Bins are the quintiles of the symbol's older rows. Few rows give a high index by chance alone,
+    up to ``noise_level``. An input has ``drifted``, and a refit is due, if its index exceeds both
+    that and ``LARGE_SHIFT``. Every symbol is listed; where a side has no rows, both figures are
+    null.
     """
     rows = with_damped_inputs(features.complete(features.with_features(ticks.timed(flat))))
     steps = [F.floor(F.col(x) * _STEPS + 0.5).alias(name) for x, name in zip(DAMPED_INPUTS, INPUTS)]

@@ -12,7 +12,7 @@ FEE = 0.001
 
 
 def crossover_backtest(flat: DataFrame, fee: float = FEE) -> DataFrame:
-    """Per symbol: its trades, log return after fees, worst drawdown, and the return of just holding.
+    """Per symbol: its trades, log return after fees, worst drawdown, and the return of holding.
 
     Only ticks with a time and a positive close count. Each earns its return if the symbol was held
     before it, and pays ``fee`` if it changes that. Nothing is sold at the end.

@@ -104,8 +104,9 @@ def salvage(frames: DataFrame) -> DataFrame:
     """Envelopes for the whole ticks inside frames that ``normalize`` could only keep as text.
 
     A frame that was cut off, or has one bad element, still holds good objects. Each object that
-    lies inside no other is tried as a frame of its own, with all that it holds, and kept if it names
-    a symbol. A frame that is one object with none of the feed's one-letter keys is only a wrapping.
+    lies inside no other is tried as a frame of its own, with all that it holds, and kept if it
+    names a symbol. A frame that is one object with none of the feed's one-letter keys is only a
+    wrapping.
     """
     text = F.col("value")
     is_object = json_text.opens_with(text, "{") & json_text.parse_any(text).isNotNull()

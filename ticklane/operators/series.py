@@ -5,8 +5,8 @@ a third of the market. A ``Series`` cuts long series into slices of about equal
 
 1. Draw a sample, in the only pass before the main one. If it shows that all series are short, a
    plain window is used and nothing else happens.
-2. Cut the long ones at every n-th sampled row. Cuts follow the data, so bursts, null times and equal
-   times are all divided.
+2. Cut the long ones at every n-th sampled row. Cuts follow the data, so bursts, null times and
+   equal times are all divided.
 3. Also send each slice the rows near its ends. Sampled rows are real rows, so the stretch back to
    the ninth sampled row before a cut holds at least nine rows of context.
 
@@ -69,7 +69,8 @@ class Series:
         cuts = self._draw_cuts(rows)
         if cuts and cuts.unbalanced is not None:
             # No value divides a mass of identical rows, so each gets a stored number that does.
-            massed, others = (_lookup(rows, cuts.unbalanced, self.keys, x) for x in ("semi", "anti"))
+            massed = _lookup(rows, cuts.unbalanced, self.keys, "semi")
+            others = _lookup(rows, cuts.unbalanced, self.keys, "anti")
             numbered = scratch.pin(massed.withColumn(_COPY, F.monotonically_increasing_id()))
             rows = numbered.unionByName(others, allowMissingColumns=True)
             self.order.append(_COPY)
@@ -190,7 +191,8 @@ class Series:
         most, heaviest = (max(found[name].to_pylist(), default=0) for name in ("n_cuts", "weight"))
         fixed = sample.sparkSession.createDataFrame(found, by_series.schema)
         massed = fixed.where(F.col("weight") > 3 * stride).select(*self.keys)
-        return _Cuts(fixed.drop("n_cuts", "weight"), most, massed if heaviest > 3 * stride else None)
+        unbalanced = massed if heaviest > 3 * stride else None
+        return _Cuts(fixed.drop("n_cuts", "weight"), most, unbalanced)
 
     def _locate(self, rows: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
         """Add each row's home slice: the number of cuts at or before it, by binary search."""

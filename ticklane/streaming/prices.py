@@ -43,7 +43,8 @@ def meter_frames(
 def minute_price_table(table: str, progress: Progress, named_only: bool = False) -> MergedTable:
     """Mean price and volume per minute of receipt and symbol, with the sums behind them.
 
-    Batches are envelopes. Ticks whose ``t_ms`` is no instant have no minute; their number is logged.
+    Batches are envelopes. Ticks whose ``t_ms`` is no instant have no minute; their number is
+    logged.
     """
 
     def sum_minutes(received: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Keeping the training table current without rebuilding it.
 
 A tick changes the label of the row before it and the features of the nine rows after it, which for
-a rarely quoted symbol may lie days away. The table is cut into *parts*, by period and by a bucket of
-symbols. A small index of ticks per symbol and part tells which parts hold such rows, and which others
-supply their context. Only those are read and replaced.
+a rarely quoted symbol may lie days away. The table is cut into *parts*, by period and by a bucket
+of symbols. A small index of ticks per symbol and part tells which parts hold such rows, and which
+others supply their context. Only those are read and replaced.
 
-Ticks and index are kept in *segments*, which merge as the digits of a counter carry. So their number
-grows only with the logarithm of the number of batches.
+Ticks and index are kept in *segments*, which merge as the digits of a counter carry. So their
+number grows only with the logarithm of the number of batches.
 """
 
 from dataclasses import dataclass
@@ -94,14 +94,14 @@ class IncrementalTrainingTable:
         return found
 
     def _store(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write the batch and the segments that it absorbs over a free one; return all that live."""
+        """Write the batch and the segments it absorbs over a free one; return ticks and index."""
         spark = arrived.sparkSession
         before, after = self._segments(batch_id), self._segments(batch_id + 1)
         (own,) = after - before
 
         def read(name: str, like: DataFrame, segments: set[int]) -> DataFrame:
-            schema = like.withColumn("segment", F.lit(own)).schema
-            return tables.read_partitions(spark, f"{self.store}/{name}", schema, "segment", segments)
+            path, schema = f"{self.store}/{name}", like.withColumn("segment", F.lit(own)).schema
+            return tables.read_partitions(spark, path, schema, "segment", segments)
 
         merged = arrived.union(read("ticks", arrived, before - after).drop("segment"))
         in_order = merged.sortWithinPartitions("part")

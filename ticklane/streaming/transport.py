@@ -97,9 +97,9 @@ def refresh_table(
 ) -> StreamingQuery:
     """Append the envelopes of each new lake file to the table at ``table``, exactly once.
 
-    While files are only added to the lake, the table equals a full reload. Corrupt lines are counted
-    in the log, and kept with their file in the table at ``quarantine``. Fields beyond the declared
-    ones are dropped; ``evolving.EvolvingTable`` keeps them.
+    While files are only added to the lake, the table equals a full reload. Corrupt lines are
+    counted in the log, and kept with their file in the table at ``quarantine``. Fields beyond the
+    declared ones are dropped; ``evolving.EvolvingTable`` keeps them.
     """
     progress.claim(spark, table)
     staging = f"{table}/{STAGING_FOLDER}/rows"
