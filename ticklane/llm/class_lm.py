@@ -27,7 +27,7 @@ from ticklane.llm.batches import Words, bounds_of, per_text, slices, split_words
 from ticklane.sources import scratch
 
 N_CLASSES = 32
-N_ROUNDS = 8
+N_PASSES = 8
 CLUSTERED_WORDS = 4096
 BROADCAST_WORDS = 2**18
 # Added to the count of every word, and of every pair of classes.
@@ -85,7 +85,7 @@ class ClassModel:
 def fit(
     documents: DataFrame,
     n_classes: int = N_CLASSES,
-    n_rounds: int = N_ROUNDS,
+    n_passes: int = N_PASSES,
     clustered_words: int = CLUSTERED_WORDS,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
@@ -109,7 +109,7 @@ def fit(
     classes[0], classes[movable] = _END_CLASS, np.resize(open_classes, len(movable))
     with scratch.workspace(documents.sparkSession) as pin:
         bigrams = pin(_bigrams(texts, lexicon))
-        found = exchange.cluster(bigrams, classes, movable, open_classes, n_rounds)
+        found = exchange.cluster(bigrams, classes, movable, open_classes, n_passes)
 
     outcomes = np.where(np.arange(lexicon.n_units) < lexicon.n_own, 1, types + 1)
     class_totals = np.bincount(found.classes, tokens + SMOOTHING * outcomes, n_classes)

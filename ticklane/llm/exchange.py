@@ -3,7 +3,7 @@
 A word is moved to the class in which it raises the likelihood most (Kneser and Ney, 1993). That
 depends only on how often each class precedes and follows it, so one pass over the bigram counts
 serves all words, and they move together (Uszkoreit and Brants, ACL 2008). Moves made together can
-spoil each other; a round that does not gain is undone and tried with half as many.
+spoil each other; a pass that does not gain is undone and tried with half as many.
 """
 
 from collections.abc import Iterator
@@ -67,16 +67,16 @@ def cluster(
     classes: np.ndarray,
     movable: np.ndarray,
     open_classes: range,
-    n_rounds: int,
+    n_passes: int,
 ) -> Clustering:
     """Improve ``classes`` by moving the ``movable`` words among the last, ``open_classes``.
 
-    ``bigrams`` is a stored table of ``left``, ``right`` and their count ``n``. Each round reads it
+    ``bigrams`` is a stored table of ``left``, ``right`` and their count ``n``. Each pass reads it
     once, and collects two numbers per word and class however large the corpus is.
     """
     best, share = measure(bigrams, classes, open_classes.stop), 1.0
     random, targets = np.random.default_rng(0), None
-    for _ in range(n_rounds):
+    for _ in range(n_passes):
         if targets is None:
             targets = _best_classes(best, movable, open_classes)
         if np.array_equal(targets, best.classes):

@@ -48,7 +48,7 @@ def encode(shared: Broadcast, texts: pa.Array) -> pa.ListArray:
 
 def _recall_or_encode(worker: SimpleNamespace, words: pa.Array) -> pa.ListArray:
     words, (known, ids) = words.cast(pa.large_binary()), worker.memory
-    # Hashing the few wanted words and probing with the many known ones is the cheaper way round.
+    # Hashing the few wanted words and probing with the many known ones is cheaper than the reverse.
     wanted_at = pc.index_in(known, words).fill_null(-1).to_numpy()
     known_at = np.full(len(words), -1)
     known_at[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
