@@ -3,7 +3,7 @@
 It is read as lines of text, so that one corrupt line spoils nothing else. Lines have the columns
 ``file_path`` (relative to the root), ``line_start`` (in bytes) and ``line_text``. Every file whose
 name ends in ``.json`` is data, whatever else it is called. Executors list, read and write the
-files; the driver knows only the folders of the calendar.
+files; only the folders of the calendar are ever held in one place.
 """
 
 import re

@@ -1,6 +1,6 @@
 """Listing, reading and writing text files inside tasks.
 
-Spark's text source lists every file on the driver, skips names that start with ``_`` or ``.``,
+Spark's text source lists every file in one process, skips names that start with ``_`` or ``.``,
 strips byte-order marks, and cannot name what it writes. A lake of many tiny files can afford none
 of that, so its files are handled here through Arrow's file systems. Lines stay in Arrow buffers.
 
