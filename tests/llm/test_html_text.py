@@ -25,6 +25,7 @@ LAYOUTS = {
     f"<aside>{OTHER}</aside><footer>{OTHER}</footer>",
     "named by class": f"<div id=cookieNotice>{OTHER}</div><div class='post has-sidebar'>{BODY}"
     f"<div class='ad-slot'>{OTHER}</div><div id='comments'><p>{OTHER * 9}</p></div></div>",
+    "named both ways": f"<div class='entry-content share-enabled'>{BODY}</div><p>{OTHER}</p>",
     "unnamed": f"<div>{OTHER}</div><div>{LINKS}</div><div>{BODY}</div><div><p>{OTHER}</p></div>",
     "unnamed comments": f"<main><div><h1>Flood</h1></div><div>{BODY[14:]}<div class=k>"
     + f"<div class=z><b>Reader</b><p>{OTHER}</p></div>" * 9,

@@ -40,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
     "signup login ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored "
     "promo comment comments reply replies respond disqus".split()
 )
+_ARTICLE_CLASS = re.compile(r"(?<!\S)(?:article|entry|post|story)[-_]+(?:body|content|text)(?!\S)")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -130,6 +131,8 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     role, css_class = values.get("role", "").lower(), values.get("class", "")
     names = _DESCRIBING_CLASS.sub("", f"{css_class} {values.get('id', '')}")
     named_as = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    if _ARTICLE_CLASS.search(names):
+        named_as = frozenset()
     is_main = "main" in (tag, role)
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     return Element(
