@@ -108,6 +108,7 @@ def test_reloads_replace_the_table_and_keep_corrupt_lines(spark, tmp_path, root,
     assert_same_rows(loaded.select("t_ms", "payload.raw_text"), expected)
     assert rows_of(spark.read.parquet(quarantine)) == [(f"{PLAIN_NOW}/a b+%.json", '{"t_ms": 2,')]
     assert [m.split(":")[0] for m in caplog.messages] == ["load started", "load finished"] * 2
+    assert spark.read.parquet(table).dtypes == loaded.dtypes
 
 
 def test_a_reload_can_keep_every_field_that_it_detects(spark, tmp_path, root, lake):

@@ -77,3 +77,12 @@ def test_sliced_horizon_returns_read_their_input_three_times(slicing_spark):
     horizons.horizon_returns(flat.mapInArrow(counted, flat.schema)).collect()
     # One pass for the sample, one for both carries, and the main one.
     assert n_read.value == 3 * flat.count()
+
+
+def test_the_newest_ticks_of_a_dated_table_come_from_its_last_days(capture, tmp_path):
+    dated = ticks.with_receive_date(capture.envelopes())
+    stored = tables.replace(dated, str(tmp_path / "envelopes"), ticks.RECEIVE_DATE)
+    for panel in (dashboard.latest_prices, dashboard.symbol_snapshots):
+        assert panel(stored).collect() == panel(capture.envelopes()).collect()
+    plan = physical_plan(dashboard.latest_prices(stored))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-01-01", plan)

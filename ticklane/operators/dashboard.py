@@ -28,8 +28,9 @@ def _newest_stretch(envelopes: DataFrame, has_tick: Column, n: int) -> DataFrame
     """
     stretches = [ticks.stamped(envelopes)]
     if ticks.RECEIVE_DATE in envelopes.columns:
-        (last_day,) = envelopes.agg(F.unix_date(F.max(ticks.RECEIVE_DATE))).first()
-        stretches.insert(0, stretches[0].where(F.unix_date(ticks.RECEIVE_DATE) + 1 >= last_day))
+        day = F.unix_date(F.col(ticks.RECEIVE_DATE).cast("date"))
+        (last_day,) = envelopes.agg(F.max(day)).first()
+        stretches.insert(0, stretches[0].where(day + 1 >= last_day))
     for stretch in stretches:
         newest = stretch.where(has_tick).select("t_ms").orderBy(F.desc("t_ms")).take(n)
         if newest and len(newest) == n:
