@@ -1,5 +1,6 @@
 """Turning texts into token ids inside tasks, with a file of the ``tokenizers`` library."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,18 +20,9 @@ _IDS = pa.list_(pa.uint32())
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Read a tokenizer file and send it to the workers, each with an empty memory of words."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, *words = _encode_each(tokenizer, pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-    return spark.sparkContext.broadcast(
-        SimpleNamespace(
-            tokenizer=tokenizer,
-            drops_white_space=whole == sum(words, []),
-            memory=(pa.array([], pa.large_binary()), pa.array([], _IDS)),
-        )
-    )
+    """Send a tokenizer file to the workers. Each keeps its own copy from task to task."""
+    definition = Path(path).read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast(SimpleNamespace(definition=definition, tokenizer=None))
 
 
 def encode(shared: Broadcast, texts: pa.Array) -> pa.ListArray:
@@ -39,13 +31,27 @@ def encode(shared: Broadcast, texts: pa.Array) -> pa.ListArray:
     If the tokenizer splits at white space and drops it, a text's ids are those of its words. Each
     word then goes through the tokenizer only once, which is many times faster.
     """
-    if not shared.value.drops_white_space:
-        return _encode_each(shared.value.tokenizer, texts)
+    worker = shared.value
+    if worker.tokenizer is None:
+        _start(worker)
+    if not worker.drops_white_space:
+        return _encode_each(worker.tokenizer, texts)
     words = split_words(texts)
-    by_word = _recall_or_encode(shared.value, words.distinct).take(words.codes)
+    by_word = _recall_or_encode(worker, words.distinct).take(words.codes)
     return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
 
 
+def _start(worker: SimpleNamespace) -> None:
+    """Build the worker's tokenizer, see how it treats white space, and start an empty memory."""
+    tokenizer = Tokenizer.from_str(worker.definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole, *words = _encode_each(tokenizer, pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+    worker.drops_white_space = whole == sum(words, [])
+    worker.memory = pa.array([], pa.large_binary()), pa.array([], _IDS)
+    worker.tokenizer = tokenizer
+
+
 def _recall_or_encode(worker: SimpleNamespace, words: pa.Array) -> pa.ListArray:
     words, (known, ids) = words.cast(pa.large_binary()), worker.memory
     # Hashing the few wanted words and probing with the many known ones is cheaper than the reverse.
