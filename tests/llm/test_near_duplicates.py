@@ -7,8 +7,9 @@ import pytest
 
 from tests.llm.support import TEXTS, edited, prose, recorded_rows, words_of
 from tests.support import assert_same_rows, frame, recorded
-from ticklane.llm import minhash, near_duplicates, queries
+from ticklane.llm import linking, minhash, near_duplicates, queries
 from ticklane.llm.minhash import Scheme
+from ticklane.sources import scratch
 
 
 def by_brute_force(rows: list[tuple], n_words: int, percent: int) -> list[tuple]:
@@ -45,6 +46,14 @@ def test_signatures_within_the_radius_always_share_a_key(threshold, chunk_errors
         assert any(not chunk & mask for chunk in differences for mask in scheme.masks())
 
 
+def test_spark_counts_the_same_differing_positions(spark):
+    scheme, random_bits = Scheme.for_threshold(0.85), np.random.default_rng(1)
+    sparse = np.bitwise_and.reduce(random_bits.integers(0, 2**60, (4, 50, scheme.n_chunks)))
+    pairs = [(row, [0] * len(row)) for row in sparse.tolist()]
+    found = frame(spark, pairs, "a ARRAY<LONG>, b ARRAY<LONG>").select(scheme.distance("a", "b"))
+    assert [n for (n,) in found.collect()] == list((scheme.symbols(sparse) > 0).sum(axis=1))
+
+
 def test_distances_at_the_threshold_are_binomial():
     chance, scheme = random.Random(2), Scheme.for_threshold(0.8)
     unions = [prose(chance, 100, 10**9) for _ in range(1000)]
@@ -74,6 +83,25 @@ def test_crowds_chains_and_odd_rows_in_tiny_blocks(shuffling_spark):
     assert_same_rows(found, by_brute_force(rows, 5, 80))
 
 
+def test_a_crowd_that_only_one_member_holds_together_takes_few_comparisons(spark):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def matcher(payloads):
+        is_original = payloads.to_numpy() == 777
+
+        def matches(one, others):
+            n_compared.add(len(others))
+            return is_original[others] | is_original[one]
+
+        return matches
+
+    members = spark.range(1000).selectExpr("0L AS group", "id", "0.1d AS share", "100L AS n_blocks")
+    payloads = spark.range(1000).selectExpr("id", "id AS payload")
+    links = linking.spanning_links(members, payloads, matcher, scratch.pin)
+    assert links.where("root = 777").distinct().count() == 999
+    assert n_compared.value < 10_000
+
+
 def test_recorded_groups_equal_those_of_all_pairs(spark):
     rows = [(row["doc_id"], row["text"]) for row in recorded_rows("documents")]
     found = queries.near_duplicate_groups(spark, recorded("sf0.01"))

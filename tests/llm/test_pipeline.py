@@ -23,7 +23,8 @@ def planted_corpus() -> list[tuple]:
     texts |= {NO_LETTERS: "1 2 3", NO_TEXT: None, COPY: texts[0], REWRAPPED: wrapped(words[1], 90)}
     texts[WITH_FOOTER] = wrapped(words[40], 30) + "\nAll rights reserved"
     sources = {i: "large" if 6 <= i < 40 else [None, "small"][i % 2] for i in texts}
-    return [(i, x, "en" if i % 3 else None, sources[i], x and len(x)) for i, x in texts.items()]
+    rows = [(i, x, "en" if i % 3 else None, sources[i], x and len(x)) for i, x in texts.items()]
+    return [*rows, rows[3], (None, "nameless", None, None, 8)]
 
 
 def test_each_stage_takes_effect_even_if_its_tasks_run_twice(spark):
@@ -38,7 +39,8 @@ def test_each_stage_takes_effect_even_if_its_tasks_run_twice(spark):
         dropped[name] = ids - {row.doc_id for row in kept}
         ids -= dropped[name]
         if name != "packing":
-            assert docs.dtypes == columns and len(kept) == len(ids)
+            n_repeated = name in ("language_id", "line_dedup")
+            assert docs.dtypes == columns and len(kept) == len(ids) + n_repeated
             assert all(row.n_chars == len(row.text) and set(row[5:]) == {"mine"} for row in kept)
         if name == "line_dedup":
             assert [row.doc_id for row in kept if "rights" in row.text] == [2]

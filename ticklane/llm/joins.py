@@ -13,7 +13,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table, and have it broadcast only if it is small. Else a join shuffles."""
+    """Measure a stored table, and have it broadcast only if it is small.
+
+    Otherwise a join with it shuffles, in a form whose hot partitions adaptive execution splits.
+    """
     return F.broadcast(table) if _is_small(table) else table
 
 

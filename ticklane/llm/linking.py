@@ -1,11 +1,12 @@
 """Connecting the matching members of groups of any size, without listing their pairs.
 
 Only connectivity matters, so a task returns one link per member that it connects. A group that is
-too large for a task is cut into blocks, and takes two steps:
+too large for a task is cut into blocks, and takes three steps:
 
-1. Each block is linked up together with the group's leader. In a crowd of near copies this attaches
-   almost everyone to the leader, and two attached members need never be compared.
-2. Blocks of the members that are still loose meet every block of the group, two blocks to a task.
+1. Each block is linked up by itself. The member that matched the most others is the group's hub.
+2. Each block is linked up together with the hub. In a crowd of near copies this attaches almost
+   everyone to it, and two attached members need never be compared.
+3. Blocks of the members that are still loose meet every block of the group, two blocks to a task.
 
 Any two members have then been compared or are known to be connected, whatever the block size.
 """
@@ -24,6 +25,8 @@ from ticklane.sources.scratch import Pin
 Matches = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], Matches]
 
+_LINK = "group long, id long, root long, via long"
+
 
 def spanning_links(
     members: DataFrame, payloads: DataFrame, matcher: Matcher, pin: Pin
@@ -31,25 +34,31 @@ def spanning_links(
     """Links (id, root) that connect exactly what all matching pairs within groups would.
 
     ``members`` is a stored table of ``group``, ``id``, ``share`` (how much of a block the member
-    fills) and the group's ``leader`` (its least id) and ``n_blocks``. ``payloads`` has each id's
-    ``payload``, and ``matcher`` prepares the comparison of a task's payloads.
+    fills) and the group's ``n_blocks``. ``payloads`` has each id's ``payload``, and ``matcher``
+    prepares the comparison of a task's payloads.
     """
 
     def linked(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(payloads, "id").groupBy("group", "tile")
-        schema = "group long, id long, root long"
-        return pin(tiles.applyInArrow(lambda tile: _link_tile(tile, matcher), schema))
+        tiles = seats.select("group", "tile", "id", "attached").join(payloads, "id")
+        by_tile = tiles.groupBy("group", "tile")
+        return pin(by_tile.applyInArrow(lambda tile: _link_tile(tile, matcher), _LINK))
 
-    own_block = "if(id = leader, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
-    links = linked(
-        members.selectExpr("group", "id", "false AS attached", f"explode({own_block}) AS tile")
-    )
+    own_block = "pmod(xxhash64(id), n_blocks)"
+    links = linked(members.selectExpr("*", "false AS attached", f"{own_block} AS tile"))
     crowds = members.where("n_blocks > 1")
-    if not crowds.isEmpty():
-        attached = F.expr("coalesce(root, id) = leader")
-        crowds = pin(crowds.join(links, ["group", "id"], "left").withColumn("attached", attached))
-        links = links.union(linked(_seats_for_the_loose(crowds, pin)))
-    return links.select("id", "root")
+    if crowds.isEmpty():
+        return links.select("id", "root")
+
+    votes = links.select("group", "via").union(crowds.select("group", "id")).groupBy("group", "via")
+    hub = F.max_by("via", F.struct("count", "via")).alias("hub")
+    crowds = lookup(crowds, pin(votes.count().groupBy("group").agg(hub)), "group")
+    blocks = f"if(id = hub, sequence(0, n_blocks - 1), array({own_block}))"
+    to_hubs = linked(crowds.selectExpr("*", "id = hub AS attached", f"explode({blocks}) AS tile"))
+
+    attached = F.expr("coalesce(root, id) = hub")
+    crowds = pin(crowds.join(to_hubs, ["group", "id"], "left").withColumn("attached", attached))
+    of_the_loose = linked(_seats_for_the_loose(crowds, pin))
+    return links.union(to_hubs).union(of_the_loose).select("id", "root")
 
 
 def _seats_for_the_loose(crowds: DataFrame, pin: Pin) -> DataFrame:
@@ -72,22 +81,26 @@ def _link_tile(tile: pa.Table, matcher: Matcher) -> pa.Table:
     tile = tile.sort_by([("attached", "descending"), ("id", "ascending")])
     n_attached = int(tile["attached"].to_numpy().sum())
     ids = tile["id"].to_numpy()
-    roots = ids[_first_connected(len(ids), n_attached, matcher(tile["payload"].combine_chunks()))]
-    moved = roots != ids
-    return pa.table({"group": tile["group"].filter(moved), "id": ids[moved], "root": roots[moved]})
+    roots, via = ids[_search(len(ids), n_attached, matcher(tile["payload"].combine_chunks()))]
+    links = pa.table({"group": tile["group"], "id": ids, "root": roots, "via": via})
+    return links.filter(roots != ids)
+
 
+def _search(n: int, n_attached: int, matches: Matches) -> np.ndarray:
+    """For each of n members, the first that it is connected with and the one that it matched.
 
-def _first_connected(n: int, n_attached: int, matches: Matches) -> np.ndarray:
-    """For each of n members, the first one it is connected with. The attached come first."""
-    roots, unreached = np.arange(n), np.arange(n)
-    n_seeds = max(1, n_attached)
+    The attached members come first, and count as connected from the start.
+    """
+    found, unreached = np.tile(np.arange(n), (2, 1)), np.arange(n)
+    (roots, via), n_seeds = found, max(1, n_attached)
     while len(unreached):
         frontier, unreached = unreached[:n_seeds].tolist(), unreached[n_seeds:]
         roots[frontier] = root = frontier[0]
         while frontier and len(unreached):
-            found = matches(frontier.pop(), unreached)
-            roots[unreached[found]] = root
-            frontier += unreached[found].tolist()
-            unreached = unreached[~found]
+            one = frontier.pop()
+            is_match = matches(one, unreached)
+            reached, unreached = unreached[is_match], unreached[~is_match]
+            roots[reached], via[reached] = root, one
+            frontier += reached.tolist()
         n_seeds = 1
-    return roots
+    return found

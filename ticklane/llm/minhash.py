@@ -1,8 +1,8 @@
 """Shingle sets, their b-bit MinHash signatures, and the pigeonhole index over those signatures.
 
-Two signatures agree in a position with a probability of at least their sets' Jaccard similarity,
-so similar sets lie within a small Hamming distance. If that distance is below ``m * (e + 1)``, one
-of ``m`` chunks has at most ``e`` errors. Blanking out every choice of ``e`` positions in every chunk
+Two signatures agree in a position with a probability of at least their sets' Jaccard similarity, so
+similar sets lie within a small Hamming distance. If that distance is below ``m * (e + 1)``, one of
+``m`` chunks has at most ``e`` errors. Blanking out every choice of ``e`` positions in every chunk
 therefore gives keys of which any two such signatures share one. See Norouzi et al., "Fast Search in
 Hamming Space with Multi-Index Hashing" (CVPR 2012).
 """
@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ticklane.llm.batches import as_bytes, slices, split_words
 
@@ -104,6 +106,19 @@ class Scheme:
         unpacked = signatures.reshape(-1, 1) >> self._shifts() & 2**self.bits - 1
         return unpacked.astype(np.uint16).reshape(-1, self.n_chunks * self.chunk_length)
 
+    def distance(self, ours: str, theirs: str) -> Column:
+        """The number of positions in which the signatures of two columns differ."""
+        top_bits = sum(1 << int(shift) + self.bits - 1 for shift in self._shifts())
+        other_bits = 2 ** (self.chunk_length * self.bits) - 1 - top_bits
+
+        def n_errors(one: Column, other: Column) -> Column:
+            # The sum carries into a position's top bit if any of its other bits differs.
+            differing = one.bitwiseXOR(other)
+            carried = differing.bitwiseAND(other_bits) + other_bits
+            return F.bit_count(carried.bitwiseOR(differing).bitwiseAND(top_bits))
+
+        return F.aggregate(F.zip_with(ours, theirs, n_errors), F.lit(0), lambda n, more: n + more)
+
     def _shifts(self) -> np.ndarray:
         return np.arange(self.chunk_length) * self.bits
 

@@ -1,9 +1,11 @@
 """Groups of near-duplicate documents, by a multi-index Hamming join of MinHash signatures.
 
 1. Documents with equal shingle sets are reduced to one.
-2. Signatures that share a pigeonhole key form a bucket, so that every pair within the Hamming
+2. Those that plainly lie near an earlier one gather around it, and act as one member from then on.
+   Otherwise a crowd of near copies would fill a hundred buckets.
+3. Signatures that share a pigeonhole key form a bucket, so that every pair within the Hamming
    radius meets (see ``minhash``). Such pairs connect documents into neighbourhoods.
-3. Only now do texts move, each to its one neighbourhood, where links are confirmed on full sets.
+4. Only now do texts move, each to its one neighbourhood, where links are confirmed on full sets.
 
 No step lists the pairs of a group, and none holds a large group in one task (see ``linking``).
 """
@@ -28,6 +30,8 @@ THRESHOLD = 0.8
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 2**19
 
+_GATHERING_CHUNKS = 8
+
 
 def components(
     documents: DataFrame,
@@ -62,13 +66,8 @@ def components(
                 F.first("signature").alias("signature"),
             )
         )
-        close = linking.spanning_links(
-            pin(_buckets(distinct, scheme, block_rows, pin)),
-            distinct.select("id", F.col("signature").alias("payload")),
-            _within_radius(scheme),
-            pin,
-        )
-        members = pin(_neighbourhoods(pin(close.distinct()), distinct, block_rows, pin))
+        close = pin(_hamming_links(distinct.select("id", "signature"), scheme, block_rows, pin))
+        members = pin(_neighbourhoods(close, distinct, block_rows, pin))
         their_texts = texts.join(broadcast_if_small(members.select("id")), "id", "semi")
         links = linking.spanning_links(
             members,
@@ -94,10 +93,17 @@ def components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that ``components`` keeps, with all their columns."""
-    dropped = components(documents, shingle_words, threshold).where("NOT kept").select("doc_id")
-    is_dropped = documents["doc_id"] == dropped["doc_id"]
-    return documents.join(broadcast_if_small(dropped), is_dropped, "anti")
+    """The rows that ``components`` keeps, with all their columns. A repeated row stays once."""
+    by_id = components(documents, shingle_words, threshold).groupBy("doc_id")
+    by_id = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = scratch.pin(by_id.where("NOT kept OR n_rows > 1"))
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select("doc_id"))
+        return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+
+    repeated = among(exceptions.where("kept"), "semi").dropDuplicates(["doc_id", "text"])
+    return among(exceptions, "anti").union(repeated)
 
 
 def _sketches(texts: DataFrame, shingle_words: int, scheme: minhash.Scheme) -> DataFrame:
@@ -121,27 +127,64 @@ def _sketches(texts: DataFrame, shingle_words: int, scheme: minhash.Scheme) -> D
     )
 
 
-def _buckets(
-    distinct: DataFrame, scheme: minhash.Scheme, block_rows: int, pin: scratch.Pin
+def _hamming_links(
+    signatures: DataFrame, scheme: minhash.Scheme, block_rows: int, pin: scratch.Pin
 ) -> DataFrame:
-    """The members of every key that is shared. Keys with the very same members count once."""
+    """Links that connect any two ids whose signatures lie within the radius."""
+    gathered = pin(_gathered(signatures, scheme, pin))
+    centres = gathered.groupBy(F.col("centre").alias("id")).agg(F.max("distance").alias("spread"))
+    in_company = gathered.select("id", "centre").union(centres.select("id", "id"))
+    alone = signatures.join(in_company, "id", "anti")
+    by_centre = signatures.join(in_company, "id").selectExpr("centre AS id", "signature")
+    keys = _keys(alone, scheme).union(pin(_keys(by_centre, scheme).distinct()))
+
+    payloads = signatures.join(centres, "id", "left").selectExpr(
+        "id", "struct(signature, coalesce(spread, 0) AS spread) AS payload"
+    )
+    members = pin(_buckets(keys, block_rows, pin))
+    links = linking.spanning_links(members, payloads, _within_radius(scheme), pin)
+    return links.union(gathered.select("id", "centre")).distinct()
+
+
+def _gathered(signatures: DataFrame, scheme: minhash.Scheme, pin: scratch.Pin) -> DataFrame:
+    """The ids within half the radius of a ``centre``: the first to share one of a few chunks."""
+    chunks = F.posexplode(F.slice("signature", 1, _GATHERING_CHUNKS))
+    keyed = signatures.select("*", chunks).withColumn("key", F.xxhash64("pos", "col"))
+    firsts = keyed.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    centres = firsts.where("size > 1").join(signatures, "id")
+    centres = pin(centres.selectExpr("key", "id AS centre", "signature AS central"))
+    return (
+        keyed.join(broadcast_if_small(centres), "key")
+        .withColumn("distance", scheme.distance("signature", "central"))
+        .where(f"id != centre AND distance <= {scheme.radius // 2}")
+        .groupBy("id")
+        .agg(F.min("centre").alias("centre"), F.min_by("distance", "centre").alias("distance"))
+    )
+
+
+def _keys(signatures: DataFrame, scheme: minhash.Scheme) -> DataFrame:
+    """Each id with all of its signature's pigeonhole keys, as ``group``."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in scheme.masks()))
-    keys = (
-        distinct.select("id", "signature")
-        .repartition(shuffle_partitions(distinct), "id")
+    return (
+        signatures.repartition(shuffle_partitions(signatures))
         .select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
         .withColumn("mask", F.explode(masks))
         .selectExpr("id", "xxhash64(chunk_no, mask, chunk & mask) AS group")
     )
+
+
+def _buckets(keys: DataFrame, block_rows: int, pin: scratch.Pin) -> DataFrame:
+    """The members of every key that is shared. Keys with the very same members count once."""
     buckets = (
         keys.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"))
         .where("size > 1")
-        .groupBy("size", "who", F.col("min(id)").alias("leader"))
+        .groupBy("size", "who")
         .agg(F.min("group").alias("group"))
-        .select("group", "leader", F.ceil(F.col("size") / block_rows).alias("n_blocks"))
+        .select("group", F.ceil(F.col("size") / block_rows).alias("n_blocks"))
     )
-    return lookup(keys, pin(buckets), "group", "inner").withColumn("share", F.lit(1 / block_rows))
+    members = keys.join(broadcast_if_small(pin(buckets)), "group")
+    return members.withColumn("share", F.lit(1 / block_rows))
 
 
 def _neighbourhoods(
@@ -150,16 +193,24 @@ def _neighbourhoods(
     """The members of each set of documents that close signatures connect."""
     stars = least_connected(close, pin).toDF("id", "group")
     ids = stars.union(stars.select("group", "group").distinct())
-    share = F.least(F.lit(1), F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES))
+    share = F.expr(f"least(1, greatest(1 / {block_rows}, n_shingles / {BLOCK_SHINGLES}))")
     members = pin(ids.join(distinct, "id").select("group", "id", share.alias("share")))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("n_blocks"))
-    return lookup(members, pin(sizes), "group", "inner").withColumn("leader", F.col("group"))
+    return lookup(members, pin(sizes), "group", "inner")
 
 
 def _within_radius(scheme: minhash.Scheme) -> linking.Matcher:
-    def matcher(signatures: pa.Array) -> linking.Matches:
-        symbols = scheme.symbols(signatures.flatten().to_numpy())
-        return lambda one, others: (symbols[others] != symbols[one]).sum(axis=1) <= scheme.radius
+    """By the triangle inequality, a centre's spread widens the radius for all around it."""
+
+    def matcher(payloads: pa.Array) -> linking.Matches:
+        symbols = scheme.symbols(payloads.field("signature").flatten().to_numpy())
+        spreads = payloads.field("spread").to_numpy()
+
+        def matches(one: int, others: np.ndarray) -> np.ndarray:
+            distances = (symbols[others] != symbols[one]).sum(axis=1)
+            return distances <= scheme.radius + spreads[one] + spreads[others]
+
+        return matches
 
     return matcher
 
