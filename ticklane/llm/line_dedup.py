@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklane.functions.columns import ColumnOrName, let, with_fields
+from ticklane.functions.columns import let, with_fields
 from ticklane.llm.joins import broadcast_if_small, lookup
 from ticklane.session import setting
 from ticklane.sources import scratch
@@ -31,6 +31,8 @@ _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = ["other_doc_id", "other_line_no"]
 _ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
 _FAST_AGGREGATE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# If no partition of the index turns out larger than this, it is hashed and nothing is sorted.
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def remove_repeated_lines(
@@ -66,19 +68,14 @@ def remove_repeated_lines(
         # A line needs only one earlier match. Trying a few likely ones first settles nearly all
         # of a crowd of near copies, which then is never compared with itself.
         tried = _with_witnesses(_prefix_words(lines), jaccard, crowd, pin)
-        settled = broadcast_if_small(pin(_verified(pin(tried), texts, jaccard, pin)))
+        settled = pin(_verified(pin(tried), texts, jaccard, pin))
 
-        undecided = lines.join(settled, _PLACE, "anti")
-        decided = pin(_as_other(_prefix_words(lines.join(settled, _PLACE, "semi"))))
-        with_decided = _prefix_words(undecided).join(broadcast_if_small(decided), "word")
-        shared = _shared_words(undecided, jaccard).unionByName(
-            with_decided.where(_may_match(jaccard) & _other_is_earlier())
-        )
-        matched = _verified(pin(_candidates(shared, jaccard)), texts, jaccard, pin)
+        with setting(spark, _HASH_JOIN_BYTES, "64m"):
+            candidates = pin(_candidates(lines, settled, jaccard))
+        matched = _verified(candidates, texts, jaccard, pin)
 
         kept = scratch.pin(
-            lines.join(settled, _PLACE, "anti")
-            .join(matched, _PLACE, "anti")
+            lines.join(settled.union(matched), _PLACE, "anti")
             .groupBy("doc_id")
             .agg(F.collect_list("line_no").alias("kept"))
         )
@@ -129,14 +126,18 @@ def _is_blank(line: Column) -> Column:
 
 
 def _commonness(texts: DataFrame, counter_bits: int) -> Column:
-    """An array that gives, for each counter, the logarithm of its count in the highest byte."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(_split_words(F.col("line"))).alias("word"))
-    used = words.select(F.xxhash64("word").bitwiseAND(2**counter_bits - 1).alias("id"))
+    """Count words by the leading bits of their hashes, and give an array of one mask per counter.
+
+    Applied to such a hash, the mask turns its highest byte into the logarithm of the count.
+    """
+    flat = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
+    words = flat.select(F.explode(_split_words(F.col("text"))).alias("word"))
+    used = words.select(F.shiftrightunsigned(F.xxhash64("word"), 64 - counter_bits).alias("id"))
     counts = used.union(texts.sparkSession.range(2**counter_bits)).groupBy("id").count()
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    levels = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
-    return counts.select(F.transform(levels, lambda entry: F.shiftleft(entry, 56))).scalar()
+    mask = level.bitwiseXOR(F.shiftright(F.shiftleft("id", 8), counter_bits))
+    in_order = F.sort_array(F.collect_list(F.shiftleft("id", 8) + mask))
+    return counts.select(F.transform(in_order, lambda entry: F.shiftleft(entry, 56))).scalar()
 
 
 def _line_summaries(texts: DataFrame, jaccard: _Jaccard, counter_bits: int) -> DataFrame:
@@ -147,12 +148,12 @@ def _line_summaries(texts: DataFrame, jaccard: _Jaccard, counter_bits: int) -> D
     """
 
     def by_rarity(hashed: Column) -> Column:
-        level = F.coalesce(F.col("commonness")[hashed.bitwiseAND(2**counter_bits - 1)], F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        mask = F.col("commonness")[F.shiftrightunsigned(hashed, 64 - counter_bits)]
+        return F.coalesce(mask, hashed).bitwiseXOR(hashed)
 
     def flip(parity: Column, word: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-        return parity.bitwiseXOR(bit)
+        bits = F.expr(f"array({', '.join(f'shiftleft(1L, {n})' for n in range(64))})")
+        return parity.bitwiseXOR(bits[word.bitwiseAND(63)])
 
     hashes = F.transform(_split_words(F.col("line")), lambda word: F.xxhash64(word))
     distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
@@ -179,8 +180,8 @@ def _first_of_equal_lines(summaries: DataFrame) -> DataFrame:
     return numbered.where("copy = 1").drop("copy", "digest")
 
 
-def _prefix_words(lines: DataFrame, prefix: ColumnOrName = "prefix") -> DataFrame:
-    return lines.select(*_PLACE, "size", "parity", F.posexplode(prefix).alias("position", "word"))
+def _prefix_words(lines: DataFrame) -> DataFrame:
+    return lines.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
 
 
 def _as_other(rows: DataFrame, key: str = "word") -> DataFrame:
@@ -192,7 +193,7 @@ def _other_is_earlier() -> Column:
 
 
 def _may_match(jaccard: _Jaccard) -> Column:
-    """The parity, length and positional filters on two lines that share a word of their prefixes."""
+    """The parity, length and positional filters on two lines whose prefixes share a word."""
     size, other_size = F.col("size"), F.col("other_size")
     shorter, both = F.least(size, other_size), size + other_size
     unseen = F.least(size - F.col("position"), other_size - F.col("other_position"))
@@ -204,16 +205,22 @@ def _may_match(jaccard: _Jaccard) -> Column:
     )
 
 
-def _shared_words(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each line's prefix probes the short prefixes of the lines that are no longer than itself."""
-    short_prefix = F.slice("prefix", 1, jaccard.index_length(F.col("size")).cast("int"))
-    index = _as_other(_prefix_words(lines, short_prefix))
-    comes_first = F.expr("other_size < size") | F.expr("other_size = size") & _other_is_earlier()
-    return _prefix_words(lines).join(index, "word").where(_may_match(jaccard) & comes_first)
+def _candidates(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The pairs of an unsettled line and an earlier one whose prefixes share enough words.
 
+    Of two unsettled lines the longer probes the short prefix of the other. A settled line never
+    probes, and so is indexed with its whole prefix.
+    """
+    marks = broadcast_if_small(settled).withColumn("settled", F.lit(True))
+    marked = lines.join(marks, _PLACE, "left")
+    short_prefix = F.slice("prefix", 1, jaccard.index_length(F.col("size")).cast("int"))
+    indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix)
+    index = _as_other(_prefix_words(marked.withColumn("prefix", indexed)))
+    probes = _prefix_words(marked.where("settled IS NULL").drop("settled"))
 
-def _candidates(shared: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The pairs of a line and an earlier one whose prefixes have enough words in common."""
+    goes_by_place = F.expr("other_settled OR other_size = size")
+    is_due = F.when(goes_by_place, _other_is_earlier()).otherwise(F.expr("other_size < size"))
+    shared = probes.join(index, "word").where(_may_match(jaccard) & is_due)
     spare = F.min(jaccard.spare(F.least("size", "other_size")))
     pairs = shared.groupBy(*_PLACE, *_OTHER_PLACE).agg((F.count("*") > spare).alias("enough"))
     in_order = (
@@ -249,23 +256,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, pin: scratc
         return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(lines, n)))
 
     each_line = F.inline(let(F.split("text", "\n"), picked)).alias("line_no", "line")
-    lines = pin(texts.join(broadcast_if_small(wanted), "doc_id").select("doc_id", each_line))
-    ours, theirs = (
-        F.array_except(_split_words(F.col(line)), F.array(F.lit("")))
-        for line in ("line", "other_line")
+    words = F.array_except(_split_words(F.col("line")), F.array(F.lit("")))
+    lines = pin(
+        texts.join(broadcast_if_small(wanted), "doc_id")
+        .select("doc_id", each_line)
+        .select(*_PLACE, words.alias("words"))
     )
-
-    def is_similar(both: Column) -> Column:
-        overlap = F.size(F.array_intersect(both[0], both[1])).cast("long")
-        return jaccard.is_enough(overlap, F.size(both[0]).cast("long") + F.size(both[1]))
-
-    return (
-        pairs.join(_as_other(lines), _OTHER_PLACE)
-        .join(lines, _PLACE)
-        .where(let(F.array(ours, theirs), is_similar))
-        .select(*_PLACE)
-        .distinct()
+    overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
+    is_similar = jaccard.is_enough(overlap, F.size("words").cast("long") + F.size("other_words"))
+    earlier = pairs.join(_as_other(lines), _OTHER_PLACE).selectExpr(
+        "doc_id AS later_doc_id", "line_no AS later_line_no", "other_words"
     )
+    # A semi-join stops at each line's first match.
+    is_paired = F.expr("doc_id = later_doc_id AND line_no = later_line_no")
+    return lines.join(earlier, is_paired & is_similar, "semi").select(*_PLACE)
 
 
 def _keep_lines(documents: DataFrame, kept: DataFrame, drop_emptied: bool) -> DataFrame:
