@@ -7,7 +7,7 @@ import pytest
 
 from tests import json_cases, odd_market
 from tests.json_cases import Number, Pairs, any_value, array_of, object_of
-from tests.support import frame, record, rows_of, write_capture
+from tests.support import assert_same_rows, frame, record, rows_of, write_capture
 from ticklane import schemas
 from ticklane.operators import envelopes, ticks
 from ticklane.plans import dashboard, ingest
@@ -111,3 +111,9 @@ def test_no_ending_makes_an_invalid_line_readable_and_minus_zero_stays(spark):
     lines = frame(spark, [(line + x,) for x in ["", *json_cases.CLOSING_TAILS]], "line STRING")
     decoded = envelopes.decode(lines, "line").where("readable")
     assert rows_of(decoded.select("line", "payload.close")) == [(line, ["-0"])]
+
+
+def test_the_catalog_form_of_the_flat_view_gives_the_same_ticks(spark, stored):
+    nested = Capture(spark, stored[0]).envelopes()
+    nested.createOrReplaceTempView("nested")
+    assert_same_rows(spark.sql(ticks.flat_statement("nested")), ticks.flatten(nested))

@@ -1,6 +1,7 @@
 """Envelopes as JSON: encoding, decoding and showing them."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,18 +46,8 @@ def decode(
     Regular envelopes take one pass of the typed parser. The others are read value by value.
     """
     session.configure(rows.sparkSession)
-    fields = [*verbatim, *numeric]
-    if "raw_text" in fields and "raw" not in schemas.tick_layout(fields):
-        fields.append("raw.e")
-    keys = [field.rpartition(".")[2] for field in verbatim]
-    patterns = [_ESCAPED_LETTER, *(f'"{key}"{_IRREGULAR_VALUE}' for key in keys)]
-    is_regular = F.expr(" AND ".join(f"_json NOT RLIKE r'{pattern}'" for pattern in patterns))
-    data_type = f"STRUCT<t_ms: BIGINT, payload: {schemas.payload_type(fields)}>"
-    envelope = F.coalesce(
-        F.when(is_regular, json_text.parse_as(F.col("_json"), data_type, '{"t_ms":%s}')),
-        _read_by_value(F.col("_json"), schemas.tick_layout(fields)),
-    )
     texts = with_costly_column(rows, "_json", column(text))
+    envelope = _envelope_in_json(tuple(verbatim), tuple(numeric))
     return with_costly_column(texts, "_envelope", envelope).select(
         *rows.columns, F.isnotnull("_envelope").alias("readable"), "_envelope.*"
     )
@@ -73,6 +64,22 @@ def from_records(records: DataFrame, *columns: str) -> DataFrame:
     return decoded.where("readable").select("t_ms", "payload")
 
 
+@cache
+def _envelope_in_json(verbatim: tuple[str, ...], numeric: tuple[str, ...]) -> Column:
+    """The expression is large, and building it anew would outlast a stream's small batches."""
+    fields = [*verbatim, *numeric]
+    if "raw_text" in fields and "raw" not in schemas.tick_layout(fields):
+        fields.append("raw.e")
+    keys = [field.rpartition(".")[2] for field in verbatim]
+    patterns = [_ESCAPED_LETTER, *(f'"{key}"{_IRREGULAR_VALUE}' for key in keys)]
+    is_regular = F.expr(" AND ".join(f"_json NOT RLIKE r'{pattern}'" for pattern in patterns))
+    data_type = f"STRUCT<t_ms: BIGINT, payload: {schemas.payload_type(fields)}>"
+    return F.coalesce(
+        F.when(is_regular, json_text.parse_as(F.col("_json"), data_type, '{"t_ms":%s}')),
+        _read_by_value(F.col("_json"), schemas.tick_layout(fields)),
+    )
+
+
 def _text(value: Column) -> Column:
     return json_text.unquote_decimals(json_text.scalar(value, "STRING|BIGINT|DECIMAL", "string"))
 

@@ -88,15 +88,16 @@ def flatten(
 
 def flat_statement(table: str) -> str:
     """``flatten`` over a catalog table as Spark SQL, which is how a catalog stores a view."""
-    event_ms = whole_number_sql(f"tick.{SOURCES['event_ms']}")
-    numbers = (f"{decimal_number_sql(f'tick.{SOURCES[name]}')} AS {name}" for name in NUMBERS)
+    leaves = ", ".join(f"payload.{leaf}" for leaf in SOURCES.values())
+    event_ms = whole_number_sql("tick.event_ms")
+    numbers = (f"{decimal_number_sql(f'tick.{name}')} AS {name}" for name in NUMBERS)
     calendar = " AND ".join(str(times.epoch_millis(end)) for end in (datetime.min, datetime.max))
     return f"""
         SELECT timestamp_millis(if(event_ms BETWEEN {calendar}, event_ms, NULL)) AS ts,
             symbol, {", ".join(NUMBERS)}
         FROM (
             SELECT {event_ms} AS event_ms, tick.symbol, {", ".join(numbers)}
-            FROM {table} LATERAL VIEW explode(payload) AS tick
+            FROM {table} LATERAL VIEW inline(arrays_zip({leaves})) tick AS {", ".join(SOURCES)}
         )
         WHERE symbol IS NOT NULL AND close_24h IS NOT NULL"""
 

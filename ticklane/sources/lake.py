@@ -7,6 +7,7 @@ files; only the folders of the calendar are ever held in one place.
 """
 
 import re
+from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -154,14 +155,17 @@ class Lake:
         if not Files(spark, self.root).exists(self.root):
             raise FileNotFoundError(f"there is no lake at {self.root}")
         enough = _FOLDERS_PER_CORE * spark.sparkContext.defaultParallelism
-        opened, whole, level = [], [], [""]
-        while 0 < len(level) < enough:
-            found = (x for folder in level for x in task_files.entries(system, base, folder))
-            below = [entry.path[len(base) + 1 :] for entry in found if not entry.is_file]
-            opened += level
-            level = list(filter(_ABOVE_MINUTES.fullmatch, below))
-            whole += sorted(set(below) - {STAGING_FOLDER, *level})
-        return [(folder, False) for folder in opened] + [(folder, True) for folder in whole + level]
+        subtrees, upper = [], deque([""])
+        while 0 < len(upper) < enough:
+            found = task_files.entries(system, base, folder := upper.popleft())
+            if any(entry.is_file for entry in found):
+                subtrees.append((folder, False))
+            for below in (entry.path[len(base) + 1 :] for entry in found if not entry.is_file):
+                if _ABOVE_MINUTES.fullmatch(below):
+                    upper.append(below)
+                elif below != STAGING_FOLDER:
+                    subtrees.append((below, True))
+        return subtrees + [(folder, True) for folder in upper]
 
     def _files_in(self, spark: SparkSession, subtrees: list[tuple[str, bool]]) -> DataFrame:
         folders = small_table(spark, subtrees, "folder STRING, recursive BOOLEAN")
