@@ -31,8 +31,6 @@ _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = ["other_doc_id", "other_line_no"]
 _ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
 _FAST_AGGREGATE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
-# If no partition of the index turns out larger than this, it is hashed and nothing is sorted.
-_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def remove_repeated_lines(
@@ -70,9 +68,7 @@ def remove_repeated_lines(
         tried = _with_witnesses(_prefix_words(lines), jaccard, crowd, pin)
         settled = pin(_verified(pin(tried), texts, jaccard, pin))
 
-        with setting(spark, _HASH_JOIN_BYTES, "64m"):
-            candidates = pin(_candidates(lines, settled, jaccard))
-        matched = _verified(candidates, texts, jaccard, pin)
+        matched = _verified(pin(_candidates(lines, settled, jaccard)), texts, jaccard, pin)
 
         kept = scratch.pin(
             lines.join(settled.union(matched), _PLACE, "anti")
@@ -110,6 +106,9 @@ class _Jaccard:
     def is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * (self.p + self.q) >= both_sizes * self.p
 
+    def allows(self, n_differing: Column, both_sizes: Column) -> Column:
+        return n_differing * (self.p + self.q) <= both_sizes * (self.q - self.p)
+
 
 def _split_words(text: Column) -> Column:
     """Lower-cased words, with an empty string wherever two separators meet."""
@@ -122,7 +121,8 @@ def _split_words(text: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS)) == ""
+    """The comparison settles nearly every line by its first character."""
+    return (line < "!") & (F.btrim(line, F.lit(_BLANKS)) == "")
 
 
 def _commonness(texts: DataFrame, counter_bits: int) -> Column:
@@ -199,28 +199,40 @@ def _may_match(jaccard: _Jaccard) -> Column:
     unseen = F.least(size - F.col("position"), other_size - F.col("other_position"))
     differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity")))
     return (
-        jaccard.is_enough(both - differing, 2 * both)
+        jaccard.allows(differing, both)
         & jaccard.is_enough(shorter, both)
         & jaccard.is_enough(unseen + jaccard.spare(shorter), both)
     )
 
 
+def _band(size: Column) -> Column:
+    return F.log2(size).cast("int")
+
+
 def _candidates(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The pairs of an unsettled line and an earlier one whose prefixes share enough words.
 
     Of two unsettled lines the longer probes the short prefix of the other. A settled line never
-    probes, and so is indexed with its whole prefix.
+    probes, and so is indexed with its whole prefix. Each word is indexed under the bands of sizes
+    that it could still match, so lines of very different lengths never meet.
     """
+    size = F.col("size")
     marks = broadcast_if_small(settled).withColumn("settled", F.lit(True))
     marked = lines.join(marks, _PLACE, "left")
-    short_prefix = F.slice("prefix", 1, jaccard.index_length(F.col("size")).cast("int"))
+    short_prefix = F.slice("prefix", 1, jaccard.index_length(size).cast("int"))
     indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short_prefix)
-    index = _as_other(_prefix_words(marked.withColumn("prefix", indexed)))
-    probes = _prefix_words(marked.where("settled IS NULL").drop("settled"))
+    shortest = F.when(F.col("settled"), jaccard.least_overlap(size)).otherwise(size)
+    bands = F.explode(F.sequence(_band(shortest), _band(size * jaccard.q / jaccard.p)))
+    unseen = size - F.col("position") + jaccard.spare(size)
+    index = _prefix_words(marked.withColumn("prefix", indexed).withColumn("band", bands))
+    index = index.where(jaccard.is_enough(unseen, F.expr("size + shiftleft(1L, band)")))
+    unsettled = marked.where("settled IS NULL").drop("settled")
+    probes = _prefix_words(unsettled.withColumn("band", _band(size)))
+    probes, index = (side.withColumn("word", F.expr("word ^ band")) for side in (probes, index))
 
     goes_by_place = F.expr("other_settled OR other_size = size")
     is_due = F.when(goes_by_place, _other_is_earlier()).otherwise(F.expr("other_size < size"))
-    shared = probes.join(index, "word").where(_may_match(jaccard) & is_due)
+    shared = probes.join(_as_other(index), "word").where(_may_match(jaccard) & is_due)
     spare = F.min(jaccard.spare(F.least("size", "other_size")))
     pairs = shared.groupBy(*_PLACE, *_OTHER_PLACE).agg((F.count("*") > spare).alias("enough"))
     in_order = (
