@@ -26,6 +26,8 @@ COUNTER_BITS = 20
 CROWD = 128
 
 _WITNESSES = 4
+# Short keys shuffle more compactly. A collision only adds a candidate.
+_KEY_BITS = 40
 _BLANKS = " \t\r"
 _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = ["other_doc_id", "other_line_no"]
@@ -228,7 +230,8 @@ def _candidates(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Data
     index = index.where(jaccard.is_enough(unseen, F.expr("size + shiftleft(1L, band)")))
     unsettled = marked.where("settled IS NULL").drop("settled")
     probes = _prefix_words(unsettled.withColumn("band", _band(size)))
-    probes, index = (side.withColumn("word", F.expr("word ^ band")) for side in (probes, index))
+    key = F.expr(f"(word ^ band) & {2**_KEY_BITS - 1}")
+    probes, index = probes.withColumn("word", key), index.withColumn("word", key)
 
     goes_by_place = F.expr("other_settled OR other_size = size")
     is_due = F.when(goes_by_place, _other_is_earlier()).otherwise(F.expr("other_size < size"))
