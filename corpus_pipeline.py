@@ -6,10 +6,10 @@ All but the last return documents again, with the same columns, extra ones inclu
 Odd rows fare as follows, and an empty corpus gives an empty result.
 
 - A text that is null or empty has no language and no line, and goes at either of the first two
-stages. The later ones would keep it. Long texts are processed whole. - A null ``lang`` only keeps a
-document out of training, and a null ``source`` is a source of its own. - Rows without a ``doc_id``
-are never taken for duplicates, and are mixed as one document. - Of equal texts the least ``doc_id``
-stays. A repeated row stays once, from near dedup on.
+  stages. The later ones would keep it. Long texts are processed whole.
+- A null ``lang`` only keeps a document out of training. A null ``source`` is a source of its own.
+- Rows without a ``doc_id`` are never taken for duplicates, and are mixed as one document.
+- Of equal texts the least ``doc_id`` stays. A repeated row stays once, from near dedup on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
