@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.support import recorded_rows
 from tests.support import frame, physical_plan, recorded, rows_of
-from ticklane.llm import language_id, queries
+from ticklane.llm import corpus, language_id, queries
 
 LABELLED = "text STRING, lang STRING"
 SAMPLES = [
@@ -39,6 +39,24 @@ def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):
         language_id.fit(twins, max_languages=1)
 
 
+def test_an_unknown_script_gets_a_learnt_language_but_no_confidence(spark):
+    foreign = [
+        "погода сегодня хорошая и дети играют в саду возле старого дома",
+        "ο καιρός είναι ωραίος και τα παιδιά παίζουν στον κήπο",
+        "今天天气很好孩子们在花园里玩" * 2000,
+    ]
+    documents = corpus.read(spark, recorded("sf0.01"), "documents")
+    model = language_id.fit(documents)
+    texts = frame(spark, [(text, None) for text in foreign], LABELLED)
+    for row in language_id.with_language(texts, model).collect():
+        assert row.lang_pred in model.languages and 0 <= row.score < 0.01
+
+    quoting = documents.where("n_chars > 500 AND text LIKE '% the %'")
+    quoting = quoting.selectExpr(f"text || ' {foreign[0]}' AS text")
+    scores = [row.score for row in language_id.with_language(quoting, model).collect()]
+    assert len(scores) > 100 and min(scores) > 0.5
+
+
 def test_held_out_documents_get_their_language(spark):
     labels = {row["doc_id"]: row["lang"] for row in recorded_rows("documents")}
     found = queries.languages(spark, recorded("sf0.01")).collect()

@@ -1,4 +1,8 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+Beside the learnt languages stands one more class, in which all n-grams are equally likely. It is
+never predicted, but takes the probability of a text that resembles none of them.
+"""
 
 import unicodedata
 from collections.abc import Iterator
@@ -19,7 +23,7 @@ UNDETERMINED = "und"
 
 LONGEST_GRAM = 4
 BUCKET_BITS = 16
-# With the number of buckets, this bounds the broadcast matrix: 64 MiB.
+# With the number of buckets, this bounds the broadcast matrix: about 64 MiB.
 MAX_LANGUAGES = 256
 
 _SMOOTHING = 0.1
@@ -29,7 +33,7 @@ _SLICE_BYTES = 2**17
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` holds, for each language, the log probability of each bucket."""
+    """A log prior and a row of buckets for each of ``languages``, and last for an unknown one."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -65,12 +69,13 @@ def fit(documents: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageMod
     rows = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[rows, cells["bucket"].to_numpy()] = cells["n"].to_numpy()
 
-    # N-grams that no language has shown say nothing, rather than favour the smallest language.
+    # N-grams that no language has shown favour the unknown one, rather than the smallest.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + _SMOOTHING
-    matrix = np.zeros(counts.shape, np.float32)
-    matrix[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    log_priors = np.log([sizes[language] for language in languages])
+    matrix = np.zeros((len(languages) + 1, len(seen)), np.float32)
+    matrix[:-1, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    matrix[-1, :-1] = -np.log(np.where(seen[:-1], 2**BUCKET_BITS, _SMOOTHING))
+    log_priors = np.log([*(sizes[language] for language in languages), 1])
     return LanguageModel(
         languages, log_priors, documents.sparkSession.sparkContext.broadcast(matrix)
     )
@@ -80,17 +85,19 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and ``score``, its posterior probability, from ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    has learnt no language. Ties go to the language that sorts first. Texts of any length are read
-    whole, every row is answered, and other columns pass through.
+    has learnt no language. A text in an unknown script gets the nearest language, with a score
+    near 0. Ties go to the language that sorts first. Texts of any length are read whole, every row
+    is answered, and other columns pass through.
     """
 
     def predict(texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
         if model.languages and len(texts):
             grams = _grams(texts)
-            posteriors = _posteriors(grams, model)[:, grams.has_letter]
-            best[grams.has_letter] = posteriors.argmax(axis=0)
-            scores[grams.has_letter] = posteriors.max(axis=0)
+            joint = _log_joint(grams, model)[:, grams.has_letter]
+            odds = np.exp(joint - joint.max(axis=0))
+            best[grams.has_letter] = joint[:-1].argmax(axis=0)
+            scores[grams.has_letter] = odds[:-1].max(axis=0) / odds.sum(axis=0)
         names = pa.array([UNDETERMINED, *model.languages]).take(best + 1)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
@@ -98,15 +105,13 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, per_text(predict, result_type, "text", _SLICE_BYTES))
 
 
-def _posteriors(grams: _Grams, model: LanguageModel) -> np.ndarray:
-    """Languages by texts. Every character is in several n-grams, so their evidence is damped."""
+def _log_joint(grams: _Grams, model: LanguageModel) -> np.ndarray:
+    """Classes by texts. Every character is in several n-grams, so their evidence is damped."""
     evidence = [
         np.add.reduceat(row.take(grams.buckets).sum(axis=0), grams.starts, dtype=np.float64)
         for row in model.log_probabilities.value
     ]
-    joint = np.array(evidence) / LONGEST_GRAM + model.log_priors[:, None]
-    odds = np.exp(joint - joint.max(axis=0))
-    return odds / odds.sum(axis=0)
+    return np.array(evidence) / LONGEST_GRAM + model.log_priors[:, None]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
