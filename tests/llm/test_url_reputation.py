@@ -44,6 +44,39 @@ def test_hosts_with_little_evidence_are_judged_by_their_relatives(shuffling_spar
     assert by_host["new.farm.co.zz"].bad_rate == pytest.approx(0.9, abs=0.05)
 
 
+def test_hosts_of_a_later_crawl_inherit_from_their_domain_or_suffix(spark):
+    rows = outcomes("a.farm.zz", 38, 40) + outcomes("clean.farm.zz", 0, 20)
+    rows += outcomes("a.site.zz", 2, 400) + outcomes("a.spam", 57, 60)
+    rows += outcomes("x.blogs.yy", 30, 30) + outcomes("y.blogs.yy", 0, 300)
+    learnt = url_reputation.host_reputations(frame(spark, rows, OUTCOMES), suffixes=["blogs.yy"])
+    expected = {
+        "new.farm.zz": "block",
+        "clean.farm.zz": "allow",
+        "new.site.zz": "allow",
+        "www.other.zz": "allow",
+        "www.other.spam": "block",
+        "www.x.blogs.yy": "block",
+        "z.blogs.yy": "allow",
+        "never.heard": "allow",
+    }
+    later = frame(spark, [(f"http://{host}/",) for host in expected], "url STRING")
+    judged = url_reputation.with_verdict(later, learnt).collect()
+    assert sorted((row.host, row.verdict) for row in judged) == sorted(expected.items())
+    assert [row.host for row in judged if row.bad_rate is None] == ["never.heard"]
+
+
+def test_bounds_hold_as_often_as_promised_beside_a_huge_host(spark):
+    chance = random.Random(2)
+    rates = {f"h{i}.site{i % 20}.zz": chance.betavariate(2, 6) for i in range(600)}
+    rows = outcomes("www.huge.zz", 1500, 6000)
+    for host, rate in rates.items():
+        rows += outcomes(host, sum(chance.random() < rate for _ in range(20)), 20)
+    learnt = url_reputation.host_reputations(frame(spark, rows, OUTCOMES))
+    hosts = [row for row in learnt.table.collect() if row.name in rates]
+    assert len(hosts) == len(rates)
+    assert 0.02 < sum(rates[row.name] < row.least_bad_rate for row in hosts) / len(hosts) < 0.08
+
+
 def test_the_longest_rule_decides_odd_urls_without_any_outcome(spark):
     expected = [
         ("https://WWW.Example.com/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/"),

@@ -11,13 +11,14 @@ Everything runs in the JVM, on counts per host.
 import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from statistics import NormalDist
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklane.llm.beta import beta_quantile
 from ticklane.llm.joins import lookup
 from ticklane.sources import scratch
 
@@ -29,6 +30,8 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _COUNTRY_SUFFIX = r"(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}"
 # A prior is worth at least this many pages, so that one page never decides alone.
 _WEAKEST_PRIOR = 2.0
+_LEVELS = ("host", "domain", "suffix")
+_RATES = ("bad_rate", "least_bad_rate")
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,27 @@ class Rule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
+@dataclass(frozen=True)
+class Reputations:
+    """A stored ``table`` of ``level``, ``name``, ``bad_rate`` and ``least_bad_rate``.
+
+    The level is host, domain or suffix. Hosts were parted with the further public ``suffixes``.
+    """
+
+    table: DataFrame
+    suffixes: Collection[str] = ()
+
+    def of_hosts(self, hosts: DataFrame) -> DataFrame:
+        """The two rates of each ``host``, or else of its domain or suffix, or else nulls."""
+        found = _with_relatives(hosts, self.suffixes)
+        for level in _LEVELS:
+            known = self.table.where(F.col("level") == level).select("name", *_RATES)
+            known = known.toDF(level, *(f"{level}_{rate}" for rate in _RATES))
+            found = lookup(found, known, level)
+        nearest = (F.coalesce(*(f"{x}_{rate}" for x in _LEVELS)).alias(rate) for rate in _RATES)
+        return found.select("host", *nearest)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     host = F.coalesce(F.regexp_extract(url, _URL, 1), F.lit(""))
@@ -60,13 +84,13 @@ def path_of(url: Column) -> Column:
 
 def host_reputations(
     pages: DataFrame, confidence: float = CONFIDENCE, suffixes: Collection[str] = ()
-) -> DataFrame:
-    """For each host among the ``url`` of pages, its posterior ``bad_rate`` and ``least_bad_rate``.
+) -> Reputations:
+    """The posterior rate of bad pages for each host, domain and suffix among the pages' ``url``.
 
     ``bad`` is each page's outcome, or null if it has none. The true rate is above
-    ``least_bad_rate`` with about the given confidence. ``suffixes`` lists further public suffixes
+    ``least_bad_rate`` with the given confidence. ``suffixes`` lists further public suffixes
     of several labels. Repeated rows count as often as they occur, URLs without a host count for
-    the host "", and without any outcome every rate is one half and every bound zero.
+    the host "", and without any outcome every rate is one half and every bound near zero.
     """
     outcomes = pages.groupBy(host_of(F.col("url")).alias("host"))
     outcomes = outcomes.agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
@@ -83,16 +107,18 @@ def host_reputations(
         by_domain = pin(_posteriors(domains, "domain"))
         by_host = _posteriors(lookup(hosts, by_domain, "domain"), "host")
 
-        deviation = F.expr("sqrt(prior * (1 - prior) / (evidence + 1))")
-        bound = F.greatest(F.col("prior") - NormalDist().inv_cdf(confidence) * deviation, F.lit(0))
-        return scratch.pin(
-            by_host.select("host", F.col("prior").alias("bad_rate"), bound.alias("least_bad_rate"))
+        shapes = F.expr("prior * evidence"), F.expr("(1 - prior) * evidence")
+        levels = (
+            posteriors.select(F.lit(level), level, "prior", beta_quantile(*shapes, 1 - confidence))
+            for level, posteriors in zip(_LEVELS, (by_host, by_domain, by_suffix))
         )
+        table = reduce(DataFrame.union, levels).toDF("level", "name", *_RATES)
+        return Reputations(scratch.pin(table), suffixes)
 
 
 def with_verdict(
     pages: DataFrame,
-    reputations: DataFrame,
+    reputations: Reputations,
     rules: Iterable[Rule] = (),
     max_bad_rate: float = MAX_BAD_RATE,
 ) -> DataFrame:
@@ -100,8 +126,9 @@ def with_verdict(
 
     The longest fitting rule decides; of two equally long ones, that which blocks. Without one,
     ``rule`` is null, and the page is blocked if its host's ``least_bad_rate`` exceeds
-    ``max_bad_rate``. A host without a reputation is allowed. A URL that is null or has no ``://``
-    has an empty host and path. Every row is returned, and other columns pass through.
+    ``max_bad_rate``. A new host has the reputation of its domain, or else of its suffix, and is
+    allowed if both are new too. A URL that is null or has no ``://`` has an empty host and path.
+    Every row is returned, and other columns pass through.
     """
     host, path = F.col("host"), path_of(F.col("page.url"))
     in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == "allow"))
@@ -119,7 +146,8 @@ def with_verdict(
         "least_bad_rate",
     )
     boxed = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
-    judged = lookup(boxed, reputations, "host").select("page", judgement.alias("judgement"))
+    rates = scratch.pin(reputations.of_hosts(boxed.select("host").distinct()))
+    judged = lookup(boxed, rates, "host").select("page", judgement.alias("judgement"))
     added = judged.schema["judgement"].dataType.names
     others = [name for name in pages.columns if name.lower() not in added]
     return judged.select(*(F.col("page")[name].alias(name) for name in others), "judgement.*")
@@ -143,15 +171,31 @@ def _with_relatives(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
 def _posteriors(level: DataFrame, key: str) -> DataFrame:
     """Update each parent's ``prior``, worth ``evidence`` pages, by a child's own counts.
 
-    Beta-binomial counts vary ``1 + (n - 1) * rho`` times as much as binomial ones, where
-    ``rho = 1 / (strength + 1)``. The level's rho is estimated by that moment, and the parent's own
-    uncertainty adds to it.
+    The child's pages are first taken out of its parent's, so that they count only once. The
+    parent's remaining uncertainty adds to the spread of its children.
     """
-    excess = "pow(n_bad - n * prior, 2) / (prior * (1 - prior)) - n"
-    (rho,) = level.selectExpr(f"try_divide(sum({excess}), sum(n * (n - 1d)))").first()
-    spread = max(0.0, rho or 0.0) + 1 / (F.col("evidence") + 1)
+    without_own = _inside(F.expr("(prior * evidence - n_bad) / (evidence - n)"))
+    level = level.withColumns({"prior": without_own, "evidence": F.expr("evidence - n")})
+    spread = _dispersion(level) + 1 / (F.col("evidence") + 1)
     strength = F.greatest(1 / spread - 1, F.least("evidence", F.lit(_WEAKEST_PRIOR)))
     evidence = F.col("n") + strength
     mean = (F.col("n_bad") + strength * F.col("prior")) / evidence
-    inside = F.least(F.greatest(mean, F.lit(1e-12)), F.lit(1 - 1e-12))
-    return level.select(key, inside.alias("prior"), evidence.alias("evidence"))
+    return level.select(key, _inside(mean).alias("prior"), evidence.alias("evidence"))
+
+
+def _dispersion(level: DataFrame) -> float:
+    """The moment estimate of ``rho = 1 / (strength + 1)`` for one level's priors.
+
+    Beta-binomial counts vary ``1 + (n - 1) * rho`` times as much as binomial ones. No child weighs
+    more than twice another, so the largest host does not set the priors of all.
+    """
+    weight, variance = F.expr("1 - 1 / n"), F.expr("prior * (1 - prior)")
+    by_chance = variance * (1 / F.col("n") + weight / (F.col("evidence") + 1))
+    excess = F.expr("pow(n_bad / n - prior, 2)") - by_chance
+    moment = F.try_divide(F.sum(weight * excess), F.sum(weight * weight * variance))
+    (rho,) = level.where("n > 1").select(moment).first()
+    return max(0.0, rho or 0.0)
+
+
+def _inside(rate: Column) -> Column:
+    return F.least(F.greatest(rate, F.lit(1e-12)), F.lit(1 - 1e-12))
