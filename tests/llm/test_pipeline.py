@@ -8,7 +8,7 @@ from tests.support import add_file, frame
 from tests.test_task_retries import failing_once
 from ticklane.sources import scratch
 
-NO_LETTERS, NO_TEXT, COPY, REWRAPPED, WITH_FOOTER = range(100, 105)
+NO_LETTERS, NO_TEXT, COPY, REWRAPPED, WITH_FOOTER, FOREIGN = range(100, 106)
 
 
 def planted_corpus() -> list[tuple]:
@@ -22,9 +22,10 @@ def planted_corpus() -> list[tuple]:
     texts[2] += "\nall rights reserved"
     texts |= {NO_LETTERS: "1 2 3", NO_TEXT: None, COPY: texts[0], REWRAPPED: wrapped(words[1], 90)}
     texts[WITH_FOOTER] = wrapped(words[40], 30) + "\nAll rights reserved"
+    texts[FOREIGN] = "погода сегодня хорошая и дети играют в саду"
     sources = {i: "large" if 6 <= i < 40 else [None, "small"][i % 2] for i in texts}
     rows = [(i, x, "en" if i % 3 else None, sources[i], x and len(x)) for i, x in texts.items()]
-    return [*rows, rows[3], (None, "nameless", None, None, 8)]
+    return [*rows, rows[3], (None, "w1 w2 w3", None, None, 8)]
 
 
 def test_each_stage_takes_effect_even_if_its_tasks_run_twice(spark):
@@ -45,7 +46,7 @@ def test_each_stage_takes_effect_even_if_its_tasks_run_twice(spark):
         if name == "line_dedup":
             assert [row.doc_id for row in kept if "rights" in row.text] == [2]
 
-    assert dropped["language_id"] == {NO_LETTERS, NO_TEXT}
+    assert dropped["language_id"] == {NO_LETTERS, NO_TEXT, FOREIGN}
     assert (dropped["line_dedup"], dropped["near_dedup"]) == ({COPY}, {REWRAPPED})
     assert 8 < len(dropped["mixing"]) < 16 and dropped["mixing"] < set(range(6, 40))
     assert not dropped["packing"]
