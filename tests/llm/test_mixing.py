@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
 from hypothesis import given, settings
@@ -43,6 +44,38 @@ def test_tempering_thins_only_large_sources_and_bounds_the_period():
         Mixture({"a": 0}, 1)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=12), st.integers(1, 50))
+def test_cutting_a_cycle_into_periods_changes_no_slot(amounts, max_period):
+    mixture = Mixture({str(number): amount for number, amount in enumerate(amounts)}, sum(amounts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mixing, "MAX_PERIOD", max_period)
+        pieced = [turn for period in mixture.periods() for turn in mixture.turns(period)]
+    assert pieced == list(mixture.turns())
+
+
+def test_periods_are_exact_for_huge_weights(monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 500)
+    mixture = Mixture({"a": 10**17 + 3, "b": 3 * 10**16, "c": 1}, 2000)
+    pieced = [turn for period in mixture.periods() for turn in mixture.turns(period)]
+    assert pieced == list(islice(mixture.turns(), 2000))
+
+
+def test_every_quota_is_met_over_many_periods(spark, monkeypatch):
+    sizes = {"large": 400, "b": 59, None: 17, "c": 1}
+    sources = Counter(sizes).elements()
+    documents = frame(spark, [(i, source, "x") for i, source in enumerate(sources)], SCHEMA)
+    at_once = mixing.interleave(documents, Mixture.tempered(sizes), block_size=1).collect()
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 14)
+    mixture = Mixture.tempered(sizes)
+    spans = mixing.interleave(documents, mixture, block_size=1).collect()
+    assert {row.source for row in spans if row.slot is None} == {"large"}
+    order = sources_by_slot(spans)
+    assert len(order) == mixture.n_slots and Counter(order) == sizes | {"large": 218}
+    assert_proportionate(order, mixture.weights)
+    assert_same_rows(spans, at_once)
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     chance = random.Random(1)

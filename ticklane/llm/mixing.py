@@ -6,17 +6,20 @@ ceil((k + 1) / w). Giving every slot to the released block that is due first mee
 after any t slots every source has had within one block of w * t. See Baruah et al., "Proportionate
 Progress" (Algorithmica, 1996).
 
-With whole-number weights the order repeats after their sum. One period is worked out from the
-weights alone, and every block then finds its slot by arithmetic.
+With whole-number weights the order repeats after their sum, the *cycle*. It is worked out from the
+weights alone, and every block then finds its slot by arithmetic. A long cycle is cut into *periods*
+that tasks schedule separately. Each takes over the blocks that the one before leaves waiting, so
+the cuts change no slot.
 """
 
 import heapq
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklane.functions.columns import ColumnOrName, column
@@ -25,14 +28,14 @@ from ticklane.session import small_table
 from ticklane.sources import scratch
 
 BLOCK_SIZE = 8192
-# Bounds the sum of the weights, and with it the number of sources and the broadcast period.
+# Bounds the slots that are scheduled or broadcast at once, and the number of sources.
 MAX_PERIOD = 100_000
 
 Source = str | None
 
 
 class Turn(NamedTuple):
-    """The ``turn``-th block of a source within a period, and the slots it may and does take."""
+    """The ``turn``-th block of a source within a cycle, and the slots it may and does take."""
 
     source: Source
     turn: int
@@ -41,6 +44,14 @@ class Turn(NamedTuple):
     slot: int
 
 
+class Period(NamedTuple):
+    """A range of slots, and the sources (by sorted position) that enter it with a block waiting."""
+
+    start: int
+    stop: int
+    carried: list[int]
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Positive whole-number ``weights`` by source, for a stream of ``n_slots`` blocks."""
@@ -51,14 +62,12 @@ class Mixture:
     def __post_init__(self):
         if not all(isinstance(weight, int) and weight > 0 for weight in self.weights.values()):
             raise ValueError("weights must be positive whole numbers")
-        if self.period > MAX_PERIOD:
-            raise ValueError(f"weights must add up to at most {MAX_PERIOD}")
 
     @classmethod
     def longest(cls, weights: Mapping[Source, int], supply: Mapping[Source, int]) -> "Mixture":
         """The mixture that ends when the first source has no block left."""
-        period = sum(weights.values())
-        ends = (supply.get(source, 0) * period // weight for source, weight in weights.items())
+        cycle = sum(weights.values())
+        ends = (supply.get(source, 0) * cycle // weight for source, weight in weights.items())
         return cls(weights, min(ends, default=0))
 
     @classmethod
@@ -69,27 +78,60 @@ class Mixture:
         """
         mean = sum(supply.values()) / max(1, len(supply))
         quotas = {s: min(n, round(mean * (n / mean) ** exponent)) for s, n in supply.items() if n}
-        n_periods = max(1, math.ceil(sum(quotas.values()) / max(1, MAX_PERIOD - len(quotas))))
-        weights = {source: max(1, quota // n_periods) for source, quota in quotas.items()}
-        return cls(weights, n_periods * sum(weights.values()))
+        return cls(quotas, sum(quotas.values()))
 
     @property
-    def period(self) -> int:
+    def cycle(self) -> int:
         return sum(self.weights.values())
 
-    def turns(self) -> Iterator[Turn]:
-        """One period, earliest deadline first. Ties go to the source that sorts first."""
-        period = self.period
-        sources = sorted(self.weights, key=lambda source: (source is not None, source))
-        waiting, released = [(0, i, 0) for i in range(len(sources))], []
-        for slot in range(period):
+    @property
+    def period(self) -> int:
+        return min(self.cycle, MAX_PERIOD)
+
+    def turns(self, period: Period | None = None) -> Iterator[Turn]:
+        """A period or the whole cycle, earliest deadline first. Ties go to the first source."""
+        cycle, (sources, weights) = self.cycle, self._sorted()
+        start, stop, carried = period or Period(0, cycle, [])
+        served = [-(-start * weight // cycle) for weight in weights]
+        for i in carried:
+            served[i] -= 1
+        waiting = sorted((turn * cycle // weights[i], i, turn) for i, turn in enumerate(served))
+        released = []
+        for slot in range(start, stop):
             while waiting and waiting[0][0] <= slot:
                 release, i, turn = heapq.heappop(waiting)
-                deadline = -(-(turn + 1) * period // self.weights[sources[i]])
+                deadline = -(-(turn + 1) * cycle // weights[i])
                 heapq.heappush(released, (deadline, i, turn, release))
             deadline, i, turn, release = heapq.heappop(released)
             yield Turn(sources[i], turn, release, deadline, slot)
-            heapq.heappush(waiting, ((turn + 1) * period // self.weights[sources[i]], i, turn + 1))
+            heapq.heappush(waiting, ((turn + 1) * cycle // weights[i], i, turn + 1))
+
+    def periods(self) -> Iterator[Period]:
+        """The periods of one cycle that the mixture reaches, found without scheduling them.
+
+        How many blocks wait after each slot follows from the releases alone. Those that are still
+        waiting at the end are the ones due last, as far as those numbers leave room for them.
+        """
+        cycle, weights = self.cycle, np.array(self._sorted()[1], object)
+        end, carried = min(cycle, self.n_slots), []
+        for start in range(0, end, MAX_PERIOD):
+            stop = min(start + MAX_PERIOD, end)
+            yield Period(start, stop, carried)
+            backlog = len(carried) + np.cumsum(_releases_per_slot(weights, start, stop) - 1)
+            room = np.minimum.accumulate(backlog[::-1])[::-1]
+            turns = stop * weights // cycle
+            releases, deadlines = turns * cycle // weights, -(-(turns + 1) * cycle // weights)
+            unserved = (releases >= start) | np.isin(np.arange(len(weights)), carried)
+            left = []
+            for i in sorted(np.flatnonzero(unserved & (releases < stop)), key=releases.item):
+                heapq.heappush(left, (deadlines[i], int(i)))
+                if len(left) > room[max(0, releases[i] - start)]:
+                    heapq.heappop(left)
+            carried = sorted(i for _, i in left)
+
+    def _sorted(self) -> tuple[list[Source], list[int]]:
+        sources = sorted(self.weights, key=lambda source: (source is not None, source))
+        return sources, [self.weights[source] for source in sources]
 
 
 def supply(
@@ -123,7 +165,7 @@ def interleave(
     A null, empty or negative size gives one span of length 0, a long document spans many blocks,
     and repeated rows follow one another. The result does not depend on partitioning.
     """
-    spark, period = documents.sparkSession, mixture.period
+    spark, cycle = documents.sparkSession, mixture.cycle
     sized = documents.select("doc_id", "source", _size(size).alias("size"))
     passes = scratch.pin(sized).withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
     last_block = f"(ahead + greatest(size, 1) - 1) div {block_size}"
@@ -135,18 +177,17 @@ def interleave(
     )
 
     weights = small_table(spark, list(mixture.weights.items()), "weighted string, weight long")
-    turn_schema = "served string, turn long, release long, deadline long, slot long"
-    turns = small_table(spark, list(mixture.turns()), turn_schema)
+    turns = _turn_table(spark, mixture)
     placed = (
         spans.join(F.broadcast(weights), F.expr("source <=> weighted"), "left")
-        .join(F.broadcast(turns), F.expr("source <=> served AND block % weight = turn"), "left")
-        .withColumn("origin", F.expr(f"block div weight * {period}"))
+        .join(turns, F.expr("source <=> served AND block % weight = turn"), "left")
+        .withColumn("origin", F.expr(f"block div weight * {cycle}"))
         .withColumn("origin", F.expr(f"if(origin + slot < {mixture.n_slots}, origin, NULL)"))
     )
     return placed.where("epoch = 0 OR origin IS NOT NULL").selectExpr(
         "doc_id",
         "source",
-        f"coalesce(weight / {max(1, period)}, 0) AS share",
+        f"coalesce(weight / {max(1, cycle)}, 0) AS share",
         "epoch",
         "begin - ahead AS start",
         "end - begin AS length",
@@ -169,6 +210,39 @@ def in_mixed_order(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return ordered.drop(*(firsts[name] for name in firsts.columns))
 
 
+def _releases_per_slot(weights: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """How many blocks each slot releases. Weights are Python integers: products outgrow longs."""
+    cycle = weights.sum()
+    first, last = (-(-slot * weights // cycle) for slot in (start, stop))
+    n = (last - first).astype(np.int64)
+    lead, weight, earlier = (
+        np.repeat(values.astype(np.int64), n)
+        for values in (first * cycle - start * weights, weights, np.cumsum(n) - n)
+    )
+    steps = (np.arange(n.sum()) - earlier).astype(np.int64 if cycle < 2**44 else object)
+    return np.bincount(((lead + steps * cycle) // weight).astype(np.int64), minlength=stop - start)
+
+
+def _turn_table(spark: SparkSession, mixture: Mixture) -> DataFrame:
+    """The turns of a cycle, ready for a join. A single period is broadcast."""
+    schema = "served string, turn long, release long, deadline long, slot long"
+    if mixture.cycle == mixture.period:
+        return F.broadcast(small_table(spark, list(mixture.turns()), schema))
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                served, *numbers = zip(*mixture.turns(Period(**row)))
+                columns = [pa.array(served, pa.string()), *map(pa.array, numbers)]
+                yield pa.record_batch(columns, ["served", *Turn._fields[1:]])
+
+    periods = list(mixture.periods())
+    table = small_table(spark, periods, "start long, stop long, carried array<long>")
+    n_tasks = max(1, min(len(periods), shuffle_partitions(table)))
+    # The planner would take the turns to be as few as the periods, and broadcast them.
+    return table.repartition(n_tasks).mapInArrow(schedule, schema).hint("merge")
+
+
 def _size(size: ColumnOrName | None) -> Column:
     measure = F.length("text") if size is None else column(size)
     return F.greatest(measure.cast("long"), F.lit(0))
