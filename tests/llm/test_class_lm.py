@@ -48,7 +48,7 @@ SENTENCES = [" ".join(words) for words in product(*KINDS)] * 5 + ["A rare\tOWL h
 @pytest.fixture(scope="module")
 def model(spark):
     documents = frame(spark, enumerate(SENTENCES), TEXTS)
-    return class_lm.fit(documents, n_classes=6, clustered_words=10, broadcast_words=10)
+    return class_lm.fit(documents, n_classes=6, broadcast_words=10)
 
 
 def test_words_that_are_used_alike_share_a_class(model):
@@ -79,6 +79,23 @@ def test_odd_rows_are_scored_and_word_order_matters(spark, model):
     assert class_lm.score(frame(spark, [], TEXTS), model).collect() == []
 
 
+def test_thousands_of_words_with_one_ending_are_placed_by_their_own_neighbours(spark):
+    texts = [f"the n{i}ing will v{i}ing" for i in range(2500)]
+    model = class_lm.fit(frame(spark, enumerate(texts * 10), TEXTS))
+    rows = [(0, "the n2499ing will v2499ing"), (1, "the v2499ing will n2499ing")]
+    usual, swapped = class_lm.score(frame(spark, rows, TEXTS), model).orderBy("doc_id").collect()
+    assert swapped.perplexity > 100 * usual.perplexity
+
+
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark, shuffling_spark, model):
+    documents = frame(shuffling_spark, enumerate(SENTENCES), TEXTS)
+    joining = class_lm.fit(documents, n_classes=6, broadcast_words=6)
+    assert joining.unlisted.count() == 4
+    rows = list(enumerate([*SENTENCES[-9:], "owl owl the unseen cat"]))
+    expected = class_lm.score(frame(spark, rows, TEXTS), model).collect()
+    assert_same_rows(class_lm.score(frame(shuffling_spark, rows, TEXTS), joining), expected)
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = class_lm.fit(frame(spark, [], TEXTS))
     (row,) = class_lm.score(frame(spark, [(1, "a b")], TEXTS), model).collect()

@@ -2,16 +2,15 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | class of word)
 
-Classes come from exchange clustering over *units*. Each frequent word is a unit. A rarer or unknown
-word has too few neighbours to be placed by them, and shares the unit of all words with its ending.
-So every word has a class and every bigram of the corpus counts, while each word keeps its own
-emission probability.
+Classes come from exchange clustering over *units*. Every word that is seen often enough is a unit,
+however many there are. A rarer or unknown word has too few neighbours to be placed by them, and
+shares the unit of all such words with its ending. So every word has a class and every bigram of the
+corpus counts, while each word keeps its own emission probability.
 
 The vocabulary grows with the corpus and stays a table. Only its most frequent words are broadcast;
-the counts of the others are joined in.
+the counts, units and classes of the others are joined in.
 """
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,16 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklane.llm import exchange
 from ticklane.llm.batches import Words, bounds_of, per_text, slices, split_words
+from ticklane.operators.series import Series
 from ticklane.sources import scratch
 
 N_CLASSES = 32
 N_PASSES = 8
-CLUSTERED_WORDS = 4096
 BROADCAST_WORDS = 2**18
 # Added to the count of every word, and of every pair of classes.
 SMOOTHING = 0.1
@@ -37,17 +36,20 @@ SMOOTHING = 0.1
 _END = ""
 _N_ENDINGS = 2048
 _LONGEST_BROADCAST_WORD = 64
-# A unit that is seen less often stays in a class of rare units, beside that of the end token.
+# A word that is seen less often goes by its ending, and such an ending stays in a class of rare
+# units, beside that of the end token.
 _LEAST_EVIDENCE = 10
 _END_CLASS, _RARE_CLASS, _FIRST_OPEN_CLASS = range(3)
 _SLICE_BYTES = 8 * 2**20
+_SUMS = "struct<n long, known long, log_counts double, log_rest double, rare array<string>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """The end token and the most frequent words, with their counts in descending order.
 
-    The first ``n_own`` of them are units of their own. The units of endings follow those.
+    The first ``n_own`` of them are units of their own. The units of endings follow those, and
+    from ``n_units`` on come those of words that are not listed here.
     """
 
     frequent: Broadcast
@@ -71,6 +73,9 @@ class ClassModel:
 
     A word's probability within its class is its smoothed count over the class's total. That total
     includes one unseen word for each of the class's endings.
+
+    ``classes`` covers the lexicon's units. ``unlisted`` has any other ``word`` that is a unit of
+    its own, with its class as ``value``.
     """
 
     vocabulary: DataFrame
@@ -78,6 +83,7 @@ class ClassModel:
     n_types: int
     lexicon: Lexicon
     classes: np.ndarray
+    unlisted: DataFrame
     transition_probabilities: np.ndarray
     class_totals: np.ndarray
 
@@ -86,13 +92,11 @@ def fit(
     documents: DataFrame,
     n_classes: int = N_CLASSES,
     n_passes: int = N_PASSES,
-    clustered_words: int = CLUSTERED_WORDS,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
     """Learn from the whole ``text`` of every row; see ``score`` for the tokens.
 
-    Repeated rows count as often as they occur. Equally frequent words are treated alike, so fewer
-    than ``clustered_words`` may be units. Without any row, all words are equally unknown.
+    Repeated rows count as often as they occur. Without any row, all words are equally unknown.
     ``broadcast_words`` affects only the cost.
     """
     if n_classes <= _FIRST_OPEN_CLASS:
@@ -100,26 +104,37 @@ def fit(
     texts = documents.select("text")
     counted = texts.mapInArrow(_count_words, "word string, n long")
     vocabulary = scratch.pin(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    lexicon = _lexicon(vocabulary, clustered_words, max(clustered_words, broadcast_words))
-    tokens, types = _unit_sizes(vocabulary, lexicon)
-
-    movable = 1 + np.flatnonzero(tokens[1:] >= _LEAST_EVIDENCE)
+    lexicon = _lexicon(vocabulary, broadcast_words)
     open_classes = range(_FIRST_OPEN_CLASS, n_classes)
-    classes = np.full(lexicon.n_units, _RARE_CLASS)
-    classes[0], classes[movable] = _END_CLASS, np.resize(open_classes, len(movable))
     with scratch.workspace(documents.sparkSession) as pin:
-        bigrams = pin(_bigrams(texts, lexicon))
-        found = exchange.cluster(bigrams, classes, movable, open_classes, n_passes)
-
-    outcomes = np.where(np.arange(lexicon.n_units) < lexicon.n_own, 1, types + 1)
-    class_totals = np.bincount(found.classes, tokens + SMOOTHING * outcomes, n_classes)
-    smoothed = found.transitions() + SMOOTHING * (class_totals > 0)
+        words = pin(_with_units(vocabulary, lexicon))
+        n_tokens, n_types, last_unit = words.selectExpr(
+            "coalesce(sum(n), 0)", "count(*)", "coalesce(max(unit), 0)"
+        ).first()
+        if last_unit >= exchange.MAX_WORDS:
+            raise ValueError(f"cannot number more than {exchange.MAX_WORDS} units")
+        units = pin(_units(words, lexicon, open_classes))
+        unlisted = words.where(F.col("unit") >= lexicon.n_units)
+        blocks = exchange.Blocks(_listed_tokens(units, lexicon), n_tokens)
+        dealt = _bigrams(texts, lexicon, unlisted.selectExpr("word", "unit AS value"), blocks)
+        start = units.withColumnRenamed("unit", "word")
+        found = exchange.cluster(dealt, start, lexicon.n_units, open_classes, n_passes, pin)
+
+        classes = found.table.selectExpr("word AS unit", "class")
+        unlisted = scratch.pin(unlisted.join(classes, "unit").selectExpr("word", "class AS value"))
+        by_class = units.drop("class").join(classes, "unit").groupBy("class")
+        class_totals = np.zeros(n_classes)
+        for number, tokens, outcomes in by_class.sum("tokens", "outcomes").collect():
+            class_totals[number] = tokens + SMOOTHING * outcomes
+
+    smoothed = found.transitions + SMOOTHING * (class_totals > 0)
     return ClassModel(
         vocabulary,
-        int(tokens.sum()),
-        int(types.sum()),
+        n_tokens,
+        n_types,
         lexicon,
-        found.classes,
+        found.frequent,
+        unlisted,
         smoothed / smoothed.sum(axis=1, keepdims=True),
         class_totals,
     )
@@ -136,13 +151,17 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     # The count of the word itself is the one factor of its probability that is left out here.
     with np.errstate(divide="ignore", invalid="ignore"):
         log_rest = np.log10(model.transition_probabilities / model.class_totals)
-    sums = per_text(
-        functools.partial(_partial_scores, model.lexicon, model.classes, log_rest),
-        "struct<n long, known long, log_counts double, log_rest double, rare array<string>>",
-        "text",
-        _SLICE_BYTES,
-    )
-    numbered = documents.select("doc_id", sums.alias("sums"))
+    lexicon, classes = model.lexicon, model.classes
+
+    @F.arrow_udf(_SUMS)
+    def sums(texts: pa.Array, unlisted: pa.Array) -> pa.Array:
+        parts = slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays(
+            [_partial_scores(lexicon, classes, unlisted, log_rest, part) for part in parts]
+        )
+
+    texts = _with_unlisted(documents.select("doc_id", "text"), lexicon, model.unlisted)
+    numbered = texts.select("doc_id", sums.asNondeterministic()("text", "unlisted").alias("sums"))
     partial = scratch.pin(
         numbered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*")
     )
@@ -190,7 +209,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.codes)})
 
 
-def _lexicon(vocabulary: DataFrame, clustered_words: int, broadcast_words: int) -> Lexicon:
+def _lexicon(vocabulary: DataFrame, broadcast_words: int) -> Lexicon:
     """Find the count above which few enough words lie, and collect just those."""
     words = vocabulary.where(F.octet_length("word").between(1, _LONGEST_BROADCAST_WORD))
     histogram = words.groupBy("n").count().orderBy(F.desc("n")).limit(broadcast_words).toArrow()
@@ -206,53 +225,118 @@ def _lexicon(vocabulary: DataFrame, clustered_words: int, broadcast_words: int)
         pa.concat_arrays([pa.array([_END], listed["word"].type), *listed["word"].chunks]),
         np.append(n_ends, listed["n"].to_numpy()),
     )
-    n_own = 1 + int(n_above[n_above <= clustered_words].max(initial=0))
+    n_own = 1 + int((listed["n"].to_numpy() >= _LEAST_EVIDENCE).sum())
     return Lexicon(vocabulary.sparkSession.sparkContext.broadcast(frequent), n_own)
 
 
-def _unit_sizes(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How many tokens, and how many different words, each unit has."""
+def _with_units(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add each word's ``unit``, and its ``rank`` by count if it has that unit to itself."""
+    is_attested = (F.col("n") >= _LEAST_EVIDENCE) & (F.col("word") != _END)
+    attested = vocabulary.where(is_attested).selectExpr("*", "n > 0 AS seen", "-n AS rarity")
+    ranked = Series(attested, ["seen"], ["rarity", "word"]).annotate({}, position="rank")
+    words = ranked.select("word", "n", "rank").unionByName(
+        vocabulary.where(~is_attested), allowMissingColumns=True
+    )
     unit = per_text(lambda words: pa.array(lexicon.look_up(words)[0]), "long", "word", _SLICE_BYTES)
-    found = vocabulary.select(unit.alias("unit"), "n").groupBy("unit").agg(F.sum("n"), F.count("*"))
-    units, *counts = (column.to_numpy() for column in found.toArrow().columns)
-    sizes = np.zeros((2, lexicon.n_units), np.int64)
-    sizes[:, units] = counts
-    return sizes
+    own = f"if(unit < {lexicon.n_own}, unit, coalesce({lexicon.n_units} + rank, unit))"
+    return words.withColumn("unit", unit).withColumn("unit", F.expr(own))
+
+
+def _units(words: DataFrame, lexicon: Lexicon, open_classes: range) -> DataFrame:
+    """Each unit's ``tokens``, ``outcomes`` (its words and any unseen one), and first ``class``."""
+    listed = words.sparkSession.range(lexicon.n_units).selectExpr(
+        "id AS unit", "0L AS n", f"int(id >= {lexicon.n_own}) AS outcomes"
+    )
+    both = words.withColumn("outcomes", F.lit(1)).unionByName(listed, allowMissingColumns=True)
+    units = both.groupBy("unit").agg(
+        F.expr("sum(n) AS tokens"),
+        F.expr("greatest(sum(outcomes), 1) AS outcomes"),
+        F.expr("max(rank) AS rank"),
+    )
+    # Open classes are dealt out in turn: to the words by rank, and then to the endings.
+    n_ranked = words.where("rank IS NOT NULL").count()
+    is_movable = (F.col("unit") > 0) & (F.col("tokens") >= _LEAST_EVIDENCE)
+    so_far = F.count_if(is_movable).over(Window.partitionBy("rank").orderBy("unit"))
+    turn = F.coalesce("rank", n_ranked + so_far) - 1
+    place = F.expr(f"if(unit = 0, 0, coalesce(rank, unit + {1 + n_ranked - lexicon.n_own}))")
+    first_class = (
+        F.when(F.col("unit") == 0, _END_CLASS)
+        .when(is_movable, open_classes.start + turn % len(open_classes))
+        .otherwise(_RARE_CLASS)
+    )
+    return units.withColumns({"class": first_class, "place": place})
 
 
-def _bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How often each unit follows each other. Joined in a ring, every text follows an end token."""
+def _listed_tokens(units: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    listed = units.where(F.col("unit") < lexicon.n_units).select("unit", "tokens").toArrow()
+    return listed.sort_by("unit")["tokens"].to_numpy()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_unlisted(rows: DataFrame, lexicon: Lexicon, values: DataFrame) -> DataFrame:
+    """Add ``unlisted``: the entries of ``values`` for the text's words that the lexicon lacks."""
+    if values.isEmpty():
+        return rows.selectExpr("*", "cast(NULL AS array<struct<word string, value long>>) unlisted")
+
+    def lacking(texts: pa.Array) -> pa.Array:
+        tokens = _tokens(texts)
+        return _lacking(tokens, lexicon.look_up(tokens.distinct)[1])
+
+    # Rows that share a key only get some entries that they do not need.
+    keyed = rows.withColumn("key", F.xxhash64(*rows.columns))
+    asked = keyed.select("key", per_text(lacking, "array<string>", "text", _SLICE_BYTES).alias("x"))
+    found = asked.select("key", F.explode(F.array_distinct("x")).alias("word")).join(values, "word")
+    entries = found.groupBy("key").agg(F.collect_set(F.struct("word", "value")).alias("unlisted"))
+    return keyed.join(entries.hint("merge"), "key", "left").drop("key")
+
+
+def _lacking(tokens: Words, counts: np.ndarray) -> pa.Array:
+    is_rare = (counts < 0)[tokens.codes]
+    words = tokens.distinct.take(tokens.codes[is_rare])
+    return pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], words)
+
+
+def _values(words: pa.Array, unlisted: pa.Array, otherwise: np.ndarray) -> np.ndarray:
+    """Each word's value among a batch's ``unlisted`` entries, if it has one."""
+    known, values = unlisted.flatten().flatten()
+    found = values.take(pc.index_in(words, known)).fill_null(-1).to_numpy()
+    return np.where(found >= 0, found, otherwise)
+
+
+def _bigrams(
+    texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame, blocks: exchange.Blocks
+) -> DataFrame:
+    """The pairs of units, dealt into blocks. Joined in a ring, every text follows an end token."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens in map(_tokens, slices(batch["text"], _SLICE_BYTES)):
-                units = lexicon.look_up(tokens.distinct)[0][tokens.codes]
-                pairs, n = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
-                yield pa.record_batch({"pair": pairs, "n": n})
+                listed = lexicon.look_up(tokens.distinct)[0]
+                units = _values(tokens.distinct, batch["unlisted"], listed)[tokens.codes]
+                yield blocks.deal(np.roll(units, 1), units)
 
-    totals = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return totals.selectExpr("shiftright(pair, 32) AS left", f"pair % {2**32} AS right", "n")
+    return _with_unlisted(texts, lexicon, unlisted).mapInArrow(deal, exchange.DEALT)
 
 
 def _partial_scores(
-    lexicon: Lexicon, unit_classes: np.ndarray, log_rest: np.ndarray, texts: pa.Array
+    lexicon: Lexicon,
+    unit_classes: np.ndarray,
+    unlisted: pa.Array,
+    log_rest: np.ndarray,
+    texts: pa.Array,
 ) -> pa.Array:
-    """Each text's sums as far as the lexicon can tell, and the words that it does not list."""
+    """Each text's sums but for the counts of words that the lexicon lacks, and those words."""
     tokens = _tokens(texts)
     units, counts = lexicon.look_up(tokens.distinct)
-    classes = unit_classes[units][tokens.codes]
+    classes = _values(tokens.distinct, unlisted, unit_classes[units])[tokens.codes]
 
     def per_document(values: np.ndarray, dtype: type) -> pa.Array:
         return pa.array(np.add.reduceat(values, tokens.bounds[:-1], dtype=dtype))
 
-    is_rare = (counts < 0)[tokens.codes]
     fields = {
         "n": pa.array(np.diff(tokens.bounds)),
         "known": per_document((counts > 0)[tokens.codes], np.int64),
         "log_counts": per_document(np.log10(counts.clip(0) + SMOOTHING)[tokens.codes], np.float64),
         "log_rest": per_document(log_rest[np.roll(classes, 1), classes], np.float64),
-        "rare": pa.ListArray.from_arrays(
-            bounds_of(is_rare)[tokens.bounds], tokens.distinct.take(tokens.codes[is_rare])
-        ),
+        "rare": _lacking(tokens, counts),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

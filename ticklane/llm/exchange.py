@@ -4,17 +4,32 @@ A word is moved to the class in which it raises the likelihood most (Kneser and
 depends only on how often each class precedes and follows it, so one pass over the bigram counts
 serves all words, and they move together (Uszkoreit and Brants, ACL 2008). Moves made together can
 spoil each other; a pass that does not gain is undone and tried with half as many.
+
+Classes and the counts around each word are tables, and gains are computed in tasks. Only the
+classes of a bounded number of frequent words are broadcast; those of the others are joined in.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklane.llm.batches import bounds_of
+from ticklane.sources.scratch import Pin
+
+# What ``deal`` gives: a block's bigrams, packed apart for broadcast and for joined neighbours.
+DEALT = "block long, joined boolean, packed binary"
+MAX_WORDS = 2**31
+
 _CELLS_AT_ONCE = 2**18
+_BLOCK_TOKENS = 2**20
+_BLOCK_WORDS = 2**13
 
 
 @dataclass(frozen=True)
@@ -38,8 +53,7 @@ class Clustering:
 
     def log_likelihood(self) -> float:
         """That of the corpus, up to a term that no clustering changes."""
-        counts = self.transitions()
-        return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
+        return _log_likelihood(self.transitions())
 
     def gains(self, words: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """For each of some words and each class, what moving only that word there would gain."""
@@ -62,57 +76,213 @@ class Clustering:
         return joining - joining[each, own, None]
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Deals bigrams into blocks of about equal size, each with the neighbours of some words.
+
+    ``frequent`` has the counts of the first words, whose classes are broadcast. One that would
+    crowd its block is spread over several.
+    """
+
+    frequent: np.ndarray
+    n_tokens: int
+
+    def deal(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``DEALT``, which hold each of some bigrams as a *link* of either of its words."""
+        differ, n_blocks = left != right, 1 + self.n_tokens // _BLOCK_TOKENS
+        both = np.append(left << 32 | right << 1, (right << 32 | left << 1 | 1)[differ])
+        links, n = np.unique(both, return_counts=True)
+        word, other, _ = _ends(links)
+        tokens = self.frequent.take(word, mode="clip") * (word < len(self.frequent))
+        block = (word + other % (1 + 8 * tokens // _BLOCK_TOKENS)) % n_blocks
+        keys = (2 * block + (other >= len(self.frequent))).astype(np.min_scalar_type(2 * n_blocks))
+        order, sizes = np.argsort(keys, kind="stable"), np.bincount(keys)
+        used = np.flatnonzero(sizes)
+        parts = (order[start:stop] for start, stop in pairwise(bounds_of(sizes[used])))
+        packed = pa.array([_pack(links[part], n[part]) for part in parts], pa.binary())
+        return pa.record_batch({"block": used // 2, "joined": used % 2 == 1, "packed": packed})
+
+
+@dataclass(frozen=True)
+class Classes:
+    """Every ``word`` with its ``class``, those of the ``frequent`` ones, and the class bigrams."""
+
+    table: DataFrame
+    frequent: np.ndarray
+    transitions: np.ndarray
+
+
 def cluster(
-    bigrams: DataFrame,
-    classes: np.ndarray,
-    movable: np.ndarray,
+    dealt: DataFrame,
+    words: DataFrame,
+    n_frequent: int,
     open_classes: range,
     n_passes: int,
-) -> Clustering:
-    """Improve ``classes`` by moving the ``movable`` words among the last, ``open_classes``.
+    pin: Pin,
+) -> Classes:
+    """Improve the classes by moving words among the last, ``open_classes``. Other words stay.
 
-    ``bigrams`` is a stored table of ``left``, ``right`` and their count ``n``. Each pass reads it
-    once, and collects two numbers per word and class however large the corpus is.
+    ``dealt`` has the bigrams, from ``Blocks.deal``. ``words`` is a stored table of each ``word``'s
+    number, its first ``class``, and its ``place`` (from 0) in each pass's random draws.
     """
-    best, share = measure(bigrams, classes, open_classes.stop), 1.0
-    random, targets = np.random.default_rng(0), None
-    for _ in range(n_passes):
+    n_classes, n_words = open_classes.stop, words.count()
+    links = pin(dealt.groupBy("block", "joined").applyInArrow(_add_up, DEALT))
+    near, far = links.where("NOT joined"), links.where("joined")
+    far_schema = "word long, other long, side long, n long"
+    far = None if far.isEmpty() else pin(far.mapInArrow(_link_rows, far_schema))
+
+    def measure(classes: DataFrame) -> Classes:
+        listed = classes.where(F.col("word") < n_frequent).select("word", "class").toArrow()
+        frequent = np.zeros(n_frequent, np.min_scalar_type(n_classes))
+        frequent[listed["word"].to_numpy()] = listed["class"].to_numpy()
+        parts = _near_counts(near, frequent, n_classes)
+        if far is not None:
+            parts = parts.unionByName(_far_counts(far, classes, n_classes))
+        table = pin(_with_counts(classes, parts, n_classes, 1 + n_words // _BLOCK_WORDS))
+        return Classes(table, frequent, _transitions(table, n_classes))
+
+    best, share, targets = measure(words.select("word", "place", "class")), 1.0, None
+    for number in range(n_passes):
         if targets is None:
-            targets = _best_classes(best, movable, open_classes)
-        if np.array_equal(targets, best.classes):
-            break
-        moved = np.where(random.random(len(classes)) < share, targets, best.classes)
-        trial = measure(bigrams, moved, open_classes.stop)
-        if trial.log_likelihood() > best.log_likelihood():
+            targets = pin(_targets(best, open_classes))
+            if targets.where("target != class").isEmpty():
+                break
+        moved = F.col("target")
+        if share < 1:
+            draw = F.arrow_udf(_draws, "double")(F.col("place") + number * n_words)
+            moved = F.when(draw < share, moved).otherwise(F.col("class"))
+        trial = measure(targets.select("word", "place", moved.alias("class")))
+        if _log_likelihood(trial.transitions) > _log_likelihood(best.transitions):
             best, targets = trial, None
         else:
             share /= 2
     return best
 
 
-def measure(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
-    """Count the classes around every word."""
+def _draws(places: pa.Array) -> pa.Array:
+    """The numbers at some places of one random sequence, the same in whichever task."""
+    bits = np.random.PCG64(0)
+    random, drawn = np.random.Generator(bits), []
+    for step in np.diff(places.to_numpy(), prepend=-1).tolist():
+        bits.advance(step - 1)
+        drawn.append(random.random())
+    return pa.array(drawn, pa.float64())
+
+
+def _ends(links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each link's word, its neighbour, and the neighbour's side: 0 for after, 1 for before."""
+    return links >> 32, links >> 1 & MAX_WORDS - 1, links & 1
+
+
+def _pack(links: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted links and their counts as one value, so that a pass costs no work per row."""
+    batch, sink = pa.record_batch({"step": np.diff(links, prepend=0), "n": n}), io.BytesIO()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue()
+
+
+def _unpack(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    batch = pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
+    return np.cumsum(batch["step"].to_numpy()), batch["n"].to_numpy()
+
+
+def _add_up(block: pa.Table) -> pa.Table:
+    links, n = map(np.concatenate, zip(*map(_unpack, block["packed"])))
+    order = np.argsort(links, kind="stable")
+    starts = np.flatnonzero(np.diff(links[order], prepend=-1))
+    packed = _pack(links[order[starts]], np.add.reduceat(n[order], starts))
+    return block.select(["block", "joined"])[:1].append_column("packed", pa.array([packed]))
+
+
+def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for links, n in map(_unpack, batch["packed"]):
+            yield pa.record_batch([*_ends(links), n], ["word", "other", "side", "n"])
+
+
+def _near_counts(near: DataFrame, classes: np.ndarray, n_classes: int) -> DataFrame:
+    """Per word, ``cells`` and their counts ``n``: classes after it, classes before it, itself."""
     width = 2 * n_classes + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(len(classes) * width, np.int64)
         for batch in batches:
-            left, right, n = (batch[name].to_numpy() for name in ("left", "right", "n"))
-            differ = left != right
-            np.add.at(cells, left * width + np.where(differ, classes[right], width - 1), n)
-            np.add.at(cells, right * width + n_classes + classes[left], n * differ)
-        used = np.flatnonzero(cells)
-        yield pa.record_batch({"cell": used, "n": cells[used]})
-
-    counted = bigrams.mapInArrow(count, "cell long, n long").groupBy("cell")
+            for links, n in map(_unpack, batch["packed"]):
+                word, other, side = _ends(links)
+                cell = np.where(word == other, width - 1, side * n_classes + classes[other])
+                is_first = np.diff(word, prepend=-1) > 0
+                totals = np.bincount((np.cumsum(is_first) - 1) * width + cell, n)
+                used = np.flatnonzero(totals)
+                bounds = bounds_of(np.bincount(used // width))
+                lists = [pa.ListArray.from_arrays(bounds, x) for x in (used % width, totals[used])]
+                yield pa.record_batch([word[is_first], *lists], ["word", "cells", "n"])
+
+    return near.mapInArrow(count, "word long, cells array<long>, n array<double>")
+
+
+def _far_counts(far: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
+    """The same for the neighbours whose classes are not broadcast."""
+    cell = F.expr(f"if(word = other, {2 * n_classes}, side * {n_classes} + class) AS cell")
+    classed = far.join(classes.selectExpr("word AS other", "class"), "other")
+    totals = classed.groupBy("word", cell).agg(F.sum("n").alias("n"))
+    return totals.selectExpr("word", "array(cell) AS cells", "array(double(n)) AS n")
+
+
+def _with_counts(classes: DataFrame, parts: DataFrame, n_classes: int, n_blocks: int) -> DataFrame:
+    """Add up each word's parts as ``counts``: the bytes of one double for every cell."""
+    width = 2 * n_classes + 1
+
+    def add(rows: pa.Table) -> pa.Table:
+        own = rows.select(["word", "place", "class"]).drop_null().sort_by("word")
+        owners = rows["word"].to_numpy()[pc.list_parent_indices(rows["cells"]).to_numpy()]
+        cells, n = (pc.list_flatten(rows[name]).to_numpy() for name in ("cells", "n"))
+        at = np.searchsorted(own["word"].to_numpy(), owners) * width + cells
+        counts = np.bincount(at, n, len(own) * width).astype(np.float64).reshape(-1, width)
+        return own.append_column("counts", pa.array([row.tobytes() for row in counts]))
+
+    both = classes.unionByName(parts, allowMissingColumns=True)
+    blocks = both.withColumn("block", F.col("word") % n_blocks).groupBy("block")
+    return blocks.applyInArrow(add, "word long, place long, class long, counts binary")
+
+
+def _clustering(batch: pa.RecordBatch, n_classes: int) -> Clustering:
+    counts = np.frombuffer(b"".join(batch["counts"].to_pylist())).reshape(-1, 2 * n_classes + 1)
+    after, before = counts[:, :n_classes], counts[:, n_classes:-1]
+    return Clustering(batch["class"].to_numpy(), after, before, counts[:, -1])
+
+
+def _transitions(table: DataFrame, n_classes: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_clustering(batch, n_classes).transitions().ravel() for batch in batches)
+        n = sum(parts, np.zeros(n_classes**2))
+        yield pa.record_batch({"cell": np.arange(len(n)), "n": n})
+
+    counted = table.mapInArrow(count, "cell long, n double").groupBy("cell")
     totals = counted.agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((len(classes), width))
-    table.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return Clustering(classes, table[:, :n_classes], table[:, n_classes:-1], table[:, -1])
+    transitions = np.zeros((n_classes, n_classes))
+    transitions.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    return transitions
+
 
+def _targets(classes: Classes, open_classes: range) -> DataFrame:
+    """Every word with its ``target``, the class in which it would gain most."""
+    transitions = classes.transitions
 
-def _best_classes(clustering: Clustering, movable: np.ndarray, open_classes: range) -> np.ndarray:
-    transitions, best = clustering.transitions(), clustering.classes.copy()
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = _best_classes(_clustering(batch, open_classes.stop), transitions, open_classes)
+            yield batch.drop_columns("counts").append_column("target", pa.array(best))
+
+    return classes.table.mapInArrow(choose, "word long, place long, class long, target long")
+
+
+def _best_classes(
+    clustering: Clustering, transitions: np.ndarray, open_classes: range
+) -> np.ndarray:
+    best = clustering.classes.copy()
+    movable = np.flatnonzero(best >= open_classes.start)
     step = max(1, _CELLS_AT_ONCE // transitions.size)
     for start in range(0, len(movable), step):
         words = movable[start : start + step]
@@ -122,5 +292,9 @@ def _best_classes(clustering: Clustering, movable: np.ndarray, open_classes: ran
     return best
 
 
+def _log_likelihood(transitions: np.ndarray) -> float:
+    return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
