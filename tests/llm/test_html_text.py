@@ -56,6 +56,19 @@ def test_text_runs_from_a_surge_to_the_next_dive():
     assert texts == [["So.", FIRST], [SECOND]]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_links_within_the_article_are_kept(tag):
+    body = f"<h1>Flood</h1><p>{FIRST}</p><h2><a href='#x'>Results</a></h2>{LINKS}<p>{SECOND}</p>"
+    page = f"{LINKS}<{tag}>{body}<p>See <a href=x>the whole report</a></p></{tag}>{LINKS}"
+    expected = ["Flood", FIRST, "Results", *["Another page"] * 8, SECOND, "See the whole report"]
+    assert main_text(page).split("\n") == expected
+
+
+def test_a_declared_article_may_begin_and_end_with_a_link():
+    body = f"<h2><a href=x>Results</a></h2><p>{FIRST}</p><p><a href=y>{SECOND}</a></p>"
+    assert main_text(f"{LINKS}<article>{body}</article>{LINKS}") == f"Results\n{FIRST}\n{SECOND}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a &amp;lt;\n\t<b>b</b>c &lt;p&gt; <a href=x>d</a> &#233;&#x1F600; 1 < 2 <br>e"
     assert main_text(page) == "a &lt; bc <p> d é😀 1 < 2\ne"

@@ -22,6 +22,7 @@ _CONTAINERS = frozenset(
     "div section article main table td center details header footer nav aside menu form "
     "fieldset dialog".split()
 )
+_PROSE = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
 _ENDS_A_PARAGRAPH = (_PARAGRAPHS | _CONTAINERS) - {"br"}
 _ENDED_BY_A_SIBLING = frozenset("a li dt dd td th tr option".split())
 
@@ -55,7 +56,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
-# A line with this share of its letters inside links is navigation, whatever it is called.
+# A line with this share of its letters inside links may be navigation, and weighs less.
 _LINK_SHARE = 0.75
 
 
@@ -86,10 +87,14 @@ class Element:
 
 
 class Line(NamedTuple):
-    """The text of a block, or a blank line where there was only markup."""
+    """The text of a block, or a blank line where there was only markup.
+
+    ``weight`` is how many of its characters count as a sign of the article.
+    """
 
     text: str
     block: Element
+    weight: int = 0
 
     @property
     def is_headline(self) -> bool:
@@ -210,12 +215,22 @@ def _lines(content: list[tuple[Element, str | None]]) -> Iterator[Line]:
             continue
         if line := " ".join("".join(text for _, text in texts).split()):
             block = texts[0][0].block
-            yield Line("" if block.tag != "h1" and _is_navigation(texts) else line, block)
+            yield Line(line, block, _weight(line, block, texts))
         texts = []
         if element.container is element and not element.stripped:
             yield Line("", element)
 
 
-def _is_navigation(texts: list[tuple[Element, str]]) -> bool:
+def _weight(line: str, block: Element, texts: list[tuple[Element, str]]) -> int:
+    """A line's length or, if it is mostly links, its letters outside them.
+
+    What the page declares as text of its article always weighs something.
+    """
     linked = sum(sum(map(str.isalnum, text)) for element, text in texts if element.in_link)
-    return linked > 0 and linked >= _LINK_SHARE * sum(sum(map(str.isalnum, t)) for _, t in texts)
+    if not linked or block.tag == "h1":
+        return len(line)
+    letters = sum(map(str.isalnum, line))
+    if linked < _LINK_SHARE * letters:
+        return len(line)
+    is_declared = block.container.tag == "article" or (block.in_article and block.tag in _PROSE)
+    return max(letters - linked, int(is_declared))

@@ -2,7 +2,8 @@
 
 With its markup stripped, a page is a column of lines, most of them blank or short. Summing their
 lengths over a sliding window gives a curve that surges where prose starts and dives to zero where
-it ends. The article is the text from its first surge to its last dive.
+it ends. The article is the text from its first surge to its last dive. Lines that are mostly links
+add little or nothing to the curve, but within the article they are kept like any other.
 """
 
 from collections import Counter
@@ -60,13 +61,15 @@ def stretches(lines: list[Line], window: int, surge: int) -> list[slice]:
 
     A run starts where the windowed sum leaves zero on its way up to ``surge``, and ends where it is
     zero again. A page that never gets that high surges at its peak, and a headline always surges.
+    Lines without weight at its end, such as a menu below the text, are no part of it.
     """
-    lengths = [max(len(line.text), surge * line.is_headline) for line in lines]
+    lengths = [max(line.weight, surge * line.is_headline) for line in lines]
     totals = [0] * window + list(accumulate(lengths))
     sums = [totals[i + window] - totals[i] for i in range(len(lines))]
     level = max(1, min(surge, max(sums, default=0)))
     runs = (list(run) for _, run in groupby(range(len(lines)), key=lambda i: sums[i] > 0))
-    return [slice(run[0], run[-1] + 1) for run in runs if any(sums[i] >= level for i in run)]
+    surging = (run for run in runs if any(sums[i] >= level for i in run))
+    return [slice(run[0], max(i for i in run if lengths[i]) + 1) for run in surging]
 
 
 def _declared_article(elements: list[Element]) -> Element | None:
@@ -89,11 +92,11 @@ def _around_the_highest(
     headed = {holders[line.block] for line in lines if line.is_headline}
     heights = Counter()
     for number, stretch in enumerate(found):
-        for text, block in filter(lambda line: line.text, lines[stretch]):
-            weight = _HEADLINE_WEIGHT if holders[block] in headed else 1
-            heights[number, holders[block]] += weight * len(text)
+        for _, block, weight in filter(lambda line: line.weight, lines[stretch]):
+            factor = _HEADLINE_WEIGHT if holders[block] in headed else 1
+            heights[number, holders[block]] += factor * weight
     _, best = max(heights, key=heights.get)
-    n_lines = Counter(holders[block] for text, block in lines if text)
+    n_lines = Counter(holders[block] for _, block, weight in lines if weight)
 
     def belongs(holder: Element) -> bool:
         if holder.tag == "section":
@@ -101,20 +104,20 @@ def _around_the_highest(
         is_sister = holder.kind == best.kind and best.css_class != "" and n_lines[holder] > 1
         return holder is best or is_sister
 
-    own = [at for at, (text, block) in enumerate(lines) if text and belongs(holders[block])]
-    before = [at for at in range(own[0]) if lines[at].text][-_LINES_BELOW_A_HEADLINE - 1 :]
+    own = [at for at, (_, block, weight) in enumerate(lines) if weight and belongs(holders[block])]
+    before = [at for at in range(own[0]) if lines[at].weight][-_LINES_BELOW_A_HEADLINE - 1 :]
     headlines = [at for at in before if lines[at].is_headline and best not in headed]
     return lines[max(headlines, default=own[0]) : own[-1] + 1]
 
 
 def _holders(lines: list[Line], elements: list[Element]) -> dict[Element, Element]:
-    """For each block with text, its container. One with a single line is but a paragraph itself."""
-    n_lines = Counter(block.container for text, block in lines if text)
+    """For each block with weight, its container. One of a single line is but a paragraph itself."""
+    n_lines = Counter(block.container for _, block, weight in lines if weight)
     for element in reversed(elements[1:]):
         n_lines[element.parent] += n_lines[element]
     n_alike = Counter(container.kind for container, n in n_lines.items() if n == 1)
     holders = {}
-    for block in {block for text, block in lines if text}:
+    for block in {block for _, block, weight in lines if weight}:
         holder = block.container
         is_wrapping = block is holder or n_alike[holder.kind] > 1
         if is_wrapping and n_lines[holder] == 1 and holder.parent:
