@@ -1,6 +1,7 @@
 from tests.support import assert_same_rows, frame, recorded, tick
 from ticklane import schemas
-from ticklane.models import evaluation
+from ticklane.models import direction, evaluation
+from ticklane.operators import features
 from ticklane.plans import models
 from ticklane.sources.capture import Capture
 from ticklane.streaming.distinct_ticks import typed_ticks
@@ -47,6 +48,27 @@ def test_a_tick_a_day_ahead_silences_no_other(spark, tmp_path):
     assert scorer.model(spark, 2).n_examples == 43
 
 
+def test_late_ticks_meet_their_real_neighbours(spark, tmp_path):
+    def at_step(step: float, close: float) -> tuple:
+        return tick("A", 1000 * step, close, 1000.0 + step**2 % 7)
+
+    ordinary = [at_step(step, 100 + step**2 % 11 / 10) for step in range(60)]
+    late = [at_step(step + 0.5, 100.25) for step in range(15, 27)]
+    batches = [ordinary, late, [at_step(15.75, 90), at_step(60, 120)]]
+    scorer = LiveScorer(str(tmp_path))
+    for batch_id, batch in enumerate(batches):
+        scorer.score_batch(frame(spark, batch, schemas.CORE_TICK), batch_id)
+    rows = scorer.predictions(spark).orderBy("scored_in", "ts").collect()
+
+    history = features.with_features(frame(spark, ordinary + late, schemas.CORE_TICK))
+    inputs = direction.with_damped_inputs(history.where("close_24h = 100.25"))
+    expected = inputs.select("ts", scorer.model(spark, 0).p_up()).collect()
+    assert_same_rows([(row.ts, row.p_up) for row in rows[60:72]], expected)
+    # The newest tick and the first late one are the only ones whose next ticks came later.
+    assert [row.outcome for row in rows[59:]] == ["SUBE", "BAJA"] + [None] * 13
+    assert scorer.model(spark, 2).n_examples == scorer.model(spark, 0).n_examples + 2
+
+
 def test_live_scores_cover_every_tick_and_beat_chance(spark):
     folder = recorded("sf0.1")
     predictions = models.stream_direction_scoring(spark, folder)

@@ -4,28 +4,30 @@ Each batch is scored by the model of the batches before it. A prediction is sett
 symbol's next tick arrives, and settled predictions then refit the model. So every score is made
 without knowing its outcome, and the record of scores is an honest test.
 
-Every tick is scored, whatever its time. Its neighbours are found by event time among its batch and
-the ten ticks of its symbol that arrived last. So a tick with a wild time is soon forgotten, and
-holds up no other.
+Every tick is scored, whatever its time. Its neighbours are found by event time among all ticks of
+its symbol that have arrived. Those are stored by hour, and a count of ticks per symbol and hour
+tells which hours hold a batch's neighbours. Only these are read.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from ticklane.functions import times
 from ticklane.models import direction
 from ticklane.models.direction import DirectionModel
 from ticklane.operators import features
 from ticklane.operators.features import LOOK_BACK, TICK_COLUMNS, TICK_ORDER
 from ticklane.operators.series import Series
-from ticklane.session import cached
-from ticklane.sources import tables
+from ticklane.sources import scratch, tables
 from ticklane.streaming.distinct_ticks import typed_ticks
 from ticklane.streaming.progress import Progress
 
-# A prediction is late, and never settled, if its next tick came before it or not within ten more.
+# An unsettled prediction is late once ten more ticks have arrived. A next tick that arrives after
+# that still settles it. One that arrived before it never does, as the model may know that tick.
 PENDING, SETTLED, LATE = "pending", "settled", "late"
 
 PREDICTION = (
@@ -33,19 +35,30 @@ PREDICTION = (
     "predicted STRING, warm_up BOOLEAN, status STRING, outcome STRING, correct BOOLEAN"
 )
 
+# With the symbol, the last two identify a tick. They keep equal ticks in one order for good.
+_ORDER = (*TICK_ORDER, "scored_in", "place")
+_STORED_TICK = (
+    "ts TIMESTAMP, symbol STRING, close_24h DOUBLE, base_volume_24h DOUBLE, "
+    "quote_volume_24h DOUBLE, place BIGINT, n_train BIGINT, p_up DOUBLE, "
+    "hour BIGINT, scored_in BIGINT"
+)
+_OUTCOME = "symbol STRING, scored_in BIGINT, place BIGINT, target STRING, batch BIGINT"
+# The hour of ticks without an event time. Like them, it sorts first.
+_UNTIMED = -(2**62)
+
 
 @dataclass(frozen=True)
 class LiveScorer:
-    """Keeps predictions, models and each symbol's recent ticks in ``folder``.
+    """Keeps scored ticks, their outcomes and the models in ``folder``.
 
-    A batch reads only what the batch before wrote and replaces only what is its own, so it can be
+    A batch reads only what earlier batches wrote and replaces only what is its own, so it can be
     repeated after a stop.
     """
 
     folder: str
 
     def follow(self, records: DataFrame, progress: Progress) -> StreamingQuery:
-        progress.claim(records.sparkSession, self._log)
+        progress.claim(records.sparkSession, self._ticks_path)
         return progress.each_batch(typed_ticks(records), self.score_batch)
 
     def score_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,19 +69,20 @@ class LiveScorer:
             *TICK_COLUMNS,
             f"{batch_id}L AS scored_in",
             f"{model.n_examples}L AS n_train",
-            "double(NULL) AS p_up",
-            "true AS is_open",
-        )
-        recent = self._recent(fresh, batch_id - 1)
-        with cached(_predict(recent.unionByName(fresh), model)) as scored:
-            settled = scored.where("is_open AND is_settled").withColumn("status", F.lit(SETTLED))
-            rest = _by_arrival(scored.withColumn("is_open", F.expr("is_open AND NOT is_settled")))
-            status = F.when(F.col("is_recent"), PENDING).otherwise(LATE)
-            unsettled = rest.where("is_open").withColumn("status", status).drop("is_recent")
-            log = _as_predictions(settled.unionByName(unsettled))
-            tables.replace(log, f"{self._log}/batch={batch_id}")
-            tail = rest.where("is_recent").select(*recent.columns)
-            tables.replace(tail, self._recent_path(batch_id))
+        ).withColumn("hour", F.coalesce(times.hour_label("ts"), F.lit(_UNTIMED)))
+        with scratch.workspace(spark) as pin:
+            fresh = pin(fresh)
+            earlier = self._neighbours(self._count(fresh, batch_id), batch_id)
+            rows = pin(earlier.unionByName(fresh, allowMissingColumns=True))
+            is_fresh = F.col("scored_in") == batch_id
+            scored = pin(_predict(rows, model).where(is_fresh | ~F.col("was_settled")))
+            own = scored.where(is_fresh).select(*StructType.fromDDL(_STORED_TICK).names)
+            writer = tables.clustered(own, "hour").write.partitionBy("hour", "scored_in")
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._ticks_path)
+            settled = scored.where("is_settled")
+            outcomes = settled.select("symbol", "scored_in", "place", "target")
+            tables.replace(outcomes, f"{self._outcomes_path}/batch={batch_id}")
             matured = features.complete(settled).where("target IS NOT NULL")
             model.refit(matured).save(spark, self._model_path(batch_id))
 
@@ -83,47 +97,85 @@ class LiveScorer:
 
         Scores made before the model had learnt anything are ``warm_up``, and are not graded.
         """
-        latest = max(map(int, tables.stored_partitions(spark, self._log, "batch")), default=0)
-        log = tables.read_or_empty(spark, self._log, f"{PREDICTION}, batch BIGINT")
-        # What is still pending is logged again by each batch, until it is settled.
-        return log.where(f"status != '{PENDING}' OR batch = {latest}").drop("batch")
+        ticks = tables.read_or_empty(spark, self._ticks_path, _STORED_TICK)
+        outcomes = tables.read_or_empty(spark, self._outcomes_path, _OUTCOME)
+        latest_first = Window.partitionBy("symbol").orderBy(F.desc("scored_in"), F.desc("place"))
+        aged = ticks.withColumn("age", F.row_number().over(latest_first))
+        tick = F.struct("symbol", "scored_in", "place").alias("tick")
+        joined = (
+            ticks.select("*", tick)
+            .join(outcomes.select(tick, "target", "batch"), "tick", "left")
+            .join(aged.where(f"age <= {LOOK_BACK + 1}").select(tick, "age"), "tick", "left")
+        )
+        status = F.when(F.isnotnull("batch"), SETTLED).when(F.isnotnull("age"), PENDING)
+        return _as_predictions(joined.withColumn("status", status.otherwise(LATE)))
 
     @property
-    def _log(self) -> str:
-        return f"{self.folder}/predictions"
+    def _ticks_path(self) -> str:
+        return f"{self.folder}/ticks"
+
+    @property
+    def _outcomes_path(self) -> str:
+        return f"{self.folder}/outcomes"
 
     def _model_path(self, batch_id: int) -> str:
         return f"{self.folder}/models/{batch_id}.json"
 
-    def _recent_path(self, batch_id: int) -> str:
-        return f"{self.folder}/recent/{batch_id % 2}"
+    def _count(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Store how many ticks each symbol and hour has by now, and the last batch to add any."""
+        counts = fresh.selectExpr("symbol", "hour", "1L AS n", "scored_in")
+        if batch_id:
+            path = f"{self.folder}/counts/{(batch_id - 1) % 2}"
+            counts = counts.union(tables.read(fresh.sparkSession, path, counts.schema))
+        totals = counts.groupBy("symbol", "hour").agg(
+            F.sum("n").alias("n"), F.max("scored_in").alias("scored_in")
+        )
+        return tables.replace(totals, f"{self.folder}/counts/{batch_id % 2}")
 
-    def _recent(self, like: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return like.limit(0)
-        return tables.read(like.sparkSession, self._recent_path(batch_id), like.schema)
+    def _neighbours(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier ticks around those of a batch.
+
+        ``was_settled`` is right for all that a tick of the batch can settle: the tick that used to
+        follow such a one now follows a tick of the batch, and so is among them.
+        """
+        cells, schema = _cells_to_read(counts, batch_id), StructType.fromDDL(_STORED_TICK)
+        hours = tables.partition_values(cells, "hour")
+        stored = tables.read_partitions(cells.sparkSession, self._ticks_path, schema, "hour", hours)
+        cell = F.struct("symbol", "hour").alias("cell")
+        earlier = stored.where(F.col("scored_in") < batch_id).select("*", cell)
+        nearby = earlier.join(cells.select(cell), "cell", "left_semi").drop("cell")
+        series = Series(nearby, ["symbol"], _ORDER, after=1)
+        annotated = series.annotate({"was_settled": _is_settled(series.window)})
+        return annotated.select(*schema.names, "was_settled")
+
+
+def _cells_to_read(counts: DataFrame, batch_id: int) -> DataFrame:
+    """The symbols and hours with a tick of the batch, one of the nine before it, or its next."""
+    forwards = Window.partitionBy("symbol").orderBy("hour")
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("hour"))
+    is_fresh, first, last = F.col("scored_in") == batch_id, F.expr("last - n + 1"), F.col("last")
+    follows = first <= F.max(F.when(is_fresh, last)).over(forwards) + 1
+    precedes = last >= F.min(F.when(is_fresh, first)).over(backwards) - LOOK_BACK
+    numbered = counts.withColumn("last", F.sum("n").over(forwards))
+    return numbered.withColumn("near", follows | precedes).where("near").select("symbol", "hour")
+
+
+def _is_settled(window: WindowSpec) -> Column:
+    return F.lead("scored_in", 1, -1).over(window) >= F.col("scored_in")
 
 
 def _predict(rows: DataFrame, model: DirectionModel) -> DataFrame:
-    """Score the rows that have no score yet, and match every row with its next tick."""
-    series = Series(rows, ["symbol"], [*TICK_ORDER, "scored_in"], LOOK_BACK, after=1)
-    is_settled = F.lead("scored_in", 1, -1).over(series.window) >= F.col("scored_in")
+    """Score and number the rows that have no score yet, and match every row with its next tick."""
+    series = Series(rows, ["symbol"], _ORDER, LOOK_BACK, after=1)
+    is_settled = _is_settled(series.window)
     ahead = {
         "target": F.when(is_settled, features.label(features.forward_return(series.window))),
         "is_settled": is_settled,
     }
-    featured = series.annotate(features.backward_features(series.window) | ahead)
-    scorable = direction.with_damped_inputs(featured)
-    return scorable.withColumn("p_up", F.coalesce("p_up", model.p_up()))
-
-
-def _by_arrival(rows: DataFrame) -> DataFrame:
-    """The few rows of each symbol that are still open, or ``is_recent``: among its last ten."""
-    latest_first = [F.desc_nulls_last(name) for name in ("scored_in", *TICK_ORDER, "is_open")]
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(*latest_first))
-    closed = rows.where("NOT is_open").withColumn("age", age).where(f"age <= {LOOK_BACK + 1}")
-    few = closed.drop("age").unionByName(rows.where("is_open"))
-    return few.withColumn("is_recent", age <= LOOK_BACK + 1)
+    featured = series.annotate(features.backward_features(series.window) | ahead, "position")
+    return direction.with_damped_inputs(featured).withColumns(
+        {"p_up": F.coalesce("p_up", model.p_up()), "place": F.coalesce("place", "position")}
+    )
 
 
 def _as_predictions(rows: DataFrame) -> DataFrame:
