@@ -2,6 +2,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 
 from tests.support import assert_same_rows, frame, recorded
 from ticklane.llm import pivot_search, queries
@@ -30,13 +31,39 @@ def test_bounds_spare_most_vectors_and_lose_none():
 def test_ties_copies_and_odd_vectors_over_many_blocks(spark):
     usable = list(enumerate(np.random.default_rng(2).integers(-2, 3, (400, 2)).tolist()))
     usable += [(400, []), (401, [9]), (402, [1, 1, 7]), (403, [2**30 + 1, 2**30]), (401, [9])]
-    unusable = [(404, None), (405, [1, None]), (None, [50, 50]), (406, [2**40, 0])]
+    usable += [(406, [0, 0, 2**40])]
+    unusable = [(404, None), (405, [1, None]), (None, [50, 50])]
     vectors = frame(spark, usable + unusable, "vec_id BIGINT, embedding ARRAY<BIGINT>")
     vectors = vectors.selectExpr("*", "1 AS id", "2 AS score")
     found = pivot_search.top_k(vectors.where("vec_id != 401"), vectors, 3, 4, block_rows=150)
     assert_same_rows(found, by_brute_force([x for x in usable if x[0] != 401], usable, 3))
 
 
+def test_only_a_score_that_overflows_is_an_error():
+    def best(query: list, *vectors: list) -> list:
+        table = pivot_search.PivotTable(np.arange(len(vectors)), np.array(vectors), n_pivots=2)
+        return table.search(np.array(query), 1, -1)[1].tolist()
+
+    assert best([2**40, 0], [3, 2**50], [2**23 - 1, 1], [-(2**40), 0]) == [2**63 - 2**40]
+    assert best([2.0, 1.0], [1e300, 0.0], [-1e300, 0.0], [1.0, 1.0]) == [2e300]
+    with pytest.raises(OverflowError, match="long"):
+        best([2**40, 0], [2**30 + 1, 2**30])
+    with pytest.raises(OverflowError, match="double"):
+        best([1e300], [1e300])
+
+
+def test_long_embeddings_are_queries_and_candidates(spark, tmp_path):
+    def search(rows: list[tuple]) -> list:
+        vectors = frame(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+        vectors.write.mode("overwrite").parquet(f"{tmp_path}/embeddings.parquet")
+        return queries.nearest_vectors(spark, str(tmp_path)).collect()
+
+    rows = [(0, [2.0**54, 0.0]), (50, [1 / 256, 0.5]), (1, [math.nan, 1e30])]
+    assert_same_rows(search(rows), [(0, 1, 50, 2**62), (50, 1, 0, 2**62)])
+    with pytest.raises(Exception, match="vector 2 does not fit a long"):
+        search([*rows, (2, [1e30, 0.0])])
+
+
 def test_fractions_and_too_few_candidates(spark):
     rows = [(1, [0.5, 1.0]), (2, [-0.25, 0.0]), (3, [math.nan, 1.0]), (4, [math.inf, 1.0])]
     vectors = frame(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")

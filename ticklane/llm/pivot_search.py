@@ -21,9 +21,8 @@ from pyspark.sql.types import IntegralType
 N_PIVOTS = 32
 BLOCK_ROWS = 8192
 
-# Squared lengths below this keep every inner product of whole numbers within a long.
-_MAX_INTEGER_SQUARE = 2.0**62
-_MAX_FLOAT_SQUARE = 2.0**1000
+# Vectors of whole numbers whose lengths multiply to less than this have a score that fits a long.
+_SAFE_PRODUCT = 2.0**62
 # Bounds are computed in floating point, and are widened by far more than its error.
 _SLACK = 1e-9
 
@@ -41,16 +40,17 @@ def top_k(
     exact longs if both hold whole numbers, and doubles otherwise. A query never finds its own id,
     ties go to the smaller id, and with fewer than ``k`` candidates it gets them all.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or they are
-    so long that scores could overflow. Shorter vectors are read as padded with zeros. Repeated
-    candidates are ranked one after another, and queries with the same id share one list.
+    Rows take no part if their id or vector is null, or a component is null or not finite. All other
+    vectors do, however long; a best score that its type cannot hold is an error. Shorter vectors
+    are read as padded with zeros. Repeated candidates are ranked one after another, and queries
+    with the same id share one list.
     """
     whole = all(
         isinstance(side.schema["embedding"].dataType.elementType, IntegralType)
         for side in (queries, candidates)
     )
-    number, limit = ("long", _MAX_INTEGER_SQUARE) if whole else ("double", _MAX_FLOAT_SQUARE)
-    queries, candidates = _usable(queries, number, limit), _usable(candidates, number, limit)
+    number = "long" if whole else "double"
+    queries, candidates = _usable(queries, number), _usable(candidates, number)
     n_query_blocks, n_candidate_blocks = (
         max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates)
     )
@@ -92,10 +92,13 @@ class PivotTable:
         """For each vector, a number that its inner product with the query does not exceed."""
         point = query.astype(np.float64)
         farthest, gap = np.zeros(len(self._ids)), np.empty(len(self._ids))
-        for row, to_pivot in zip(self._table, _distances(self._pivots, point)):
-            np.maximum(farthest, np.abs(np.subtract(row, to_pivot, out=gap), out=gap), out=farthest)
-        square = point @ point
-        return (self._squares + square - farthest**2) / 2 + (self._slack + _SLACK * square)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for row, to_pivot in zip(self._table, _distances(self._pivots, point)):
+                np.abs(np.subtract(row, to_pivot, out=gap), out=gap)
+                np.maximum(farthest, gap, out=farthest)
+            square = point @ point
+            bounds = (self._squares + square - farthest**2) / 2 + (self._slack + _SLACK * square)
+        return np.where(np.isfinite(bounds), bounds, np.inf)
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` vectors other than ``own_id``, best first."""
@@ -107,14 +110,27 @@ class PivotTable:
             taken, waiting, step = waiting[:step], waiting[step:], 2 * step
             self.n_scored += len(taken)
             ids = np.concatenate([ids, self._ids[taken]])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[taken], query)])
+            scores = np.concatenate([scores, self._scores(taken, query)])
             if len(scores) >= k:
                 # A bound equal to the k-th score may still hide a tie with a smaller id.
                 kth = np.partition(scores, -k)[-k]
                 ids, scores = ids[scores >= kth], scores[scores >= kth]
-                waiting = waiting[bounds[waiting] >= kth]
+                waiting = waiting[bounds[waiting] >= float(kth)]
         best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+        if scores.dtype == object and not all(-(2**63) <= x < 2**63 for x in scores[best]):
+            raise OverflowError(f"a score of vector {own_id} does not fit a long")
+        return ids[best], scores[best].astype(self._vectors.dtype)
+
+    def _scores(self, taken: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products with some vectors, as Python integers where a long might overflow."""
+        vectors = self._vectors[taken]
+        scores = np.einsum("ij,j->i", vectors, query)
+        if scores.dtype.kind == "f":
+            if not np.isfinite(scores).all():
+                raise OverflowError("a score does not fit a double")
+        elif np.sqrt(self._squares[taken].max()) * np.linalg.norm(query) >= _SAFE_PRODUCT:
+            return vectors.astype(object) @ query.astype(object)
+        return scores
 
 
 def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -122,11 +138,11 @@ def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
-def _usable(rows: DataFrame, number: str, max_square: float) -> DataFrame:
-    """Null, infinite and NaN components all make a squared length that fails the comparison."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+def _usable(rows: DataFrame, number: str) -> DataFrame:
+    """Null, infinite and NaN components all fail the comparison."""
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
     typed = rows.selectExpr("bigint(vec_id) AS id", f"cast(embedding AS array<{number}>) AS vector")
-    return typed.where(F.col("id").isNotNull() & (square < max_square))
+    return typed.where(F.col("id").isNotNull() & is_finite)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, n_pivots: int) -> pa.Table:

@@ -76,7 +76,10 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five best of all others, in steps of 1/256."""
-    steps = "transform(embedding, x -> if(abs(x) < 1e16, floor(256 * double(x)), NULL))"
+    is_finite = "forall(embedding, x -> abs(x) < double('inf'))"
+    too_large = "raise_error(concat('a component of vector ', vec_id, ' does not fit a long'))"
+    step = f"if(abs(double(x)) < {2**55}, floor(256 * double(x)), {too_large})"
+    steps = f"if(vec_id IS NOT NULL AND {is_finite}, transform(embedding, x -> {step}), NULL)"
     vectors = corpus.read(spark, folder, "embeddings").withColumn("embedding", F.expr(steps))
     return pivot_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
