@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import TEXTS, recorded_rows, words_of
-from tests.support import assert_same_rows, frame, recorded
-from ticklane.llm import class_lm, queries
+from tests.support import assert_same_rows, frame, physical_plan, recorded
+from ticklane.llm import class_lm, exchange, queries
+from ticklane.llm.batches import pack, unpack
 from ticklane.llm.exchange import Clustering
 
 
@@ -96,6 +97,39 @@ def test_scores_do_not_depend_on_which_words_are_broadcast(spark, shuffling_spar
     assert_same_rows(class_lm.score(frame(shuffling_spark, rows, TEXTS), joining), expected)
 
 
+def test_joining_in_words_neither_rereads_nor_shuffles_the_texts(shuffling_spark):
+    n_read = shuffling_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    documents = frame(shuffling_spark, enumerate(SENTENCES), TEXTS).mapInArrow(counted, TEXTS)
+    joining = class_lm.fit(documents, n_classes=6, n_passes=1, broadcast_words=6)
+    assert joining.unlisted.count() == 4
+    assert n_read.value == 2 * len(SENTENCES)
+    scores = class_lm.score(documents, joining)
+    assert len(scores.collect()) == len(SENTENCES)
+    assert n_read.value == 3 * len(SENTENCES)
+    assert "text#" not in physical_plan(scores)
+
+
+def test_scores_do_not_depend_on_how_the_work_is_divided(spark, model, monkeypatch):
+    documents = frame(spark, enumerate(SENTENCES), TEXTS)
+    expected = class_lm.score(documents, model).collect()
+    monkeypatch.setattr(class_lm, "_SLICE_BYTES", 200)
+    monkeypatch.setattr(exchange, "_BLOCK_TOKENS", 16)
+    monkeypatch.setattr(exchange, "_GROUP_WORDS", 700)
+    divided = class_lm.fit(documents, n_classes=6, broadcast_words=3)
+    assert_same_rows(class_lm.score(documents, divided), expected)
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 256, 0], [2**63 - 1, 1, 2**32]])
+def test_packed_numbers_come_back_unchanged(numbers):
+    assert unpack(pa.scalar(pack(np.array(numbers, np.int64)))).tolist() == numbers
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = class_lm.fit(frame(spark, [], TEXTS))
     (row,) = class_lm.score(frame(spark, [(1, "a b")], TEXTS), model).collect()

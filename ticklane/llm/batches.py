@@ -1,5 +1,6 @@
 """Working through Arrow batches of text inside tasks, a bounded number of bytes at a time."""
 
+import struct
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +16,9 @@ from ticklane.functions.columns import ColumnOrName
 # Working arrays are many times the size of their text, and stay near the CPU's cache at this size.
 SLICE_BYTES = 2**19
 
+# How many numbers a packed value holds, and how many bytes the largest needs.
+_PACKED_HEADER = "<IB"
+
 
 class Words(NamedTuple):
     """The words of several texts. Text i is ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -68,6 +72,27 @@ def lists(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of([len(row) for row in rows]), values)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Integers from 0 up as one value, so that storing or shuffling them costs no work per number.
+
+    Their bytes are ordered by significance, which compresses better and faster.
+    """
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    digits = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)
+    compressed = pa.compress(digits.T[:width].flatten(), "zstd", asbytes=True)
+    return struct.pack(_PACKED_HEADER, len(numbers), width) + compressed
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    value = packed.as_buffer()
+    n, width = struct.unpack_from(_PACKED_HEADER, value)
+    planes = pa.decompress(value[struct.calcsize(_PACKED_HEADER) :], n * width, "zstd")
+    numbers = np.zeros(n, "<i8")
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, n)):
+        numbers.view(np.uint8)[place::8] = plane
+    return numbers
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the space, and the characters from tab to carriage return."""
     parts = pc.ascii_split_whitespace(texts)

@@ -8,10 +8,11 @@ shares the unit of all such words with its ending. So every word has a class and
 corpus counts, while each word keeps its own emission probability.
 
 The vocabulary grows with the corpus and stays a table. Only its most frequent words are broadcast;
-the counts, units and classes of the others are joined in.
+the counts, units and classes of the others are joined in. The texts stay out of that join: they are
+first coded as packed word numbers, a slice of many texts at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ticklane.llm import exchange
-from ticklane.llm.batches import Words, bounds_of, per_text, slices, split_words
+from ticklane.llm.batches import Words, bounds_of, pack, per_text, slices, split_words, unpack
 from ticklane.operators.series import Series
 from ticklane.sources import scratch
 
@@ -41,7 +43,8 @@ _LONGEST_BROADCAST_WORD = 64
 _LEAST_EVIDENCE = 10
 _END_CLASS, _RARE_CLASS, _FIRST_OPEN_CLASS = range(3)
 _SLICE_BYTES = 8 * 2**20
-_SUMS = "struct<n long, known long, log_counts double, log_rest double, rare array<string>>"
+_CODED = "codes binary, lengths binary, endings binary, lacking array<string>"
+_SUMS = "n long, known long, log_counts double, log_rest double"
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,24 @@ class Lexicon:
     def n_units(self) -> int:
         return self.n_own + _N_ENDINGS
 
+    @property
+    def counts(self) -> np.ndarray:
+        return self.frequent.value[1]
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the frequent, or -1."""
+        return pc.index_in(words, self.frequent.value[0]).fill_null(-1).to_numpy()
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's unit, and its count or -1 if it is not among the frequent."""
-        listed, counts = self.frequent.value
-        at = pc.index_in(words, listed).fill_null(-1).to_numpy()
+        at = self.places(words)
         units = np.where((at >= 0) & (at < self.n_own), at, self.n_own + _endings(words))
-        return units, np.where(at >= 0, counts[at], -1)
+        return units, np.where(at >= 0, self.counts[at], -1)
+
+    def units(self, more_endings: np.ndarray) -> np.ndarray:
+        """The units of all frequent words, followed by those of some endings."""
+        endings = np.append(_endings(self.frequent.value[0][self.n_own :]), more_endings)
+        return np.append(np.arange(self.n_own), self.n_own + endings)
 
 
 @dataclass(frozen=True)
@@ -103,10 +118,10 @@ def fit(
         raise ValueError(f"there must be more than {_FIRST_OPEN_CLASS} classes")
     texts = documents.select("text")
     counted = texts.mapInArrow(_count_words, "word string, n long")
-    vocabulary = scratch.pin(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    lexicon = _lexicon(vocabulary, broadcast_words)
     open_classes = range(_FIRST_OPEN_CLASS, n_classes)
     with scratch.workspace(documents.sparkSession) as pin:
+        vocabulary = pin(counted.groupBy("word").agg(F.sum("n").alias("n")))
+        lexicon = _lexicon(vocabulary, broadcast_words)
         words = pin(_with_units(vocabulary, lexicon))
         n_tokens, n_types, last_unit = words.selectExpr(
             "coalesce(sum(n), 0)", "count(*)", "coalesce(max(unit), 0)"
@@ -115,11 +130,12 @@ def fit(
             raise ValueError(f"cannot number more than {exchange.MAX_WORDS} units")
         units = pin(_units(words, lexicon, open_classes))
         unlisted = words.where(F.col("unit") >= lexicon.n_units)
-        blocks = exchange.Blocks(_listed_tokens(units, lexicon), n_tokens)
-        dealt = _bigrams(texts, lexicon, unlisted.selectExpr("word", "unit AS value"), blocks)
+        blocks = exchange.Blocks(_listed_tokens(units, lexicon), n_tokens, units.count())
+        dealt = _bigrams(texts, lexicon, unlisted.select("word", "unit"), blocks, pin)
         start = units.withColumnRenamed("unit", "word")
-        found = exchange.cluster(dealt, start, lexicon.n_units, open_classes, n_passes, pin)
+        found = exchange.cluster(dealt, start, blocks, open_classes, n_passes, pin)
 
+        vocabulary = scratch.pin(vocabulary)
         classes = found.table.selectExpr("word AS unit", "class")
         unlisted = scratch.pin(unlisted.join(classes, "unit").selectExpr("word", "class AS value"))
         by_class = units.drop("class").join(classes, "unit").groupBy("class")
@@ -151,35 +167,22 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     # The count of the word itself is the one factor of its probability that is left out here.
     with np.errstate(divide="ignore", invalid="ignore"):
         log_rest = np.log10(model.transition_probabilities / model.class_totals)
-    lexicon, classes = model.lexicon, model.classes
-
-    @F.arrow_udf(_SUMS)
-    def sums(texts: pa.Array, unlisted: pa.Array) -> pa.Array:
-        parts = slices(texts, _SLICE_BYTES)
-        return pa.concat_arrays(
-            [_partial_scores(lexicon, classes, unlisted, log_rest, part) for part in parts]
-        )
-
-    texts = _with_unlisted(documents.select("doc_id", "text"), lexicon, model.unlisted)
-    numbered = texts.select("doc_id", sums.asNondeterministic()("text", "unlisted").alias("sums"))
-    partial = scratch.pin(
-        numbered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*")
-    )
-    # Each rare word has been scored as unknown so far.
-    corrections = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
-    )
-    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0))
+    lexicon, unit_classes = model.lexicon, model.classes
+
+    def add_up(coded: pa.Table, found: pa.Table) -> pa.Table:
+        sums = _sums(lexicon, unit_classes, log_rest, coded, found)
+        return pa.table({"doc_id": pc.list_flatten(coded["doc_id"]), **sums})
+
+    texts = documents.select(F.col("doc_id").alias("doc_id"), F.col("text").alias("text"))
+    known = model.vocabulary.join(model.unlisted, "word", "left")
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SUMS)]).toNullable()
     base_total = model.n_tokens + SMOOTHING * (model.n_types + 1)
-    log_probability = log_counts + F.col("log_rest")
-    return partial.join(corrections, "row", "left").select(
+    log_probability = F.col("log_counts") + F.col("log_rest")
+    return _map_slices(texts, lexicon, known, add_up, schema, scratch.pin).select(
         "doc_id",
         F.col("n").alias("n_tokens"),
-        (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n") * float(np.log10(base_total))).alias("base_score"),
+        F.col("known").alias("n_known"),
+        (F.col("log_counts") - F.col("n") * float(np.log10(base_total))).alias("base_score"),
         log_probability.alias("score"),
         F.pow(F.lit(10), -log_probability / F.col("n")).alias("perplexity"),
     )
@@ -272,71 +275,101 @@ def _listed_tokens(units: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return listed.sort_by("unit")["tokens"].to_numpy()
 
 
-def _with_unlisted(rows: DataFrame, lexicon: Lexicon, values: DataFrame) -> DataFrame:
-    """Add ``unlisted``: the entries of ``values`` for the text's words that the lexicon lacks."""
-    if values.isEmpty():
-        return rows.selectExpr("*", "cast(NULL AS array<struct<word string, value long>>) unlisted")
+def _map_slices(
+    rows: DataFrame,
+    lexicon: Lexicon,
+    words: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    pin: scratch.Pin,
+) -> DataFrame:
+    """Call ``function`` with each coded slice of ``rows``, and the rows of ``words`` that it needs.
 
-    def lacking(texts: pa.Array) -> pa.Array:
-        tokens = _tokens(texts)
-        return _lacking(tokens, lexicon.look_up(tokens.distinct)[1])
+    Those are the ones whose ``word`` is in the slice but not in the lexicon. They come with its
+    ``code``. A slice asks for a word once, so no word crowds the join however often it occurs.
+    """
 
-    # Rows that share a key only get some entries that they do not need.
-    keyed = rows.withColumn("key", F.xxhash64(*rows.columns))
-    asked = keyed.select("key", per_text(lacking, "array<string>", "text", _SLICE_BYTES).alias("x"))
-    found = asked.select("key", F.explode(F.array_distinct("x")).alias("word")).join(values, "word")
-    entries = found.groupBy("key").agg(F.collect_set(F.struct("word", "value")).alias("unlisted"))
-    return keyed.join(entries.hint("merge"), "key", "left").drop("key")
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in slices(batch["text"], _SLICE_BYTES):
+                others = {name: _one_list(batch[name].slice(start, len(texts))) for name in names}
+                yield pa.record_batch(_coded(texts, lexicon) | others)
+                start += len(texts)
+
+    names = rows.drop("text").columns
+    carried = [StructField(name, ArrayType(rows.schema[name].dataType)) for name in names]
+    coded = rows.mapInArrow(code, StructType([*StructType.fromDDL(_CODED), *carried]))
+    coded = pin(coded.withColumn("slice", F.monotonically_increasing_id()))
+    asked = coded.selectExpr("slice AS asker", "posexplode(lacking) AS (code, word)")
+    found = asked.join(words, "word").withColumn("code", F.col("code") + len(lexicon.counts))
+    both = coded.drop("lacking").groupBy("slice").cogroup(found.drop("word").groupBy("asker"))
+    return both.applyInArrow(function, schema)
+
+
+def _coded(texts: pa.Array, lexicon: Lexicon) -> dict[str, list[bytes] | pa.Array]:
+    """Some texts as one row of ``_CODED``: the ``codes`` of all tokens, and the texts' ``lengths``.
+
+    Codes number the lexicon's words and then the ``lacking`` ones, whose ``endings`` are given too.
+    """
+    tokens = _tokens(texts)
+    places = lexicon.places(tokens.distinct)
+    lacking = tokens.distinct.filter(places < 0)
+    codes = np.where(places < 0, len(lexicon.counts) + np.cumsum(places < 0) - 1, places)
+    return {
+        "codes": [pack(codes[tokens.codes])],
+        "lengths": [pack(np.diff(tokens.bounds))],
+        "endings": [pack(_endings(lacking))],
+        "lacking": _one_list(lacking),
+    }
 
 
-def _lacking(tokens: Words, counts: np.ndarray) -> pa.Array:
-    is_rare = (counts < 0)[tokens.codes]
-    words = tokens.distinct.take(tokens.codes[is_rare])
-    return pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], words)
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _values(words: pa.Array, unlisted: pa.Array, otherwise: np.ndarray) -> np.ndarray:
-    """Each word's value among a batch's ``unlisted`` entries, if it has one."""
-    known, values = unlisted.flatten().flatten()
-    found = values.take(pc.index_in(words, known)).fill_null(-1).to_numpy()
-    return np.where(found >= 0, found, otherwise)
+def _with_found(values: np.ndarray, found: pa.Table, name: str) -> np.ndarray:
+    """Overwrite the values of those codes for which one was found."""
+    present = found.select(["code", name]).drop_null()
+    values[present["code"].to_numpy()] = present[name].to_numpy()
+    return values
 
 
 def _bigrams(
-    texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame, blocks: exchange.Blocks
+    texts: DataFrame,
+    lexicon: Lexicon,
+    unlisted: DataFrame,
+    blocks: exchange.Blocks,
+    pin: scratch.Pin,
 ) -> DataFrame:
     """The pairs of units, dealt into blocks. Joined in a ring, every text follows an end token."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens in map(_tokens, slices(batch["text"], _SLICE_BYTES)):
-                listed = lexicon.look_up(tokens.distinct)[0]
-                units = _values(tokens.distinct, batch["unlisted"], listed)[tokens.codes]
-                yield blocks.deal(np.roll(units, 1), units)
+    def deal(coded: pa.Table, found: pa.Table) -> pa.Table:
+        by_code = _with_found(lexicon.units(unpack(coded["endings"][0])), found, "unit")
+        units = by_code[unpack(coded["codes"][0])]
+        return blocks.deal(np.roll(units, 1), units)
 
-    return _with_unlisted(texts, lexicon, unlisted).mapInArrow(deal, exchange.DEALT)
+    return _map_slices(texts, lexicon, unlisted, deal, exchange.DEALT, pin)
 
 
-def _partial_scores(
+def _sums(
     lexicon: Lexicon,
     unit_classes: np.ndarray,
-    unlisted: pa.Array,
     log_rest: np.ndarray,
-    texts: pa.Array,
-) -> pa.Array:
-    """Each text's sums but for the counts of words that the lexicon lacks, and those words."""
-    tokens = _tokens(texts)
-    units, counts = lexicon.look_up(tokens.distinct)
-    classes = _values(tokens.distinct, unlisted, unit_classes[units])[tokens.codes]
-
-    def per_document(values: np.ndarray, dtype: type) -> pa.Array:
-        return pa.array(np.add.reduceat(values, tokens.bounds[:-1], dtype=dtype))
-
-    fields = {
-        "n": pa.array(np.diff(tokens.bounds)),
-        "known": per_document((counts > 0)[tokens.codes], np.int64),
-        "log_counts": per_document(np.log10(counts.clip(0) + SMOOTHING)[tokens.codes], np.float64),
+    coded: pa.Table,
+    found: pa.Table,
+) -> dict[str, np.ndarray]:
+    """The columns of ``_SUMS`` for the texts of a coded slice."""
+    codes, lengths, endings = (unpack(coded[name][0]) for name in ("codes", "lengths", "endings"))
+    counts = _with_found(np.append(lexicon.counts, np.zeros_like(endings)), found, "n")
+    classes = _with_found(unit_classes[lexicon.units(endings)], found, "value")[codes]
+
+    def per_document(values: np.ndarray, dtype: type) -> np.ndarray:
+        return np.add.reduceat(values, bounds_of(lengths)[:-1], dtype=dtype)
+
+    return {
+        "n": lengths,
+        "known": per_document((counts > 0)[codes], np.int64),
+        "log_counts": per_document(np.log10(counts + SMOOTHING)[codes], np.float64),
         "log_rest": per_document(log_rest[np.roll(classes, 1), classes], np.float64),
-        "rare": _lacking(tokens, counts),
     }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

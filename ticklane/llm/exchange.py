@@ -5,31 +5,36 @@ depends only on how often each class precedes and follows it, so one pass over t
 serves all words, and they move together (Uszkoreit and Brants, ACL 2008). Moves made together can
 spoil each other; a pass that does not gain is undone and tried with half as many.
 
-Classes and the counts around each word are tables, and gains are computed in tasks. Only the
-classes of a bounded number of frequent words are broadcast; those of the others are joined in.
+Classes and the counts around each word are tables, and gains are computed in tasks, for one *group*
+of words at a time. Only the classes of a bounded number of frequent words are broadcast. Bigrams
+with any other neighbour are stored under that neighbour's group, and joined with its classes.
 """
 
-import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.llm.batches import bounds_of
+from ticklane.llm.batches import bounds_of, pack, unpack
 from ticklane.sources.scratch import Pin
 
-# What ``deal`` gives: a block's bigrams, packed apart for broadcast and for joined neighbours.
-DEALT = "block long, joined boolean, packed binary"
+# Ascending numbers and how often each occurs, packed so that a pass costs no work per number.
+_TALLY = "steps binary, n binary"
+# What ``deal`` gives: a block's bigrams. Their neighbours are either all broadcast or all joined.
+DEALT = f"block long, group long, joined boolean, {_TALLY}"
 MAX_WORDS = 2**31
 
-_CELLS_AT_ONCE = 2**18
+# Counts in the *cells* of a group. Each word has one for every class after it, one for every class
+# before it, and one for itself.
+_CELLS = f"group long, {_TALLY}"
+_MEMBERS = "word array<long>, place array<long>, class array<long>"
+_GAINS_AT_ONCE = 2**16
 _BLOCK_TOKENS = 2**20
-_BLOCK_WORDS = 2**13
+_GROUP_WORDS = 2**13
 
 
 @dataclass(frozen=True)
@@ -59,14 +64,14 @@ class Clustering:
         """For each of some words and each class, what moving only that word there would gain."""
         each, own = np.arange(len(words)), self.classes[words]
         after, before, doubled = self.after[words], self.before[words], self.doubled[words, None]
-        without = np.repeat(transitions[None], len(words), axis=0)
-        without[each, own, :] -= after
-        without[each, :, own] -= before
-        without[each, own, own] -= doubled[:, 0]
-
-        base, inner = _x_log_x(without), without.diagonal(0, 1, 2)
-        joining = (_x_log_x(without + after[:, None, :]) - base).sum(axis=2)
-        joining += (_x_log_x(without + before[:, :, None]) - base).sum(axis=1)
+        # Taking a word out changes only the row and the column of its class.
+        row, column = transitions[own] - after, transitions.T[own] - before
+        inner = np.tile(transitions.diagonal(), (len(words), 1))
+        inner[each, own] -= after[each, own] + before[each, own] + doubled[:, 0]
+        row[each, own] = column[each, own] = inner[each, own]
+
+        joining = _row_gains(transitions, own, row, column, after)
+        joining += _row_gains(transitions.T, own, column, row, before)
         # The class's own cell takes both of those additions at once, and the doubled bigrams.
         joining += _x_log_x(inner + after + before + doubled) + _x_log_x(inner)
         joining -= _x_log_x(inner + after) + _x_log_x(inner + before)
@@ -80,71 +85,96 @@ class Clustering:
 class Blocks:
     """Deals bigrams into blocks of about equal size, each with the neighbours of some words.
 
-    ``frequent`` has the counts of the first words, whose classes are broadcast. One that would
-    crowd its block is spread over several.
+    ``frequent`` has the counts of the first of the ``n_words`` words, whose classes are broadcast.
+    One that would crowd its block is spread over several.
     """
 
     frequent: np.ndarray
     n_tokens: int
+    n_words: int
 
-    def deal(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    @property
+    def n_groups(self) -> int:
+        """A word's number modulo this is its group. Each block belongs to one group."""
+        return 1 + self.n_words // _GROUP_WORDS
+
+    def deal(self, left: np.ndarray, right: np.ndarray) -> pa.Table:
         """Rows of ``DEALT``, which hold each of some bigrams as a *link* of either of its words."""
-        differ, n_blocks = left != right, 1 + self.n_tokens // _BLOCK_TOKENS
-        both = np.append(left << 32 | right << 1, (right << 32 | left << 1 | 1)[differ])
-        links, n = np.unique(both, return_counts=True)
-        word, other, _ = _ends(links)
-        tokens = self.frequent.take(word, mode="clip") * (word < len(self.frequent))
-        block = (word + other % (1 + 8 * tokens // _BLOCK_TOKENS)) % n_blocks
-        keys = (2 * block + (other >= len(self.frequent))).astype(np.min_scalar_type(2 * n_blocks))
-        order, sizes = np.argsort(keys, kind="stable"), np.bincount(keys)
-        used = np.flatnonzero(sizes)
-        parts = (order[start:stop] for start, stop in pairwise(bounds_of(sizes[used])))
-        packed = pa.array([_pack(links[part], n[part]) for part in parts], pa.binary())
-        return pa.record_batch({"block": used // 2, "joined": used % 2 == 1, "packed": packed})
+        links, n = np.unique(
+            np.append(left << 32 | right << 1, (right << 32 | left << 1 | 1)[left != right]),
+            return_counts=True,
+        )
+        n_blocks = self._n_blocks()
+        blocks, tallies = _pack_by(self._block_of(links, n_blocks), links, n)
+        group, joined = np.divmod(np.repeat(np.arange(len(n_blocks)), n_blocks)[blocks], 2)
+        return pa.table({"block": blocks, "group": group, "joined": joined == 1, **tallies})
+
+    def _n_blocks(self) -> np.ndarray:
+        """For each group in turn, its number of blocks for broadcast and for joined neighbours."""
+        groups = np.arange(len(self.frequent)) % self.n_groups
+        listed = np.bincount(2 * groups, self.frequent, 2 * self.n_groups).astype(np.int64)
+        others = (self.n_tokens - self.frequent.sum()) // self.n_groups
+        return 1 + (listed + others) // _BLOCK_TOKENS
+
+    def _block_of(self, links: np.ndarray, n_blocks: np.ndarray) -> np.ndarray:
+        word, other = (end.astype(np.int32) for end in _ends(links)[:2])
+        joined = other >= len(self.frequent)
+        holder = np.where(joined, other, word)
+        spread = np.append(1 + 8 * self.frequent // _BLOCK_TOKENS, 1)
+        turn = holder // self.n_groups + other % spread.take(holder, mode="clip")
+        kind = 2 * (holder % self.n_groups) + joined
+        return bounds_of(n_blocks)[kind] + turn % n_blocks[kind]
 
 
 @dataclass(frozen=True)
 class Classes:
-    """Every ``word`` with its ``class``, those of the ``frequent`` ones, and the class bigrams."""
+    """The ``groups`` of words, the classes of the ``frequent`` words, and the class bigrams."""
 
-    table: DataFrame
+    groups: DataFrame
     frequent: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def table(self) -> DataFrame:
+        """Every ``word`` with its ``class``."""
+        return self.groups.select(F.inline(F.arrays_zip("word", "class")))
+
 
 def cluster(
     dealt: DataFrame,
     words: DataFrame,
-    n_frequent: int,
+    blocks: Blocks,
     open_classes: range,
     n_passes: int,
     pin: Pin,
 ) -> Classes:
     """Improve the classes by moving words among the last, ``open_classes``. Other words stay.
 
-    ``dealt`` has the bigrams, from ``Blocks.deal``. ``words`` is a stored table of each ``word``'s
+    ``dealt`` has the bigrams, from ``blocks.deal``. ``words`` is a stored table of each ``word``'s
     number, its first ``class``, and its ``place`` (from 0) in each pass's random draws.
     """
-    n_classes, n_words = open_classes.stop, words.count()
-    links = pin(dealt.groupBy("block", "joined").applyInArrow(_add_up, DEALT))
+    n_classes, n_words = open_classes.stop, blocks.n_words
+    n_frequent, n_groups = len(blocks.frequent), blocks.n_groups
+    links = pin(dealt.groupBy("block").applyInArrow(_merge, DEALT))
     near, far = links.where("NOT joined"), links.where("joined")
-    far_schema = "word long, other long, side long, n long"
-    far = None if far.isEmpty() else pin(far.mapInArrow(_link_rows, far_schema))
+    has_far = not far.isEmpty()
 
     def measure(classes: DataFrame) -> Classes:
         listed = classes.where(F.col("word") < n_frequent).select("word", "class").toArrow()
         frequent = np.zeros(n_frequent, np.min_scalar_type(n_classes))
         frequent[listed["word"].to_numpy()] = listed["class"].to_numpy()
-        parts = _near_counts(near, frequent, n_classes)
-        if far is not None:
-            parts = parts.unionByName(_far_counts(far, classes, n_classes))
-        table = pin(_with_counts(classes, parts, n_classes, 1 + n_words // _BLOCK_WORDS))
-        return Classes(table, frequent, _transitions(table, n_classes))
+        classes = classes.withColumn("group", F.col("word") % n_groups)
+        parts = _near_counts(near, frequent, n_classes, n_groups)
+        if has_far:
+            others = classes.where(F.col("word") >= n_frequent).drop("place")
+            parts = parts.unionByName(_far_counts(far, others, n_classes, n_groups))
+        groups = pin(_with_counts(classes, parts, n_classes, n_groups))
+        return Classes(groups, frequent, _transitions(groups, n_classes))
 
     best, share, targets = measure(words.select("word", "place", "class")), 1.0, None
     for number in range(n_passes):
         if targets is None:
-            targets = pin(_targets(best, open_classes))
+            targets = pin(_targets(best, open_classes, n_groups))
             if targets.where("target != class").isEmpty():
                 break
         moved = F.col("target")
@@ -174,108 +204,135 @@ def _ends(links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return links >> 32, links >> 1 & MAX_WORDS - 1, links & 1
 
 
-def _pack(links: np.ndarray, n: np.ndarray) -> bytes:
-    """Sorted links and their counts as one value, so that a pass costs no work per row."""
-    batch, sink = pa.record_batch({"step": np.diff(links, prepend=0), "n": n}), io.BytesIO()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue()
+def _pack(numbers: np.ndarray, n: np.ndarray) -> dict[str, list[bytes]]:
+    """The columns of one tally."""
+    return {"steps": [pack(np.diff(numbers, prepend=0))], "n": [pack(n)]}
+
+
+def _pack_by(
+    keys: np.ndarray, numbers: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, dict[str, list[bytes]]]:
+    """The distinct keys, and the columns of one tally for each."""
+    sizes = np.bincount(keys)
+    order = np.argsort(keys.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    used = np.flatnonzero(sizes)
+    bounds = bounds_of(sizes[used])
+    steps = np.diff(numbers[order], prepend=0)
+    steps[bounds[:-1]] = numbers[order[bounds[:-1]]]
+    return used, {
+        name: [pack(column[start:stop]) for start, stop in pairwise(bounds)]
+        for name, column in (("steps", steps), ("n", n[order]))
+    }
+
+
+def _tallies(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for steps, n in zip(rows["steps"], rows["n"]):
+        yield np.cumsum(unpack(steps)), unpack(n)
 
 
-def _unpack(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    batch = pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
-    return np.cumsum(batch["step"].to_numpy()), batch["n"].to_numpy()
+def _add_up(numbers: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(numbers, kind="stable")
+    starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    return numbers[order[starts]], np.add.reduceat(n[order], starts)
 
 
-def _add_up(block: pa.Table) -> pa.Table:
-    links, n = map(np.concatenate, zip(*map(_unpack, block["packed"])))
-    order = np.argsort(links, kind="stable")
-    starts = np.flatnonzero(np.diff(links[order], prepend=-1))
-    packed = _pack(links[order[starts]], np.add.reduceat(n[order], starts))
-    return block.select(["block", "joined"])[:1].append_column("packed", pa.array([packed]))
+def _nonzero(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    used = np.flatnonzero(totals > 0)
+    return used, totals[used]
 
 
-def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for links, n in map(_unpack, batch["packed"]):
-            yield pa.record_batch([*_ends(links), n], ["word", "other", "side", "n"])
+def _merge(block: pa.Table) -> pa.Table:
+    tally = _pack(*_add_up(*map(np.concatenate, zip(*_tallies(block)))))
+    return pa.table({name: block[name][:1] for name in ("block", "group", "joined")} | tally)
 
 
-def _near_counts(near: DataFrame, classes: np.ndarray, n_classes: int) -> DataFrame:
-    """Per word, ``cells`` and their counts ``n``: classes after it, classes before it, itself."""
+def _near_counts(near: DataFrame, classes: np.ndarray, n_classes: int, n_groups: int) -> DataFrame:
+    """Rows of ``_CELLS`` for the neighbours whose classes are broadcast."""
     width = 2 * n_classes + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for links, n in map(_unpack, batch["packed"]):
+            for group, (links, n) in zip(batch["group"].to_pylist(), _tallies(batch)):
                 word, other, side = _ends(links)
                 cell = np.where(word == other, width - 1, side * n_classes + classes[other])
-                is_first = np.diff(word, prepend=-1) > 0
-                totals = np.bincount((np.cumsum(is_first) - 1) * width + cell, n)
-                used = np.flatnonzero(totals)
-                bounds = bounds_of(np.bincount(used // width))
-                lists = [pa.ListArray.from_arrays(bounds, x) for x in (used % width, totals[used])]
-                yield pa.record_batch([word[is_first], *lists], ["word", "cells", "n"])
+                totals = np.bincount(word // n_groups * width + cell, n)
+                yield pa.record_batch({"group": [group], **_pack(*_nonzero(totals))})
 
-    return near.mapInArrow(count, "word long, cells array<long>, n array<double>")
+    return near.mapInArrow(count, _CELLS)
 
 
-def _far_counts(far: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
-    """The same for the neighbours whose classes are not broadcast."""
-    cell = F.expr(f"if(word = other, {2 * n_classes}, side * {n_classes} + class) AS cell")
-    classed = far.join(classes.selectExpr("word AS other", "class"), "other")
-    totals = classed.groupBy("word", cell).agg(F.sum("n").alias("n"))
-    return totals.selectExpr("word", "array(cell) AS cells", "array(double(n)) AS n")
+def _far_counts(far: DataFrame, classes: DataFrame, n_classes: int, n_groups: int) -> DataFrame:
+    """The same for the other neighbours. Their groups count for the groups of the words."""
+    width = 2 * n_classes + 1
 
+    def count(blocks: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(blocks):
+            return blocks.select(["group", "steps", "n"])
+        class_of = np.bincount(members["word"].to_numpy() // n_groups, members["class"].to_numpy())
+        class_of, parts = class_of.astype(np.int64), []
+        for links, n in _tallies(blocks):
+            word, other, side = _ends(links)
+            cell = side * n_classes + class_of[other // n_groups]
+            cells, totals = _add_up(word * width + np.where(word == other, width - 1, cell), n)
+            member, group = np.divmod(cells // width, n_groups)
+            groups, tallies = _pack_by(group, member * width + cells % width, totals)
+            parts.append(pa.table({"group": groups, **tallies}))
+        return pa.concat_tables(parts)
 
-def _with_counts(classes: DataFrame, parts: DataFrame, n_classes: int, n_blocks: int) -> DataFrame:
-    """Add up each word's parts as ``counts``: the bytes of one double for every cell."""
-    width = 2 * n_classes + 1
+    return far.groupBy("group").cogroup(classes.groupBy("group")).applyInArrow(count, _CELLS)
 
-    def add(rows: pa.Table) -> pa.Table:
-        own = rows.select(["word", "place", "class"]).drop_null().sort_by("word")
-        owners = rows["word"].to_numpy()[pc.list_parent_indices(rows["cells"]).to_numpy()]
-        cells, n = (pc.list_flatten(rows[name]).to_numpy() for name in ("cells", "n"))
-        at = np.searchsorted(own["word"].to_numpy(), owners) * width + cells
-        counts = np.bincount(at, n, len(own) * width).astype(np.float64).reshape(-1, width)
-        return own.append_column("counts", pa.array([row.tobytes() for row in counts]))
 
-    both = classes.unionByName(parts, allowMissingColumns=True)
-    blocks = both.withColumn("block", F.col("word") % n_blocks).groupBy("block")
-    return blocks.applyInArrow(add, "word long, place long, class long, counts binary")
+def _with_counts(classes: DataFrame, parts: DataFrame, n_classes: int, n_groups: int) -> DataFrame:
+    """One row per group: its members, their share of the class bigrams, and its summed cells."""
 
+    def add(members: pa.Table, cells: pa.Table) -> pa.Table:
+        members = members.sort_by("word")
+        own = {name: members[name].to_numpy() for name in ("word", "place", "class")}
+        counts = _counts(cells, own["word"][-1] // n_groups + 1, n_classes)
+        clustering = _clustering(own["class"], counts[own["word"] // n_groups])
+        own["transitions"] = clustering.transitions().ravel()
+        arrays = {name: [values] for name, values in own.items()}
+        return pa.table(arrays | _pack(*_nonzero(counts.ravel())))
 
-def _clustering(batch: pa.RecordBatch, n_classes: int) -> Clustering:
-    counts = np.frombuffer(b"".join(batch["counts"].to_pylist())).reshape(-1, 2 * n_classes + 1)
-    after, before = counts[:, :n_classes], counts[:, n_classes:-1]
-    return Clustering(batch["class"].to_numpy(), after, before, counts[:, -1])
+    both = classes.groupBy("group").cogroup(parts.groupBy("group"))
+    return both.applyInArrow(add, f"{_MEMBERS}, transitions array<double>, {_TALLY}")
 
 
-def _transitions(table: DataFrame, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_clustering(batch, n_classes).transitions().ravel() for batch in batches)
-        n = sum(parts, np.zeros(n_classes**2))
-        yield pa.record_batch({"cell": np.arange(len(n)), "n": n})
+def _counts(parts: pa.Table | pa.RecordBatch, n_rows: int, n_classes: int) -> np.ndarray:
+    """The cells of one group. A word's row is its number divided by the number of groups."""
+    counts = np.zeros((n_rows, 2 * n_classes + 1))
+    for cells, n in _tallies(parts):
+        counts.ravel()[cells] += n
+    return counts
+
+
+def _clustering(classes: np.ndarray, counts: np.ndarray) -> Clustering:
+    return Clustering(classes, *np.hsplit(counts[:, :-1], 2), counts[:, -1])
 
-    counted = table.mapInArrow(count, "cell long, n double").groupBy("cell")
+
+def _transitions(groups: DataFrame, n_classes: int) -> np.ndarray:
+    counted = groups.select(F.posexplode("transitions").alias("cell", "n")).groupBy("cell")
     totals = counted.agg(F.sum("n").alias("n")).toArrow()
     transitions = np.zeros((n_classes, n_classes))
     transitions.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return transitions
 
 
-def _targets(classes: Classes, open_classes: range) -> DataFrame:
+def _targets(classes: Classes, open_classes: range, n_groups: int) -> DataFrame:
     """Every word with its ``target``, the class in which it would gain most."""
     transitions = classes.transitions
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best = _best_classes(_clustering(batch, open_classes.stop), transitions, open_classes)
-            yield batch.drop_columns("counts").append_column("target", pa.array(best))
+    def choose(group: pa.RecordBatch) -> pa.RecordBatch:
+        own = {name: group[name].flatten().to_numpy() for name in ("word", "place", "class")}
+        counts = _counts(group, own["word"][-1] // n_groups + 1, open_classes.stop)
+        clustering = _clustering(own["class"], counts[own["word"] // n_groups])
+        own["target"] = _best_classes(clustering, transitions, open_classes)
+        return pa.record_batch(own)
+
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (choose(batch.slice(i, 1)) for batch in batches for i in range(len(batch)))
 
-    return classes.table.mapInArrow(choose, "word long, place long, class long, target long")
+    return classes.groups.mapInArrow(over_groups, "word long, place long, class long, target long")
 
 
 def _best_classes(
@@ -283,7 +340,7 @@ def _best_classes(
 ) -> np.ndarray:
     best = clustering.classes.copy()
     movable = np.flatnonzero(best >= open_classes.start)
-    step = max(1, _CELLS_AT_ONCE // transitions.size)
+    step = max(1, _GAINS_AT_ONCE // len(transitions))
     for start in range(0, len(movable), step):
         words = movable[start : start + step]
         gains = clustering.gains(words, transitions)[:, open_classes.start :]
@@ -292,6 +349,27 @@ def _best_classes(
     return best
 
 
+def _row_gains(
+    transitions: np.ndarray, own: np.ndarray, row: np.ndarray, column: np.ndarray, added: np.ndarray
+) -> np.ndarray:
+    """For each word and each row of ``transitions``, what its ``added`` counts would gain there.
+
+    ``row`` and ``column`` are those of the word's ``own`` class without it. All other cells are the
+    same for every word, so equal counts share their gains.
+    """
+    each = np.arange(len(own))
+    gains = _rise(column, added[each, own, None])
+    for number, counts in enumerate(transitions.T):
+        amounts, at = np.unique(np.where(own == number, 0, added[:, number]), return_inverse=True)
+        gains += _rise(counts, amounts[:, None]).take(at, axis=0)
+    gains[each, own] = _rise(row, added).sum(axis=1)
+    return gains
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _log_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
 
