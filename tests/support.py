@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -139,3 +140,12 @@ def assert_same_rows(actual, expected) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that pass through any shuffle of the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))

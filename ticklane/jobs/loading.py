lake_to_table_reload: shuffle file names, not envelopes

Symptom: A reload sent every parsed envelope through a shuffle to group it by time, although the lake's folders are already grouped that way.
Evidence: On 50,000 lake lines, regrouping the envelopes wrote 37 of 65 shuffle MB; another 27 MB restore the lake from its archive.
Fix: Each task reads an equal stretch of neighbouring time folders and sorts and writes it itself, so the number of tasks follows the bytes. Files outside time folders are shuffled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 396 s, shuffle 0.66 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 15 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 1042 -> 1004 s, shuffle 3.89 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.16 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 170 -> 103 MB; with hot keys, at 1 GB of input CPU 423 -> 397 s, shuffle 0.66 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 14 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -3,14 +3,14 @@
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths, times
 from ticklane.operators import envelopes, lake_schema, ticks
 from ticklane.operators.ticks import RECEIVE_DATE
 from ticklane.sources import scratch, tables
-from ticklane.sources.lake import Lake
+from ticklane.sources.lake import IN_TIME_ORDER, Lake
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,15 @@ def reload_table(
     """
     log.info("load started: %s into %s", lake.root, table)
     started = time.monotonic()
-    lines = lake.lines(spark).select("file_path", "line_text")
-    if with_folder:
-        lines = lines.withColumn("folder", lake_paths.parent_of("file_path"))
-    if detect_schema:
-        loaded = _load_detected(lines, table, quarantine, max_fields)
-    else:
-        loaded = _load_declared(lines, table, quarantine)
+    with scratch.workspace(spark) as pin:
+        # Detection stores the lines and reads them back, which would undo their order.
+        lines = lake.lines(spark, pin=None if detect_schema else pin).drop("line_start")
+        if with_folder:
+            lines = lines.withColumn("folder", lake_paths.parent_of("file_path"))
+        if detect_schema:
+            loaded = _load_detected(lines, table, quarantine, max_fields)
+        else:
+            loaded = _load_declared(lines, table, quarantine)
     log.info("load finished: %s in %.1f s", table, time.monotonic() - started)
     return loaded
 
@@ -52,6 +54,7 @@ def table_rows(lines: DataFrame, with_corrupt: bool) -> DataFrame:
     """Rows of (file_path, line_text) as rows of the envelope table, arranged for writing.
 
     A corrupt line, if wanted, is a row of ``CORRUPT_DATE`` with two fallbacks: its file and text.
+    Lines that the lake has marked as ``IN_TIME_ORDER`` stay in the task that read them.
     """
     decoded = envelopes.decode(lines.where(~lake_paths.is_blank("line_text")), "line_text")
     evidence = (
@@ -63,7 +66,8 @@ def table_rows(lines: DataFrame, with_corrupt: bool) -> DataFrame:
         "payload": F.expr(f"if(readable, payload, {evidence})"),
         RECEIVE_DATE: F.expr(f"if(readable, {RECEIVE_DATE}, DATE '{CORRUPT_DATE}')"),
     }
-    return _arranged_by_time(rows.withColumns(disguised))
+    in_order = F.col(IN_TIME_ORDER) if IN_TIME_ORDER in lines.columns else F.lit(False)
+    return _arranged_by_time(rows.withColumns(disguised), in_order).drop(IN_TIME_ORDER)
 
 
 def corrupt_lines(stored: DataFrame) -> DataFrame:
@@ -90,12 +94,15 @@ def _load_detected(lines: DataFrame, table: str, quarantine: str | None, limit:
             corrupt = decoded.where("NOT readable").select("file_path", "line_text")
             tables.replace(tables.clustered(corrupt), quarantine)
         rows = ticks.with_receive_date(decoded.where("readable"))
-        return tables.replace(_arranged_by_time(rows), table, RECEIVE_DATE)
+        return tables.replace(_arranged_by_time(rows, in_order=F.lit(False)), table, RECEIVE_DATE)
 
 
-def _arranged_by_time(decoded: DataFrame) -> DataFrame:
-    """Bring near times together, so that look-backs skip most files."""
+def _arranged_by_time(decoded: DataFrame, in_order: Column) -> DataFrame:
+    """Bring near times together, so that look-backs skip most files.
+
+    Rows that are ``in_order`` are together already, so only the others are shuffled.
+    """
     period = times.bucket_of_millis("t_ms", times.FIVE_MINUTES)
     rows = decoded.drop("file_path", "line_text", "readable").withColumn("_period", period)
-    together = tables.clustered(rows, "_period").drop("_period")
-    return together.sortWithinPartitions(RECEIVE_DATE, "t_ms")
+    together = rows.where(in_order).union(tables.clustered(rows.where(~in_order), "_period"))
+    return together.drop("_period").sortWithinPartitions(RECEIVE_DATE, "t_ms")

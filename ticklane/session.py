@@ -1,5 +1,6 @@
 """The Spark session and the settings that the library relies on."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -28,6 +29,8 @@ _STARTUP_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MOST_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -69,6 +72,13 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def bytes_per_task(spark: SparkSession, n_bytes: int) -> int:
+    """A task's share of ``n_bytes``, by the settings that size Spark's tasks after a shuffle."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    least, most = (as_bytes(spark.conf.get(name)) for name in (_LEAST_TASK_BYTES, _MOST_TASK_BYTES))
+    return min(most, max(least, math.ceil(n_bytes / spark.sparkContext.defaultParallelism)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of a block. Lost partitions are simply recomputed."""

@@ -6,6 +6,7 @@ name ends in ``.json`` is data, whatever else it is called. Executors list, read
 files; only the folders of the calendar are ever held in one place.
 """
 
+import math
 import re
 from collections import deque
 from collections.abc import Iterable
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions import lake_paths, times
+from ticklane.functions.columns import with_costly_column
 from ticklane.functions.lake_paths import DATA_FOLDER, DATA_SUFFIX, Layout
-from ticklane.session import small_table
+from ticklane.session import bytes_per_task, small_table
 from ticklane.sources import scratch, tables, task_files
 from ticklane.sources.files import Files
 
@@ -33,9 +35,13 @@ QUARANTINE_SUFFIX = ".jsonl"
 TARGET_FILE_BYTES = 128 * 2**20
 # A large file is read by several tasks, in blocks of this size.
 BLOCK_BYTES = 32 * 2**20
+# A column of lines that are read by time: whether their task holds only neighbouring periods.
+IN_TIME_ORDER = "in_time_order"
 
 _ABOVE_MINUTES = re.compile(rf"{DATA_FOLDER}(/([a-z]+=)?\d+){{0,4}}")
 _FOLDERS_PER_CORE = 8
+# A period's blocks are dealt by hash, which is even only if each task gets many of them.
+_BLOCKS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -56,21 +62,37 @@ class Lake:
         """The data files of the folders that start in [start, end). No other is even listed."""
         return self._data_files_in(spark, self._folders_between(spark, start, end))
 
-    def lines(self, spark: SparkSession, stray_files: bool = False) -> DataFrame:
-        return self.read(self.files(spark, stray_files))
+    def lines(
+        self, spark: SparkSession, stray_files: bool = False, pin: scratch.Pin | None = None
+    ) -> DataFrame:
+        """The lines of ``files``. Given a ``pin`` to store the listing, they are read by time."""
+        files = self.files(spark, stray_files)
+        return self.read(pin(files), by_time=True) if pin else self.read(files)
 
     def lines_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
         return self.read(self.files_between(spark, start, end))
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """The lines of the listed files, byte for byte."""
-        blocks = files.where("size > 0").selectExpr(
-            "file_path", "size", f"explode(sequence(0L, size - 1, {BLOCK_BYTES})) AS start"
-        )
-        ranges = blocks.selectExpr("file_path", "start", f"least(start + {BLOCK_BYTES}, size) end")
-        dealt = ranges.repartition(_n_tasks(files), "file_path", "start")
-        lines = self._in_tasks(dealt, task_files.read_lines, task_files.LINE)
-        return lines.withColumn("line_text", F.col("line_text").cast("string"))
+    def read(self, files: DataFrame, by_time: bool = False) -> DataFrame:
+        """The lines of the listed files, byte for byte.
+
+        ``by_time`` gives neighbouring time folders to the same task, and adds ``IN_TIME_ORDER``,
+        which is false for the files of any other folder. It takes several passes over ``files``, so
+        that must be a stored table.
+        """
+        if not by_time:
+            ranges = _ranges(files, BLOCK_BYTES)
+            return self._read_dealt(ranges.repartition(_n_tasks(files), "file_path", "start"))
+        period = F.unix_seconds(self.layout.folder_start("file_path"))
+        files = with_costly_column(files, "period", period)
+        n_bytes, n_undated = files.selectExpr(
+            "sum(size) FILTER (WHERE period IS NOT NULL)", "count_if(period IS NULL)"
+        ).first()
+        dated = self._read_dealt(_dealt_by_period(files, n_bytes or 0))
+        lines = dated.withColumn(IN_TIME_ORDER, F.lit(True))
+        if n_undated:
+            undated = self.read(files.where("period IS NULL"))
+            lines = lines.union(undated.withColumn(IN_TIME_ORDER, F.lit(False)))
+        return lines
 
     def create(self, spark: SparkSession) -> None:
         """Make the root, so that a lake without envelopes reads as empty."""
@@ -135,6 +157,11 @@ class Lake:
         root = self._qualified_root(rows.sparkSession)
         return rows.mapInArrow(partial(function, root, *arguments), schema)
 
+    def _read_dealt(self, ranges: DataFrame) -> DataFrame:
+        ranges = ranges.select("file_path", "start", "end")
+        lines = self._in_tasks(ranges, task_files.read_lines, task_files.LINE)
+        return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
     def _write_dealt(self, lines: DataFrame, order: list[str], in_use: bool) -> int:
         content = F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
         ordered = lines.sortWithinPartitions("file_path", *order)
@@ -195,6 +222,31 @@ class Lake:
         ]
 
 
+def _ranges(files: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per block of each file, with its ``start`` and ``end``."""
+    starts = F.expr(f"explode(sequence(0L, size - 1, {block_bytes}))")
+    blocks = files.where("size > 0").withColumn("start", starts)
+    return blocks.withColumn("end", F.expr(f"least(start + {block_bytes}, size)"))
+
+
+def _dealt_by_period(files: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal out the ranges of those files that have a ``period``, and ``n_bytes`` in all.
+
+    The periods' bytes are laid end to end in time order, and each task takes an equal stretch. So
+    quiet periods share a task, and a busy one is spread over as many as it fills.
+    """
+    share = bytes_per_task(files.sparkSession, n_bytes)
+    dated = files.where("period IS NOT NULL")
+    periods = dated.groupBy("period").agg(F.sum("size").alias("length"))
+    # This window has one row per period of the calendar, however many files there are.
+    periods = periods.withColumn("first", F.expr("sum(length) OVER (ORDER BY period) - length"))
+    ranges = _ranges(dated, min(BLOCK_BYTES, math.ceil(share / _BLOCKS_PER_TASK)))
+    # Left to itself, Spark would broadcast the ranges, whose number it underestimates.
+    placed = ranges.join(periods.hint("shuffle_hash"), "period")
+    task = F.expr(f"int((first + pmod(xxhash64(file_path, start), length)) DIV {share})")
+    return placed.repartitionById(math.ceil(n_bytes / share) or 1, task)
+
+
 def _n_tasks(rows: DataFrame) -> int:
     """Left to itself, Spark would size tasks by the bytes of the file names."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

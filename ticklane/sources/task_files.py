@@ -56,8 +56,9 @@ def read_lines(root: str, batches: Batches) -> Batches:
 
     def read(path: str, start: int, end: int) -> tuple[int, bytes]:
         with system.open_input_file(f"{base}/{path}") as file:
-            first = _line_start_from(file, start)
-            return first, file.read_at(_line_start_from(file, end) - first, first)
+            first = _line_start_from(file, start, min(end, file.size()))
+            last = _line_start_from(file, end, file.size()) if first < end else first
+            return first, file.read_at(last - first, first)
 
     with ThreadPoolExecutor(_PARALLEL_READS) as pool:
         each = map if isinstance(system, LocalFileSystem) else pool.map
@@ -109,14 +110,14 @@ def _runs(changes: np.ndarray, n_rows: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), n_rows] if n_rows else [])
 
 
-def _line_start_from(file: pa.NativeFile, offset: int) -> int:
-    """The first place at or after ``offset`` where a line starts, or else the file's end."""
-    while 0 < offset < file.size():
+def _line_start_from(file: pa.NativeFile, offset: int, limit: int) -> int:
+    """The first place at or after ``offset`` where a line starts. The search ends at ``limit``."""
+    while 0 < offset < limit:
         window = file.read_at(2**16, offset - 1)
         if b"\n" in window:
             return offset + window.index(b"\n")
         offset += len(window)
-    return min(offset, file.size())
+    return min(offset, limit)
 
 
 def _split_lines(paths: pa.Array, starts: np.ndarray, contents: tuple[bytes]) -> pa.RecordBatch:
