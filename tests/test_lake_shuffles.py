@@ -19,6 +19,8 @@ from ticklane import session
 from ticklane.jobs import loading
 from ticklane.sources import tables
 from ticklane.sources.lake import Lake
+from ticklane.streaming import transport
+from ticklane.streaming.progress import Progress
 
 PERIOD_MS = 300_000
 TASK_BYTES = 16_000
@@ -29,15 +31,20 @@ def root(tmp_path) -> Path:
     return tmp_path / "lake"
 
 
-@pytest.fixture
-def load(spark, tmp_path, root):
+@pytest.fixture(params=["reload", "refresh"])
+def load(request, spark, tmp_path, root):
     """Load the lake in tasks of ``TASK_BYTES``, and return the table."""
     small = session.configure(spark.newSession())
     small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TASK_BYTES))
     lake, table, quarantine = Lake(str(root)), str(tmp_path / "table"), str(tmp_path / "corrupt")
+    progress = Progress(str(tmp_path / "progress"))
 
     def run():
-        loading.reload_table(small, lake, table, quarantine)
+        if request.param == "reload":
+            loading.reload_table(small, lake, table, quarantine)
+        else:
+            stream = transport.refresh_table(small, lake, table, progress, quarantine=quarantine)
+            stream.awaitTermination()
         return spark.read.parquet(table)
 
     return run

lake_to_table_refresh: load new files without shuffling envelopes

Symptom: Every refresh shuffled all the envelopes it had parsed to group them by time, although their lake folders already do that.
Evidence: On 50,000 lake lines, the three batches wrote 12, 13 and 13 of 66 shuffle MB; another 27 MB restore the lake from its archive.
Fix: A refresh reads each batch's files by time folder, as a reload does, and writes envelopes from the task that parsed them. The choice of files, staging and resuming are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 685 -> 426 s, shuffle 0.67 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 4 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1320 -> 925 s, shuffle 3.91 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.63 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 170 -> 102 MB; with hot keys, at 1 GB of input CPU 563 -> 565 s, shuffle 0.67 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 4 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -105,7 +105,7 @@ def refresh_table(
     staging = f"{table}/{STAGING_FOLDER}/rows"
 
     def stage(lines: DataFrame, batch_id: int) -> None:
-        rows = loading.table_rows(lines.select("file_path", "line_text"), with_corrupt=True)
+        rows = loading.table_rows(lines.drop("line_start"), with_corrupt=True)
         corrupt = loading.corrupt_lines(tables.replace(rows, staging, ticks.RECEIVE_DATE))
         if n_corrupt := corrupt.count():
             log.warning("refresh %d of %s set %d corrupt lines aside", batch_id, table, n_corrupt)
@@ -118,7 +118,7 @@ def refresh_table(
         folders = [f"{ticks.RECEIVE_DATE}={date}" for date in dates - {loading.CORRUPT_DATE}]
         tables.append_staged(spark, staging, table, folders)
 
-    return Arrivals(spark, lake, files_per_batch).each_batch(progress, append)
+    return Arrivals(spark, lake, files_per_batch, by_time=True).each_batch(progress, append)
 
 
 def replay_topic(
