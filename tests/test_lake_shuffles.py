@@ -1,5 +1,6 @@
 """What the lake's jobs shuffle, and the files they leave. All lines are made up for the tests."""
 
+import json
 from itertools import pairwise
 from pathlib import Path
 
@@ -7,16 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    NOW,
     NOW_MS,
     assert_same_rows,
+    at,
     element,
     envelope_json,
+    frame,
     physical_plan,
     shuffled_columns,
     write_lines,
 )
-from ticklane import session
-from ticklane.jobs import loading
+from ticklane import schemas, session
+from ticklane.jobs import lake_upkeep, loading
 from ticklane.sources import tables
 from ticklane.sources.lake import Lake
 from ticklane.streaming import transport
@@ -142,3 +146,35 @@ def test_a_lake_without_lines_reloads_as_an_empty_table(spark, tmp_path, root):
     assert loading.reload_table(spark, lake, table).count() == 0
     write_lines(root, f"{folder(0)}/empty.json")
     assert loading.reload_table(spark, lake, table).count() == 0
+
+
+def test_a_backfill_shuffles_frames_rather_than_their_longer_envelopes(spark, root, monkeypatch):
+    handed = []
+    monkeypatch.setattr(Lake, "_write_dealt", lambda _, lines, order, in_use: handed.append(lines))
+    archived = frame(spark, [("[]", NOW), ("[]", at(300))], schemas.FRAME)
+    lake_upkeep.backfill(archived, Lake(str(root)))
+    moved = shuffled_columns(handed[0])
+    assert "value" in moved and not moved & {"payload", "line_text"}
+
+
+def test_a_backfill_keeps_odd_and_repeated_frames_when_it_divides_a_period(spark, root):
+    def fallback(text):
+        return [{"symbol": None, "close": None, "raw": None, "raw_text": text}]
+
+    tick = {"symbol": "A", "close": "1.50", "raw": {"open": "2"}, "raw_text": None}
+    payloads = {'[{"s": "A", "c": 1.50, "o": "2"}]': [tick], "[]": [], "{}": [], '""': []}
+    payloads |= {text: fallback(text) for text in (None, "", '[{"s":\n"cut')}
+    sent = [(text, period) for text in payloads for period in (1, 0)] * 2
+    archived = frame(spark, [(text, at(300 * period)) for text, period in sent], schemas.FRAME)
+    for _ in range(2):
+        lake_upkeep.backfill(archived, Lake(str(root)), file_bytes=200)
+
+    files = list(root.rglob("*.json*"))
+    found = [
+        (str(path.parent.relative_to(root)), *json.loads(text).values())
+        for path in files
+        for text in path.read_text().splitlines()
+    ]
+    expected = [(folder(n, plain=False), NOW_MS + n * PERIOD_MS, payloads[x]) for x, n in sent]
+    assert_same_rows(found, expected)
+    assert len(files) > 2

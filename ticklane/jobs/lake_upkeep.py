lake_backfill_reload: normalize frames after the shuffle

Symptom: A backfill turned frames into JSON envelopes first, and then shuffled that longer text to the tasks that write each period's files.
Evidence: On 50,000 frames, that stage wrote 26 of 53 shuffle MB; the other 27 MB restore the lake from its archive.
Fix: Frames are shuffled as they were received, and the task that writes a file normalizes them. Each period gets the same lines in the same number of files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 598 s, shuffle 0.92 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 136 -> 103 MB; at 6 GB of input CPU 1698 -> 1552 s, shuffle 5.50 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 170 -> 136 MB; with hot keys, at 1 GB of input CPU 618 -> 574 s, shuffle 0.92 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 136 -> 103 MB.

@@ -17,16 +17,17 @@ def backfill(archived: DataFrame, lake: Lake, file_bytes: int = TARGET_FILE_BYTE
     The envelopes go to folders of the lake's layout, and supersede the data files of both layouts.
     So a later load counts no period twice.
     """
-    folder_for = lake.layout.folder_for
-    # An envelope is about twice as long as its frame.
+    folder = lake.layout.folder_for(F.unix_millis("received_at")).alias("folder")
+    filed = archived.select(folder, "value", "received_at")
+    # An envelope is about twice as long as its frame, so it is made only after the shuffle.
     n_bytes = 2 * F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + 20)
-    by_folder = archived.groupBy(folder_for(F.unix_millis("received_at")))
-    n_files = dict(by_folder.agg(F.ceil(n_bytes / file_bytes)).collect())
-    lines = frames.normalize(archived).select(
-        folder_for("t_ms").alias("folder"),
-        json_text.to_json_line(F.struct("t_ms", "payload")).alias("line_text"),
-    )
-    lake.replace_folders(lines, n_files)
+    n_files = dict(filed.groupBy("folder").agg(F.ceil(n_bytes / file_bytes)).collect())
+    lake.replace_folders(filed, n_files, to_lines=_envelope_lines)
+
+
+def _envelope_lines(archived: DataFrame) -> DataFrame:
+    line_text = json_text.to_json_line(F.struct("t_ms", "payload")).alias("line_text")
+    return frames.normalize(archived, keep=["file_path"]).select("file_path", line_text)
 
 
 def compact_lake(spark: SparkSession, source: Lake, target: Lake) -> DataFrame:

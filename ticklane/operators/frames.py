@@ -1,5 +1,6 @@
 """Raw feed frames: turning them into envelopes, and reporting on those that resist."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -69,12 +70,13 @@ def _stored_tick(wire: Column) -> Column:
     )
 
 
-def normalize(frames: DataFrame) -> DataFrame:
+def normalize(frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``schemas.OPEN_ENVELOPE`` per frame, for a table or a stream.
 
     An array of objects gives one tick per object; of repeated or colliding keys the later counts.
     ``[]``, ``{}`` and ``""`` give an empty payload. Any other frame is kept whole, as the
-    ``raw_text`` of a single fallback element. Only a fallback has a null ``raw``.
+    ``raw_text`` of a single fallback element. Only a fallback has a null ``raw``. The columns to
+    ``keep`` come first.
     """
     fallback = F.expr("array(struct(NULL symbol, NULL close, NULL raw, value raw_text))")
     payload = F.coalesce(
@@ -82,7 +84,7 @@ def normalize(frames: DataFrame) -> DataFrame:
         F.when(F.col("value").rlike(_EMPTY_VALUE), F.array()).otherwise(fallback),
     )
     return _with_ticks(frames, verbatim=True).select(
-        F.unix_millis("received_at").alias("t_ms"), payload.alias("payload")
+        *keep, F.unix_millis("received_at").alias("t_ms"), payload.alias("payload")
     )
 
 

@@ -9,7 +9,7 @@ files; only the folders of the calendar are ever held in one place.
 import math
 import re
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -106,13 +106,21 @@ class Lake:
         """
         return self._write_dealt(lines.repartition(_n_tasks(lines), "file_path"), [order], in_use)
 
-    def replace_folders(self, lines: DataFrame, n_files: dict[str, int]) -> None:
+    def replace_folders(
+        self,
+        rows: DataFrame,
+        n_files: dict[str, int],
+        to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    ) -> None:
         """Make rows of (folder, line_text) the only data of their periods, in ``n_files`` each.
 
         The periods' other data files, in either layout, are then set aside below ``superseded``. A
         run that stopped at any point is completed by running it again.
+
+        Rows may be shuffled in a shorter form than ``line_text``. Once they have their task and
+        ``file_path``, ``to_lines`` then turns each into (file_path, line_text), without moving it.
         """
-        spark = lines.sparkSession
+        spark = rows.sparkSession
         self.create(spark)
         spellings = (f"{DATA_FOLDER}/{x}" for name in n_files for x in lake_paths.spellings(name))
         exists = Files(spark, self.root).exists
@@ -123,9 +131,9 @@ class Lake:
             spark, list(zip(n_files, n_files.values(), firsts)), "folder STRING, n INT, first INT"
         )
         path = F.format_string(f"{DATA_FOLDER}/%s/part-%05d{DATA_SUFFIX}", "folder", "part")
-        parts = lines.join(plan, "folder").withColumn("part", F.pmod(F.hash(*lines.columns), "n"))
+        parts = rows.join(plan, "folder").withColumn("part", F.pmod(F.hash(*rows.columns), "n"))
         dealt = parts.repartitionById(firsts[-1] or 1, F.col("first") + F.col("part"))
-        self._write_dealt(dealt.withColumn("file_path", path), [], in_use=True)
+        self._write_dealt(to_lines(dealt.withColumn("file_path", path)), [], in_use=True)
 
         if occupied:
             written = plan.selectExpr("folder", "explode(sequence(0, n - 1)) AS part")
